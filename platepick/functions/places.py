@@ -24,4 +24,4 @@ def city_key(city: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """A name's ASCII letters and digits in lower case. Null if it has none."""
-    return F.nullif(F.lower(F.regexp_replace(name, "[^a-zA-Z0-9]+", "")), F.lit(""))
+    return F.nullif(F.lower(F.regexp_replace(name, r"\P{Alnum}+", "")), F.lit(""))

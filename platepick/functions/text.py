@@ -9,6 +9,9 @@ from platepick.functions.arrays import bind
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# Anything but a-z and A-Z. Java matches the named class several times faster than the two ranges.
+_NON_LETTER = r"\P{Alpha}"
+
 
 def trim_white_space(text: Column) -> Column:
     """Strip ASCII white space from both ends; Spark's ``trim`` strips spaces only."""
@@ -26,7 +29,7 @@ def _no_strings() -> Column:
 
 def _letter_pieces(text: Column, unwanted: Sequence[str]) -> Column:
     # Non-letters go first: lower-casing would turn some of them, such as the Kelvin sign, into ASCII letters.
-    pieces = F.split(F.lower(F.regexp_replace(text, "[^a-zA-Z ]", " ")), " ")
+    pieces = F.split(F.lower(F.regexp_replace(text, _NON_LETTER, " ")), " ")
     return F.filter(pieces, lambda piece: ~piece.isin(list(unwanted)))
 
 

@@ -189,7 +189,7 @@ def best_of(evaluations: Sequence[Evaluation]) -> Evaluation:
     """The model with the lowest validation RMSE; ties go to the lower rank, then the lower regularisation."""
     measured = [each for each in evaluations if each.errors["validation"] is not None]
     if not measured:
-        raise NotEnoughData("no model has a validation RMSE: no validation rating's user and restaurant occur in training")
+        raise NotEnoughData("no model has a validation RMSE, because none can predict any validation rating")
     return min(
         measured,
         key=lambda each: (each.errors["validation"], each.model.settings.rank, each.model.settings.regularisation),

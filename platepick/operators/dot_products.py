@@ -141,18 +141,36 @@ def _longest_first(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows, vectors[rows]
 
 
-def _slabs(queries: np.ndarray, floors: np.ndarray, items: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-    """Score ever shorter items for the queries that could still reach their floors, which may rise meanwhile."""
+def _slabs(queries: np.ndarray, floors: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
+    """Score ever shorter items for the queries that could still reach their floors, which may rise meanwhile.
+
+    Yields the numbers of those queries, the slice of the items, and the scores.
+    """
     lengths, start = np.linalg.norm(queries, axis=1), 0
     while start < len(items):
         active = np.flatnonzero(lengths * np.linalg.norm(items[start]) >= floors - 2 * _TIE)
         if not len(active):
             return
-        slab = slice(start, start + min(max(start, _FIRST_ITEMS), 8 * _FIRST_ITEMS))
+        slab = slice(start, start + min(max(start, _FIRST_ITEMS), 4 * _FIRST_ITEMS))
         yield active, slab, queries[active] @ items[slab].T
         start = slab.stop
 
 
+def _contenders(queries: np.ndarray, floors: np.ndarray, wanted: np.ndarray, items: np.ndarray) -> list[np.ndarray]:
+    """Query number, item number and score of every pair that was among its query's best when it was scored."""
+    most = wanted.max()
+    best = np.full((len(queries), most), -np.inf)
+    hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for active, slab, scores in _slabs(queries, floors, items):
+        improves = scores.max(axis=1) >= floors[active] - _TIE
+        active, scores = active[improves], scores[improves]
+        best[active] = np.sort(np.partition(np.hstack([best[active], scores]), -most)[:, -most:])
+        floors[active] = np.maximum(floors[active], best[active, -wanted[active]])
+        row, column = np.divmod(np.flatnonzero(scores >= floors[active, None] - _TIE), scores.shape[1])
+        hits.append((active[row], slab.start + column, scores[row, column].round(_DECIMALS)))
+    return [np.concatenate(parts) for parts in zip(*hits)]
+
+
 def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     queries = queries.sort_by("wanted")
     items = items.sort_by([("priority", "descending"), ("id", "ascending")])
@@ -160,14 +178,9 @@ def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     found = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         batch = queries.slice(start, _QUERIES_AT_ONCE)
-        wanted, floors = batch["wanted"].to_numpy(), batch["floor"].to_numpy().copy()
-        most, hits = wanted[-1], [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for active, slab, scores in _slabs(_matrix(batch), floors, item_vectors):
-            if most <= scores.shape[1]:
-                floors[active] = np.maximum(floors[active], np.partition(scores, -most)[:, -most])
-            row, column = np.nonzero(scores >= floors[active, None] - _TIE)
-            hits.append((active[row], item_rows[slab][column], scores[row, column].round(_DECIMALS)))
-        query, item, score = map(np.concatenate, zip(*hits))
+        wanted = np.minimum(batch["wanted"].to_numpy(), len(items))
+        query, by_length, score = _contenders(_matrix(batch), batch["floor"].to_numpy().copy(), wanted, item_vectors)
+        item = item_rows[by_length]
         order = np.lexsort((item, -score, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept = order[place < wanted[query[order]]]

@@ -16,6 +16,14 @@ from platepick.sources.scratch import materialize
 ROWS_PER_TASK = 100_000
 
 
+def _task_count(tiles: int, rows: int, cores: int) -> int:
+    """The work per row is heavy, so tasks are counted here rather than coalesced by bytes.
+
+    A few tiles get spare tasks, so that two of them seldom hash to the same one.
+    """
+    return max(4 * tiles - 3 if tiles <= 2 * cores else 2 * cores, rows // ROWS_PER_TASK)
+
+
 def _tiled(
     left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -30,12 +38,10 @@ def _tiled(
         grids = materialize(grids.where(F.col("_sent") > 0))
     totals = [F.sum(F.col("_rows") * F.col("_columns")), F.sum("_sent"), F.max("_rows"), F.max("_columns")]
     tiles, sent, rows, columns = (total or 1 for total in grids.agg(*totals).first())
-    # The work per row is heavy, so the number of tasks is set here rather than coalesced by bytes.
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(2 * tiles - 1, 2 * cores), sent // ROWS_PER_TASK)
+    tasks = _task_count(tiles, sent, left.sparkSession.sparkContext.defaultParallelism)
     tile, only_grid = [*cell, "_row", "_column"], {"_rows": F.lit(rows), "_columns": F.lit(columns)}
 
-    def spread(side: DataFrame, own: str, across: str) -> DataFrame:
+    def placed(side: DataFrame, own: str, across: str) -> DataFrame:
         return (
             (side.join(grids, cell) if cell else side.withColumns(only_grid))
             .withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
@@ -44,7 +50,7 @@ def _tiled(
             .repartition(tasks, *tile)
         )
 
-    return spread(left, "_row", "_column"), spread(right, "_column", "_row"), tile
+    return placed(left, "_row", "_column"), placed(right, "_column", "_row"), tile
 
 
 def join_tiles(left: DataFrame, right: DataFrame, cell: Sequence[str], tile_rows: int = 512) -> DataFrame:

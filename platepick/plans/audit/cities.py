@@ -27,7 +27,7 @@ def answer_coverage(spark: SparkSession, tables: str) -> DataFrame:
     catalog = Catalog(spark, tables)
     days = (
         catalog.located_restaurants()
-        .join(catalog.table("checkins"), "business_id", "left")
+        .join(catalog.checkins(), "business_id", "left")
         .join(review_counts(catalog.current("reviews")), "business_id", "left")
         .select(
             "city_key",

@@ -69,7 +69,7 @@ def newest_review_per_pair(spark: SparkSession, tables: str, output: str | None
 
 def convert_printed_checkins(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert printed check-in maps to 168 hourly ``slots`` from Sunday midnight on, and flag damaged maps."""
-    checkins, printed = Catalog(spark, tables).table("checkins"), F.col("checkin_info")
+    checkins, printed = Catalog(spark, tables).checkins(), F.col("checkin_info")
     converted = checkins.select(
         "business_id",
         map_status(printed).alias("status"),

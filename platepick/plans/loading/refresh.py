@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platepick.functions.arrays import count_terms
 from platepick.functions.stars import good_bad_counts
 from platepick.operators.ordinals import with_ordinals
+from platepick.operators.partitions import spread
 from platepick.plans.loading.merge import adopt_stored
 from platepick.plans.popularity.tables import CITY_CHECKINS, weekday_checkins
 from platepick.plans.taste.ratings import number_users
@@ -105,7 +106,8 @@ def refresh_city_checkins(
 def _catch_up_cities(cities: CityTable, businesses: KeyedTable, checkins: KeyedTable) -> None:
     applied, latest = cities.dataset.notes.get("sources"), [businesses.dataset.version, checkins.dataset.version]
     if applied is None:
-        cities.write(weekday_checkins(restaurants_among(businesses.read()), checkins.read()), sources=latest)
+        maps = spread(checkins.read(), "business_id")
+        cities.write(weekday_checkins(restaurants_among(businesses.read()), maps), sources=latest)
     elif applied != latest:
         moves = materialize(businesses.changes(applied[0], ["city", "categories"]))
         new_maps = checkins.changes(applied[1], ["checkin_info"])

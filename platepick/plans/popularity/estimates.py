@@ -39,5 +39,5 @@ def approx_checkin_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     catalog = Catalog(spark, tables)
     estimates = F.percentile_approx("checkins", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
     columns = [estimates[nth].alias(f"p{percent}") for nth, percent in enumerate(PERCENTILES)]
-    totals = weekday_checkins(catalog.restaurants(), catalog.table("checkins"))
+    totals = weekday_checkins(catalog.restaurants(), catalog.checkins())
     return totals.groupBy("city_key", "weekday").agg(F.count("*").alias("restaurants"), *columns)

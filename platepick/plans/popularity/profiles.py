@@ -10,13 +10,13 @@ from platepick.sources.catalog import Catalog, as_ratings
 
 
 def _checkin_totals(catalog: Catalog) -> DataFrame:
-    return catalog.table("checkins").select("business_id", total_checkins(F.col("checkin_info")).alias("checkins"))
+    return catalog.checkins().select("business_id", total_checkins(F.col("checkin_info")).alias("checkins"))
 
 
 def restaurant_peak_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Find each restaurant's most crowded hour on each weekday; of equally crowded hours, the earliest."""
     catalog = Catalog(spark, tables)
-    maps = catalog.table("checkins").join(catalog.restaurants(), "business_id", "left_semi")
+    maps = catalog.checkins().join(catalog.restaurants(), "business_id", "left_semi")
     days = maps.select("business_id", F.posexplode(hourly_totals(F.col("checkin_info"))).alias("weekday", "hours"))
     peak = F.array_max("hours")
     return days.where(peak.isNotNull()).select(

@@ -34,7 +34,7 @@ def weekday_checkins(restaurants: DataFrame, checkins: DataFrame) -> DataFrame:
 
 def write_popularity_tables(catalog: Catalog, folder: Folder) -> None:
     """Publish the two-sided review counts, and the weekday check-ins in one folder per city."""
-    checkins = weekday_checkins(catalog.restaurants(), catalog.table("checkins"))
+    checkins = weekday_checkins(catalog.restaurants(), catalog.checkins())
     run_concurrently(
         catalog.spark,
         lambda: folder[GOOD_BAD].write_table(two_sided_counts(catalog)),

@@ -10,6 +10,7 @@ from platepick.errors import BadArgument, MissingInput
 from platepick.functions.places import city_key, has_category
 from platepick.functions.stars import star_label
 from platepick.operators.ordinals import with_ordinals
+from platepick.operators.partitions import spread
 from platepick.operators.ranking import last_write_per_key
 from platepick.sources import files
 from platepick.sources.datasets import Folder
@@ -107,6 +108,10 @@ class Catalog:
         """The current restaurant reviews that have stars, with the whole number of stars as ``rating``."""
         return as_ratings(self.restaurant_reviews(write_ids))
 
+    def checkins(self) -> DataFrame:
+        """The printed check-in maps, spread over the cores for parsing."""
+        return spread(self.table("checkins"), "business_id")
+
     def posts(self, text_files: str | None = None) -> DataFrame:
         """Each post once: from the posts table, or from ``text_files`` with one post per line."""
         if text_files:

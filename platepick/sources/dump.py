@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platepick.errors import MissingInput
 from platepick.functions import json_values
 from platepick.functions.text import drop_line_feeds, trim_white_space
+from platepick.operators.partitions import spread
 from platepick.session import configure
 from platepick.sources import files
 from platepick.sources.schemas import ARRIVAL, KEYS, SCHEMAS
@@ -173,24 +174,29 @@ class Dump:
         if not files.exists(spark, location):
             raise MissingInput(f"there is no dump at {location}")
         self.spark = configure(spark)
+        self.location = location
         table_path = f"{location}/dump_lines.parquet"
         self.is_table = files.exists(spark, table_path)
         self.path = table_path if self.is_table else location
 
     def lines(self, file_names: list[str] | None = None) -> DataFrame:
         """``delivery``, ``line_id``, ``file_name`` and ``line`` of all files, or of the named ones."""
-        if self.is_table:
-            scanned = self.spark.read.schema(SCHEMAS["dump_lines"]).parquet(self.path)
-        else:
-            scanned = with_origin(self.spark.read.text(self.path))
+        scanned = self._scan()
         if file_names is not None:
             scanned = scanned.where(F.col("file_name").isin(file_names))
         return self.with_arrival(scanned)
 
     def with_arrival(self, scanned: DataFrame) -> DataFrame:
-        """Complete the columns that order the lines of a scan or of a streamed batch."""
-        return scanned.withColumn("delivery", F.lit(TABLE_DELIVERY)) if self.is_table else with_line_ids(scanned)
+        """Complete the columns that order the lines of a scan or a streamed batch, and spread them for parsing."""
+        ordered = scanned.withColumn("delivery", F.lit(TABLE_DELIVERY)) if self.is_table else with_line_ids(scanned)
+        return spread(ordered, "line_id")
 
     def file_names(self) -> DataFrame:
         """The distinct values of ``file_name``. A folder of text files is listed, not read."""
-        return (self.lines() if self.is_table else files.listing(self.spark, self.path)).select("file_name").distinct()
+        named = self._scan() if self.is_table else files.listing(self.spark, self.path)
+        return named.select("file_name").distinct()
+
+    def _scan(self) -> DataFrame:
+        if self.is_table:
+            return self.spark.read.schema(SCHEMAS["dump_lines"]).parquet(self.path)
+        return with_origin(self.spark.read.text(self.path))

@@ -15,22 +15,23 @@ REJECTED_POSTS = "rejected_posts"
 
 def stream_post_ratings(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Rate incoming posts with the saved text model and append each rating once."""
-    folder = Folder(spark, output)
-    predictor = word_predictor(Catalog(spark, tables), folder)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    predictor = word_predictor(catalog, folder)
     rated = AppendTable(folder["rated_posts"])
 
     def apply(batch: Batch) -> None:
         batch.write_once(AppendTable(folder[REJECTED_POSTS]), untagged(batch.rows))
         batch.write_once(rated, rate_by_words(tagged(batch.rows), "body", predictor).select("post_id", "tag", "rating"))
 
-    posts = table_stream(spark, tables, "posts", pace).dropDuplicates(["post_id"])
+    posts = table_stream(catalog, "posts", pace).dropDuplicates(["post_id"])
     for_each_batch(posts, folder, "post_ratings", pace, apply)
     return rated.read()
 
 
 def stream_post_mentions(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Count per day how often, and by how many authors, each restaurant is named in incoming posts."""
-    restaurants, folder = Catalog(spark, tables).restaurants(), Folder(spark, output)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    restaurants = catalog.restaurants()
     daily = KeyedTable(folder["daily_mentions"], ["business_id", "day"], sums=["mentions", "exact_mentions", "authors"])
     counted_authors = AppendTable(folder["daily_authors"])
 
@@ -50,6 +51,6 @@ def stream_post_mentions(spark: SparkSession, tables: str, output: str | None =
         batch.write_once(daily, increments.fillna(0, "authors"))
         batch.write_once(counted_authors, authors)
 
-    posts = table_stream(spark, tables, "posts", pace).dropDuplicates(["post_id"])
+    posts = table_stream(catalog, "posts", pace).dropDuplicates(["post_id"])
     for_each_batch(posts, folder, "post_mentions", pace, apply)
     return daily.read()

@@ -20,8 +20,8 @@ def stream_answer_requests(
 
     ``status`` is ``answered``, ``no_match`` if nothing there is eligible, or ``invalid``.
     """
-    eligible, folder = eligible_restaurants(Catalog(spark, tables)), Folder(spark, output)
-    winners = materialize(top_per_group(eligible, CITY_DAY, popularity_order(), 1))
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    winners = materialize(top_per_group(eligible_restaurants(catalog), CITY_DAY, popularity_order(), 1))
     answers = AppendTable(folder["popular_answers"])
     status = (
         F.when(F.col("question").isNull(), "invalid")
@@ -33,6 +33,6 @@ def stream_answer_requests(
         answered = with_question(batch.rows).join(winners, CITY_DAY, "left")
         batch.write_once(answers, answered.select("request_id", status.alias("status"), "business_id", "checkins"))
 
-    requests = table_stream(spark, tables, "visit_requests", pace).dropDuplicates(["request_id"])
+    requests = table_stream(catalog, "visit_requests", pace).dropDuplicates(["request_id"])
     for_each_batch(requests, folder, "popular_answers", pace, apply)
     return answers.read()

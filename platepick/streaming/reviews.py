@@ -13,9 +13,9 @@ from platepick.streaming.runner import Batch, Pace, for_each_batch, table_stream
 
 def stream_review_upsert(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep one review per business and user. An older write never replaces a newer one, whenever it arrives."""
-    folder = Folder(spark, output)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
     current = KeyedTable(folder["current_reviews"], PAIR, order=["review_id"])
-    stream = table_stream(spark, tables, "reviews", pace)
+    stream = table_stream(catalog, "reviews", pace)
     for_each_batch(stream, folder, "review_upsert", pace, lambda batch: batch.write_once(current, batch.rows))
     return current.read().select(*PAIR, "review_id", "stars", "text", "review_date")
 
@@ -27,7 +27,8 @@ def stream_good_bad_counts(
 
     Returns the restaurants that have both kinds.
     """
-    restaurants, folder = Catalog(spark, tables).restaurants(), Folder(spark, output)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    restaurants = catalog.restaurants()
     current = KeyedTable(folder["current_stars"], PAIR, order=["review_id"])
     totals = KeyedTable(folder["live_good_bad"], ["business_id"], sums=["good_count", "bad_count"])
 
@@ -38,7 +39,7 @@ def stream_good_bad_counts(
         batch.write_once(current, batch.rows.join(restaurants, "business_id", "left_semi"))
         catch_up(totals, current, ["stars"], add_up)
 
-    stream = table_stream(spark, tables, "reviews", pace).select(*PAIR, "review_id", "stars")
+    stream = table_stream(catalog, "reviews", pace).select(*PAIR, "review_id", "stars")
     for_each_batch(stream, folder, "good_bad", pace, apply)
     return totals.read().where(is_two_sided())
 
@@ -47,7 +48,8 @@ def stream_monthly_review_trend(
     spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Track the good and bad reviews written per restaurant and month; a late review counts in its own month."""
-    restaurants, folder = Catalog(spark, tables).restaurants(), Folder(spark, output)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    restaurants = catalog.restaurants()
     sums = ["good_count", "bad_count", "star_tenths"]
     monthly = KeyedTable(folder["monthly_reviews"], ["business_id", "month"], sums=sums)
 
@@ -59,7 +61,7 @@ def stream_monthly_review_trend(
         )
         batch.write_once(monthly, increments)
 
-    reviews = table_stream(spark, tables, "reviews", pace).select("review_id", "business_id", "stars", "review_date")
+    reviews = table_stream(catalog, "reviews", pace).select("review_id", "business_id", "stars", "review_date")
     for_each_batch(reviews.dropna().dropDuplicates(["review_id"]), folder, "monthly_reviews", pace, apply)
     mean_stars = F.col("star_tenths") / (10 * (F.col("good_count") + F.col("bad_count")))
     return monthly.read().withColumn("mean_stars", mean_stars).drop("star_tenths")
