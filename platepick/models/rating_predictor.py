@@ -61,6 +61,11 @@ class RatingPredictor:
         weights = fit_bucket_weights(counted)
         return cls.fit_features(weights.transform(counted), weights, stop_words)
 
+    @property
+    def buckets(self) -> int:
+        """How many hash buckets the tokens are counted in."""
+        return self.bayes.numFeatures
+
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, always one of the training labels, to rows with ``features``."""
         predicted = F.lit(self.labels)[F.col("prediction").cast("int")]
@@ -72,7 +77,7 @@ class RatingPredictor:
         With ``refit_weights`` the buckets are weighed by how rare they are in these rows rather than in
         training, and a row's rating then depends on the others.
         """
-        counted = count_buckets(rows, self.bayes.numFeatures)
+        counted = count_buckets(rows, self.buckets)
         weights = fit_bucket_weights(counted) if refit_weights and not rows.isEmpty() else self.weights
         predicted = self.predict_features(weights.transform(counted))
         return predicted.drop("tokens", "counts", "features").withColumnRenamed("predicted", "rating")
