@@ -1,46 +1,108 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, working out expected values without Spark, and comparing results."""
 
+import inspect
 import math
 import os
+import re
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from platepick.jobs import Job
 from platepick.plain_sql import plain_sql, with_terms
+from platepick.sources import files
+from platepick.sources.datasets import Dataset, Folder
 from platepick.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "decimal(3,1)": pa.decimal128(3, 1),
     "decimal(3,2)": pa.decimal128(3, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
 
+@dataclass(frozen=True)
+class JobRun:
+    """What a job returned, and the folder that it wrote to."""
+
+    result: pa.Table
+    output: Folder
+
+    @classmethod
+    def of(cls, job: Job, spark: SparkSession, tables: str, output: str) -> "JobRun":
+        arguments = {"output": output} if "output" in inspect.signature(job).parameters else {}
+        return cls(job(spark, tables, **arguments).toArrow(), Folder(spark, output))
+
+    @property
+    def rows(self) -> pd.DataFrame:
+        return self.result.to_pandas()
+
+
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def crashing_at(dataset: str):
+    """Stop any job after it has written the files of a dataset, but before it has put them in force."""
+    create_text = files.create_text
+
+    def fragile(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{dataset}/" in path:
+            raise Crash(path)
+        create_text(spark, path, text)
+
+    with mock.patch.object(files, "create_text", fragile):
+        yield
+
+
 def sample_tables(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    """Rows of one of the input tables; columns that a row leaves out are null."""
-    fields = [column.split(" ") for column in SCHEMAS[name].split(", ")]
-    return pa.Table.from_pylist(rows, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
+def arrow_table(schema: str, rows) -> pa.Table:
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))]
+    return pa.Table.from_pylist([dict(zip(dict(fields), row, strict=True)) for row in rows], pa.schema(fields))
+
 
+def table_of(spark: SparkSession, schema: str, rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables to a folder; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_lines(path: Path, lines: list[str], arrived: int = 0) -> None:
+    """Write a text file that arrived a number of minutes after a fixed time."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(lines), encoding="utf-8")
+    os.utime(path, (1_700_000_000 + 60 * arrived,) * 2)
+
+
+def read_listing(dataset: Dataset) -> pd.DataFrame:
+    (only_file,) = Path(dataset.current().path).glob("*.csv")
+    return pd.read_csv(only_file, keep_default_na=False)
+
+
 def run_sql(tables: str, statement: str) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -55,17 +117,57 @@ def sql_frame(tables: str, query: str) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=columns)
 
 
-def frame(result: DataFrame) -> pd.DataFrame:
-    return result.toArrow().to_pandas()
+@cache
+def stop_words(tables: str) -> set[str]:
+    return set(sql_frame(tables, "FROM stop_words").word)
+
+
+def plain_tokens(text: str, stops: set[str]) -> tuple[str, ...]:
+    pieces = [piece for piece in re.sub("[^a-zA-Z]", " ", text).lower().split(" ") if piece not in stops]
+    while pieces and not pieces[-1]:
+        pieces.pop()
+    return tuple(pieces)
+
+
+def with_words(rows: pd.DataFrame, tables: str, text: str = "text") -> pd.DataFrame:
+    """Add the ``tokens`` of a text column, and its ``words``, which are the tokens that are not empty."""
+    tokens = [plain_tokens(each, stop_words(tables)) for each in rows[text].fillna("")]
+    return rows.assign(tokens=tokens, words=[tuple(filter(None, each)) for each in tokens])
+
+
+@cache
+def true_ratings(tables: str) -> pd.DataFrame:
+    return with_words(sql_frame(tables, "SELECT review_id, business_id, user_id, rating, text FROM ratings"), tables)
+
+
+def mean_ratings(tables: str) -> pd.Series:
+    return true_ratings(tables).groupby("business_id").rating.mean()
+
+
+def matched(rows: pd.DataFrame, expected: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Join two tables that must have exactly the same keys, each once."""
+    both = rows.merge(expected, on=keys, validate="one_to_one", suffixes=("", "_expected"))
+    assert len(both) == len(rows) == len(expected)
+    return both
+
+
+def rmse(actual, predicted) -> float:
+    return float(np.sqrt(np.mean((actual - predicted) ** 2)))
+
+
+def assert_share(count: int, total: int, chance: float) -> None:
+    """A count is within four binomial standard deviations of what chance gives."""
+    assert abs(count - total * chance) <= 4 * math.sqrt(total * chance * (1 - chance))
 
 
 def _sort_key(row: tuple) -> tuple:
     return tuple(repr(value) for value in row if not isinstance(value, float))
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order that does not depend on floating-point values."""
-    return sorted(zip(*[column.to_pylist() for column in result.toArrow().columns]), key=_sort_key)
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
 def _agree(one, other) -> bool:
@@ -74,7 +176,7 @@ def _agree(one, other) -> bool:
     return one == other
 
 
-def assert_rows(result: DataFrame, expected) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The result holds exactly the expected rows, in any order."""
     actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -82,7 +184,7 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, job_name: str, tables: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job_name: str, tables: str) -> None:
     columns, rows = run_sql(tables, plain_sql()[job_name])
-    assert result.columns == columns
+    assert result.schema.names == columns
     assert_rows(result, rows)
