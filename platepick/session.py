@@ -21,8 +21,6 @@ REQUIRED_SETTINGS = {
 
 CONCURRENT_ACTIONS = 4
 
-_ROCKS_DB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the run-time settings that the jobs need to a session that was made elsewhere."""
@@ -38,8 +36,6 @@ def create_session(app_name: str = "platepick", settings: Mapping[str, str] | No
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # The streams remember every id they have seen, which is too much for the executors' heaps.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB_STATE,
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

@@ -1,4 +1,6 @@
-"""Streams of posts. The stream's state remembers the ids it has seen, so a post that comes again is ignored."""
+"""Streams of posts. A post that comes again is ignored, and one without a tag is quarantined."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,16 @@ from platepick.plans.text.predictor import rate_by_words, word_predictor
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.tables import AppendTable, KeyedTable
-from platepick.streaming.runner import Batch, Pace, for_each_batch, table_stream
+from platepick.streaming.runner import Batch, Pace, for_each_batch, once_per_id, table_stream
+
+
+def _for_new_posts(catalog: Catalog, folder: Folder, name: str, pace: Pace, apply: Callable[[Batch], None]) -> None:
+    def quarantine_and_apply(batch: Batch) -> None:
+        batch.write_once(AppendTable(folder[f"{name}_untagged"]), untagged(batch.rows))
+        apply(batch)
 
-REJECTED_POSTS = "rejected_posts"
+    apply_once = once_per_id(AppendTable(folder[f"{name}_seen"]), ["post_id"], quarantine_and_apply)
+    for_each_batch(table_stream(catalog, "posts", pace), folder, name, pace, apply_once)
 
 
 def stream_post_ratings(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -20,11 +29,9 @@ def stream_post_ratings(spark: SparkSession, tables: str, output: str | None = N
     rated = AppendTable(folder["rated_posts"])
 
     def apply(batch: Batch) -> None:
-        batch.write_once(AppendTable(folder[REJECTED_POSTS]), untagged(batch.rows))
         batch.write_once(rated, rate_by_words(tagged(batch.rows), "body", predictor).select("post_id", "tag", "rating"))
 
-    posts = table_stream(catalog, "posts", pace).dropDuplicates(["post_id"])
-    for_each_batch(posts, folder, "post_ratings", pace, apply)
+    _for_new_posts(catalog, folder, "post_ratings", pace, apply)
     return rated.read()
 
 
@@ -36,7 +43,6 @@ def stream_post_mentions(spark: SparkSession, tables: str, output: str | None =
     counted_authors = AppendTable(folder["daily_authors"])
 
     def apply(batch: Batch) -> None:
-        batch.write_once(AppendTable(folder[REJECTED_POSTS]), untagged(batch.rows))
         dated = tagged(batch.rows.where(F.col("posted_at").isNotNull()))
         mentions = with_restaurant(dated, restaurants).withColumn("day", F.col("posted_at").cast("date"))
         authors = mentions.select(*daily.keys, "user_id").dropna().distinct()
@@ -51,6 +57,5 @@ def stream_post_mentions(spark: SparkSession, tables: str, output: str | None =
         batch.write_once(daily, increments.fillna(0, "authors"))
         batch.write_once(counted_authors, authors)
 
-    posts = table_stream(catalog, "posts", pace).dropDuplicates(["post_id"])
-    for_each_batch(posts, folder, "post_mentions", pace, apply)
+    _for_new_posts(catalog, folder, "post_mentions", pace, apply)
     return daily.read()

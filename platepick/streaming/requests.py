@@ -10,7 +10,7 @@ from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.scratch import materialize
 from platepick.sources.tables import AppendTable
-from platepick.streaming.runner import Batch, Pace, for_each_batch, table_stream
+from platepick.streaming.runner import Batch, Pace, for_each_batch, once_per_id, table_stream
 
 
 def stream_answer_requests(
@@ -33,6 +33,6 @@ def stream_answer_requests(
         answered = with_question(batch.rows).join(winners, CITY_DAY, "left")
         batch.write_once(answers, answered.select("request_id", status.alias("status"), "business_id", "checkins"))
 
-    requests = table_stream(catalog, "visit_requests", pace).dropDuplicates(["request_id"])
-    for_each_batch(requests, folder, "popular_answers", pace, apply)
+    apply_once = once_per_id(AppendTable(folder["popular_answers_seen"]), ["request_id"], apply)
+    for_each_batch(table_stream(catalog, "visit_requests", pace), folder, "popular_answers", pace, apply_once)
     return answers.read()

@@ -7,8 +7,8 @@ from platepick.functions.stars import good_bad_counts, is_two_sided
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.schemas import PAIR
-from platepick.sources.tables import KeyedTable, catch_up
-from platepick.streaming.runner import Batch, Pace, for_each_batch, table_stream
+from platepick.sources.tables import AppendTable, KeyedTable, catch_up
+from platepick.streaming.runner import Batch, Pace, for_each_batch, once_per_id, table_stream
 
 
 def stream_review_upsert(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -62,6 +62,7 @@ def stream_monthly_review_trend(
         batch.write_once(monthly, increments)
 
     reviews = table_stream(catalog, "reviews", pace).select("review_id", "business_id", "stars", "review_date")
-    for_each_batch(reviews.dropna().dropDuplicates(["review_id"]), folder, "monthly_reviews", pace, apply)
+    apply_once = once_per_id(AppendTable(folder["monthly_reviews_seen"]), ["review_id"], apply)
+    for_each_batch(reviews.dropna(), folder, "monthly_reviews", pace, apply_once)
     mean_stars = F.col("star_tenths") / (10 * (F.col("good_count") + F.col("bad_count")))
     return monthly.read().withColumn("mean_stars", mean_stars).drop("star_tenths")
