@@ -34,6 +34,16 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
+def length_of(vector: Column | str) -> Column:
+    """Euclidean length of an array of doubles."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """Cosine of two arrays of doubles; 0 if either is a zero vector."""
+    return F.zeroifnull(F.try_divide(dot(left, right), length_of(left) * length_of(right)))
+
+
 def collect_ranked(value: str, rank: str = "rank") -> Column:
     """Aggregate the rows of a top-k list into an array in rank order."""
     return F.sort_array(F.collect_list(F.struct(rank, value)))[value]

@@ -18,11 +18,6 @@ _ENTRY_PATTERN = f"'{SLOT_PATTERN}': [0-9]{{1,9}}(?![0-9])"
 _INTACT_PATTERN = rf"\A\{{(?:u?{_ENTRY_PATTERN}(?:, u?{_ENTRY_PATTERN})*+)?\}}\z"
 
 
-def all_weekdays() -> Column:
-    """The array of weekday numbers, from Sunday (0) to Saturday (6)."""
-    return F.sequence(F.lit(0), F.lit(WEEKDAYS - 1))
-
-
 def is_weekday(weekday: Column) -> Column:
     """Whether a number names a weekday."""
     return weekday.between(0, WEEKDAYS - 1)

@@ -12,6 +12,7 @@ from platepick.functions.checkins import MAX_COUNT, SLOT_PATTERN
 
 # The groups are the sign, the whole digits, the fraction digits and the exponent.
 _NUMBER_PATTERN = r"\A\s*(?:\+|(-))?(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,3}))?\s*\z"
+_PLAIN_NUMBER_PATTERN = r"\A-?[1-9][0-9]*\.[0-9]*[1-9]\z"
 _MONTH_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}"
 
 
@@ -87,7 +88,8 @@ def as_plain_number(value: Column) -> Column:
         padding = F.repeat(F.lit("0"), F.abs(shift) + 1)
         point = F.length(padding) + F.length(whole) + shift
         pointed = F.overlay(F.concat(padding, whole, fraction, padding), F.lit("."), point + 1, 0)
-        return F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=[0-9])|(?<=[0-9])0+\z", ""))
+        rewritten = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=[0-9])|(?<=[0-9])0+\z", ""))
+        return F.when(text.rlike(_PLAIN_NUMBER_PATTERN), text).otherwise(rewritten)
 
     return bind(_matching(value, _NUMBER_PATTERN), plain)
 

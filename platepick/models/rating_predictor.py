@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,12 @@ def count_buckets(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets).transform(rows)
 
 
-def fit_bucket_weights(counted: DataFrame) -> IDFModel:
+def fit_bucket_weights(counted: DataFrame, buckets: int = BUCKETS) -> IDFModel:
     """Weigh each bucket by ln((rows + 1) / (rows using it + 1))."""
     if counted.isEmpty():
-        raise NotEnoughData("there is no text to fit bucket weights on")
+        # Spark refuses to fit on no rows. One row that uses every bucket gives the same weights, all 0.
+        every_bucket = array_to_vector(F.array_repeat(F.lit(1.0), buckets))
+        counted = counted.sparkSession.range(1).select(every_bucket.alias("counts"))
     return IDF(inputCol="counts", outputCol="features").fit(counted)
 
 
@@ -66,6 +69,11 @@ class RatingPredictor:
         """How many hash buckets the tokens are counted in."""
         return self.bayes.numFeatures
 
+    @property
+    def smoothing(self) -> float:
+        """The weight that every bucket is taken to have under every label before any review is seen."""
+        return self.bayes.getSmoothing()
+
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, always one of the training labels, to rows with ``features``."""
         predicted = F.lit(self.labels)[F.col("prediction").cast("int")]
@@ -78,7 +86,7 @@ class RatingPredictor:
         training, and a row's rating then depends on the others.
         """
         counted = count_buckets(rows, self.buckets)
-        weights = fit_bucket_weights(counted) if refit_weights and not rows.isEmpty() else self.weights
+        weights = fit_bucket_weights(counted, self.buckets) if refit_weights else self.weights
         predicted = self.predict_features(weights.transform(counted))
         return predicted.drop("tokens", "counts", "features").withColumnRenamed("predicted", "rating")
 

@@ -12,10 +12,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platepick.functions.arrays import dot
+from platepick.functions.arrays import length_of
 from platepick.operators.ordinals import with_group_ordinals
 from platepick.operators.ranking import top_per_group
 from platepick.operators.tiles import search_tiles
@@ -31,11 +31,6 @@ _QUERIES_AT_ONCE = 256
 _FIRST_ITEMS = 256
 
 
-def length_of(vector: str) -> Column:
-    """Euclidean length of an array of doubles."""
-    return F.sqrt(dot(vector, vector))
-
-
 def is_ahead(score, item_id, target_score, target_id):
     """Whether an item ranks before a target, by score and then id. Works on columns and on NumPy arrays."""
     return (score > target_score + _TIE) | ((score >= target_score - _TIE) & (item_id < target_id))

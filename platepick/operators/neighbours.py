@@ -8,8 +8,8 @@ cluster pruning", 2007). The nearest leaders are found in the same way, so the w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platepick.functions.arrays import bind
-from platepick.operators.dot_products import best_in_cells, first_by_score, length_of, top_products
+from platepick.functions.arrays import bind, length_of
+from platepick.operators.dot_products import best_in_cells, first_by_score, top_products
 from platepick.operators.ranking import top_per_group
 from platepick.sources.scratch import materialize
 

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """As many tasks as a scan has splits, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores by a ``key`` that is nearly unique.
 

@@ -22,11 +22,15 @@ HEAVIEST_TERMS = 3
 ROW_TERMS = 16_384
 TILE_ROWS = 1024
 
+_COMMON_SHARE = 0.05
 _TERMS_AT_ONCE = 2048
+_ENTRIES_AT_ONCE = 100_000
 _DECIMALS = 12
 
 
-def sparse_cosine_neighbours(weights: DataFrame, k: int, min_similarity: float, row_terms: int = ROW_TERMS) -> DataFrame:
+def sparse_cosine_neighbours(
+    weights: DataFrame, k: int, min_similarity: float, row_terms: int = ROW_TERMS
+) -> DataFrame:
     """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and the true ``similarity``.
 
     A vector travels as one row. One with more than ``row_terms`` terms leaves its faintest behind, which
@@ -64,7 +68,8 @@ def _with_faint_terms(pairs: DataFrame, units: DataFrame, sizes: DataFrame, row_
     other_sizes = sizes.select(F.col("id").alias("other_id"), F.col("terms").alias("other_terms"))
     sized = materialize(pairs.join(sizes, "id").join(other_sizes, "other_id"))
     shortened = F.greatest("terms", "other_terms") > row_terms
-    by_size = F.when(F.col("terms") <= F.col("other_terms"), F.array("id", "other_id")).otherwise(F.array("other_id", "id"))
+    ends = F.array("id", "other_id")
+    by_size = F.when(F.col("terms") <= F.col("other_terms"), ends).otherwise(F.reverse(ends))
     entries = units.select("id", "term", "weight")
     recomputed = (
         sized.where(shortened)
@@ -77,33 +82,56 @@ def _with_faint_terms(pairs: DataFrame, units: DataFrame, sizes: DataFrame, row_
     return sized.where(~shortened).select(*recomputed.columns).union(recomputed)
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row number, term and weight of all entries."""
-    terms, weights = (vectors[name].combine_chunks() for name in ("term", "weight"))
-    return terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy(), weights.flatten().to_numpy()
+class _Entries:
+    """The ``rows``, ``terms`` and ``weights`` of all entries of some vectors, sorted by term."""
 
+    def __init__(self, vectors: pa.Table):
+        terms, weights = (vectors[name].combine_chunks() for name in ("term", "weight"))
+        parts = [part.to_numpy() for part in (terms.value_parent_indices(), terms.flatten(), weights.flatten())]
+        order = np.argsort(parts[1])
+        self.count = len(vectors)
+        self.rows, self.terms, self.weights = (part[order] for part in parts)
 
-def _dense(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    columns = np.searchsorted(vocabulary, terms).clip(max=len(vocabulary) - 1)
-    held = vocabulary[columns] == terms
-    matrix = np.zeros((rows[-1] + 1, len(vocabulary)))
-    matrix[rows[held], columns[held]] = weights[held]
-    return matrix
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry that holds one of the ``terms``: which of them, and the entry's number."""
+        which = np.repeat(np.arange(len(terms)), self.holding(terms))
+        return which, np.searchsorted(self.terms, terms)[which] + np.arange(len(which)) - np.searchsorted(which, which)
+
+    def holding(self, terms: np.ndarray) -> np.ndarray:
+        """How many vectors hold each of the ``terms``."""
+        return np.searchsorted(self.terms, terms, "right") - np.searchsorted(self.terms, terms)
+
+    def dense(self, terms: np.ndarray) -> np.ndarray:
+        """The vectors as a matrix with a column for each of the ``terms``."""
+        columns, entries = self.find(terms)
+        matrix = np.zeros((self.count, len(terms)))
+        matrix[self.rows[entries], columns] = self.weights[entries]
+        return matrix
+
+
+def _dot_products(left: _Entries, right: _Entries) -> np.ndarray:
+    """Common terms are cheapest to multiply as matrices, and rare ones entry by entry."""
+    products = np.zeros((left.count, right.count))
+    is_common = right.holding(left.terms) > _COMMON_SHARE * right.count
+    common_terms, rare_entries = np.unique(left.terms[is_common]), np.flatnonzero(~is_common)
+    for terms in np.array_split(common_terms, len(common_terms) // _TERMS_AT_ONCE + 1):
+        products += left.dense(terms) @ right.dense(terms).T
+    for entries in np.array_split(rare_entries, len(rare_entries) // _ENTRIES_AT_ONCE + 1):
+        which, others = right.find(left.terms[entries])
+        cells = left.rows[entries][which] * right.count + right.rows[others]
+        np.add.at(products.ravel(), cells, left.weights[entries][which] * right.weights[others])
+    return products
 
 
 def _search_tile(left: pa.Table, right: pa.Table, k: int, min_similarity: float) -> pa.Table:
     right = right.sort_by("id")
-    left_entries, right_entries = _entries(left), _entries(right)
-    shared_terms = np.intersect1d(left_entries[1], right_entries[1])
-    cosines = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared_terms), _TERMS_AT_ONCE):
-        vocabulary = shared_terms[start : start + _TERMS_AT_ONCE]
-        cosines += _dense(*left_entries, vocabulary) @ _dense(*right_entries, vocabulary).T
-    cosines = cosines.round(_DECIMALS)
+    cosines = _dot_products(_Entries(left), _Entries(right)).round(_DECIMALS)
     _, own_row, own_column = np.intersect1d(left["id"].to_numpy(), right["id"].to_numpy(), return_indices=True)
-    cosines[own_row, own_column] = -1
-
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-    row, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) >= min_similarity)
-    column = best[row, place]
-    return pa.table({"id": left["id"].take(row), "other_id": right["id"].take(column), "similarity": cosines[row, column]})
+    cosines[own_row, own_column] = -np.inf
+    found = []
+    for _ in range(k):
+        best, similarity = cosines.argmax(axis=1), cosines.max(axis=1)
+        pairs = pa.table({"id": left["id"], "other_id": right["id"].take(best), "similarity": similarity})
+        found.append(pairs.filter(similarity >= min_similarity))
+        cosines[np.arange(len(left)), best] = -np.inf
+    return pa.concat_tables(found)

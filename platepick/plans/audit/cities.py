@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.checkins import weekday_totals
+from platepick.functions.places import city_key
 from platepick.functions.stars import is_two_sided
+from platepick.operators.nearest_name import nearest_names
 from platepick.plans.popularity.tables import review_counts
 from platepick.sources.catalog import Catalog
+from platepick.sources.scratch import materialize_all
 
 
 def city_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,3 +44,19 @@ def answer_coverage(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if("two_sided").alias("two_sided"),
         F.count_if(F.col("two_sided") & F.col("checkins").isNotNull()).alias("eligible"),
     )
+
+
+def suggest_request_cities(spark: SparkSession, tables: str) -> DataFrame:
+    """List the cities that are asked for but have no restaurants, each with the nearest city that has some.
+
+    A small ``distance`` points to a typing error, and a large one to a city worth covering.
+    """
+    catalog = Catalog(spark, tables)
+    known = catalog.located_restaurants().select("city_key").distinct()
+    asked = catalog.visit_requests().groupBy(city_key(F.col("city")).alias("city_key")).count().dropna()
+    unknown, names = materialize_all(
+        asked.join(known, "city_key", "left_anti").toDF("text", "requests"),
+        known.select("city_key", "city_key").toDF("id", "name"),
+    )
+    suggested = unknown.join(nearest_names(unknown, names), "text")
+    return suggested.select(F.col("text").alias("city_key"), "requests", F.col("name").alias("suggestion"), "distance")

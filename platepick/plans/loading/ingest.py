@@ -133,7 +133,8 @@ def load_in_instalments(
             routed = materialize(route(source.lines(names)))
             _store(routed, tables)
             accepted = F.count_if(F.col("reason").isNull())
-            ledger.write(routed.groupBy("file_name").agg(F.count("*").alias("lines"), accepted.alias("accepted")))
+            counted = routed.groupBy("file_name").agg(F.count("*").alias("lines"), accepted.alias("accepted"))
+            ledger.write(offered.where(F.col("file_name").isin(names)).join(counted, "file_name", "left").fillna(0))
     live = _stored_origins(tables).groupBy("file_name").agg(F.count("*").alias("live"))
     return ledger.read().join(live, "file_name", "left").fillna(0, "live")
 

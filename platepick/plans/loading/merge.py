@@ -4,15 +4,19 @@ A merge appends only the dump's rows to the target and takes effect at once or n
 whole table with a column ``change``: ``inserted``, ``replaced`` (even by equal values) or ``kept``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platepick.errors import MissingInput
 from platepick.functions.checkins import entries, hourly_totals, map_status
 from platepick.operators.ranking import latest_per_key
+from platepick.session import map_concurrently
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
 from platepick.sources.dump import BUSINESS, REVIEW, TIP, USER, Dump, RecordType, records
-from platepick.sources.schemas import PAIR
+from platepick.sources.schemas import KEYS, PAIR
 from platepick.sources.tables import KeyedTable
 
 
@@ -51,6 +55,17 @@ def merge_reviewers(spark: SparkSession, tables: str, output: str | None = None,
     return _merge(spark, tables, output, dump, USER)
 
 
+def compact_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Settle the upserts of a folder's keyed tables, after which reading them needs no shuffle; count their rows."""
+    folder = Folder(spark, tables)
+    keyed = {name: keyed_table(folder, name) for name in KEYS if folder[name].exists()}
+    if not keyed:
+        raise MissingInput(f"{tables} has no keyed tables")
+    map_concurrently(spark, KeyedTable.compact, keyed.values())
+    counts = [table.read().agg(F.lit(name), F.count("*")) for name, table in keyed.items()]
+    return reduce(DataFrame.union, counts).toDF("table", "row_count")
+
+
 def newest_review_per_pair(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Compact the review log by the date written, so that a late old review does not replace a newer one.
 

@@ -8,6 +8,8 @@ from platepick.functions.places import category_list
 from platepick.plans.popularity.tables import review_counts
 from platepick.sources.catalog import Catalog, as_ratings
 
+DAYS_PER_YEAR = 365.25
+
 
 def _checkin_totals(catalog: Catalog) -> DataFrame:
     return catalog.checkins().select("business_id", total_checkins(F.col("checkin_info")).alias("checkins"))
@@ -65,6 +67,23 @@ def restaurant_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return scorecard.fillna(0, ["reviews", "tips", "checkins"])
 
 
+def restaurant_rating_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which restaurants are getting better or worse, which their all-time review counts hide.
+
+    ``stars_per_year`` is the least-squares slope of the current reviews' stars over the days they were written.
+    """
+    dated = Catalog(spark, tables).ratings().withColumn("day", F.col("review_date").cast("date")).dropna(subset="day")
+    stars = F.col("stars").cast("double")
+    trends = dated.groupBy("business_id").agg(
+        F.count("*").alias("reviews"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.avg(stars).alias("mean_stars"),
+        (F.regr_slope(stars, F.unix_date("day")) * DAYS_PER_YEAR).alias("stars_per_year"),
+    )
+    return trends.where(F.col("first_day") < F.col("last_day"))
+
+
 def reviewer_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Summarise how much, how generously and in which city each user rates, registered or not."""
     catalog = Catalog(spark, tables)

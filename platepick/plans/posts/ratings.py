@@ -7,7 +7,7 @@ from platepick.functions.arrays import count_terms
 from platepick.functions.posts import raw_tokens
 from platepick.functions.text import tokens, words
 from platepick.models.rating_predictor import RatingPredictor
-from platepick.plans.posts.tags import UNTAGGED_POSTS, tagged, untagged, with_restaurant
+from platepick.plans.posts.tags import tagged, write_matched_posts
 from platepick.plans.text.features import labelled_tokens
 from platepick.plans.text.predictor import RATING_PREDICTOR
 from platepick.plans.text.vocabulary import review_words
@@ -29,17 +29,6 @@ def rate_posts(posts: DataFrame, predictor: RatingPredictor, clean: bool) -> Dat
     return predictor.rate(posts.withColumn("tokens", pieces), refit_weights=not clean)
 
 
-def match_or_quarantine(posts: DataFrame, restaurants: DataFrame, folder: Folder) -> DataFrame:
-    """The tagged posts with their restaurants. The others are written to the folder's quarantine."""
-    posts = materialize(posts)
-    matched, _ = run_concurrently(
-        folder.spark,
-        lambda: with_restaurant(tagged(posts), restaurants),
-        lambda: folder[UNTAGGED_POSTS].write_table(untagged(posts)),
-    )
-    return matched
-
-
 def write_post_ratings(rated: DataFrame, folder: Folder) -> DataFrame:
     """Publish rated posts as text, one JSON object per line, and return them read back."""
     folder[POST_RATINGS].write_lines(rated.select(F.to_json(F.struct("post_id", "user_id", "business_id", "rating"))))
@@ -60,7 +49,7 @@ def train_and_rate_posts(catalog: Catalog, posts: DataFrame, folder: Folder, cle
         return RatingPredictor.load(folder[RATING_PREDICTOR])
 
     predictor, matched = run_concurrently(
-        catalog.spark, train, lambda: match_or_quarantine(posts, catalog.restaurants(), folder)
+        catalog.spark, train, lambda: write_matched_posts(posts, catalog.restaurants(), folder)
     )
     return write_post_ratings(rate_posts(matched, predictor, clean), folder)
 
@@ -77,6 +66,16 @@ def predict_post_ratings(
     return train_and_rate_posts(catalog, catalog.posts(post_files), Folder(spark, output), clean_posts).drop("user_id")
 
 
+def post_cleaning_effect(spark: SparkSession, tables: str, post_files: str | None = None) -> DataFrame:
+    """Count the posts by the rating they get as they are and once cleaned, to see if ``clean_posts`` matters."""
+    catalog = Catalog(spark, tables)
+    predictor = RatingPredictor.fit_tokens(labelled_tokens(catalog), catalog.stop_words)
+    posts = materialize(tagged(catalog.posts(post_files)).select("body"))
+    raw = rate_posts(posts, predictor, clean=False).withColumnRenamed("rating", "raw_rating")
+    both = rate_posts(raw, predictor, clean=True).withColumnRenamed("rating", "cleaned_rating")
+    return both.groupBy("raw_rating", "cleaned_rating").agg(F.count("*").alias("posts"))
+
+
 def post_vocabulary_gap(spark: SparkSession, tables: str) -> DataFrame:
     """List the post tokens that no training review holds; a token is ``fixable`` if cleaning makes it known."""
     catalog = Catalog(spark, tables)

@@ -11,11 +11,14 @@ from platepick.functions.posts import has_tag, post_body, post_tag, raw_tokens
 from platepick.operators.edit_join import edit_distance_join
 from platepick.operators.nearest_name import CLOSE_DISTANCE, close_names, nearest_names
 from platepick.operators.ranking import top_per_group
+from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.scratch import materialize, materialize_all
 
+MATCHED_POSTS = "matched_posts"
 UNTAGGED_POSTS = "untagged_posts"
+
 CANDIDATES = 3
 
 
@@ -43,6 +46,17 @@ def with_restaurant(posts: DataFrame, restaurants: DataFrame) -> DataFrame:
     return posts.join(materialize(matches.toDF("tag", "business_id", "name", "distance")), "tag")
 
 
+def write_matched_posts(posts: DataFrame, restaurants: DataFrame, folder: Folder) -> DataFrame:
+    """Publish and return the tagged posts with their restaurants. The others go to the folder's quarantine."""
+    posts = materialize(posts)
+    matched, _ = run_concurrently(
+        folder.spark,
+        lambda: folder[MATCHED_POSTS].write_table(with_restaurant(tagged(posts), restaurants)),
+        lambda: folder[UNTAGGED_POSTS].write_table(untagged(posts)),
+    )
+    return matched
+
+
 def parse_posts(
     spark: SparkSession, tables: str, output: str | None = None, post_files: str | None = None
 ) -> DataFrame:

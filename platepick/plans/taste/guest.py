@@ -1,4 +1,8 @@
-"""The recommender for a guest who has never written a review and is known only by their posts."""
+"""The recommender for a guest who has never written a review and is known only by their posts.
+
+It takes three steps: match the posts to restaurants, learn the guest's favourites, and narrow those to a city
+and weekday. Only the last step depends on the question, and it is by far the cheapest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,9 @@ from platepick.plans.popularity.rankings import (
     eligible_in_city,
     popularity_order,
 )
-from platepick.plans.popularity.tables import write_popularity_tables
-from platepick.plans.posts.ratings import match_or_quarantine, rate_posts, train_and_rate_posts, write_post_ratings
+from platepick.plans.popularity.tables import CITY_CHECKINS, GOOD_BAD, write_popularity_tables
+from platepick.plans.posts.ratings import rate_posts, train_and_rate_posts, write_post_ratings
+from platepick.plans.posts.tags import MATCHED_POSTS, write_matched_posts
 from platepick.plans.taste.training import TASTE_REPORT
 from platepick.plans.text.predictor import RATING_PREDICTOR, train_rating_predictor
 from platepick.session import run_concurrently
@@ -30,6 +35,7 @@ from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
 
 ALL_RATINGS = "ratings"
+GUEST_FAVOURITES = "guest_favourites"
 GUEST_LIST = "guest_recommendations"
 
 LIST_SIZE = 2000
@@ -48,9 +54,10 @@ def _write_guest_list(model: TasteModel, restaurants: DataFrame, folder: Folder)
     rating = dot("vector", F.lit(guest.vector if guest else None).cast("array<double>"))
     scored = model.side(RESTAURANT).select(F.col("id").alias("business_id"), rating.alias("rating"))
     best = top_overall(scored.dropna(), [F.desc("rating"), "business_id"], LIST_SIZE)
-    named = materialize(best.join(restaurants, "business_id").select("rank", "business_id", "name", "rating"))
-    folder[GUEST_LIST].write_listing(named, {name: name for name in named.columns})
-    return named
+    named = best.join(restaurants, "business_id").select("rank", "business_id", "name", "rating")
+    favourites = folder[GUEST_FAVOURITES].write_table(named)
+    folder[GUEST_LIST].write_listing(favourites, {name: name for name in favourites.columns})
+    return favourites
 
 
 def recommend_top_2000(
@@ -63,6 +70,38 @@ def recommend_top_2000(
     return _write_guest_list(model, catalog.restaurants(), folder)
 
 
+def match_guest_posts(prepared: Folder, posts: str, folder: Folder) -> None:
+    """Match the posts at a location, which is a text file or has a posts table, with the restaurant extract."""
+    restaurants, source = prepared[RESTAURANTS].read_table(), Catalog(folder.spark, posts)
+    write_matched_posts(source.posts(None if source.has("posts") else posts), restaurants, folder)
+
+
+def learn_guest_favourites(
+    prepared: Folder, folder: Folder, clean_posts: bool = False, train_on_all_posts: bool = False
+) -> None:
+    """Rate the matched posts, learn tastes from 60% of all ratings, and publish the guest's best restaurants."""
+    predictor = RatingPredictor.load(prepared[RATING_PREDICTOR])
+    posted = write_post_ratings(rate_posts(folder[MATCHED_POSTS].read_table(), predictor, clean_posts), folder)
+    ratings = _write_all_ratings(as_ratings(prepared[RESTAURANT_REVIEWS].read_table()), posted, folder)
+    split = hash_split([*PAIR, "post_id"], TRAIN_VALIDATION_TEST)
+    if train_on_all_posts:
+        split = F.when(F.col("user_id") == GUEST, "train").otherwise(split)
+    chosen = best_of(evaluate_grid(ratings.withColumn("split", split), [TasteSettings()]))
+    folder[TASTE_REPORT].write_report(chosen.figures())
+    _write_guest_list(chosen.model, prepared[RESTAURANTS].read_table(), folder)
+
+
+def answer_guest(eligible: DataFrame, folder: Folder, order_by_taste: bool = False) -> DataFrame:
+    """Rank the guest's favourites among a city's ``eligible`` restaurants, and print and publish the first 20."""
+    liked = eligible.join(folder[GUEST_FAVOURITES].read_table().select("business_id", "rating"), "business_id")
+    order = [F.desc("rating"), "business_id"] if order_by_taste else popularity_order()
+    ranked = materialize(top_overall(liked, order, LIST_SIZE))
+    answer = ranked.where(F.col("rank") <= ANSWER_SIZE)
+    folder[ANSWER].write_listing(answer, ANSWER_HEADINGS)
+    answer.orderBy("rank").select(*ANSWER_HEADINGS).toDF(*ANSWER_HEADINGS.values()).show(ANSWER_SIZE, truncate=False)
+    return eligible.join(ranked.select("business_id", "rating", "rank"), "business_id", "left")
+
+
 def recommend(
     spark: SparkSession,
     prepared: str,
@@ -84,30 +123,11 @@ def recommend(
     With only a few posts, ``train_on_all_posts`` keeps the split from taking any of them away.
     """
     check_weekday(weekday)
-    inputs, folder, source = Folder(spark, prepared), Folder(spark, output), Catalog(spark, posts)
-    restaurants, reviews = inputs[RESTAURANTS].read_table(), inputs[RESTAURANT_REVIEWS].read_table()
-    eligible = eligible_in_city(inputs, city, weekday)
-    predictor, matched = run_concurrently(
-        spark,
-        lambda: RatingPredictor.load(inputs[RATING_PREDICTOR]),
-        lambda: match_or_quarantine(source.posts(None if source.has("posts") else posts), restaurants, folder),
-    )
-    posted = write_post_ratings(rate_posts(matched, predictor, clean_posts), folder)
-
-    split = hash_split([*PAIR, "post_id"], TRAIN_VALIDATION_TEST)
-    if train_on_all_posts:
-        split = F.when(F.col("user_id") == GUEST, "train").otherwise(split)
-    ratings = _write_all_ratings(as_ratings(reviews), posted, folder).withColumn("split", split)
-    chosen = best_of(evaluate_grid(ratings, [TasteSettings()]))
-    folder[TASTE_REPORT].write_report(chosen.figures())
-
-    liked = _write_guest_list(chosen.model, restaurants, folder).select("business_id", "rating")
-    order = [F.desc("rating"), "business_id"] if order_by_taste else popularity_order()
-    ranked = materialize(top_overall(eligible.join(liked, "business_id"), order, LIST_SIZE))
-    answer = ranked.where(F.col("rank") <= ANSWER_SIZE)
-    folder[ANSWER].write_listing(answer, ANSWER_HEADINGS)
-    answer.orderBy("rank").select(*ANSWER_HEADINGS).toDF(*ANSWER_HEADINGS.values()).show(ANSWER_SIZE, truncate=False)
-    return eligible.join(ranked.select("business_id", "rating", "rank"), "business_id", "left")
+    inputs, folder = Folder(spark, prepared), Folder(spark, output)
+    inputs.require(RESTAURANTS, RESTAURANT_REVIEWS, GOOD_BAD, CITY_CHECKINS, RATING_PREDICTOR)
+    match_guest_posts(inputs, posts, folder)
+    learn_guest_favourites(inputs, folder, clean_posts, train_on_all_posts)
+    return answer_guest(eligible_in_city(inputs, city, weekday), folder, order_by_taste)
 
 
 def recommend_from_posts(
@@ -120,11 +140,13 @@ def recommend_from_posts(
 ) -> DataFrame:
     """Prepare all that the recommender needs from the stored tables, then recommend for one city and weekday."""
     check_weekday(weekday)
-    folder = Folder(spark, output)
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
     run_concurrently(
         spark,
         lambda: train_rating_predictor(spark, tables, folder.path),
+        lambda: write_matched_posts(catalog.posts(post_files), catalog.restaurants(), folder),
         lambda: extract_restaurants_and_reviews(spark, tables, folder.path, overwrite=True),
-        lambda: write_popularity_tables(Catalog(spark, tables), folder),
+        lambda: write_popularity_tables(catalog, folder),
     )
-    return recommend(spark, folder.path, post_files or tables, city, weekday, folder.path)
+    learn_guest_favourites(folder, folder)
+    return answer_guest(eligible_in_city(folder, city, weekday), folder)

@@ -84,11 +84,14 @@ def approx_similar_restaurants_by_text(
 def polarity_words(spark: SparkSession, tables: str) -> DataFrame:
     """Find the words that mark good and bad reviews: ``lift`` is above 1 for good ones and below 1 for bad ones."""
     catalog = Catalog(spark, tables)
-    ratings, counts = catalog.ratings(), good_bad_counts(F.col("stars"))
-    used = ratings.select("stars", F.explode(F.array_distinct(review_words(catalog))).alias("word"))
-    overall = ratings.agg(*counts).select((F.col("good_count") + 2) / (F.col("bad_count") + 2)).scalar()
-    counted = used.groupBy("word").agg(*counts).toDF("word", "good_reviews", "bad_reviews")
-    return counted.withColumn("lift", (F.col("good_reviews") + 1) / (F.col("bad_reviews") + 1) / overall)
+    # Every review also counts under the empty word, which yields the totals from the same pass.
+    held = F.array_append(F.array_distinct(review_words(catalog)), "")
+    used = catalog.ratings().select("stars", F.explode(held).alias("word"))
+    counted = used.groupBy("word").agg(*good_bad_counts(F.col("stars")))
+    counted = materialize(counted.toDF("word", "good_reviews", "bad_reviews"))
+    good, bad, is_total = F.col("good_reviews"), F.col("bad_reviews"), F.col("word") == ""
+    overall = counted.where(is_total).select((good + 2) / (bad + 2)).scalar()
+    return counted.where(~is_total).withColumn("lift", (good + 1) / (bad + 1) / overall)
 
 
 def approx_frequent_words(spark: SparkSession, tables: str, min_share: float = FREQUENT_SHARE) -> DataFrame:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platepick.errors import NotEnoughData
 from platepick.functions.arrays import count_terms
 from platepick.models.rating_predictor import SMOOTHING
 from platepick.plans.text.features import labelled_words
@@ -35,10 +34,8 @@ def _counted_reviews(catalog: Catalog) -> DataFrame:
 
 
 def _fit(reviews: DataFrame, smoothing: float) -> _WordModel:
-    # Labels are whole stars, so they are few.
-    sizes = dict(sorted(reviews.groupBy("label").count().collect()))
-    if not sizes:
-        raise NotEnoughData("there are no ratings to fit the word model on")
+    # Labels are whole stars, so they are few. Without any, an unused one gives the arrays their types.
+    sizes = dict(sorted(reviews.groupBy("label").count().collect())) or {0: 0}
     ratings = sum(sizes.values())
     weight = idf(ratings, F.count("*"))
     sums = [weight * F.sum(F.when(F.col("label") == label, F.col("occurrences")).otherwise(0)) for label in sizes]

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from platepick.errors import BadArgument
 from platepick.plans.loading.extracts import RESTAURANT_REVIEWS, RESTAURANTS, extract_restaurants_and_reviews
 from platepick.plans.loading.ingest import ingest_dump
-from platepick.plans.loading.merge import adopt_stored
-from platepick.plans.popularity.rankings import ANSWER, DEFAULT_CITY, SUNDAY, check_weekday
+from platepick.plans.loading.merge import adopt_stored, compact_tables
+from platepick.plans.popularity.rankings import ANSWER, DEFAULT_CITY, SUNDAY, check_weekday, eligible_in_city
 from platepick.plans.popularity.tables import CITY_CHECKINS, GOOD_BAD, write_popularity_tables
 from platepick.plans.posts.ratings import POST_RATINGS, read_post_ratings
-from platepick.plans.taste.guest import ALL_RATINGS, GUEST_LIST, recommend
+from platepick.plans.posts.tags import MATCHED_POSTS, UNTAGGED_POSTS
+from platepick.plans.taste.guest import (
+    ALL_RATINGS,
+    GUEST_FAVOURITES,
+    GUEST_LIST,
+    answer_guest,
+    learn_guest_favourites,
+    match_guest_posts,
+)
 from platepick.plans.taste.training import TASTE_REPORT
 from platepick.plans.text.features import BUCKET_WEIGHTS, FEATURES, prepare_review_features
 from platepick.plans.text.predictor import RATING_PREDICTOR, train_from_features
@@ -25,6 +33,7 @@ from platepick.sources import files
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
 from platepick.sources.dump import LOADED_TYPES, Dump
+from platepick.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +59,7 @@ class Step:
         def state() -> dict[str, Any]:
             return {
                 "arguments": dict(self.arguments),
-                "reads": {name: work[name].current().number for name in self.reads},
+                "reads": work.require(*self.reads),
                 "writes": {name: work[name].version for name in self.writes},
             }
 
@@ -59,21 +68,25 @@ class Step:
             logger.info("step %s is up to date", self.name)
             return
         logger.info("running step %s", self.name)
-        self.run()
+        with scratch_scope(work.spark):
+            self.run()
         receipt.write_report(state())
 
 
+# A stage is some chains of steps. The chains do not depend on each other, so they run side by side.
+Stage = list[list[Step]]
+
+
 def _load(stored: Catalog, dump: str, work: Folder) -> None:
     spark = work.spark
     present = [name for name in [*_TABLES, "stop_words"] if stored.has(name)]
     map_concurrently(spark, lambda name: adopt_stored(stored, work, name), present)
     ingest_dump(spark, dump, work.path)
     # Several later steps read these tables, so their keys are settled once, here.
-    map_concurrently(spark, lambda name: keyed_table(work, name).compact(), _TABLES)
+    compact_tables(spark, work.path)
 
 
-def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday: int) -> list[list[Step]]:
-    """The steps in the order they run. Those of one stage do not depend on each other."""
+def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday: int) -> list[Stage]:
     spark, path = work.spark, work.path
     post_source = Catalog(spark, posts)
     post_path = post_source.parquet_path("posts") if post_source.has("posts") else posts
@@ -105,14 +118,27 @@ def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday
     predictor = Step(
         "predictor", lambda: train_from_features(spark, path, path), reads=features.writes, writes=[RATING_PREDICTOR]
     )
+    matching = Step(
+        "matching",
+        lambda: match_guest_posts(work, posts, work),
+        reads=[RESTAURANTS],
+        writes=[MATCHED_POSTS, UNTAGGED_POSTS],
+        arguments={"posts": files.fingerprint(spark, post_path)},
+    )
+    tastes = Step(
+        "tastes",
+        lambda: learn_guest_favourites(work, work),
+        reads=[*extracts.writes, RATING_PREDICTOR, MATCHED_POSTS],
+        writes=[POST_RATINGS, ALL_RATINGS, TASTE_REPORT, GUEST_FAVOURITES, GUEST_LIST],
+    )
     answer = Step(
-        "recommend",
-        lambda: recommend(spark, path, posts, city, weekday, path),
-        reads=[*extracts.writes, *popularity.writes, *predictor.writes],
-        writes=[POST_RATINGS, ALL_RATINGS, TASTE_REPORT, GUEST_LIST, ANSWER],
-        arguments={"posts": files.fingerprint(spark, post_path), "city": city, "weekday": weekday},
+        "answer",
+        lambda: answer_guest(eligible_in_city(work, city, weekday), work),
+        reads=[RESTAURANTS, *popularity.writes, GUEST_FAVOURITES],
+        writes=[ANSWER],
+        arguments={"city": city, "weekday": weekday},
     )
-    return [[load], [features, extracts, popularity], [predictor], [answer]]
+    return [[[load]], [[features, predictor], [extracts, matching], [popularity]], [[tastes, answer]]]
 
 
 def _row_counts(work: Folder) -> DataFrame:
@@ -146,10 +172,16 @@ def run_all_steps(
     if not post_files and not Catalog(spark, tables).has("posts"):
         raise BadArgument(f"{tables} has no posts table; name the post files")
     stages = _stages(work, dump, tables, post_files or tables, city, weekday)
-    names = [step.name for stage in stages for step in stage]
+    names = [step.name for stage in stages for chain in stage for step in chain]
     if stop_after not in (None, *names):
         raise BadArgument(f"stop_after must be one of {', '.join(names)}")
     wanted = names[: names.index(stop_after) + 1] if stop_after else names
+
+    def follow(chain: list[Step]) -> None:
+        for step in chain:
+            if step.name in wanted:
+                step.ensure(work)
+
     for stage in stages:
-        map_concurrently(spark, lambda step: step.ensure(work), [step for step in stage if step.name in wanted])
+        map_concurrently(spark, follow, stage)
     return _row_counts(work)

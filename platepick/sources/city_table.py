@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.functions.places import city_key
+from platepick.operators.partitions import tasks_for
 from platepick.sources import files
 from platepick.sources.datasets import Dataset, read_parquet
 from platepick.sources.scratch import materialize
@@ -60,7 +61,8 @@ class CityTable:
     def _publish(self, rows: DataFrame, kept: Mapping[str, int], notes: Mapping[str, Any]) -> None:
         # Ranges give a small city one file and spread a large one over as many tasks as it needs. Choosing
         # them takes a pass over the rows, which are therefore computed beforehand.
-        placed = materialize(rows).repartitionByRange("city_key", "business_id")
+        computed = materialize(rows)
+        placed = computed.repartitionByRange(tasks_for(computed), "city_key", "business_id")
         with self.dataset.publish(schema=rows.schema.jsonValue(), **notes) as draft:
             named = placed.withColumn(_FOLDER, _folder_name(F.col("city_key")))
             named.write.partitionBy(_FOLDER).parquet(draft.path)

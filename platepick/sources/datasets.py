@@ -148,3 +148,7 @@ class Folder:
 
     def __getitem__(self, name: str) -> Dataset:
         return Dataset(self.spark, f"{self.path}/{name}")
+
+    def require(self, *names: str) -> dict[str, int]:
+        """The version in force of each named dataset. Fails if one is missing or half-written."""
+        return {name: self[name].current().number for name in names}

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platepick.errors import MissingInput
 from platepick.operators.ranking import latest_per_key
 from platepick.sources.datasets import Dataset, read_parquet
 
@@ -118,15 +119,14 @@ class KeyedTable(AppendTable):
 
     def _around(self, since: int) -> tuple[DataFrame, DataFrame]:
         """The rows that made up version ``since``, and the rows written after it; neither is reduced."""
-        before, after = [], []
+        after = []
         for version in self.dataset.history():
             segments = version.notes["segments"]
-            if version.number <= since:
-                before = segments
-                break
+            if version.number == since:
+                return self._scan(segments), self._scan(after)
             if segments[-1]["merges"] == 0:
                 after.append(segments[-1])
-        return self._scan(before), self._scan(after)
+        raise MissingInput(f"{self.dataset.version_path(since)} is gone, so the changes after it are unknown")
 
     def read_against(self, since: int, columns: Sequence[str]) -> DataFrame:
         """The table, with ``change`` saying whether a key was inserted, replaced or kept after a version."""

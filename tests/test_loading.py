@@ -1,5 +1,6 @@
 """Loading is repeatable: a second run changes nothing, and an interrupted one loses and doubles nothing."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,7 @@ def test_instalment_that_missed_the_ledger_is_redone(spark, town, tmp_path):
 
 def test_instalments_end_despite_empty_files_and_odd_names(spark, tmp_path):
     write_lines(tmp_path / "dump" / "empty.json", [])
+    (tmp_path / "dump" / "empty.json.gz").write_bytes(gzip.compress(b""))
     write_lines(tmp_path / "dump" / "café 1.json", [record("checkin", business_id="b")])
     loaded = load_in_instalments(spark, str(tmp_path / "dump"), str(tmp_path / "tables"), 1, max_instalments=4)
     assert_rows(loaded.where("lines > 0").drop("file_name"), [(1, 1, 1)])

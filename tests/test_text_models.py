@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from platepick.models.rating_predictor import RatingPredictor
+from platepick.plans.posts.ratings import predict_post_ratings
 from platepick.sources.schemas import PAIR
 from tests.support import assert_share, matched, sql_frame, stop_words, true_ratings, with_words
 
@@ -118,3 +119,10 @@ def test_uncleaned_posts_rate_the_restaurant_they_name(run, tables):
     _assert_rated_by_their_words(matched(run.rows, posts, ["post_id", "business_id"]), tables, "pieces", 0.05)
     untagged = sql_frame(tables, "SELECT DISTINCT post_id FROM posts ANTI JOIN tagged_posts USING (post_id)")
     matched(run.output["untagged_posts"].read_table().toPandas(), untagged, ["post_id"])
+
+
+@pytest.mark.job("post_cleaning_effect")
+def test_cleaning_effect_compares_the_two_ways_of_rating_posts(spark, run, tables):
+    raw, cleaned = (predict_post_ratings(spark, tables, clean_posts=clean).toPandas() for clean in (False, True))
+    pairs = matched(raw, cleaned, ["post_id"]).groupby(["rating", "rating_expected"]).size()
+    assert run.rows.set_index(["raw_rating", "cleaned_rating"]).posts.to_dict() == pairs.to_dict()

@@ -11,7 +11,7 @@ from platepick.plans.workflow import run_all_steps
 from platepick.sources.datasets import Folder
 from tests.support import Crash, assert_matches_sql, crashing_at, read_listing, write_lines
 
-STEPS = ["load", "features", "extracts", "popularity", "predictor", "recommend"]
+STEPS = ["load", "features", "predictor", "extracts", "matching", "popularity", "tastes", "answer"]
 
 
 def _runs(work: Folder) -> list[int]:
@@ -31,9 +31,9 @@ def work(spark, town, tmp_path_factory) -> Folder:
 
 def test_steps_run_again_only_when_their_inputs_change(spark, town, work):
     assert_matches_sql(run_all_steps(spark, town, work.path), "run_all_steps", town)
-    assert _runs(work) == [1, 1, 1, 1, 1, 1]
+    assert _runs(work) == [1, 1, 1, 1, 1, 1, 1, 1]
     run_all_steps(spark, town, work.path, city="Oakby")
-    assert _runs(work) == [1, 1, 1, 1, 1, 2]
+    assert _runs(work) == [1, 1, 1, 1, 1, 1, 1, 2]
 
 
 def test_guest_with_a_short_text_file_of_posts(spark, work, tmp_path, capsys):

@@ -50,6 +50,9 @@ class _Town:
         place, user = self.random.choice(self.places), self.random.choice(self.users)
         return place, user, self.stars(place, user), self.text(place, self.stars(place, user))
 
+    def some_places(self) -> list[str]:
+        return self.random.sample(self.places, self.random.randrange(34))
+
     def day(self) -> datetime:
         return datetime(2024, 1, 1) + timedelta(self.random.randrange(120))
 
@@ -83,8 +86,7 @@ def _businesses(town: _Town) -> list[tuple]:
 def _reviews(town: _Town) -> list[tuple]:
     written = []
     for user in town.users:
-        visited = town.places if user == "u000" else ["b000", *town.random.sample(town.places, town.random.randrange(34))]
-        for place in visited:
+        for place in town.places if user == "u000" else ["b000", *town.some_places()]:
             stars = town.stars(place, user)
             written.append((place, user, Decimal(stars), town.text(place, stars), town.day()))
     written += [("b001", f"odd{nth}", Decimal(3), text, None) for nth, text in enumerate(_ODD_TEXTS)]
