@@ -14,12 +14,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platepick.operators.partitions import spread
 from platepick.operators.tiles import join_tiles
 from platepick.sources.scratch import materialize
 
 CROWDED_BUCKET = 1000
 MAX_SPLITS = 3
 
+# Bit sets of the letters that a string holds at least once, twice and three times.
+_LETTER_SETS = ["once", "twice", "thrice"]
+
+
+def _with_letter_sets(strings: DataFrame) -> DataFrame:
+    def add(sets: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter))
+        carried = [bit, sets[0].bitwiseAND(bit), sets[1].bitwiseAND(bit)]
+        return F.array(*[sets[nth].bitwiseOR(carry) for nth, carry in enumerate(carried)])
+
+    sets = F.aggregate(F.array_remove(F.split("id", ""), ""), F.array_repeat(F.lit(0).cast("bigint"), 3), add)
+    columns = [F.col("sets")[nth].alias(name) for nth, name in enumerate(_LETTER_SETS)]
+    return strings.withColumn("sets", sets).select(*strings.columns, *columns)
+
+
+def _extra_letters(side: str, other: str) -> Column:
+    """Letters of one side that the other lacks. Each takes an edit, and they are far cheaper to count."""
+    return sum(
+        F.bit_count(F.col(f"{side}.{name}").bitwiseAND(F.bitwise_not(f"{other}.{name}"))) for name in _LETTER_SETS
+    )
+
 
 def _cut(strings: DataFrame, segments: int, indexed_length: Column, shift: Column) -> DataFrame:
     """Move a segment, as it lies in a string of ``indexed_length``, from ``rest`` into the bucket's key."""
@@ -29,6 +51,7 @@ def _cut(strings: DataFrame, segments: int, indexed_length: Column, shift: Colum
     return fitting.select(
         "scope",
         "id",
+        *_LETTER_SETS,
         F.xxhash64("bucket", indexed_length, segment, rest.substr(start + 1, end - start)).alias("bucket"),
         F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
     )
@@ -66,12 +89,10 @@ def edit_distance_join(
 
     def whole(side: DataFrame) -> DataFrame:
         scope_key = F.struct(*scope or [F.lit(0)])
-        text = F.col("text")
-        return side.select(
-            scope_key.alias("scope"), text.alias("id"), F.xxhash64(scope_key).alias("bucket"), text.alias("rest")
-        )
+        strings = side.select(scope_key, "text", F.xxhash64(scope_key), "text").toDF("scope", "id", "bucket", "rest")
+        return _with_letter_sets(strings)
 
-    left, right, meetings = whole(left), whole(right), []
+    left, right, meetings = whole(spread(left, "text")), whole(right), []
     for _ in range(MAX_SPLITS):
         left, right = _lookups(left, max_distance), _index(right, max_distance)
         crowded = right.groupBy("bucket").count().where(F.col("count") > crowded_bucket).select("bucket")
@@ -86,7 +107,8 @@ def edit_distance_join(
 
     def verified(met: DataFrame) -> DataFrame:
         distance = F.levenshtein("left.id", "right.id", max_distance)
-        return met.where((F.col("left.scope") == F.col("right.scope")) & (distance >= 0)).select(
+        plausible = F.greatest(_extra_letters("left", "right"), _extra_letters("right", "left")) <= max_distance
+        return met.where(plausible & (distance >= 0) & (F.col("left.scope") == F.col("right.scope"))).select(
             *[f"left.scope.{name}" for name in scope],
             F.col("left.id").alias("left_text"),
             F.col("right.id").alias("right_text"),
