@@ -1,85 +1,116 @@
 """Strict parsing of a JSON line, and lenient conversion of the values in it.
 
-Fields are read as ``variant`` so that their JSON kind is known: the key ``"7"`` is a string and the key ``7``
-is not. Every ``as_*`` function takes such a value and gives null where it cannot be converted.
+Every ``as_*`` function takes a ``JsonValue`` and gives null where it cannot be converted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import bind
 from platepick.functions.checkins import MAX_COUNT, SLOT_PATTERN
 
+# A struct that ``parse_object`` is to fill must have a string field of this name.
+MARK_FIELD = "_mark"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failure"}
+
 # The groups are the sign, the whole digits, the fraction digits and the exponent.
 _NUMBER_PATTERN = r"\A\s*(?:\+|(-))?(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,3}))?\s*\z"
 _PLAIN_NUMBER_PATTERN = r"\A-?[1-9][0-9]*\.[0-9]*[1-9]\z"
 _MONTH_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}"
+# How Spark writes out the values that are not strings.
+_NESTED_PATTERN = r"\A[\[{]"
+_NON_STRING_PATTERN = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?\d[-.\dE]*+)\z)'
+
+# The first letters of the SQL types that Spark gives to JSON values.
+_KINDS = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "object",
+    "VOI": "null",
+}
+
+
+@dataclass(frozen=True)
+class JsonValue:
+    """``text`` is the content of a string, or any other value written out; ``variant`` tells ``"7"`` from ``7``.
+
+    Text is never taken from the variant: Spark decodes that with the JVM's default character set, which
+    garbles it on a machine without a UTF-8 locale.
+    """
+
+    text: Column
+    variant: Column
+
+    @classmethod
+    def of(cls, line: Column, record: Column, field: str) -> "JsonValue":
+        """A field of a line that was parsed into a ``record`` of strings. Using the variant parses it again."""
+        return cls(record[field], F.try_variant_get(F.try_parse_json(line), f"$.{field}", "variant"))
 
 
 def parse_object(line: Column, schema: str) -> Column:
     """Read a line that is exactly one well-formed JSON object as a struct or map; null for any other line.
 
-    Spark's parsers stop after the first value and would accept ``{...}junk``. So the line is wrapped in an
-    array that ends with the line's own hash, which is the second element only if the line was one value.
+    Spark's parser stops after the first value and would accept ``{...}junk``. So the line is put into an array
+    and followed by its own hash, which ends up in the second element only if the line was one value.
     """
-    mark = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
-    return bind(
-        wrapped,
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "bigint") == mark, F.try_variant_get(values, "$[0]", schema)
-        ),
-    )
+    mark = F.hash(line).cast("string")
+    wrapped = F.concat(F.lit('{"pair":['), line, F.lit(f',{{"{MARK_FIELD}":'), mark, F.lit("}]}"))
+
+    def checked(parsed: Column) -> Column:
+        is_whole = parsed.failure.isNull() & (F.get(parsed.pair, 1)[MARK_FIELD].cast("string") == mark)
+        return F.when(is_whole, F.get(parsed.pair, 0))
+
+    return bind(F.from_json(wrapped, f"pair array<{schema}>, failure string", _STRICT), checked)
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(variant: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    # The first letters of the SQL types that Spark gives to JSON values.
-    kinds = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-        "VOI": "null",
-    }
-    pairs = ", ".join(f"'{sql_type}', '{kind}'" for sql_type, kind in kinds.items())
-    return F.expr(f"map({pairs})")[F.substring(F.schema_of_variant(value), 1, 3)]
-
-
-def as_string(value: Column) -> Column:
+    pairs = ", ".join(f"'{sql_type}', '{kind}'" for sql_type, kind in _KINDS.items())
+    return F.expr(f"map({pairs})")[F.substring(F.schema_of_variant(variant), 1, 3)]
+
+
+def _unless_it_looks_like(value: JsonValue, pattern: str) -> Column:
+    """The text of any string, and of other values that do not match a pattern."""
+    return F.when(~value.text.rlike(pattern) | (F.schema_of_variant(value.variant) == "STRING"), value.text)
+
+
+def _matching(value: JsonValue, pattern: str) -> Column:
+    return F.when(value.text.rlike(pattern), value.text)
+
+
+def as_string(value: JsonValue) -> Column:
     """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _unless_it_looks_like(value, _NON_STRING_PATTERN)
 
 
-def as_key(value: Column) -> Column:
+def as_key(value: JsonValue) -> Column:
     """The value if it is a non-empty JSON string."""
-    return F.when(value.cast("string") != "", as_string(value))
+    return F.when(value.text != "", as_string(value))
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: JsonValue) -> Column:
     """A string as given, or a number or boolean written out."""
-    return F.when(~json_kind(value).isin("array", "object"), value.cast("string"))
-
-
-def _matching(value: Column, pattern: str) -> Column:
-    text = value.cast("string")
-    return F.when(text.rlike(pattern), text)
+    return _unless_it_looks_like(value, _NESTED_PATTERN)
 
 
-def as_decimal(value: Column, precision: int = 3, scale: int = 1) -> Column:
+def as_decimal(value: JsonValue, precision: int = 3, scale: int = 1) -> Column:
     """A number or numeric string, rounded half up."""
     return _matching(value, _NUMBER_PATTERN).try_cast(f"decimal({precision},{scale})")
 
 
-def as_int(value: Column) -> Column:
+def as_int(value: JsonValue) -> Column:
     """A number or numeric string without its fraction."""
     return as_decimal(value, 38, 27).try_cast("int")
 
 
-def as_plain_number(value: Column) -> Column:
+def as_plain_number(value: JsonValue) -> Column:
     """A number as its shortest decimal text with at least one decimal: ``1.50e1`` gives ``15.0``."""
 
     def plain(text: Column) -> Column:
@@ -94,22 +125,23 @@ def as_plain_number(value: Column) -> Column:
     return bind(_matching(value, _NUMBER_PATTERN), plain)
 
 
-def as_day(value: Column) -> Column:
+def as_day(value: JsonValue) -> Column:
     """Midnight of a real date written ``yyyy-MM-dd``."""
     return _matching(value, _MONTH_PATTERN + r"-[0-9]{2}\z").try_cast("date").cast("timestamp_ntz")
 
 
-def as_month(value: Column) -> Column:
+def as_month(value: JsonValue) -> Column:
     """Midnight of the first day of a month written ``yyyy-MM``."""
     return _matching(value, _MONTH_PATTERN + r"\z").try_cast("date").cast("timestamp_ntz")
 
 
-def as_joined_strings(value: Column) -> Column:
+def as_joined_strings(value: JsonValue) -> Column:
     """The strings of an array, joined by commas."""
-    return F.array_join(F.transform(value.try_cast("array<variant>"), as_string), ",")
+    texts, variants = F.from_json(value.text, "array<string>"), value.variant.try_cast("array<variant>")
+    return F.array_join(F.zip_with(texts, variants, lambda text, variant: as_string(JsonValue(text, variant))), ",")
 
 
-def as_printed_checkins(value: Column) -> Column:
+def as_printed_checkins(value: JsonValue) -> Column:
     """The valid entries of a check-in object, printed as the check-in table stores them."""
 
     def printed(entry: Column) -> Column:
@@ -122,5 +154,5 @@ def as_printed_checkins(value: Column) -> Column:
         )
         return F.when(valid, F.concat(F.lit("'"), entry.key, F.lit("': "), count.try_cast("int").cast("string")))
 
-    pieces = F.transform(F.map_entries(value.try_cast("map<string,variant>")), printed)
+    pieces = F.transform(F.map_entries(value.variant.try_cast("map<string,variant>")), printed)
     return F.concat(F.lit("{"), F.array_join(pieces, ", "), F.lit("}"))

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platepick.functions.json_values import as_string, json_kind
+from platepick.functions.arrays import bind
+from platepick.functions.json_values import JsonValue, as_string, json_kind
 from platepick.sources.catalog import Catalog
 from platepick.sources.dump import Dump, with_record
 from platepick.sources.schemas import WRITE_IDS
@@ -23,20 +24,30 @@ _FOREIGN_KEYS = [
 ]
 
 
+def _field_kinds(record: Column) -> Column:
+    """``field`` and ``json_kind`` for each name of a map of variants. Of a repeated name the last counts."""
+
+    def describe(newest_first: Column) -> Column:
+        def one(name: Column) -> Column:
+            last = F.element_at(F.map_values(record), -F.array_position(newest_first, name).cast("int"))
+            return F.struct(name.alias("field"), json_kind(last).alias("json_kind"))
+
+        return F.transform(F.array_distinct(newest_first), one)
+
+    return bind(F.reverse(F.map_keys(record)), describe)
+
+
 def profile_dump_fields(spark: SparkSession, dump: str) -> DataFrame:
     """Show which top-level fields each record type has and of which JSON kind, to catch schema drift.
 
     ``share`` relates the lines with that field and kind to all object lines of the type.
     """
 
-    def described(entry: Column) -> Column:
-        return F.struct(entry.key.alias("field"), json_kind(entry.value).alias("json_kind"))
-
-    record = F.col("record")
-    objects = with_record(Dump(spark, dump).lines(), "map<string,variant>").where(record.isNotNull())
+    line = F.col("line")
+    objects = with_record(Dump(spark, dump).lines(), "map<string,variant>").where(F.col("record").isNotNull())
     # Every line also counts under a null field, which yields the totals from the same pass.
-    fields = F.concat(F.transform(F.map_entries(record), described), F.array(F.lit(None)))
-    record_type = F.coalesce(as_string(record["type"]), F.lit("(none)"))
+    fields = F.concat(_field_kinds(F.col("record")), F.array(F.lit(None)))
+    record_type = F.coalesce(as_string(JsonValue.of(line, F.from_json(line, "type string"), "type")), F.lit("(none)"))
     counted = materialize(
         objects.withColumn("record_type", record_type)
         .select("record_type", F.inline(fields))

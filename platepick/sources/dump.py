@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from platepick.errors import MissingInput
 from platepick.functions import json_values
+from platepick.functions.json_values import JsonValue
 from platepick.functions.text import drop_line_feeds, trim_white_space
 from platepick.operators.partitions import spread
 from platepick.session import configure
@@ -27,13 +28,17 @@ STORED_DELIVERY = ""
 TABLE_DELIVERY = "0"
 
 
+def _field(name: str) -> JsonValue:
+    return JsonValue.of(F.col("line"), F.col("record"), name)
+
+
 @dataclass(frozen=True)
 class RecordType:
     """One kind of record. ``values`` maps each column outside the key to its JSON field and conversion."""
 
     name: str
     table: str
-    values: Mapping[str, tuple[str, Callable[[Column], Column]]]
+    values: Mapping[str, tuple[str, Callable[[JsonValue], Column]]]
 
     @property
     def keys(self) -> list[str]:
@@ -49,14 +54,14 @@ class RecordType:
         """The key of a typed row as an array; null for a null row."""
         return F.when(row[self.keys[0]].isNotNull(), F.array(*[row[key] for key in self.keys]))
 
-    def lacks_key(self, record: Column) -> Column:
-        """Whether any key field is something other than a non-empty string."""
-        return reduce(or_, [json_values.as_key(record[key]).isNull() for key in self.keys])
+    def lacks_key(self) -> Column:
+        """Whether any key field of a parsed line is something other than a non-empty string."""
+        return reduce(or_, [json_values.as_key(_field(key)).isNull() for key in self.keys])
 
-    def columns(self, record: Column) -> list[Column]:
-        """The typed columns of a parsed record."""
-        keys = [record[key].cast("string").alias(key) for key in self.keys]
-        return keys + [convert(record[field]).alias(name) for name, (field, convert) in self.values.items()]
+    def columns(self) -> list[Column]:
+        """The typed columns of a parsed line."""
+        keys = [_field(key).text.alias(key) for key in self.keys]
+        return keys + [convert(_field(field)).alias(name) for name, (field, convert) in self.values.items()]
 
 
 BUSINESS = RecordType(
@@ -116,9 +121,9 @@ def with_record(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def _parse(lines: DataFrame, types: Sequence[RecordType]) -> DataFrame:
-    fields = dict.fromkeys(["type", *(field for record_type in types for field in record_type.fields)])
-    parsed = with_record(lines, f"struct<{', '.join(f'{field}: variant' for field in fields)}>")
-    claimed = json_values.as_string(F.col("record.type"))
+    fields = dict.fromkeys([json_values.MARK_FIELD, "type", *(field for each in types for field in each.fields)])
+    parsed = with_record(lines, f"struct<{', '.join(f'{field}: string' for field in fields)}>")
+    claimed = F.col("record.type")
     known = claimed.isin(*[record_type.name for record_type in types])
     return parsed.withColumn("record_type", F.when(known, claimed).otherwise("other"))
 
@@ -128,10 +133,9 @@ def records(lines: DataFrame, record_type: RecordType) -> DataFrame:
     # A line must spell out its type, or escape one of its letters; any other line need not be parsed.
     line = F.col("line")
     plausible = line.contains(f'"{record_type.name}"') | line.contains(r"\u006") | line.contains(r"\u007")
-    record = F.col("record")
     parsed = _parse(lines.where(plausible), [record_type])
-    accepted = parsed.where((F.col("record_type") == record_type.name) & ~record_type.lacks_key(record))
-    return accepted.select(*record_type.columns(record), *ORIGIN)
+    accepted = parsed.where((F.col("record_type") == record_type.name) & ~record_type.lacks_key())
+    return accepted.select(*record_type.columns(), *ORIGIN)
 
 
 def route(lines: DataFrame) -> DataFrame:
@@ -145,11 +149,11 @@ def route(lines: DataFrame) -> DataFrame:
         F.when(F.coalesce(trim_white_space(F.col("line")), F.lit("")) == "", "blank")
         .when(record.isNull(), "not_object")
         .when(kind == "other", "other_type")
-        .when(reduce(or_, [(kind == each.name) & each.lacks_key(record) for each in LOADED_TYPES]), "bad_key")
+        .when(reduce(or_, [(kind == each.name) & each.lacks_key() for each in LOADED_TYPES]), "bad_key")
     )
     accepted = F.col("reason").isNull()
     typed = [
-        F.when(accepted & (kind == each.name), F.struct(*each.columns(record))).alias(each.name)
+        F.when(accepted & (kind == each.name), F.struct(*each.columns())).alias(each.name)
         for each in LOADED_TYPES
     ]
     judged = _parse(lines, LOADED_TYPES).withColumn("reason", reason)

@@ -1,5 +1,6 @@
 """The column expressions, value by value."""
 
+import json
 from datetime import datetime
 from decimal import ROUND_HALF_DOWN, Decimal
 
@@ -19,6 +20,8 @@ from platepick.functions.text import clean_text, tokens, words
 from tests.support import assert_share, plain_tokens, table_of
 from tests.town import STOP_WORDS
 
+JUNK = ["", *'{}[]",:\\ \t0x']
+
 
 @pytest.fixture(scope="module")
 def check(spark):
@@ -97,10 +100,27 @@ def test_a_line_must_be_exactly_one_json_object(check):
     check(lambda line: json_values.parse_object(line, "map<string,int>"), expected)
 
 
+def test_damaged_lines_are_judged_as_python_judges_them(check):
+    # The line is made up, and is damaged on purpose at every position.
+    line = json.dumps({"read": "caf\xe9\n", "skipped": [-1.5e30, {"deep": "a\tb"}, None], "also": {"x": [True, 10]}})
+    lines = {line[:at] + junk + line[at + cut :] for at in range(len(line)) for cut in (0, 1) for junk in JUNK}
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected = {text: is_object(text) for text in lines}
+    for schema in ("struct<_mark: string, read: string, also: string>", "map<string,variant>"):
+        check(lambda text: json_values.parse_object(text, schema).isNotNull(), expected)
+
+
 @pytest.mark.parametrize(
     ("convert", "expected"),
     [
-        (json_values.as_key, {'"7"': "7", "7": None, '""': None, "null": None}),
+        (json_values.as_key, {'"7"': "7", '"{}"': "{}", **dict.fromkeys(["7", "1e999", "true", "{}", '""', "null"])}),
+        (json_values.as_text, {'"味亭"': "味亭", '"[sic]"': "[sic]", "7": "7", "[7]": None}),
         (json_values.as_int, {"2.9": 2, "-2.9": -2, '"12"': 12, "1e2": 100, "3000000000": None, "true": None}),
         (json_values.as_decimal, {"4.25": Decimal("4.3"), '"2.95"': Decimal("3.0"), "100": None, '"NaN"': None}),
         (
@@ -109,12 +129,16 @@ def test_a_line_must_be_exactly_one_json_object(check):
         ),
         (json_values.as_day, {'"2024-02-29"': datetime(2024, 2, 29), '"2025-02-29"': None, '"2025-1-5"': None}),
         (json_values.as_month, {'"2015-08"': datetime(2015, 8, 1), '"2015-08-01"': None}),
-        (json_values.as_joined_strings, {'["a", null, 1, "b"]': "a,b", "[]": "", '"a"': None}),
+        (json_values.as_joined_strings, {'["é", null, 1, "2", ["c"]]': "é,2", "[]": "", '"a"': None, '"[]"': None}),
         (json_values.as_printed_checkins, {'{"9-5": 2.0, "09-5": 1, "1-1": -1}': "{'9-5': 2}", "[]": None}),
     ],
 )
 def test_json_values_convert_or_become_null(check, convert, expected):
-    check(lambda text: convert(F.parse_json(text)), expected)
+    def converted(value):
+        line = F.concat(F.lit('{"field": '), value, F.lit("}"))
+        return convert(json_values.JsonValue.of(line, F.from_json(line, "field string"), "field"))
+
+    check(converted, expected)
 
 
 def test_split_does_not_depend_on_other_rows_or_partitions(spark):

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from platepick.errors import MissingInput, OutputExists
+from platepick.plans.audit.integrity import profile_dump_fields
 from platepick.plans.loading.extracts import extract_restaurants_and_reviews
-from platepick.plans.loading.ingest import ingest_dump, ingest_reviews, load_in_instalments
+from platepick.plans.loading.ingest import ingest_businesses, ingest_dump, ingest_reviews, load_in_instalments
 from platepick.plans.loading.merge import merge_reviews
 from platepick.plans.loading.refresh import (
     extend_user_ordinals,
@@ -39,6 +40,14 @@ def test_last_line_of_the_newest_json_file_wins_in_any_load_order(spark, tmp_pat
     assert_rows(ingest_reviews(spark, str(tmp_path / "old"), tables).select("stars"), [(4,)])
 
 
+def test_last_of_a_repeated_field_counts(spark, tmp_path):
+    line = '{"type": "tip", "business_id": 7, "name": "first", "type": "business", "business_id": "8", "name": null}'
+    write_lines(tmp_path / "dump.json", [line])
+    assert_rows(ingest_businesses(spark, str(tmp_path)).select("business_id", "name"), [("8", None)])
+    kinds = {"type": "string", "business_id": "string", "name": "null"}
+    assert_rows(profile_dump_fields(spark, str(tmp_path)), [("business", *field, 1, 1.0) for field in kinds.items()])
+
+
 def test_missing_dump_is_named(spark, tmp_path):
     with pytest.raises(MissingInput, match="nowhere"):
         ingest_dump(spark, str(tmp_path / "nowhere"))

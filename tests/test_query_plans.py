@@ -33,7 +33,7 @@ def test_text_and_json_are_handled_in_the_jvm_and_parsed_once(spark, town, plan_
     for rows in (route(lines), records(lines, REVIEW), clean_review_text(spark, town)):
         plan = plan_of(rows)
         assert "Python" not in plan and "Arrow" not in plan
-        assert plan.count("parseJson") <= 1
+        assert plan.count("StructField(pair,") <= 1
 
 
 def test_rankings_are_trimmed_before_the_shuffle(spark, plan_of):

@@ -176,6 +176,8 @@ def _dump_lines(town: _Town) -> list[tuple]:
         record("review", business_id="island", user_id="b000", stars=1, text="awful"),
         record("review", business_id="b000", user_id=""),
         record("tip", business_id=7, user_id="u001"),
+        record("opinión", año=2025),
+        '{"type": "business", "business_id": "7", "name": "味亭", "city": "Sèvres"}',
         record("Review", business_id="b000", user_id="u004"),
         record("user", user_id="u001", name="Kim", average_stars=3.456, member_since="2015-08", fans="3"),
         record("user", user_id="new0", member_since="2015-13"),
