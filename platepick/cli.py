@@ -4,6 +4,7 @@ A job's parameters are its arguments and its docstring is its help, so the two c
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import sys
@@ -14,7 +15,6 @@ from platepick.errors import PlatepickError
 from platepick.jobs import Job, all_jobs, summary
 from platepick.session import create_session
 from platepick.sources.scratch import scratch_scope
-from platepick.streaming.runner import Pace
 
 SHOWN_ROWS = 20
 
@@ -28,6 +28,9 @@ _PARAMETER_HELP = {
     "output": "folder for the tables, models and reports that the job writes; without one they are not kept",
     "city": "city, in any case and spacing",
     "weekday": "0 (Sunday) to 6 (Saturday)",
+    "saved_model": "output folder of a job that saved a taste model; without one a model is trained",
+    "files_per_batch": "by default a batch is sized to the cluster",
+    "follow_seconds": "keep running, and look for new files this often",
 }
 
 
@@ -38,9 +41,9 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     option, text = f"--{parameter.name.replace('_', '-')}", _PARAMETER_HELP.get(parameter.name, "")
-    if kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="by default a batch is sized to the cluster")
-        command.add_argument("--follow-seconds", type=int, help="keep running, and look for new files this often")
+    if dataclasses.is_dataclass(kind):
+        for field in inspect.signature(kind).parameters.values():
+            _add_parameter(command, field)
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=kind, help=text)
     elif kind is bool:
@@ -71,11 +74,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
-    given = vars(options)
-    if "files_per_batch" in given:
-        given = {**given, "pace": Pace(options.files_per_batch, options.follow_seconds)}
-    return {parameter.name: given[parameter.name] for parameter in _parameters(options.job)}
+def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
+    kind = parameter.annotation
+    if dataclasses.is_dataclass(kind):
+        return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
+    return getattr(options, parameter.name)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -86,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = create_session(f"platepick {options.job.__name__}")
     try:
         with scratch_scope(spark):
-            result = options.job(spark, **_job_arguments(options))
+            result = options.job(spark, *[_argument(parameter, options) for parameter in _parameters(options.job)])
             if options.save:
                 result.write.save(options.save, options.format, header=True, escape='"')
             if options.show:

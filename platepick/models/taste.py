@@ -28,18 +28,22 @@ ID_COLUMNS = {USER: "user_id", RESTAURANT: "business_id"}
 GUEST = "\0guest"
 
 SHARD_RATINGS = 1_000_000
-BLOCK_RATINGS = 1_000_000
-MIN_BLOCKS, MAX_BLOCKS = 8, 4000
+RATINGS_PER_BLOCK_PAIR = 10_000
+MIN_BLOCKS = 4
 
 
 @dataclass(frozen=True)
 class TasteSettings:
-    """The settings of ALS. The regularisation applies once per rating of a user or restaurant."""
+    """The settings of ALS. The regularisation applies once per rating of a user or restaurant.
+
+    ``nonnegative`` vectors settle in fewer iterations, which pays off when most users have few ratings.
+    """
 
     rank: int = 8
     regularisation: float = 0.1
     iterations: int = 10
     seed: int = 1
+    nonnegative: bool = False
 
 
 @dataclass(frozen=True)
@@ -134,7 +138,10 @@ class TrainingSet:
     def _factors(self, settings: TasteSettings) -> DataFrame:
         if self._size == 0:
             return self.numbers.select("number", F.lit(None).cast("array<double>").alias("factors")).limit(0)
-        blocks = min(max(self._size // BLOCK_RATINGS, MIN_BLOCKS), MAX_BLOCKS)
+        # ALS shuffles a piece for every pair of a user block and a restaurant block.
+        blocks = MIN_BLOCKS
+        while (2 * blocks) ** 2 * RATINGS_PER_BLOCK_PAIR <= self._size:
+            blocks *= 2
         model = ALS(
             userCol=USER,
             itemCol=RESTAURANT,
@@ -142,6 +149,7 @@ class TrainingSet:
             regParam=settings.regularisation,
             maxIter=settings.iterations,
             seed=settings.seed,
+            nonnegative=settings.nonnegative,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self.triples)

@@ -1,4 +1,8 @@
-"""The k-core of a bipartite graph: the most edges such that every node keeps at least k of them."""
+"""The k-core of a bipartite graph: the most edges such that every node keeps at least k of them.
+
+The edges are written once. What changes from pass to pass is the far smaller table of ``degrees``, which has the
+``side`` (0 or 1), ``node`` and ``degree`` of every node that is still there.
+"""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -12,28 +16,43 @@ from pyspark.sql import functions as F
 from platepick.sources.scratch import materialize
 
 # Most graphs settle within this many passes. One that does not has long chains of barely supported nodes.
-PLAIN_PASSES = 5
-CHAIN_BATCHES = 100
+PLAIN_PASSES = 6
+TASK_EDGES = 1_000_000
+
+_NODE = ["side", "node"]
 
 
-def _with_degrees(edges: DataFrame, degrees: DataFrame, ends: Sequence[str]) -> DataFrame:
+def _with_degrees(edges: DataFrame, degrees: DataFrame, ends: list[str]) -> DataFrame:
     for side, end in enumerate(ends):
         edges = edges.join(degrees.where(F.col("side") == side).drop("side").toDF(end, f"{end}_degree"), end)
     return edges
 
 
-def _unravel(batches: Iterator[pa.RecordBatch], ends: Sequence[str], k: int) -> Iterator[pa.RecordBatch]:
-    """The edges that must go even if all the edges that this task does not see were to stay."""
-    while some := [batch for _, batch in zip(range(CHAIN_BATCHES), batches)]:
-        edges = pa.concat_batches(some)
-        nodes = [edges[end].dictionary_encode().indices.to_numpy() for end in ends]
-        spare = [edges[f"{end}_degree"].to_numpy() - k for end in ends]
-        doomed, before = np.zeros(len(edges), bool), -1
-        while doomed.sum() > before:
-            before = doomed.sum()
-            for node, slack in zip(nodes, spare):
-                doomed |= np.bincount(node[doomed], minlength=len(edges))[node] > slack
-        yield edges.select(ends).filter(doomed)
+def _unravel(batches: Iterator[pa.RecordBatch], ends: list[str], k: int) -> Iterator[pa.RecordBatch]:
+    """The nodes that must go even if all the edges that this task does not see were to stay."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.concat_batches(batches)
+    nodes = [edges[end].dictionary_encode().indices.to_numpy() for end in ends]
+    spare = [edges[f"{end}_degree"].to_numpy() - k for end in ends]
+    doomed, before = np.zeros(len(edges), bool), -1
+    while doomed.sum() > before:
+        failing = [np.bincount(node[doomed], minlength=len(edges))[node] > slack for node, slack in zip(nodes, spare)]
+        doomed, before = failing[0] | failing[1], doomed.sum()
+    for side, end in enumerate(ends):
+        failed = edges[end].filter(failing[side]).unique()
+        yield pa.record_batch({"side": np.full(len(failed), side, np.int32), "node": failed})
+
+
+def _with_chains_collapsed(edges: DataFrame, degrees: DataFrame, ends: list[str], k: int) -> DataFrame:
+    """Give degree 0 to the nodes that are bound to go in later passes."""
+    is_fragile = F.least(*[f"{end}_degree" for end in ends]) < 2 * k
+    fragile = materialize(_with_degrees(edges.select(*ends), degrees, ends).where(is_fragile))
+    pieces = fragile.repartition(fragile.count() // TASK_EDGES + 1, *ends)
+    doomed = pieces.mapInArrow(partial(_unravel, ends=ends, k=k), degrees.select(*_NODE).schema)
+    both = degrees.union(doomed.withColumn("degree", F.lit(0)))
+    return materialize(both.groupBy(*_NODE).agg(F.min("degree").alias("degree")))
 
 
 def bipartite_core(edges: DataFrame, ends: Sequence[str], k: int) -> DataFrame:
@@ -43,20 +62,20 @@ def bipartite_core(edges: DataFrame, ends: Sequence[str], k: int) -> DataFrame:
     per pass, so after a few passes the tasks also follow the collapse through the weakly supported nodes.
     """
     ends, edges = list(ends), materialize(edges)
+    seen_from_nodes = edges.select(*ends, F.posexplode(F.array(*ends)).alias(*_NODE))
+    degrees = materialize(seen_from_nodes.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+    is_weak, other_side = F.col("degree") < k, 1 - F.col("side")
     for passes in count():
-        nodes = edges.select(F.posexplode(F.array(*ends)).alias("side", "node"))
-        degrees = materialize(nodes.groupBy("side", "node").count())
-        weak = degrees.where(F.col("count") < k)
-        if weak.isEmpty():
+        if degrees.where(is_weak).isEmpty():
             return _with_degrees(edges, degrees, ends)
-        kept = edges
-        for side, end in enumerate(ends):
-            kept = kept.join(weak.where(F.col("side") == side).select(F.col("node").alias(end)), end, "left_anti")
         if passes >= PLAIN_PASSES:
-            fragile = F.least(*[f"{end}_degree" for end in ends]) < 2 * k
-            chains = _with_degrees(edges.select(*ends), degrees, ends).where(fragile)
-            tasks = chains.count() // (CHAIN_BATCHES * 10_000) + 1
-            unravel = partial(_unravel, ends=ends, k=k)
-            doomed = chains.repartition(tasks, *ends).mapInArrow(unravel, edges.select(*ends).schema)
-            kept = kept.join(materialize(doomed), ends, "left_anti")
-        edges = materialize(kept)
+            degrees = _with_chains_collapsed(edges, degrees, ends, k)
+        # Written down, the few weak nodes of a late pass are seen to be few, and the edges need no shuffle.
+        weak = materialize(degrees.where(is_weak))
+        losses = (
+            seen_from_nodes.join(weak, _NODE, "left_semi")
+            .groupBy(other_side.alias("side"), F.array(*ends)[other_side].alias("node"))
+            .agg(F.count("*").alias("lost"))
+        )
+        remaining = degrees.where(~is_weak).join(losses, _NODE, "left")
+        degrees = materialize(remaining.select(*_NODE, (F.col("degree") - F.zeroifnull("lost")).alias("degree")))

@@ -23,7 +23,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows, with ``rank`` from 1. Only those ``k`` rows meet in one task."""
-    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A cell with too many rows is cut into a grid of tiles: each left row goes to one row of the grid and each right
 row to one column, so every pair meets in exactly one tile and nothing is dropped. Both inputs need a column
-``id`` that spreads the rows of a cell. They are read twice and should be cheap to read.
+``id`` that spreads the rows of a cell. They are read several times and should be cheap to read.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,28 +24,38 @@ def _task_count(tiles: int, rows: int, cores: int) -> int:
     return max(4 * tiles - 3 if tiles <= 2 * cores else 2 * cores, rows // ROWS_PER_TASK)
 
 
-def _tiled(
-    left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned by tile, and the columns that name a tile."""
+def _grids(left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int) -> DataFrame:
+    """For each cell that both sides have: the ``_rows`` and ``_columns`` of its grid, and the rows ``_sent`` to it."""
     sides = left.select(*cell, F.lit(True).alias("_left")).union(right.select(*cell, F.lit(False)))
     lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
     height, width = F.ceil(lefts / left_rows), F.ceil(rights / right_rows)
     grids = sides.groupBy(*cell).agg(
         height.alias("_rows"), width.alias("_columns"), (lefts * width + rights * height).alias("_sent")
     )
-    if cell:
-        grids = materialize(grids.where(F.col("_sent") > 0))
+    return grids.where(F.col("_sent") > 0)
+
+
+def _tiled(
+    left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned by tile, and the columns that name a tile."""
+    grids, tile = _grids(left, right, cell, left_rows, right_rows), [*cell, "_row", "_column"]
     totals = [F.sum(F.col("_rows") * F.col("_columns")), F.sum("_sent"), F.max("_rows"), F.max("_columns")]
     tiles, sent, rows, columns = (total or 1 for total in grids.agg(*totals).first())
     tasks = _task_count(tiles, sent, left.sparkSession.sparkContext.defaultParallelism)
-    tile, only_grid = [*cell, "_row", "_column"], {"_rows": F.lit(rows), "_columns": F.lit(columns)}
+    all_alike = not cell or rows == columns == 1
+    if not all_alike:
+        grids = materialize(grids)
 
     def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+        if all_alike:
+            gridded = side.withColumns({"_rows": F.lit(rows), "_columns": F.lit(columns)})
+        else:
+            gridded = side.join(grids, cell)
         return (
-            (side.join(grids, cell) if cell else side.withColumns(only_grid))
-            .withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+            gridded.withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
             .withColumn(across, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{across}s") - 1)))
+            # New column identities let a table be tiled with itself.
             .select(*[F.col(name).alias(name) for name in [*side.columns, "_row", "_column"]])
             .repartition(tasks, *tile)
         )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import cosine
-from platepick.models.taste import RESTAURANT, USER, TasteModel
+from platepick.models.taste import RESTAURANT, USER
 from platepick.operators.ranking import highest_first, top_per_group
 from platepick.plans.taste.ratings import plain_ratings
 from platepick.plans.taste.recommendations import RECOMMENDATIONS, best_restaurants
+from platepick.plans.taste.training import load_or_fit
 from platepick.sources.catalog import Catalog
 from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
@@ -15,14 +16,17 @@ from platepick.sources.scratch import materialize
 LIKED_RATING = 4
 
 
-def explain_recommendations(spark: SparkSession, tables: str, size: int = RECOMMENDATIONS) -> DataFrame:
+def explain_recommendations(
+    spark: SparkSession, tables: str, saved_model: str | None = None, size: int = RECOMMENDATIONS
+) -> DataFrame:
     """Give each recommendation a reason to show: the most similar restaurant that the user liked.
 
     ``because_id`` and its ``similarity``, the cosine of the two taste vectors, are null for users who have never
     given four stars.
     """
-    ratings = plain_ratings(Catalog(spark, tables))
-    model = TasteModel.fit(ratings)
+    catalog = Catalog(spark, tables)
+    ratings = plain_ratings(catalog)
+    model = load_or_fit(catalog, saved_model, ratings)
     recommended = materialize(best_restaurants(model.side(USER), model, size, rated=ratings))
     liked = model.with_factors(ratings.where(F.col("rating") >= LIKED_RATING), RESTAURANT).select(
         "user_id", F.col("business_id").alias("because_id"), F.col("restaurant_factors").alias("liked_factors")
@@ -37,10 +41,13 @@ def explain_recommendations(spark: SparkSession, tables: str, size: int = RECOMM
     return recommended.join(reasons, PAIR, "left").select(*recommended.columns, "because_id", "similarity")
 
 
-def recommendation_exposure(spark: SparkSession, tables: str, size: int = RECOMMENDATIONS) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, tables: str, saved_model: str | None = None, size: int = RECOMMENDATIONS
+) -> DataFrame:
     """Count the users' lists that each restaurant is on, to see if a few barely rated places crowd out the rest."""
-    ratings = plain_ratings(Catalog(spark, tables))
-    model = TasteModel.fit(ratings)
+    catalog = Catalog(spark, tables)
+    ratings = plain_ratings(catalog)
+    model = load_or_fit(catalog, saved_model, ratings)
     listed = (
         best_restaurants(model.side(USER), model, size, rated=ratings)
         .groupBy("business_id")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import collect_ranked
-from platepick.models.taste import RESTAURANT, TasteModel
+from platepick.models.taste import RESTAURANT
 from platepick.operators.co_rating import co_rating_cosines
 from platepick.operators.neighbours import PROBES, cosine_neighbours
 from platepick.operators.ranking import highest_first, top_per_group
 from platepick.plans.taste.ratings import plain_ratings
+from platepick.plans.taste.training import load_or_fit
 from platepick.sources.catalog import Catalog
 
 NEIGHBOURS = 10
@@ -22,10 +23,10 @@ def similar_restaurants_by_ratings(spark: SparkSession, tables: str, neighbours:
 
 
 def approx_taste_neighbours(
-    spark: SparkSession, tables: str, neighbours: int = NEIGHBOURS, probes: int = PROBES
+    spark: SparkSession, tables: str, saved_model: str | None = None, neighbours: int = NEIGHBOURS, probes: int = PROBES
 ) -> DataFrame:
     """Find each restaurant's nearest neighbours by the cosine of taste vectors, without comparing all pairs."""
-    model = TasteModel.fit(plain_ratings(Catalog(spark, tables)))
+    model = load_or_fit(Catalog(spark, tables), saved_model)
     nearest = cosine_neighbours(model.side(RESTAURANT), neighbours, probes)
     lists = nearest.groupBy(F.col("query_id").alias("id")).agg(collect_ranked("item_id").alias("neighbours"))
     listed = model.vectors.where(F.col("side") == RESTAURANT).join(lists, "id", "left")

@@ -23,14 +23,23 @@ RANK_CHOICES = (4, 8)
 REGULARISATION_CHOICES = (0.01, 0.1, 1.0)
 
 
-def train_taste_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def load_or_fit(catalog: Catalog, saved_model: str | None, ratings: DataFrame | None = None) -> TasteModel:
+    """The model in the output folder ``saved_model``, or else a new one of ``ratings``, by default the catalog's."""
+    if saved_model:
+        return TasteModel.load(Folder(catalog.spark, saved_model)[TASTE_MODEL])
+    return TasteModel.fit(plain_ratings(catalog) if ratings is None else ratings)
+
+
+def train_taste_model(
+    spark: SparkSession, tables: str, output: str | None = None, settings: TasteSettings = TasteSettings()
+) -> DataFrame:
     """Learn tastes from 60% of the ratings, save the model, report its errors and predict every rating.
 
     ``predicted`` is null where the user or the restaurant has no training rating.
     """
     folder = Folder(spark, output)
     ratings = with_split(plain_ratings(Catalog(spark, tables)))
-    model = TasteModel.fit(ratings.where(is_training())).save(folder[TASTE_MODEL])
+    model = TasteModel.fit(ratings.where(is_training()), settings).save(folder[TASTE_MODEL])
     predicted = materialize(model.predict(ratings))
     folder[TASTE_REPORT].write_report(Evaluation.of(model, predicted).figures())
     return predicted
@@ -61,9 +70,12 @@ def select_taste_model(spark: SparkSession, tables: str, output: str | None = No
     )
 
 
-def export_taste_factors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_taste_factors(
+    spark: SparkSession, tables: str, output: str | None = None, settings: TasteSettings = TasteSettings()
+) -> DataFrame:
     """Train on all ratings and publish every user's and restaurant's vector under its own id, for serving."""
-    return TasteModel.fit(plain_ratings(Catalog(spark, tables))).save(Folder(spark, output)[TASTE_MODEL]).vectors
+    model = TasteModel.fit(plain_ratings(Catalog(spark, tables)), settings)
+    return model.save(Folder(spark, output)[TASTE_MODEL]).vectors
 
 
 def score_tipped_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

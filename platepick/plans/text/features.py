@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import count_terms
@@ -70,9 +70,8 @@ def prepare_review_features(spark: SparkSession, tables: str, output: str | None
 def star_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Show how star values map to training labels and to good or bad, and how balanced the classes are."""
     meanings = ["stars", F.col("rating").alias("label"), polarity(F.col("stars")).alias("polarity")]
-    counted = Catalog(spark, tables).ratings().groupBy(*meanings).agg(F.count("*").alias("reviews"))
-    # Stars have three digits, so the window holds fewer than 2,000 rows.
-    return counted.withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy()))
+    counted = materialize(Catalog(spark, tables).ratings().groupBy(*meanings).agg(F.count("*").alias("reviews")))
+    return counted.withColumn("share", F.col("reviews") / counted.agg(F.sum("reviews")).scalar())
 
 
 def token_bucket_weights(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,18 +55,26 @@ class Dataset:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._highest_seen: int | None = None
 
     def version_path(self, number: int) -> str:
         """The folder of a version."""
         return f"{self.path}/v{number:05d}"
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return sorted((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), reverse=True)
+    def _highest_number(self) -> int:
+        """A stream piles up versions, so they are listed only once; later ones are found by counting on."""
+        highest = self._highest_seen
+        if highest is None:
+            names = files.list_names(self.spark, self.path)
+            highest = max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)
+        while files.exists(self.spark, self.version_path(highest + 1)):
+            highest += 1
+        self._highest_seen = highest
+        return highest
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in self._numbers():
+        for number in range(self._highest_number(), 0, -1):
             path = self.version_path(number)
             if files.exists(self.spark, f"{path}/{COMMIT_FILE}"):
                 yield Version(number, path, json.loads(files.read_text(self.spark, f"{path}/{COMMIT_FILE}")))
@@ -95,7 +103,7 @@ class Dataset:
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Hand out a new version to write to, and put it in force if the block ends without an error."""
         replaced = self.version
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         draft = Version(number, self.version_path(number), notes)
         yield draft
         if self.version != replaced:
@@ -145,9 +153,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = configure(spark)
         self.path = path.rstrip("/") if path else scratch_path(spark)
+        self._datasets: dict[str, Dataset] = {}
 
     def __getitem__(self, name: str) -> Dataset:
-        return Dataset(self.spark, f"{self.path}/{name}")
+        return self._datasets.setdefault(name, Dataset(self.spark, f"{self.path}/{name}"))
 
     def require(self, *names: str) -> dict[str, int]:
         """The version in force of each named dataset. Fails if one is missing or half-written."""

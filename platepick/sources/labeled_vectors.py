@@ -8,8 +8,7 @@ from platepick.sources.datasets import Dataset
 _NUMBER = r"-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?"
 _INDEX = "[0-9]{1,9}"
 _LINE_PATTERN = (
-    rf"\A(-?[0-9]+)\t\(({_NUMBER}),\(({_INDEX}),"
-    rf"\[((?:{_INDEX}(?:,{_INDEX})*+)?)\],\[((?:{_NUMBER}(?:,{_NUMBER})*+)?)\]\)\)\z"
+    rf"\A-?[0-9]+\t\({_NUMBER},\({_INDEX},\[(?:{_INDEX}(?:,{_INDEX})*+)?\],\[(?:{_NUMBER}(?:,{_NUMBER})*+)?\]\)\)\z"
 )
 
 
@@ -29,24 +28,25 @@ def read_labeled_vectors(spark: SparkSession, path: str) -> DataFrame:
     """
     text = F.col("value")
 
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, _LINE_PATTERN, group)
+    def between(opening: str, closing: str, nth: int) -> Column:
+        return F.substring_index(F.substring_index(text, closing, nth), opening, -1)
 
-    def numbers(group: int, kind: str) -> Column:
-        return F.array_remove(F.split(part(group), ","), "").cast(f"array<{kind}>")
+    def numbers(nth: int, kind: str) -> Column:
+        return F.array_remove(F.split(between("[", "]", nth), ","), "").try_cast(f"array<{kind}>")
 
     parsed = spark.read.text(path).select(
         text,
-        part(1).try_cast("bigint").alias("id"),
+        F.substring_index(text, "\t", 1).try_cast("bigint").alias("id"),
         F.substring_index(text, "\t", -1).alias("line"),
-        part(2).try_cast("double").alias("label"),
-        part(3).try_cast("int").alias("size"),
-        numbers(4, "int").alias("indices"),
-        numbers(5, "double").alias("values"),
+        between("(", ",", 1).try_cast("double").alias("label"),
+        between("(", ",", 2).try_cast("int").alias("size"),
+        numbers(1, "int").alias("indices"),
+        numbers(2, "double").alias("values"),
     )
     indices = F.col("indices")
     well_formed = (
-        F.col("id").isNotNull()
+        text.rlike(_LINE_PATTERN)
+        & F.col("id").isNotNull()
         & (F.size(indices) == F.size("values"))
         & (indices == F.sort_array(F.array_distinct(indices)))
         & (F.coalesce(F.array_max(indices), F.lit(-1)) < F.col("size"))

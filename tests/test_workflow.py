@@ -7,6 +7,7 @@ from platepick.errors import BadArgument, MissingInput
 from platepick.jobs import all_jobs
 from platepick.plans.popularity.rankings import answer_city_day, city_day_top20
 from platepick.plans.taste.guest import recommend
+from platepick.plans.taste.recommendations import approx_top_recommendations
 from platepick.plans.workflow import run_all_steps
 from platepick.sources.datasets import Folder
 from tests.support import Crash, assert_matches_sql, crashing_at, read_listing, write_lines
@@ -69,6 +70,12 @@ def test_command_saves_its_result(spark, town, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "city_keys", town)
 
 
+def test_model_is_trained_with_the_given_settings_and_then_reused(spark, town, tmp_path):
+    assert main(["export_taste_factors", town, "--output", str(tmp_path), "--rank", "3", "--nonnegative"]) == 0
+    served = approx_top_recommendations(spark, town, saved_model=str(tmp_path))
+    assert served.selectExpr("size(factors)", "array_min(factors) >= 0").distinct().collect() == [(3, True)]
+
+
 def test_command_reports_a_problem_without_a_traceback(spark, tmp_path, capsys):
     assert main(["stream_review_upsert", str(tmp_path), "--files-per-batch", "1"]) == 1
     assert "reviews.parquet" in capsys.readouterr().err
