@@ -4,6 +4,8 @@ It takes three steps: match the posts to restaurants, learn the guest's favourit
 and weekday. Only the last step depends on the question, and it is by far the cheapest.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from platepick.sources.datasets import Folder
 from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 ALL_RATINGS = "ratings"
 GUEST_FAVOURITES = "guest_favourites"
 GUEST_LIST = "guest_recommendations"
@@ -51,6 +55,8 @@ def _write_all_ratings(reviewed: DataFrame, posted: DataFrame, folder: Folder) -
 def _write_guest_list(model: TasteModel, restaurants: DataFrame, folder: Folder) -> DataFrame:
     """The guest's best-predicted restaurants; none if the model does not know the guest."""
     guest = model.side(USER).where(F.col("id") == GUEST).first()
+    if guest is None:
+        logger.warning("none of the guest's posts is among the training ratings, so nothing is recommended")
     rating = dot("vector", F.lit(guest.vector if guest else None).cast("array<double>"))
     scored = model.side(RESTAURANT).select(F.col("id").alias("business_id"), rating.alias("rating"))
     best = top_overall(scored.dropna(), [F.desc("rating"), "business_id"], LIST_SIZE)

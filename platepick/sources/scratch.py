@@ -48,13 +48,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once, cut their lineage and read them back, in the session ``spark`` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, cut their lineage and read them back.
 
     A written table is preferred to ``checkpoint()`` because later steps can prune its columns, and because
     Spark then knows its true size when it decides whether to broadcast it.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

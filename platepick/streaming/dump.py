@@ -20,6 +20,7 @@ from platepick.sources.dump import (
     rejected_lines,
     route,
 )
+from platepick.sources.scratch import materialize
 from platepick.sources.tables import AppendTable, KeyedTable, catch_up
 from platepick.streaming.runner import Batch, Pace, dump_stream, for_each_batch
 
@@ -42,19 +43,17 @@ def stream_ingest_dump(spark: SparkSession, dump: str, output: str | None = None
     write_counts = KeyedTable(folder["write_counts"], _ANY_KEY, sums=["writes"])
 
     def apply(batch: Batch) -> None:
-        typed = [(each, accepted_records(batch.rows, each)) for each in LOADED_TYPES]
+        routed = materialize(route(source.with_arrival(batch.rows)))
+        typed = [(each, accepted_records(routed, each)) for each in LOADED_TYPES]
         keys = reduce(DataFrame.union, [_with_any_key(rows, each) for each, rows in typed])
         writes = [
             *[(keyed_table(folder, each.table), rows) for each, rows in typed],
             (write_counts, keys.select(*_ANY_KEY, F.lit(1).alias("writes"))),
-            (AppendTable(folder[REJECTED_LINES]), rejected_lines(batch.rows)),
+            (AppendTable(folder[REJECTED_LINES]), rejected_lines(routed)),
         ]
         map_concurrently(spark, lambda write: batch.write_once(*write), writes)
 
-    def parse(lines: DataFrame) -> DataFrame:
-        return route(source.with_arrival(lines))
-
-    for_each_batch(dump_stream(source, pace), folder, "dump", pace, apply, parse)
+    for_each_batch(dump_stream(source, pace), folder, "dump", pace, apply)
     stored = [_with_any_key(keyed_table(folder, each.table).read(), each) for each in LOADED_TYPES]
     return reduce(DataFrame.union, stored).join(write_counts.read(), _ANY_KEY, "left").fillna(0, "writes")
 
@@ -76,11 +75,8 @@ def stream_city_checkins(
         )
 
     def apply(batch: Batch) -> None:
-        batch.write_once(maps, batch.rows)
+        batch.write_once(maps, records(source.with_arrival(batch.rows), CHECKIN))
         catch_up(totals, maps, ["checkin_info"], add_up)
 
-    def parse(lines: DataFrame) -> DataFrame:
-        return records(source.with_arrival(lines), CHECKIN)
-
-    for_each_batch(dump_stream(source, pace), folder, "city_checkins", pace, apply, parse)
+    for_each_batch(dump_stream(source, pace), folder, "city_checkins", pace, apply)
     return totals.read().where(F.col("entries") > 0).drop("entries")

@@ -1,12 +1,13 @@
 """Versioned outputs, keyed tables, city folders, text forms and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from platepick.errors import ConcurrentWrite, MissingInput
+from platepick.errors import BadArgument, ConcurrentWrite, MissingInput
 from platepick.sources.catalog import Catalog
 from platepick.sources.city_table import CityTable
 from platepick.sources.datasets import Folder
@@ -107,6 +108,12 @@ def test_scratch_scope_removes_only_its_own_files(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_cluster_without_a_shared_checkpoint_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(BadArgument, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
+
+
 def test_missing_table_is_named_and_missing_stop_list_is_english(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path))
     with pytest.raises(MissingInput, match="reviews"):
