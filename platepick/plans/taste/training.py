@@ -11,7 +11,7 @@ from platepick.models.taste import RESTAURANT, USER, Evaluation, TasteModel, Tas
 from platepick.operators.ranking import latest_per_key
 from platepick.plans.taste.ratings import plain_ratings, with_split
 from platepick.sources.catalog import Catalog, as_ratings
-from platepick.sources.datasets import Folder
+from platepick.sources.datasets import Folder, few_rows
 from platepick.sources.dump import REVIEW, Dump, records
 from platepick.sources.schemas import ARRIVAL, PAIR
 from platepick.sources.scratch import materialize
@@ -63,7 +63,8 @@ def select_taste_model(spark: SparkSession, tables: str, output: str | None = No
         errors = (each.errors["train"], each.errors["validation"], each.errors["test"] if each is chosen else None)
         return settings.rank, Decimal(str(settings.regularisation)), *sizes, *errors, each is chosen
 
-    return spark.createDataFrame(
+    return few_rows(
+        spark,
         [describe(each) for each in evaluations],
         "factor_rank int, regularisation decimal(3,2), ratings bigint, train_rows bigint, validation_rows bigint, "
         "test_rows bigint, train_rmse double, validation_rmse double, test_rmse double, chosen boolean",

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +45,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of some figures. Passed as Arrow they become part of the plan, and no Python worker is started."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(columns.names, zip(*rows)))), columns)
+
+
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """Read some folders, or none, with a declared schema."""
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

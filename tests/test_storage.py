@@ -68,6 +68,13 @@ def test_upserts_and_their_totals_stay_right_while_segments_merge(spark, folder)
     assert_rows(table.read(), expected.values())
 
 
+def test_changes_since_an_unknown_version_are_refused(spark, folder):
+    table = KeyedTable(folder["rows"], ["id"])
+    table.write(spark.range(1).withColumn("value", F.lit(1)))
+    with pytest.raises(MissingInput, match="v00007"):
+        table.changes(7, ["value"])
+
+
 def test_each_city_is_read_from_its_own_folder(spark, folder):
     keys = ["oakby", "a/b", "a_b", "l'anse", "josé", "007", "null", "x=%41*", "..", "long" * 100]
     cities = CityTable(folder["cities"])

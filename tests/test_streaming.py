@@ -1,5 +1,7 @@
 """Batch borders, arrival order, repeats and crashes do not change what a stream ends up with."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,7 +33,8 @@ class Inbox:
 
     def deliver(self, name: str, rows: list[tuple]) -> None:
         table = Path(self.path, f"{name}.parquet")
-        pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows), table / ".arriving")
+        (table / ".arriving").rename(table / f"part{len(list(table.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -74,6 +77,22 @@ def test_json_files_are_loaded_as_they_land(spark, tmp_path):
     assert_rows(loaded.drop("line_id"), [("business", "b", "", 3)])
 
 
+def test_followed_stream_runs_until_it_is_stopped(spark, town, tmp_path):
+    inbox = Inbox(tmp_path, "reviews")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_review_upsert, spark, inbox.path, inbox.output, Pace(follow_seconds=1))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for half in (0, 1):
+                inbox.deliver("reviews", inbox.rows["reviews"][half::2])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), "stream_review_upsert", town)
+
+
 def test_new_author_is_folded_in_and_many_posts_retrain_the_model(spark, tmp_path):
     inbox = Inbox(tmp_path, "posts", "visit_requests")
 
