@@ -38,27 +38,33 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return labels, _simple(edges)
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches]).dictionary_encode()
-    edges, labels = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+def smallest_linked(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For a small graph on the numbers below ``nodes``, given as two rows of ends: the smallest that each reaches."""
+    labels = np.arange(nodes)
     while (edges[0] != edges[1]).any():
         np.minimum.at(labels, edges.max(axis=0), edges.min(axis=0))
         while (labels[labels] != labels).any():
             labels = labels[labels]
         edges = labels[edges]
+    return labels
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches]).dictionary_encode()
+    labels = smallest_linked(ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
     yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(labels)})
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For string edges ``source`` to ``target``: each linked ``node`` and ``component``, the smallest node in it."""
+    """For edges from ``source`` to ``target``: each linked ``node`` and ``component``, the smallest node in it."""
     edges, passes = _simple(edges), []
     while edges.count() > task_edges:
         labels, edges = _contract(edges, seed=len(passes))
         passes.append(labels)
-    final = materialize(edges.coalesce(1).mapInArrow(_finish, "node string, label string"))
+    final = materialize(edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "label").schema))
     for labels in reversed(passes):
         followed = labels.join(final.toDF("label", "final_label"), "label", "left")
         final = materialize(followed.select("node", F.coalesce("final_label", "label").alias("label")))
