@@ -4,7 +4,9 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,12 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(dice.choices(_SYLLABLES, k=dice.randint(1, 3))) for _ in range(words))
 
 
+def junk(seed: int) -> str:
+    """Shouting, a menu, one word over and over, or words buried in symbols."""
+    words = prose(seed, 40 + seed % 200).split()
+    return ["!! ".join(words).upper(), " | ".join(words), f"{words[0]} " * len(words), "$$$ ".join(words)][seed % 4]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
@@ -84,3 +92,45 @@ def plain_ids(path: str, text: str | None, end_id: int) -> list[int]:
 
 def crc_of(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def classes_of(ids: list[int | None], linked: np.ndarray) -> list[tuple]:
+    """From a matrix of all links: each row's id, the smallest id that it reaches, and its number of links."""
+    linked = linked & ~np.eye(len(ids), dtype=bool)
+    reach = linked | np.eye(len(ids), dtype=bool)
+    for _ in range(len(ids).bit_length()):
+        reach = reach.astype(np.float32) @ reach.astype(np.float32) > 0
+    reached = [[ids[other] for other in np.flatnonzero(row) if ids[other] is not None] for row in reach]
+    return [(one, min(others, default=None), int(row.sum())) for one, others, row in zip(ids, reached, linked)]
+
+
+def shingles(text: str | None) -> set[tuple]:
+    words = words_of((text or "").lower())
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+
+
+def similar_texts(texts: list[str | None]) -> np.ndarray:
+    sets = [{hash(shingle) for shingle in shingles(text)} for text in texts]
+
+    def is_similar(one: set, other: set) -> bool:
+        sizes_allow = 0 < 4 * max(len(one), len(other)) <= 5 * min(len(one), len(other))
+        return sizes_allow and 9 * len(one & other) >= 4 * (len(one) + len(other))
+
+    return np.array([[is_similar(one, other) for other in sets] for one in sets])
+
+
+def repeat_masks(texts: list[str | None], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text: its bytes, and which of them lie in a string of this length that starts in two places."""
+    encoded = [(text or "").encode() for text in texts]
+    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    counts, masks = Counter(chain.from_iterable(windows)), []
+    for data, own in zip(encoded, windows):
+        masks.append((np.frombuffer(data, np.uint8), covered := np.zeros(len(data), bool)))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + length] = True
+    return masks
+
+
+def spans_of(covered: np.ndarray) -> list[list[int]]:
+    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()

@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from platepick.llm import fingerprints
 from platepick.llm.fingerprints import compare_texts, containment_in_corpus, fingerprint_documents, sketch
-from tests.llm.corpus import DOCUMENTS, odd_documents, prose, table, with_clutter, words_of
+from tests.llm.corpus import DOCUMENTS, odd_documents, prose, shingles, table, with_clutter
 
 PAIRS = "name string, text string, other string"
 
 
-def shingles(text: str) -> set[tuple]:
-    words = words_of(text.lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
-
-
 def test_sketch_is_every_hash_below_the_threshold_or_else_the_smallest(spark):
     docs = with_clutter(table(spark, DOCUMENTS, odd_documents() + [(1, prose(1, 500), "a")]), "sketch")
     rows = fingerprint_documents(docs).withColumn("hashes", fingerprints.shingle_hashes(F.col("text"))).collect()
     assert len(rows) == len(odd_documents()) + 1
     for row in rows:
-        assert len(set(row.hashes)) == (len(shingles(row.text)) if words_of(row.text) else 0)
+        assert len(set(row.hashes)) == len(shingles(row.text))
         assert row.sketch == (sorted({value for value in row.hashes if value < 2**60}) or sorted(row.hashes)[:1])
 
 
