@@ -1,16 +1,23 @@
 """Each operator applied, with production settings, to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platepick.llm.embedding_dedup import embedding_duplicates
+from platepick.llm.jaccard_join import jaccard_join
 from platepick.llm.mixing import plan_mix
 from platepick.llm.packing import cut_into_pieces, pack_pieces
+from platepick.llm.quality import fit_quality, score_quality
+from platepick.llm.sampling import in_fold
+from platepick.llm.suffix_dedup import find_repeats
 from platepick.llm.tables import read_table
 from platepick.llm.token_store import token_manifest, write_token_store
 from platepick.llm.tokenizing import tokenizer_path
+from platepick.llm.toxicity import fit_toxicity, score_toxicity
 from platepick.sources.scratch import scratch_path
 
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_epochs": 2}
+SCORE_THRESHOLD = 0.3
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 
@@ -27,6 +34,46 @@ def packed_pieces(spark: SparkSession, tables: str, tokenizers: str | None = Non
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class and number of links, where links share 80% of their five-word sequences."""
+    return jaccard_join(read_table(spark, tables, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    return find_repeats(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a quarter of the documents."""
+    docs, held_out = read_table(spark, tables, "documents"), in_fold(4, 2)
+    model = fit_toxicity(docs, read_table(spark, tables, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
+def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component that they put it in."""
+    return embedding_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality, learnt without the labels of a fifth of the documents."""
+    docs, held_out = read_table(spark, tables, "documents"), in_fold(5, 0)
+    model = fit_quality(docs, read_table(spark, tables, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
 def stored_token_ids(
     spark: SparkSession, tables: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
