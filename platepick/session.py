@@ -1,8 +1,9 @@
 """Spark sessions, the settings that the jobs depend on, and running independent actions side by side."""
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,19 @@ def create_session(app_name: str = "platepick", settings: Mapping[str, str] | No
     return configure(builder.getOrCreate())
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was_on = spark.conf.get(setting) == "true"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.unset(setting)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
