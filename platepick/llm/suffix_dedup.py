@@ -26,6 +26,7 @@ from platepick.llm.columns import ROW_KEY, let, row_key, text_or_empty, whole_ro
 from platepick.llm.sampling import bounded_sample
 from platepick.llm.sparse_suffixes import anchored_stretches, repeated_spans
 from platepick.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs
+from platepick.session import releasing_shuffles
 from platepick.sources.scratch import materialize
 
 MIN_BYTES = 400
@@ -166,7 +167,8 @@ def _sort_and_scan(slices: DataFrame, length: int, core: int, ranges: _Ranges, r
         return pa.concat_tables([_findings(repeated_spans(merged, length, core)).cast(passing.schema), passing])
 
     runs = slices.mapInArrow(make_runs, f"{_FINDING}, range bigint, run binary")
-    return materialize(runs.groupBy("range").applyInArrow(merge, _FINDING))
+    with releasing_shuffles(slices.sparkSession):
+        return materialize(runs.groupBy("range").applyInArrow(merge, _FINDING))
 
 
 def _covered(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
