@@ -19,13 +19,14 @@ from platepick.errors import BadArgument, MissingInput
 from platepick.llm.batches import list_array, offsets_of, text_bytes
 
 ENCODE_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 1 << 19
+REMEMBERED_FRAGMENTS = 1 << 20
 REMEMBERED_BYTES = 32 << 20
 
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 256
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?*#$%&)"))
 
 # A tokenizer whose ids for this text change when it is cut gets whole texts instead.
-_PROBE = "It's one of the tests,  of\tthe CAFÉ.\n\n 12 345... in a; b!? 東京 \r\nend. "
+_PROBE = "It's one of the tests,  of\tthe CAFÉ.\n\n 12 345... in a; b!? (c) d: e* f# g$ h% i& 東京 \r\nend. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,15 +38,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible character, or a comma or full stop follows an ASCII letter."""
+    """Where a space or line feed follows a visible character, or punctuation follows an ASCII letter."""
     blanks = np.flatnonzero(((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) & (data[2:-1] > ord(" "))) + 3
     # White space beyond ASCII has two bytes from C2, or three bytes from E1 to E3.
     maybe_blank = (data[blanks - 2] == 0xC2) | ((data[blanks - 3] >= 0xE1) & (data[blanks - 3] <= 0xE3))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool)) + 1
     lowered = data[stops - 1] | 0x20
     return np.concatenate([blanks[~maybe_blank], stops[(lowered >= ord("a")) & (lowered <= ord("z"))]])
 
 
+def _portions(strings: pa.Array) -> list[pa.Array]:
+    return [strings[low : low + _FRAGMENTS_PER_CALL] for low in range(0, len(strings), _FRAGMENTS_PER_CALL)]
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the fragments that it has encoded."""
 
@@ -61,12 +66,20 @@ class Encoder:
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._fragment_ids[:0]]
-        for low in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            some = texts[low : low + _FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ids = [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        for some in _portions(texts):
+            ids = [one.ids for one in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
             parts.append(list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that each begin with a space, encoded as running text, which costs half as much as one by one."""
+        text = text_bytes(words)[0].tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch([text], add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64))
+        if len(lengths) != len(words):
+            return self._encode_whole(words)
+        return list_array(np.array(encoding.ids, np.int32), offsets_of(lengths))
+
     def _look_up(self, fragments: pa.Array) -> pa.ListArray:
         # Frequent fragments are met early, so the older half is the one worth keeping.
         while len(self._fragments) > REMEMBERED_FRAGMENTS or self._fragment_ids.nbytes > REMEMBERED_BYTES:
@@ -76,9 +89,12 @@ class Encoder:
         places = np.full(len(fragments), -1)
         places[known[known >= 0]] = np.flatnonzero(known >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._fragments) + np.arange(len(new))
-        self._fragment_ids = pa.concat_arrays([self._fragment_ids, self._encode_whole(fragments.take(new))])
-        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
+        is_word = pc.match_substring_regex(fragments.take(new), r"^ \p{L}+$").to_numpy(zero_copy_only=False)
+        words, others = fragments.take(new[is_word]), fragments.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._fragments) + np.arange(len(new))
+        encoded = [self._encode_words(some) for some in _portions(words)] + [self._encode_whole(others)]
+        self._fragment_ids = pa.concat_arrays([self._fragment_ids, *encoded])
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
         return self._fragment_ids.take(places)
 
     def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
