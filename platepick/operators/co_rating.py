@@ -1,60 +1,87 @@
-"""Cosine similarity between items that at least two users have both rated.
+"""Each item's most similar ones by the cosine of their ratings, among those that two users have both rated.
 
-Pairing up each user's items is quadratic in the most active users. But of two common users at most one can be
-an item's most active rater, so every item's most active rater is left out of the pairing and looked up
-afterwards for the pairs that were found. A user who has rated everything then causes no pairs at all, and
-still counts in full. What is left of a long history is spread over tiles.
+Pairing up each user's items is quadratic in the most active users, so those few are never paired. Their ratings
+become a short *profile* of each item, which completes the pairs that the other users make. Items that only they
+have in common are found from the profiles: of all items with one profile, only the few with the shortest rating
+vectors can be anybody's best. Every user counts in full, and the result is exact.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platepick.operators.ranking import highest_first, top_per_group
 from platepick.operators.tiles import join_tiles
 from platepick.sources.scratch import materialize
 
+# A profile has at most this many users. Any other long history is paired, in tiles.
+PROFILE_USERS = 32
+
+
+def _busy_users(ratings: DataFrame) -> list[str]:
+    """The most active of the users whose pairs alone would outnumber all ratings."""
+    total, lowest = ratings.agg(F.count("*"), F.min("rating")).first()
+    # A profile gives a lower bound on a similarity only if no further user can take from it.
+    if not total or lowest < 0:
+        return []
+    busy = ratings.groupBy("user_id").count().where(F.col("count") > math.sqrt(2 * total))
+    return [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(PROFILE_USERS)]
+
+
+def _shared(one: Column, other: Column, users: int) -> tuple[Column, Column]:
+    """How many users two profiles have in common, and the sum of the products of their ratings."""
+    products = [one[nth] * other[nth] for nth in range(users)]
+    return sum((each.isNotNull().cast("int") for each in products), F.lit(0)), sum(map(F.zeroifnull, products), F.lit(0))
+
 
-def co_rating_cosines(ratings: DataFrame) -> DataFrame:
+def _best_by_profile(items: DataFrame, users: int, k: int) -> DataFrame:
+    """Pairs of item numbers that hold each item's ``k`` best partners as far as the busy users go."""
+    # An item may find itself, and the spare places allow for scores that tie only once they are rounded.
+    wanted = 2 * k + 1
+    items = items.where(F.size(F.array_compact("profile")) > 1)
+    # Where the product is 0 all lengths tie, and the smallest ids win.
+    contenders = [top_per_group(items, ["profile"], order, wanted) for order in (["square", "item_id"], ["item_id"])]
+    contenders = materialize(contenders[0].union(contenders[1]).drop("rank").distinct())
+    profiles = materialize(items.groupBy("profile").agg(F.min("id").alias("id")))
+
+    common, product = _shared(F.col("left.profile"), F.col("right.profile"), users)
+    scored = join_tiles(profiles, contenders, []).where(common > 1)
+    scored = scored.select("left.id", "right.id", "right.item_id", product / F.sqrt("right.square"))
+    order = [highest_first("score"), "item_id"]
+    best = top_per_group(scored.toDF("kind", "partner", "item_id", "score"), ["kind"], order, wanted)
+    partners = materialize(best.join(profiles.toDF("profile", "kind"), "kind").select("profile", "partner"))
+    paired = items.join(partners, "profile").where(F.col("id") != F.col("partner"))
+    return paired.select(F.least("id", "partner"), F.greatest("id", "partner"))
+
+
+def most_similar_items(ratings: DataFrame, k: int) -> DataFrame:
     """From unique pairs of ``item_id`` and ``user_id`` with a whole ``rating``, which are read several times.
 
-    Returns ``item_id``, ``other_id``, ``common_users`` and ``similarity`` in both directions.
+    Returns ``item_id``, ``rank``, ``other_id``, ``common_users`` and ``similarity``; ties go to the smaller id.
     """
-    rating, several = F.col("rating").cast("bigint"), F.col("ratings") > 1
+    busy, rating = _busy_users(ratings), F.col("rating").cast("bigint")
+    profile = F.array(*[F.max(F.when(F.col("user_id") == user, rating)) for user in busy]).cast("array<bigint>")
+    items = ratings.groupBy("item_id").agg(F.count("*"), F.sum(rating * rating), profile)
+    items = items.toDF("item_id", "ratings", "square", "profile").where("ratings > 1 AND square > 0").drop("ratings")
     # Pairs far outnumber ratings, so they carry numbers instead of the ids.
-    number = F.monotonically_increasing_id()
-    users = ratings.groupBy("user_id").agg(F.count("*").alias("ratings"))
-    users = materialize(users.where(several).select("user_id", "ratings", number.alias("user")))
-    items = ratings.groupBy("item_id").agg(F.count("*").alias("ratings"), F.sum(rating * rating).alias("square"))
-    items = materialize(items.where(several & (F.col("square") > 0)).select("item_id", "square", number.alias("id")))
-    edges = materialize(ratings.join(users, "user_id").join(items, "item_id").select("id", "user", "ratings", rating))
-
-    busiest = materialize(edges.groupBy("id").agg(F.max(F.struct("ratings", "user", "rating")).alias("busiest")))
-    quieter = edges.join(busiest, "id").where(F.col("user") != F.col("busiest.user")).select("id", "user", "rating")
-    paired = (
-        join_tiles(quieter, quieter, ["user"])
-        .where(F.col("left.id") < F.col("right.id"))
-        .groupBy(F.col("left.id").alias("first"), F.col("right.id").alias("second"))
-        .agg(F.count("*").alias("common"), F.sum(F.col("left.rating") * F.col("right.rating")).alias("product"))
-    )
-
-    # Only the less active of the two items' busiest raters can have rated both.
-    from_first = F.col("first_busiest") <= F.col("second_busiest")
-    completed = (
-        paired.join(busiest.toDF("first", "first_busiest"), "first")
-        .join(busiest.toDF("second", "second_busiest"), "second")
-        .withColumn("left_out", F.least("first_busiest", "second_busiest"))
-        .withColumn("id", F.when(from_first, F.col("second")).otherwise(F.col("first")))
-        .withColumn("user", F.col("left_out.user"))
-        .join(edges, ["id", "user"], "left")
-        .select(
-            "first",
-            "second",
-            (F.col("common") + rating.isNotNull().cast("int")).alias("common_users"),
-            (F.col("product") + F.zeroifnull(rating * F.col("left_out.rating"))).alias("product"),
-        )
-        .where(F.col("common_users") > 1)
-        .join(items.toDF("first_id", "first_square", "first"), "first")
-        .join(items.toDF("second_id", "second_square", "second"), "second")
-    )
+    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
+    users = ratings.where(~F.col("user_id").isin(busy)).groupBy("user_id").count().where(F.col("count") > 1)
+    users = materialize(users.select("user_id", F.monotonically_increasing_id().alias("user")))
+    edges = materialize(ratings.join(users, "user_id").join(items, "item_id").select("id", "user", rating))
+
+    pairs = join_tiles(edges, edges, ["user"]).where("left.id < right.id")
+    pairs = pairs.selectExpr("left.id AS first", "right.id AS second", "left.rating * right.rating AS product")
+    if len(busy) > 1:
+        pairs = pairs.union(_best_by_profile(items, len(busy), k).withColumn("product", F.lit(None)))
+    summed = pairs.groupBy("first", "second").agg(F.count("product").alias("common"), F.sum("product").alias("product"))
+    for end in ("first", "second"):
+        summed = summed.join(items.toDF(f"{end}_id", f"{end}_square", f"{end}_profile", end), end)
+
+    common, product = _shared(F.col("first_profile"), F.col("second_profile"), len(busy))
+    similarity = (F.zeroifnull("product") + product) / (F.sqrt("first_square") * F.sqrt("second_square"))
+    scored = summed.withColumns({"common_users": F.col("common") + common, "similarity": similarity})
     both_ways = F.stack(F.lit(2), "first_id", "second_id", "second_id", "first_id").alias("item_id", "other_id")
-    similarity = F.col("product") / (F.sqrt("first_square") * F.sqrt("second_square"))
-    return completed.select(both_ways, "common_users", similarity.alias("similarity"))
+    scored = scored.where(F.col("common_users") > 1).select(both_ways, "common_users", "similarity")
+    best = top_per_group(scored, ["item_id"], [highest_first("similarity"), "other_id"], k)
+    return best.select("item_id", "rank", "other_id", "common_users", "similarity")

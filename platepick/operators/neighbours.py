@@ -1,55 +1,91 @@
-"""Approximate nearest neighbours by cosine among dense vectors.
+"""Approximate searches among dense vectors, by dot product or by cosine, through a tree of cells.
 
-One vector in ``CELL_SIZE`` is made a leader, every vector joins the cell of its nearest leader, and a search
-looks only into the cells of its few nearest leaders (Chierichetti and others, "Finding near neighbors through
-cluster pruning", 2007). The nearest leaders are found in the same way, so the work grows as n log n.
+The first ``1 / FAN_OUT`` of the items lead a cell each, and every item joins the leader that points most nearly its
+way (Chierichetti and others, "Finding near neighbors through cluster pruning", 2007). The leaders are organised
+likewise, up to one cell at the top. A search descends the tree and opens only the cells of its best few leaders, so
+its work grows with the logarithm of the number of items. Inputs of every size take this path.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import bind, length_of
-from platepick.operators.dot_products import best_in_cells, first_by_score, top_products
+from platepick.operators.dot_products import best_in_cells, first_by_score
+from platepick.operators.ordinals import with_ordinals
 from platepick.operators.ranking import top_per_group
 from platepick.sources.scratch import materialize
 
-CELL_SIZE = 64
-PROBES = 12
-DIRECT_SEARCH = 1024
+FAN_OUT = 32
+PROBES = 24
+PRODUCT_PROBES = 16
 
-_DIRECTION_DECIMALS = 9
+_TOP_CELL = 256
+_DECIMALS = 9
 
 
-def cosine_neighbours(
-    vectors: DataFrame, k: int, probes: int = PROBES, cell_size: int = CELL_SIZE, direct_search: int = DIRECT_SEARCH
-) -> DataFrame:
-    """For rows of ``id`` and ``vector``, the ``k`` nearest others: ``query_id``, ``rank``, ``item_id``, ``score``.
+def _direction(vector: str) -> Column:
+    return bind(length_of(vector), lambda length: F.transform(vector, lambda part: F.zeroifnull(F.try_divide(part, length))))
 
-    The score is the true cosine, and 0 for a zero vector. More ``probes`` miss fewer neighbours.
-    """
 
-    def scaled(length):
-        return F.transform("vector", lambda part: F.zeroifnull(F.try_divide(part, length)))
+def _without_crowds(items: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only those with the ``k`` smallest ids can be among anybody's best."""
+    rounded = F.transform("vector", lambda part: F.rint(part * 10.0**_DECIMALS))
+    return materialize(top_per_group(items, [rounded], ["id"], k).drop("rank"))
 
-    units = materialize(vectors.select("id", bind(length_of("vector"), scaled).alias("vector")))
 
-    def nearest(items: DataFrame, wanted: int, level: int) -> DataFrame:
-        if items.count() <= direct_search:
-            return top_products(units, items, wanted)
-        leaders = items.where(F.pmod(F.xxhash64("id", F.lit(level)), F.lit(cell_size)) == 0)
-        routes = nearest(leaders, max(probes, wanted), level + 1)
-        routes = materialize(routes.withColumnsRenamed({"query_id": "id", "item_id": "leader"}).join(units, "id"))
-        members = routes.where(F.col("rank") == 1).join(items, "id", "left_semi")
+def _descend(queries: DataFrame, levels: Sequence[DataFrame], by: str, k: int, probes: int) -> DataFrame:
+    """Each query's ``k`` best items of the last level, by the dot product with their column ``by``."""
+    routes = queries.withColumn("leader", F.lit(""))
+    for members in levels:
+        wanted = k if members is levels[-1] else max(probes, k)
         found = best_in_cells(
-            routes.select("leader", "id", "vector", F.lit(wanted).alias("wanted"), F.lit(-2.0).alias("floor")),
-            members.select("leader", "id", "vector", F.lit(0).cast("bigint").alias("priority")),
+            routes.select("leader", "id", "vector", F.lit(wanted).alias("wanted"), F.lit(-math.inf).alias("floor")),
+            members.select("leader", "id", F.col(by).alias("vector"), F.lit(0).cast("bigint").alias("priority")),
             ["leader"],
         )
-        return first_by_score(found, wanted)
+        best = first_by_score(found, wanted).select("query_id", "rank", "item_id", "score")
+        if members is not levels[-1]:
+            routes = materialize(best.select("query_id", "item_id").toDF("id", "leader").join(queries, "id"))
+    return best
+
+
+def _build_tree(items: DataFrame, seniority: Sequence[Column | str], probes: int) -> list[DataFrame]:
+    """The levels from the top down, each with its items and their ``leader`` in the level above."""
+    ranked = with_ordinals(items.withColumn("direction", _direction("vector")), seniority)
+    sizes = [count := ranked.count(), math.ceil(count / FAN_OUT)]
+    while sizes[-1] > _TOP_CELL:
+        sizes.append(math.ceil(sizes[-1] / FAN_OUT))
+    levels = [ranked.where(F.col("ordinal") <= sizes.pop()).withColumn("leader", F.lit(""))]
+    for size in reversed(sizes):
+        members = ranked.where(F.col("ordinal") <= size)
+        nearest = _descend(members.select("id", F.col("direction").alias("vector")), levels, "direction", 1, probes)
+        led = members.join(nearest.select("query_id", "item_id").toDF("id", "leader"), "id")
+        # A leader stays in its own cell, so no cell is empty and a search always finds as many items as it wants.
+        is_leader = F.col("ordinal") <= math.ceil(size / FAN_OUT)
+        levels.append(materialize(led.withColumn("leader", F.when(is_leader, F.col("id")).otherwise(F.col("leader")))))
+    return levels
+
+
+def approx_top_products(queries: DataFrame, items: DataFrame, k: int, probes: int = PRODUCT_PROBES) -> DataFrame:
+    """For rows of ``id`` and ``vector``, each query's ``k`` best items: ``query_id``, ``rank``, ``item_id``, ``score``.
 
-    # Of vectors that point the same way only those with the smallest ids can be anybody's neighbours.
-    direction = F.transform("vector", lambda part: F.rint(part * 10.0**_DIRECTION_DECIMALS).cast("bigint"))
-    eligible = materialize(top_per_group(units, [direction], ["id"], k + 1).drop("rank"))
-    others = nearest(eligible, k + 1, 0).where(F.col("query_id") != F.col("item_id"))
+    The score is the true dot product. The longest items are the leaders, since an item seldom scores much more than
+    a longer one that points the same way. More ``probes`` miss fewer items.
+    """
+    tree = _build_tree(_without_crowds(items, k), [length_of("vector").desc(), "id"], probes)
+    return _descend(queries, tree, "vector", k, probes)
+
+
+def cosine_neighbours(vectors: DataFrame, k: int, probes: int = PROBES) -> DataFrame:
+    """For rows of ``id`` and ``vector``, the ``k`` nearest others: ``query_id``, ``rank``, ``item_id``, ``score``.
+
+    The score is the true cosine, and 0 for a zero vector. More ``probes`` miss fewer neighbours.
+    """
+    units = materialize(vectors.select("id", _direction("vector").alias("vector")))
+    tree = _build_tree(_without_crowds(units, k + 1), [F.xxhash64("id"), "id"], probes)
+    others = _descend(units, tree, "vector", k + 1, probes).where(F.col("query_id") != F.col("item_id"))
     ranked = top_per_group(others, ["query_id"], [F.desc("score"), "item_id"], k)
     return ranked.select("query_id", "rank", "item_id", "score")

@@ -1,85 +1,99 @@
 """Approximate nearest neighbours by cosine among sparse, non-negative vectors such as TF-IDF weights.
 
-Two such vectors are close almost only if some term is strong in both. So a vector is compared only with those
-that share one of its strong terms, and each task returns no more than the best few of them.
+Candidates are found from *signatures*, each vector's few heaviest terms. Their cosines are then worked out over all
+terms by a join, and only those true cosines meet the cut-off and the ranking. No step holds a whole vector.
+
+Two such vectors are close almost only if some term is strong in both, so each strong term is a cell. A vector is
+compared with the cell's *champions*, the members in which its terms weigh most. Any other member can be closer only
+through a further term, so a cell with more members than champions is also divided by their next heaviest terms.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platepick.operators.ranking import top_per_group
+from platepick.operators.ranking import highest_first, top_per_group
 from platepick.operators.tiles import search_tiles
 from platepick.sources.scratch import materialize
 
+SIGNATURE_TERMS = 32
+CHAMPIONS = 512
+CANDIDATES_PER_NEIGHBOUR = 2
+
 # A unit vector has at most 25 terms of this weight. Its few heaviest terms are strong in any case.
 STRONG_WEIGHT = 0.2
 HEAVIEST_TERMS = 3
 
-ROW_TERMS = 16_384
-TILE_ROWS = 1024
+# A crowded cell is divided by this many of a member's terms, until cells are named by so many terms.
+DIVIDING_TERMS = 10
+TERMS_PER_CELL = 3
 
+_TILE_ROWS = 2048
 _COMMON_SHARE = 0.05
 _TERMS_AT_ONCE = 2048
 _ENTRIES_AT_ONCE = 100_000
 _DECIMALS = 12
 
 
-def sparse_cosine_neighbours(
-    weights: DataFrame, k: int, min_similarity: float, row_terms: int = ROW_TERMS
-) -> DataFrame:
-    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and the true ``similarity``.
-
-    A vector travels as one row. One with more than ``row_terms`` terms leaves its faintest behind, which
-    bounds the row, and the similarities found for it are then worked out again from all of its terms.
-    """
+def sparse_cosine_neighbours(weights: DataFrame, k: int, min_similarity: float, champions: int = CHAMPIONS) -> DataFrame:
+    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and the true ``similarity``."""
     weights = materialize(weights.where(F.col("weight") > 0).select("id", F.xxhash64("term").alias("term"), "weight"))
-    sizes = materialize(
-        weights.groupBy("id").agg(
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), F.count("*").alias("terms")
-        )
-    )
-    units = weights.join(sizes, "id").withColumn("weight", F.col("weight") / F.col("length"))
-    packed = materialize(
-        units.where((F.col("terms") <= row_terms) | (F.col("weight") >= row_terms**-0.5))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False).alias("entries"))
-    )
-    strong = F.filter("entries", lambda entry, nth: (entry.weight >= STRONG_WEIGHT) | (nth < HEAVIEST_TERMS))
-    placed = packed.select(F.explode(strong.term).alias("strong_term"), "id", "entries.term", "entries.weight")
-    shared = materialize(placed.groupBy("strong_term").count().where(F.col("count") > 1).select("strong_term"))
-    placed = placed.join(shared, "strong_term", "left_semi")
-
-    search = partial(_search_tile, k=k, min_similarity=min_similarity)
-    schema = "id string, other_id string, similarity double"
-    found = search_tiles(placed, placed, ["strong_term"], search, schema, TILE_ROWS, TILE_ROWS)
-    pairs = found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    if not sizes.where(F.col("terms") > row_terms).isEmpty():
-        pairs = _with_faint_terms(pairs, units, sizes, row_terms)
-    ranked = top_per_group(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
+    sizes = weights.groupBy("id").agg(length, F.count("*").alias("terms"))
+    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    units = materialize(weights.join(sizes, "id").selectExpr("id", "number", "term", "weight / length AS weight"))
+    candidates = _candidates(units, CANDIDATES_PER_NEIGHBOUR * k, champions)
+    similar = _true_cosines(candidates, units, sizes).where(F.col("similarity") >= min_similarity)
+    ranked = top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], k)
     return ranked.select("id", "other_id", "rank", "similarity")
 
 
-def _with_faint_terms(pairs: DataFrame, units: DataFrame, sizes: DataFrame, row_terms: int) -> DataFrame:
-    """Recompute the pairs that hold a shortened vector, by looking up the smaller one's terms in the larger."""
-    other_sizes = sizes.select(F.col("id").alias("other_id"), F.col("terms").alias("other_terms"))
-    sized = materialize(pairs.join(sizes, "id").join(other_sizes, "other_id"))
-    shortened = F.greatest("terms", "other_terms") > row_terms
-    ends = F.array("id", "other_id")
-    by_size = F.when(F.col("terms") <= F.col("other_terms"), ends).otherwise(F.reverse(ends))
-    entries = units.select("id", "term", "weight")
-    recomputed = (
-        sized.where(shortened)
-        .select("id", "other_id", by_size[0].alias("smaller"), by_size[1].alias("larger"))
+def _candidates(units: DataFrame, wanted: int, champions: int) -> DataFrame:
+    """Per ``id``, the ``other_id`` of the vectors whose signatures agree best with its own."""
+    heaviest = top_per_group(units, ["id"], [highest_first("weight"), "term"], SIGNATURE_TERMS)
+    signatures = heaviest.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("top"))
+    strong = F.filter("top", lambda entry: (entry.weight >= STRONG_WEIGHT) | (entry.rank <= HEAVIEST_TERMS))
+    cells = F.explode(F.transform(strong, lambda entry: F.array(entry.term))).alias("cell")
+    placed, found = signatures.select("id", "top.term", "top.weight", cells), []
+
+    in_cell = F.zip_with("term", "weight", lambda term, weight: F.array_contains("cell", term).cast("int") * weight)
+    by_weight = [F.aggregate(in_cell, F.lit(0.0), lambda total, weight: total + weight).desc(), "id"]
+    further = F.array_except(F.slice("term", 1, DIVIDING_TERMS), "cell")
+    divided = F.explode(F.transform(further, lambda term: F.sort_array(F.array_append("cell", term))))
+    search, schema = partial(_search_tile, k=wanted), "id string, other_id string, agreement double"
+    for _ in range(TERMS_PER_CELL):
+        placed = materialize(placed)
+        shared = materialize(placed.groupBy("cell").count().where(F.col("count") > 1))
+        members = placed.join(shared, "cell", "left_semi")
+        best = materialize(top_per_group(members, ["cell"], by_weight, champions).drop("rank"))
+        found.append(search_tiles(members, best, ["cell"], search, schema, _TILE_ROWS, champions))
+        crowded = shared.where(F.col("count") > champions)
+        if crowded.isEmpty():
+            break
+        placed = placed.join(crowded, "cell", "left_semi").withColumn("cell", divided).dropDuplicates(["id", "cell"])
+    pairs = reduce(DataFrame.union, found).groupBy("id", "other_id").agg(F.max("agreement").alias("agreement"))
+    return top_per_group(pairs, ["id"], [F.desc("agreement"), "other_id"], wanted).select("id", "other_id")
+
+
+def _true_cosines(pairs: DataFrame, units: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each pair in both directions with its ``similarity``, by looking up the smaller vector's terms in the larger."""
+    vectors = sizes.select("id", F.struct("terms", "number").alias("own"))
+    sized = pairs.join(vectors, "id").join(vectors.toDF("other_id", "other"), "other_id")
+    ordered = sized.select(F.least("own", "other").number, F.greatest("own", "other").number).toDF("smaller", "larger")
+    entries, names = units.select("number", "term", "weight"), sizes.select("number", "id")
+    cosines = (
+        materialize(ordered.distinct())
         .join(entries.toDF("smaller", "term", "weight"), "smaller")
         .join(entries.toDF("larger", "term", "other_weight"), ["larger", "term"])
-        .groupBy("id", "other_id")
+        .groupBy("smaller", "larger")
         .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), _DECIMALS).alias("similarity"))
+        .join(names.toDF("smaller", "one"), "smaller")
+        .join(names.toDF("larger", "other"), "larger")
     )
-    return sized.where(~shortened).select(*recomputed.columns).union(recomputed)
+    return cosines.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("id", "other_id"), "similarity")
 
 
 class _Entries:
@@ -123,15 +137,12 @@ def _dot_products(left: _Entries, right: _Entries) -> np.ndarray:
     return products
 
 
-def _search_tile(left: pa.Table, right: pa.Table, k: int, min_similarity: float) -> pa.Table:
+def _search_tile(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     right = right.sort_by("id")
-    cosines = _dot_products(_Entries(left), _Entries(right)).round(_DECIMALS)
+    products = _dot_products(_Entries(left), _Entries(right)).round(_DECIMALS)
     _, own_row, own_column = np.intersect1d(left["id"].to_numpy(), right["id"].to_numpy(), return_indices=True)
-    cosines[own_row, own_column] = -np.inf
-    found = []
-    for _ in range(k):
-        best, similarity = cosines.argmax(axis=1), cosines.max(axis=1)
-        pairs = pa.table({"id": left["id"], "other_id": right["id"].take(best), "similarity": similarity})
-        found.append(pairs.filter(similarity >= min_similarity))
-        cosines[np.arange(len(left)), best] = -np.inf
-    return pa.concat_tables(found)
+    products[own_row, own_column] = -np.inf
+    best = np.argsort(-products, axis=1, kind="stable")[:, :k]
+    rows, columns = np.repeat(np.arange(len(left)), best.shape[1]), best.ravel()
+    found = {"id": left["id"].take(rows), "other_id": right["id"].take(columns), "agreement": products[rows, columns]}
+    return pa.table(found).filter(found["agreement"] >= 0)

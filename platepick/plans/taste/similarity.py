@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from platepick.functions.arrays import collect_ranked
 from platepick.models.taste import RESTAURANT
-from platepick.operators.co_rating import co_rating_cosines
+from platepick.operators.co_rating import most_similar_items
 from platepick.operators.neighbours import PROBES, cosine_neighbours
-from platepick.operators.ranking import highest_first, top_per_group
 from platepick.plans.taste.ratings import plain_ratings
 from platepick.plans.taste.training import load_or_fit
 from platepick.sources.catalog import Catalog
@@ -17,9 +16,8 @@ NEIGHBOURS = 10
 
 def similar_restaurants_by_ratings(spark: SparkSession, tables: str, neighbours: int = NEIGHBOURS) -> DataFrame:
     """List each restaurant's most similar ones by the cosine of their ratings, given two users in common."""
-    pairs = co_rating_cosines(plain_ratings(Catalog(spark, tables)).withColumnRenamed("business_id", "item_id"))
-    best = top_per_group(pairs, ["item_id"], [highest_first("similarity"), "other_id"], neighbours)
-    return best.select(F.col("item_id").alias("business_id"), "rank", "other_id", "common_users", "similarity")
+    ratings = plain_ratings(Catalog(spark, tables)).withColumnRenamed("business_id", "item_id")
+    return most_similar_items(ratings, neighbours).withColumnRenamed("item_id", "business_id")
 
 
 def approx_taste_neighbours(

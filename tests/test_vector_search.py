@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from platepick.operators.co_rating import co_rating_cosines
+from platepick.operators.co_rating import most_similar_items
 from platepick.operators.dot_products import count_ahead, top_products
-from platepick.operators.neighbours import cosine_neighbours
+from platepick.operators.neighbours import approx_top_products, cosine_neighbours
 from platepick.operators.sparse_neighbours import sparse_cosine_neighbours
 from tests.support import assert_rows, table_of
 
@@ -63,14 +63,49 @@ def test_cell_search_finds_nearly_all_neighbours_despite_a_crowd_of_equal_vector
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-30)
     cosines = units @ units.T - 3 * np.eye(len(units))
     rows = table_of(spark, VECTORS, [(_name(nth), vector) for nth, vector in enumerate(vectors)])
-    found = cosine_neighbours(rows, 10, direct_search=100).toPandas().astype({"query_id": int, "item_id": int})
+    found = cosine_neighbours(rows, 10).toPandas().astype({"query_id": int, "item_id": int})
     assert len(found.drop_duplicates(["query_id", "item_id"])) == len(found) == 10 * len(vectors)
     assert np.allclose(found.score, cosines[found.query_id, found.item_id])
     assert (found.score >= np.sort(cosines)[found.query_id, -10] - 1e-9).mean() >= 0.95
 
 
-@pytest.mark.parametrize("row_terms", [30, 1000])
-def test_sparse_neighbours_have_true_cosines_even_if_vectors_are_shortened(spark, row_terms):
+@pytest.mark.parametrize("count", [7, 9000])
+def test_tree_of_any_depth_finds_nearly_all_top_products(spark, count):
+    chance = np.random.default_rng(8)
+    queries, items = (chance.normal(size=(rows, 8)) + [3, 0, 0, 0, 0, 0, 0, 0] for rows in (500, count))
+    scores, k = queries @ items.T, min(count, 10)
+    sides = [table_of(spark, VECTORS, [(_name(nth), row) for nth, row in enumerate(rows)]) for rows in (queries, items)]
+    found = approx_top_products(*sides, 10).toPandas().astype({"query_id": int, "item_id": int})
+    assert len(found.drop_duplicates(["query_id", "item_id"])) == len(found) == k * len(queries)
+    assert np.allclose(found.score, scores[found.query_id, found.item_id])
+    assert (found.score >= np.sort(scores)[found.query_id, -k] - 1e-9).mean() >= 0.95
+
+
+def _sparse_rows(spark, weights: np.ndarray):
+    entries = [(_name(row), str(term), weights[row, term]) for row, term in zip(*np.nonzero(weights))]
+    return table_of(spark, "id string, term string, weight double", entries)
+
+
+def test_very_long_flat_vectors_find_each_other(spark):
+    weights = np.ones((3, 20_000))
+    weights[2, 5000:] = 0
+    found = sparse_cosine_neighbours(_sparse_rows(spark, weights), 1, 0.9)
+    assert_rows(found, [(_name(0), _name(1), 1, 1.0), (_name(1), _name(0), 1, 1.0)])
+
+
+def test_cells_of_common_terms_are_divided_without_losing_many_neighbours(spark):
+    chance = np.random.default_rng(9)
+    weights = chance.random((900, 60)) ** 2 * (chance.random((900, 60)) < 0.1)
+    weights[np.arange(900), np.arange(900) % 2] = 0.5 + chance.random(900)
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(900)
+    found = sparse_cosine_neighbours(_sparse_rows(spark, weights), 5, 0.3, champions=60)
+    found = found.toPandas().astype({"id": int, "other_id": int})
+    assert np.allclose(found.similarity, cosines[found.id, found.other_id])
+    assert (found.similarity >= np.sort(cosines)[found.id, -5] - 1e-9).sum() >= 0.95 * 5 * 900
+
+
+def test_sparse_neighbours_have_true_cosines_although_signatures_are_shorter(spark):
     chance = np.random.default_rng(6)
     weights = chance.random((80, 200)) * (chance.random((80, 200)) < np.linspace(0.02, 0.4, 80)[:, None])
     weights[np.arange(80), np.arange(80) % 20] = 12
@@ -85,20 +120,22 @@ def test_sparse_neighbours_have_true_cosines_even_if_vectors_are_shortened(spark
         for rank, other in enumerate(np.argsort(-cosines[row])[:5], 1)
         if cosines[row, other] >= 0.5
     ]
-    assert_rows(sparse_cosine_neighbours(rows, 5, 0.5, row_terms), expected)
+    assert_rows(sparse_cosine_neighbours(rows, 5, 0.5), expected)
 
 
-def test_co_rating_counts_even_a_user_who_rates_everything(spark):
+@pytest.mark.parametrize(("busy_users", "lowest_rating", "k"), [(1, 0, 1000), (3, 0, 2), (3, -1, 2)])
+def test_co_rating_is_exact_with_users_who_rate_everything(spark, busy_users, lowest_rating, k):
     chance = np.random.default_rng(7)
-    rated = chance.random((60, 40)) < np.linspace(0.02, 0.3, 40)
-    rated[:, 0] = rated[0, :] = True
-    stars = chance.integers(0, 6, rated.shape) * rated
+    rated = chance.random((400, 200)) < np.linspace(0.002, 0.03, 200)
+    rated[:, :busy_users] = rated[0, :] = True
+    rated[::9, 1] = False
+    stars = chance.integers(lowest_rating, 3, rated.shape) * rated
     stars[1] = 0
     common, lengths = rated.astype(int) @ rated.T, np.linalg.norm(stars, axis=1)
-    expected = [
-        (_name(one), _name(other), int(common[one, other]), stars[one] @ stars[other] / lengths[one] / lengths[other])
-        for one, other in zip(*np.nonzero(common > 1))
-        if one != other and lengths[one] and lengths[other]
-    ]
+    cosines, expected = stars @ stars.T / np.outer(lengths, lengths).clip(min=1e-30), []
+    for one in np.flatnonzero(lengths):
+        others = [other for other in np.flatnonzero((common[one] > 1) & (lengths > 0)) if other != one]
+        best = sorted(others, key=lambda other: -round(cosines[one, other], 9))[:k]
+        expected += [(_name(one), n, _name(x), int(common[one, x]), cosines[one, x]) for n, x in enumerate(best, 1)]
     ratings = [(_name(item), _name(user), stars[item, user]) for item, user in zip(*np.nonzero(rated))]
-    assert_rows(co_rating_cosines(table_of(spark, "item_id string, user_id string, rating int", ratings)), expected)
+    assert_rows(most_similar_items(table_of(spark, "item_id string, user_id string, rating int", ratings), k), expected)
