@@ -17,6 +17,7 @@ from platepick.sources.datasets import Folder
 from platepick.sources.dump import (
     BUSINESS,
     CHECKIN,
+    DELIVERED_FILE,
     LOADED_TYPES,
     ORIGIN,
     REVIEW,
@@ -37,21 +38,32 @@ LEDGER = "loaded_files"
 FILES_PER_INSTALMENT = 1000
 
 
-def _store(routed: DataFrame, tables: Folder) -> None:
-    def upsert(record_type: RecordType) -> None:
-        keyed_table(tables, record_type.table).write(accepted_records(routed, record_type))
+def _quarantine(routed: DataFrame, tables: Folder) -> AppendTable:
+    """Add the rejected lines of the files that the quarantine does not hold yet."""
+    quarantine, rejected = AppendTable(tables[QUARANTINE], folder_column="reason"), rejected_lines(routed)
+    if quarantine.exists():
+        held = quarantine.read().select(*DELIVERED_FILE).distinct()
+        rejected = rejected.join(held, DELIVERED_FILE, "left_anti").select(*rejected.columns)
+    quarantine.write(rejected)
+    return quarantine
 
-    map_concurrently(tables.spark, upsert, LOADED_TYPES)
 
+def store_lines(lines: DataFrame, tables: Folder) -> DataFrame:
+    """Upsert the lines of whole files into the four tables, quarantine the bad ones, and return them routed."""
+    routed = materialize(route(lines))
 
-def _quarantine(routed: DataFrame, tables: Folder) -> DataFrame:
-    return tables[QUARANTINE].write_table(rejected_lines(routed), partition_by=["reason"])
+    def upsert(record_type: RecordType) -> None:
+        keyed_table(tables, record_type.table).write(accepted_records(routed, record_type))
+
+    spark = tables.spark
+    run_concurrently(spark, lambda: map_concurrently(spark, upsert, LOADED_TYPES), lambda: _quarantine(routed, tables))
+    return routed
 
 
 def _stored_origins(tables: Folder) -> DataFrame:
-    """``record_type`` and ``file_name`` of every row in the four tables."""
+    """``record_type``, ``delivery`` and ``file_name`` of every row in the four tables."""
     origins = [
-        keyed_table(tables, each.table).read().select(F.lit(each.name).alias("record_type"), "file_name")
+        keyed_table(tables, each.table).read().select(F.lit(each.name).alias("record_type"), *DELIVERED_FILE)
         for each in LOADED_TYPES
     ]
     return reduce(DataFrame.union, origins)
@@ -64,8 +76,7 @@ def ingest_dump(spark: SparkSession, dump: str, output: str | None = None) -> Da
     rejected and superseded by a later line, and the rows that the table holds afterwards.
     """
     tables = Folder(spark, output)
-    routed = materialize(route(Dump(spark, dump).lines()))
-    run_concurrently(spark, lambda: _store(routed, tables), lambda: _quarantine(routed, tables))
+    routed = store_lines(Dump(spark, dump).lines(), tables)
 
     key = F.coalesce(*[each.key_of(F.col(each.name)) for each in LOADED_TYPES])
     read = routed.groupBy("record_type").agg(
@@ -104,8 +115,11 @@ def ingest_checkins(spark: SparkSession, dump: str, output: str | None = None) -
 
 
 def quarantine_dump_lines(spark: SparkSession, dump: str, output: str | None = None) -> DataFrame:
-    """Write the lines that cannot be stored to one folder per reason, so that they can be repaired and resent."""
-    return _quarantine(route(Dump(spark, dump).lines()), Folder(spark, output))
+    """Write the lines that cannot be stored to one folder per reason, so that they can be repaired and resent.
+
+    Returns the whole quarantine, which keeps the lines of earlier dumps too.
+    """
+    return _quarantine(route(Dump(spark, dump).lines()), Folder(spark, output)).read().drop("delivery")
 
 
 def load_in_instalments(
@@ -117,26 +131,27 @@ def load_in_instalments(
 ) -> DataFrame:
     """Load the files of a dump that the ledger does not list yet, some at a time.
 
-    A file enters the ledger only after all four tables hold its lines, so a load that is stopped anywhere
-    redoes at most one instalment. The result has a row per finished file: its ``lines``, how many were
-    ``accepted``, and how many are ``live``, that is, not overwritten by a later line.
+    A file enters the ledger only after the tables and the quarantine hold its lines, so a load that is stopped
+    anywhere redoes at most one instalment. The ledger knows a file by its place, size and time, so a name may recur.
+    The result has a row per finished file of this dump: its ``lines``, how many were ``accepted``, and how many are
+    ``live``, that is, not overwritten by a later line.
     """
     source, tables = Dump(spark, dump), Folder(spark, output)
     ledger = AppendTable(tables[LEDGER])
-    offered = materialize(source.file_names())
+    offered = materialize(source.delivered_files())
     for _ in count() if max_instalments is None else range(max_instalments):
-        pending = offered.join(ledger.read(), "file_name", "left_anti") if ledger.exists() else offered
+        pending = offered.join(ledger.read(), DELIVERED_FILE, "left_anti") if ledger.exists() else offered
         names = [row.file_name for row in pending.orderBy("file_name").take(files_per_instalment)]
         if not names and ledger.exists():
             break
         with scratch_scope(spark):
-            routed = materialize(route(source.lines(names)))
-            _store(routed, tables)
+            routed = store_lines(source.lines(names), tables)
             accepted = F.count_if(F.col("reason").isNull())
             counted = routed.groupBy("file_name").agg(F.count("*").alias("lines"), accepted.alias("accepted"))
             ledger.write(offered.where(F.col("file_name").isin(names)).join(counted, "file_name", "left").fillna(0))
-    live = _stored_origins(tables).groupBy("file_name").agg(F.count("*").alias("live"))
-    return ledger.read().join(live, "file_name", "left").fillna(0, "live")
+    live = _stored_origins(tables).groupBy(*DELIVERED_FILE).agg(F.count("*").alias("live"))
+    finished = ledger.read().join(offered, DELIVERED_FILE, "left_semi")
+    return finished.join(live, DELIVERED_FILE, "left").fillna(0, "live").drop("delivery")
 
 
 def resume_dump_load(spark: SparkSession, dump: str, output: str | None = None, first_files: int = 8) -> DataFrame:

@@ -13,8 +13,9 @@ from platepick.operators.nearest_name import CLOSE_DISTANCE, close_names, neares
 from platepick.operators.ranking import top_per_group
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog
-from platepick.sources.datasets import Folder
+from platepick.sources.datasets import Dataset, Folder
 from platepick.sources.scratch import materialize, materialize_all
+from platepick.sources.tables import KeyedTable
 
 MATCHED_POSTS = "matched_posts"
 UNTAGGED_POSTS = "untagged_posts"
@@ -33,11 +34,13 @@ def untagged(posts: DataFrame) -> DataFrame:
     return posts.where(~has_tag(F.col("line")))
 
 
+def _distinct_names(restaurants: DataFrame) -> DataFrame:
+    return restaurants.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("business_id").alias("id"))
+
+
 def _distinct_tags_and_names(posts: DataFrame, restaurants: DataFrame) -> list[DataFrame]:
-    return materialize_all(
-        posts.groupBy(F.col("tag").alias("text")).agg(F.count("*").alias("posts")),
-        restaurants.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("business_id").alias("id")),
-    )
+    tags = posts.groupBy(F.col("tag").alias("text")).agg(F.count("*").alias("posts"))
+    return materialize_all(tags, _distinct_names(restaurants))
 
 
 def with_restaurant(posts: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -46,6 +49,29 @@ def with_restaurant(posts: DataFrame, restaurants: DataFrame) -> DataFrame:
     return posts.join(materialize(matches.toDF("tag", "business_id", "name", "distance")), "tag")
 
 
+class TagMemory:
+    """``with_restaurant`` for a stream: each tag is searched for once, and its match is kept in a table.
+
+    The table is emptied if the restaurants' names are no longer those that it was made for.
+    """
+
+    def __init__(self, restaurants: DataFrame, dataset: Dataset):
+        self._names = materialize(_distinct_names(restaurants))
+        self._matches = KeyedTable(dataset, ["text"])
+        digest = self._names.agg(F.bit_xor(F.xxhash64("name", "id"))).first()[0] or 0
+        if dataset.notes.get("names") != digest:
+            nothing = self._names.limit(0).selectExpr("name AS text", "id", "name", "0 AS distance")
+            self._matches.replace(nothing, names=digest)
+
+    def with_restaurant(self, posts: DataFrame) -> DataFrame:
+        """Add ``business_id``, ``name`` and ``distance`` of the nearest name to posts with a ``tag``."""
+        tags = materialize(posts.select(F.col("tag").alias("text")).distinct())
+        unknown = materialize(tags.join(self._matches.read(only=tags), "text", "left_anti"))
+        if not unknown.isEmpty():
+            self._matches.write(nearest_names(unknown, self._names))
+        return materialize(posts.join(self._matches.read(only=tags).toDF("tag", "business_id", "name", "distance"), "tag"))
+
+
 def write_matched_posts(posts: DataFrame, restaurants: DataFrame, folder: Folder) -> DataFrame:
     """Publish and return the tagged posts with their restaurants. The others go to the folder's quarantine."""
     posts = materialize(posts)

@@ -52,8 +52,8 @@ def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFra
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """Read some folders, or none, with a declared schema."""
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    """Read the files in and below some folders, or none, with a declared schema."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
 
 
 class Dataset:
@@ -117,16 +117,16 @@ class Dataset:
             raise ConcurrentWrite(f"{self.path} changed while version {number} was being written")
         files.create_text(self.spark, f"{draft.path}/{COMMIT_FILE}", json.dumps(draft.notes))
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Publish rows as Parquet and return them read back."""
-        with self.publish(schema=rows.schema.jsonValue()) as draft:
+        with self.publish(schema=rows.schema.jsonValue(), **notes) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
         return self.read_table()
 
-    def read_table(self) -> DataFrame:
-        """The rows that ``write_table`` published last."""
-        version = self.current()
-        return read_parquet(self.spark, version.schema, [version.path]).select(*version.schema.names)
+    def read_table(self, version: Version | None = None) -> DataFrame:
+        """The rows that ``write_table`` published last, or as an earlier version."""
+        version = version or self.current()
+        return self.spark.read.schema(version.schema).parquet(version.path).select(*version.schema.names)
 
     def write_lines(self, lines: DataFrame) -> str:
         """Publish a single string column as text files and return their folder."""

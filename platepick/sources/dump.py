@@ -1,6 +1,8 @@
 """Dumps: JSON lines of mixed record types, and their conversion to typed rows.
 
 A dump location is a folder of JSON line files, or a folder whose ``dump_lines.parquet`` holds such lines.
+Both forms are ordered by when they arrived: a file at its modification time, and a table of lines at that of its
+first file. Within a file or table the later line wins.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,13 +21,13 @@ from platepick.operators.partitions import spread
 from platepick.session import configure
 from platepick.sources import files
 from platepick.sources.schemas import ARRIVAL, KEYS, SCHEMAS
-from platepick.sources.text_lines import with_line_ids, with_origin
+from platepick.sources.text_lines import delivery_of, with_line_ids, with_origin
 
 ORIGIN = [*ARRIVAL, "file_name"]
+DELIVERED_FILE = ["delivery", "file_name"]
 
-# Deliveries sort as text: rows that were stored before any dump, then tables of lines, then dated files.
+# Deliveries sort as text, and rows that were stored before any dump come first.
 STORED_DELIVERY = ""
-TABLE_DELIVERY = "0"
 
 
 def _field(name: str) -> JsonValue:
@@ -168,7 +170,7 @@ def accepted_records(routed: DataFrame, record_type: RecordType) -> DataFrame:
 
 def rejected_lines(routed: DataFrame) -> DataFrame:
     """The routed lines that cannot be stored, with the reason."""
-    return routed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "line")
+    return routed.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "line")
 
 
 class Dump:
@@ -182,6 +184,13 @@ class Dump:
         table_path = f"{location}/dump_lines.parquet"
         self.is_table = files.exists(spark, table_path)
         self.path = table_path if self.is_table else location
+        self._arrival: str | None = None
+
+    def arrival(self) -> Column:
+        """The delivery of the dump's first file. It is looked up again only as long as there is none."""
+        if self._arrival is None:
+            self._arrival = files.listing(self.spark, self.path).agg(F.min(delivery_of(F.col("_metadata")))).first()[0]
+        return F.lit(self._arrival).cast("string")
 
     def lines(self, file_names: list[str] | None = None) -> DataFrame:
         """``delivery``, ``line_id``, ``file_name`` and ``line`` of all files, or of the named ones."""
@@ -192,13 +201,15 @@ class Dump:
 
     def with_arrival(self, scanned: DataFrame) -> DataFrame:
         """Complete the columns that order the lines of a scan or a streamed batch, and spread them for parsing."""
-        ordered = scanned.withColumn("delivery", F.lit(TABLE_DELIVERY)) if self.is_table else with_line_ids(scanned)
+        ordered = scanned.withColumn("delivery", self.arrival()) if self.is_table else with_line_ids(scanned)
         return spread(ordered, "line_id")
 
-    def file_names(self) -> DataFrame:
-        """The distinct values of ``file_name``. A folder of text files is listed, not read."""
-        named = self._scan() if self.is_table else files.listing(self.spark, self.path)
-        return named.select("file_name").distinct()
+    def delivered_files(self) -> DataFrame:
+        """The distinct pairs of ``delivery`` and ``file_name``. A folder of text files is listed, not read."""
+        if self.is_table:
+            return self._scan().select(self.arrival().alias("delivery"), "file_name").distinct()
+        file = F.col("_metadata")
+        return files.listing(self.spark, self.path).select(delivery_of(file), file.file_name).toDF(*DELIVERED_FILE)
 
     def _scan(self) -> DataFrame:
         if self.is_table:

@@ -25,14 +25,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``file_size`` and ``file_modification_time`` of the data files at a path."""
-    listed = spark.read.format("binaryFile").load(path)
-    return listed.select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    """A row per data file at a path, with the ``_metadata`` that a scan of it has. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select("_metadata")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a data file at the path is added, removed or rewritten."""
-    return f"{path}#{listing(spark, path).selectExpr('hex(bit_xor(xxhash64(*)))').first()[0]}"
+    digest = "hex(bit_xor(xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)))"
+    return f"{path}#{listing(spark, path).selectExpr(digest).first()[0]}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

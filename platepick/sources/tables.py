@@ -2,6 +2,8 @@
 
 Each write publishes one more segment, and reading is a union of the segments in force, reduced to one row per
 key. Segments are merged as they pile up, so that a row is rewritten a logarithmic number of times.
+
+A table with keys is sorted by a bucket of their hash, so that Parquet's statistics let a look-up skip the rest.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,22 +18,36 @@ from platepick.sources.datasets import Dataset, read_parquet
 
 SEGMENTS_PER_MERGE = 8
 
+BUCKETS = 65_536
+PAGE_ROWS = 2000
+
+# A look-up of more buckets than this would skip too little to be worth a filter.
+_MOST_BUCKETS_SOUGHT = 4096
+
 _WRITTEN_IN = "_written_in"
+_BUCKET = "_bucket"
 
 
 class AppendTable:
-    """A table that only grows. The notes of a write stay in force until a later write replaces them."""
+    """A table that only grows. The notes of a write stay in force until a later write replaces them.
 
-    def __init__(self, dataset: Dataset):
+    Rows can be looked up by the ``keys``. Each value of a ``folder_column`` gets a folder of its own.
+    """
+
+    def __init__(self, dataset: Dataset, keys: Sequence[str] = (), folder_column: str | None = None):
         self.dataset = dataset
+        self.keys = list(keys)
+        self._folders = {f"by_{folder_column}": F.col(folder_column)} if folder_column else {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
         return self.dataset.exists()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the result."""
-        return self._read(self.dataset.current().notes["segments"]).drop(_WRITTEN_IN)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or ``only`` the keys that a DataFrame holds. Later writes do not affect it."""
+        segments = self.dataset.current().notes["segments"]
+        rows = self._read(segments) if only is None else self._reduce(self._look_up(self._scan(segments), only))
+        return rows.drop(_WRITTEN_IN, _BUCKET)
 
     def write(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, creating the table if need be. Rows and notes take effect together or not at all."""
@@ -60,11 +76,29 @@ class AppendTable:
         rows = self._scan(segments)
         return self._reduce(rows) if len(segments) > 1 else rows
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _look_up(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of ``wanted``, which is read twice."""
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        if len(buckets) <= _MOST_BUCKETS_SOUGHT:
+            stored = stored.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return stored.join(wanted, self.keys, "left_semi")
+
+    def _store(self, rows: DataFrame, path: str, is_large: bool) -> None:
+        """Large segments are worth a shuffle that leaves each bucket in one file, unless it is too large for one."""
+        if self.keys:
+            rows = (rows.hint("rebalance", _BUCKET) if is_large else rows).sortWithinPartitions(_BUCKET)
+        writer = rows.withColumns(self._folders).write.partitionBy(*self._folders)
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+
     def _add_segment(self, rows: DataFrame, kept: list[dict], notes: dict, reduce: bool) -> None:
         with self.dataset.publish(**notes) as draft:
             stamped = rows.withColumn(_WRITTEN_IN, F.lit(draft.number))
+            stamped = stamped.withColumn(_BUCKET, self._bucket()) if self.keys else stamped
             segment = self._reduce(stamped) if reduce else stamped
-            segment.write.parquet(draft.path)
+            self._store(segment, draft.path, is_large=not reduce)
             draft.notes["schema"] = segment.schema.jsonValue()
             draft.notes["segments"] = [*kept, {"version": draft.number, "merges": 0}]
 
@@ -79,7 +113,7 @@ class AppendTable:
         notes = self.dataset.notes
         kept, merged = notes["segments"][:-count], notes["segments"][-count:]
         with self.dataset.publish(**notes) as draft:
-            self._read(merged).write.parquet(draft.path)
+            self._store(self._read(merged), draft.path, is_large=True)
             draft.notes["segments"] = [*kept, {"version": draft.number, "merges": merged[0]["merges"] + 1}]
 
 
@@ -93,25 +127,18 @@ class KeyedTable(AppendTable):
     def __init__(
         self, dataset: Dataset, keys: Sequence[str], order: Sequence[str] = (), sums: Sequence[str] = ()
     ):
-        super().__init__(dataset)
-        self.keys = list(keys)
+        super().__init__(dataset, keys)
         self._order = [*order, _WRITTEN_IN]
         self._sums = list(sums)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or ``only`` the keys that a DataFrame holds."""
-        if only is None:
-            return super().read()
-        written = self._scan(self.dataset.current().notes["segments"])
-        return self._reduce(written.join(only, self.keys, "left_semi")).drop(_WRITTEN_IN)
-
     def _winner(self, columns: Sequence[str], among: Column | None = None) -> Column:
         order = F.struct(*self._order)
         return F.max_by(F.struct(*columns), order if among is None else F.when(among, order))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         if not self._sums:
-            return latest_per_key(rows, self.keys, self._order)
+            # With the bucket first, the rows come out in the order in which they are stored.
+            return latest_per_key(rows, [_BUCKET, *self.keys], self._order)
         others = [name for name in rows.columns if name not in self.keys + self._sums]
         totals = [F.sum(name).alias(name) for name in self._sums]
         reduced = rows.groupBy(*self.keys).agg(self._winner(others).alias("winner"), *totals)
@@ -143,12 +170,12 @@ class KeyedTable(AppendTable):
     def changes(self, since: int, columns: Sequence[str]) -> DataFrame:
         """How ``columns`` changed after a version: old values with ``sign`` -1 and new ones with +1.
 
-        The stored rows are filtered by the written keys first, so only those keys are compared.
+        Only the written keys are looked up among the stored rows.
         """
         if since == 0:
             return self.read().select(*self.keys, *columns, F.lit(1).alias("sign"))
         before, after = self._around(since)
-        touched = before.join(after, self.keys, "left_semi").unionByName(after)
+        touched = self._look_up(before, after).unionByName(after)
         compared = touched.groupBy(*self.keys).agg(
             self._winner(columns, among=F.col(_WRITTEN_IN) <= since).alias("old"),
             self._winner(columns).alias("new"),

@@ -1,6 +1,6 @@
 """Reading text files in parallel while keeping the order of their lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.operators.ordinals import with_ordinals
@@ -10,15 +10,17 @@ _ROW_BITS = 32
 _SMALLEST_SPLIT_BITS = 9
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note where each line of a batch or streaming text source comes from.
+def delivery_of(file: Column) -> Column:
+    """A text that orders files by modification time and then by name, and tells apart those that share both."""
+    arrived = F.lpad(F.unix_millis(file.file_modification_time).cast("string"), 15, "0")
+    return F.concat_ws(" ", arrived, file.file_name, F.hex(F.xxhash64(file.file_path, file.file_size)))
 
-    ``delivery`` orders the files by modification time and then by name.
-    """
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Note where each line of a batch or streaming text source comes from."""
     file = F.col("_metadata")
-    arrived = F.lpad(F.unix_millis(file.file_modification_time).cast("string"), 15, "0")
     return text.select(
-        F.concat_ws(" ", arrived, file.file_name).alias("delivery"),
+        delivery_of(file).alias("delivery"),
         file.file_block_start.alias("split_start"),
         file.file_name.alias("file_name"),
         F.col("value").alias("line"),

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platepick.plans.posts.tags import tagged, untagged, with_restaurant
+from platepick.plans.posts.tags import TagMemory, tagged, untagged
 from platepick.plans.text.predictor import rate_by_words, word_predictor
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
@@ -38,16 +38,16 @@ def stream_post_ratings(spark: SparkSession, tables: str, output: str | None = N
 def stream_post_mentions(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Count per day how often, and by how many authors, each restaurant is named in incoming posts."""
     catalog, folder = Catalog(spark, tables), Folder(spark, output)
-    restaurants = catalog.restaurants()
+    tags = TagMemory(catalog.restaurants(), folder["resolved_tags"])
     daily = KeyedTable(folder["daily_mentions"], ["business_id", "day"], sums=["mentions", "exact_mentions", "authors"])
-    counted_authors = AppendTable(folder["daily_authors"])
+    counted_authors = AppendTable(folder["daily_authors"], [*daily.keys, "user_id"])
 
     def apply(batch: Batch) -> None:
         dated = tagged(batch.rows.where(F.col("posted_at").isNotNull()))
-        mentions = with_restaurant(dated, restaurants).withColumn("day", F.col("posted_at").cast("date"))
+        mentions = tags.with_restaurant(dated).withColumn("day", F.col("posted_at").cast("date"))
         authors = mentions.select(*daily.keys, "user_id").dropna().distinct()
         if counted_authors.exists():
-            authors = authors.join(counted_authors.read(), authors.columns, "left_anti")
+            authors = authors.join(counted_authors.read(only=authors), authors.columns, "left_anti")
         increments = (
             mentions.groupBy(*daily.keys)
             .agg(F.count("*").alias("mentions"), F.count_if(F.col("distance") == 0).alias("exact_mentions"))

@@ -7,6 +7,7 @@ import re
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from platepick.jobs import Job
@@ -71,6 +73,8 @@ def crashing_at(dataset: str):
 
 
 def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -98,6 +102,33 @@ def write_lines(path: Path, lines: list[str], arrived: int = 0) -> None:
     os.utime(path, (1_700_000_000 + 60 * arrived,) * 2)
 
 
+def write_dump_table(folder: Path, lines: list[str], arrived: int) -> str:
+    """Write a table of the lines of one file, numbered from 0, that arrived like a file of ``write_lines``."""
+    folder.mkdir(exist_ok=True)
+    rows = [(number, "dump.json", line) for number, line in enumerate(lines)]
+    pq.write_table(arrow_table(SCHEMAS["dump_lines"], rows), folder / "dump_lines.parquet")
+    os.utime(folder / "dump_lines.parquet", (1_700_000_000 + 60 * arrived,) * 2)
+    return str(folder)
+
+
+@contextmanager
+def measuring(spark: SparkSession):
+    """Give a dictionary that afterwards holds the rows ``read`` from files and ``shuffled`` within the block."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages() -> list:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(java.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return java.scala.jdk.javaapi.CollectionConverters.asJava(newest_first)
+
+    last, figures = next((stage.stageId() for stage in stages()), -1), {}
+    yield figures
+    own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
+    figures["read"] = sum(stage.inputRecords() for stage in own)
+    figures["shuffled"] = sum(stage.shuffleWriteRecords() for stage in own)
+
+
 def read_listing(dataset: Dataset) -> pd.DataFrame:
     (only_file,) = Path(dataset.current().path).glob("*.csv")
     return pd.read_csv(only_file, keep_default_na=False)

@@ -7,6 +7,7 @@ import pytest
 
 from platepick.errors import MissingInput, OutputExists
 from platepick.plans.audit.integrity import profile_dump_fields
+from platepick.plans.loading.deliveries import load_delivery
 from platepick.plans.loading.extracts import extract_restaurants_and_reviews
 from platepick.plans.loading.ingest import ingest_businesses, ingest_dump, ingest_reviews, load_in_instalments
 from platepick.plans.loading.merge import merge_reviews
@@ -18,7 +19,8 @@ from platepick.plans.loading.refresh import (
 )
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
-from tests.support import Crash, assert_matches_sql, assert_rows, crashing_at, rows_of, write_lines
+from platepick.sources.tables import AppendTable
+from tests.support import Crash, assert_matches_sql, assert_rows, crashing_at, rows_of, write_dump_table, write_lines
 from tests.town import record
 
 
@@ -40,6 +42,36 @@ def test_last_line_of_the_newest_json_file_wins_in_any_load_order(spark, tmp_pat
     assert_rows(ingest_reviews(spark, str(tmp_path / "old"), tables).select("stars"), [(4,)])
 
 
+def _dump(folder: Path, form: str, stars: int, arrived: int) -> str:
+    """A dump with one review and one line that is broken on purpose. Later dumps have lower line numbers."""
+    lines = [record("review", business_id="b", user_id="u", stars=stars)] * (9 - arrived) + [f"broken {stars}"]
+    if form == "table":
+        return write_dump_table(folder, lines, arrived)
+    write_lines(folder / "dump.json", lines, arrived)
+    return str(folder)
+
+
+@pytest.mark.parametrize("forms", [("file", "table"), ("table", "table"), ("table", "file")])
+def test_later_dump_wins_whatever_its_form(spark, town, tmp_path, forms):
+    first, second = _dump(tmp_path / "z", forms[0], 1, arrived=1), _dump(tmp_path / "a", forms[1], 5, arrived=2)
+    for dump, stars in [(first, 1), (second, 5), (first, 5)]:
+        merged = merge_reviews(spark, town, str(tmp_path / "tables"), dump)
+        assert_rows(merged.where("business_id = 'b'").select("stars"), [(stars,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "form"), [(ingest_dump, "table"), (load_in_instalments, "file"), (load_delivery, "table")]
+)
+def test_reused_file_name_is_loaded_and_no_reject_is_lost_or_doubled(spark, tmp_path, job, form):
+    first, second = _dump(tmp_path / "z", form, 1, arrived=1), _dump(tmp_path / "a", form, 5, arrived=2)
+    tables = Folder(spark, str(tmp_path / "tables"))
+    for dump in (first, second, first):
+        job(spark, dump, tables.path)
+    assert_rows(Catalog(spark, tables.path).table("reviews").select("stars"), [(5,)])
+    assert_rows(AppendTable(tables["quarantine"]).read().select("line"), [("broken 1",), ("broken 5",)])
+    assert job is ingest_dump or tables["reviews"].version == 2
+
+
 def test_last_of_a_repeated_field_counts(spark, tmp_path):
     line = '{"type": "tip", "business_id": 7, "name": "first", "type": "business", "business_id": "8", "name": null}'
     write_lines(tmp_path / "dump.json", [line])

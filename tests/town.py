@@ -184,7 +184,7 @@ def _dump_lines(town: _Town) -> list[tuple]:
         record("tip", business_id="b000", user_id="escaped").replace("tip", "t\\" + "u0069p"),
         *[None, "", " \t", "[1]", "7", "{}", '{"type": 5}', lines[0][:-9], lines[0] + " trailing", lines[0]],
     ]
-    return [(10 * nth, f"part{town.random.randrange(10)}.json", line) for nth, line in enumerate(lines)]
+    return [(10 * nth, "week{}_part{}.json".format(*divmod(town.random.randrange(10), 5)), line) for nth, line in enumerate(lines)]
 
 
 def town_tables() -> dict[str, list[tuple]]:
