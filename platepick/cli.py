@@ -29,6 +29,8 @@ _PARAMETER_HELP = {
     "city": "city, in any case and spacing",
     "weekday": "0 (Sunday) to 6 (Saturday)",
     "saved_model": "output folder of a job that saved a taste model; without one a model is trained",
+    "author": "the user whose posts the guest has; by default one with about seven",
+    "delivery": "load only the files whose names are this before their first underscore",
     "files_per_batch": "by default a batch is sized to the cluster",
     "follow_seconds": "keep running, and look for new files this often",
 }
@@ -43,14 +45,15 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     option, text = f"--{parameter.name.replace('_', '-')}", _PARAMETER_HELP.get(parameter.name, "")
     if dataclasses.is_dataclass(kind):
         for field in inspect.signature(kind).parameters.values():
-            _add_parameter(command, field)
+            _add_parameter(command, field.replace(default=getattr(parameter.default, field.name)))
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=kind, help=text)
     elif kind is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         default = "" if parameter.default is None else f" (default: {parameter.default})"
-        command.add_argument(option, type=kind, default=parameter.default, help=text + default)
+        values = "+" if typing.get_origin(parameter.annotation) is tuple else None
+        command.add_argument(option, type=kind, nargs=values, default=parameter.default, help=text + default)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,17 +5,17 @@ The dot product of a user's and a restaurant's vector predicts the rating.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platepick.errors import NotEnoughData
+from platepick.errors import BadArgument, NotEnoughData
 from platepick.functions.arrays import dot
 from platepick.functions.metrics import rmse
 from platepick.functions.splits import TRAIN_VALIDATION_TEST
-from platepick.operators.ordinals import with_ordinals
-from platepick.operators.ridge import ridge_per_group
+from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise
+from platepick.operators.ridge import normal_sums, solution
 from platepick.session import map_concurrently
 from platepick.sources.datasets import Dataset
 from platepick.sources.scratch import materialize
@@ -27,16 +27,15 @@ ID_COLUMNS = {USER: "user_id", RESTAURANT: "business_id"}
 # The user id of a guest who is known only by their posts. No real id holds a NUL character.
 GUEST = "\0guest"
 
-SHARD_RATINGS = 1_000_000
-RATINGS_PER_BLOCK_PAIR = 10_000
-MIN_BLOCKS = 4
+# All users start with nearly the same vector, so that a restaurant's first vector is made of its mean rating.
+_COMMON_START, _START_NOISE = 2.0, 0.05
 
 
 @dataclass(frozen=True)
 class TasteSettings:
     """The settings of ALS. The regularisation applies once per rating of a user or restaurant.
 
-    ``nonnegative`` vectors settle in fewer iterations, which pays off when most users have few ratings.
+    ``nonnegative`` keeps all parts of all vectors at 0 or above.
     """
 
     rank: int = 8
@@ -45,6 +44,23 @@ class TasteSettings:
     seed: int = 1
     nonnegative: bool = False
 
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
+            raise BadArgument("rank, iterations and regularisation must all be positive")
+
+
+@dataclass(frozen=True)
+class TasteGrid:
+    """The settings to choose a model from: every combination of these values."""
+
+    ranks: tuple[int, ...] = (TasteSettings.rank,)
+    regularisations: tuple[float, ...] = (TasteSettings.regularisation,)
+    iterations: tuple[int, ...] = (TasteSettings.iterations,)
+
+    def settings(self) -> list[TasteSettings]:
+        """One candidate per combination."""
+        return [TasteSettings(*values) for values in product(self.ranks, self.regularisations, self.iterations)]
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -71,13 +87,20 @@ class TasteModel:
         both = self.with_factors(self.with_factors(pairs, RESTAURANT, "left"), USER, "left")
         return both.select(*pairs.columns, dot("user_factors", "restaurant_factors").alias("predicted"))
 
+    def rating_sums(self, ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per group of ratings, the ``sums`` that its best vector follows from. Unknown restaurants do not count."""
+        known = self.with_factors(ratings, RESTAURANT)
+        return normal_sums(known, keys, "restaurant_factors", "rating", self.settings.rank)
+
+    def best_vector(self, sums: Column | str) -> Column:
+        """The vector of a user who has these ``rating_sums``."""
+        return solution(sums, self.settings.rank, self.settings.regularisation, self.settings.nonnegative)
+
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """The best vectors for the users of ``ratings`` given the restaurants' vectors, as rows of ``vectors``."""
-        known = self.with_factors(ratings, RESTAURANT)
-        solved = ridge_per_group(
-            known, "user_id", "restaurant_factors", "rating", self.settings.rank, self.settings.regularisation
-        )
-        return solved.select(F.lit(USER), "user_id", "count", "solution").toDF(*self.vectors.columns)
+        count = F.element_at("sums", -1).cast("bigint")
+        solved = self.rating_sums(ratings, ["user_id"]).select(F.lit(USER), "user_id", count, self.best_vector("sums"))
+        return solved.toDF(*self.vectors.columns)
 
     @staticmethod
     def table(dataset: Dataset) -> KeyedTable:
@@ -90,71 +113,53 @@ class TasteModel:
         return self.load(dataset)
 
     @classmethod
-    def load(cls, dataset: Dataset) -> "TasteModel":
-        """The saved model, with any users that were folded in since."""
-        return cls(cls.table(dataset).read(), TasteSettings(**dataset.notes["settings"]))
+    def load(cls, dataset: Dataset, restaurants: DataFrame | None = None) -> "TasteModel":
+        """The saved model with any users that were folded in since, or only the ``restaurants`` of some rows."""
+        only = restaurants and restaurants.select(F.lit(RESTAURANT), "business_id").toDF("side", "id").distinct()
+        return cls(cls.table(dataset).read(only), TasteSettings(**dataset.notes["settings"]))
+
+
+def _seeded_vector(settings: TasteSettings) -> Column:
+    noise = [F.xxhash64(F.lit(settings.seed), F.lit(nth), "id") / 2.0**63 * _START_NOISE for nth in range(settings.rank)]
+    return F.array(noise[0] + _COMMON_START, *noise[1:])
 
 
 class TrainingSet:
-    """Ratings as the integer triples that ALS needs, numbered once for any number of fits.
+    """Ratings as a matrix of users by restaurants, numbered and written once for any number of fits.
 
-    ALS gives all ratings of one user or restaurant to one task. One with more than ``shard_ratings`` therefore
-    trains as several, each with a random share of the ratings, and their nearly equal vectors are averaged.
-    Number 0 is kept for the guest.
+    Numbers have 64 bits, and 0 is kept for the guest.
     """
 
-    def __init__(self, ratings: DataFrame, shard_ratings: int = SHARD_RATINGS):
+    def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES):
         sides = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(RESTAURANT), "business_id").alias("side", "id")
-        guest = ratings.sparkSession.range(1, numPartitions=1).select(F.lit(USER), F.lit(GUEST), F.lit(0))
-        shards = (
-            ratings.select(sides, F.lit(1).alias("ratings"))
-            .union(guest)
-            .groupBy("side", "id")
-            .agg(F.sum("ratings").alias("ratings"))
-            .withColumn("shards", F.greatest(F.ceil(F.col("ratings") / shard_ratings), F.lit(1)))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        )
-        order = [F.col("id") != GUEST, F.desc("side"), "id", "shard"]
-        self.numbers = with_ordinals(shards, order, "number", start=0)
-
-        first_shards, numbered = self.numbers.where(F.col("shard") == 0), ratings
-        for side, id_column in ID_COLUMNS.items():
-            lookup = first_shards.where(F.col("side") == side).select(F.col("id").alias(id_column), "number", "shards")
-            number = F.col("number") + F.pmod(F.xxhash64(F.lit(side), *ratings.columns), "shards")
-            numbered = numbered.join(lookup, id_column).withColumn(side, number).drop("number", "shards")
-        self.triples = numbered.select(USER, RESTAURANT, "rating")
-
-        both_sides, most_shards = first_shards.agg(F.sum("ratings"), F.max("shards")).first()
-        self._size, self._is_sharded = both_sides // 2, most_shards > 1
-
-    def fit(self, settings: TasteSettings) -> TasteModel:
-        """Train one model. Without ratings it knows nobody."""
-        shards = self.numbers.join(self._factors(settings), "number")
-        if not self._is_sharded:
-            return TasteModel(materialize(shards.select("side", "id", "ratings", "factors")), settings)
-        mean = F.array(*[F.avg(F.col("factors")[i]) for i in range(settings.rank)])
-        return TasteModel(materialize(shards.groupBy("side", "id", "ratings").agg(mean.alias("factors"))), settings)
-
-    def _factors(self, settings: TasteSettings) -> DataFrame:
-        if self._size == 0:
-            return self.numbers.select("number", F.lit(None).cast("array<double>").alias("factors")).limit(0)
-        # ALS shuffles a piece for every pair of a user block and a restaurant block.
-        blocks = MIN_BLOCKS
-        while (2 * blocks) ** 2 * RATINGS_PER_BLOCK_PAIR <= self._size:
-            blocks *= 2
-        model = ALS(
-            userCol=USER,
-            itemCol=RESTAURANT,
-            rank=settings.rank,
-            regParam=settings.regularisation,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            nonnegative=settings.nonnegative,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self.triples)
-        factors = model.userFactors.union(model.itemFactors)
-        return factors.select(F.col("id").alias("number"), F.col("features").cast("array<double>").alias("factors"))
+        is_user = F.col("side") == USER
+        number = F.when(is_user & (F.col("id") == GUEST), 0).otherwise(F.monotonically_increasing_id() + 1)
+        counted = ratings.select(sides).groupBy("side", "id").agg(F.count("*").alias("ratings"))
+        self.numbers = materialize(counted.withColumn("number", number))
+        self._chunking = Chunking(self.numbers.where(is_user).agg(F.sum("ratings")).first()[0] or 0, chunk_ratings)
+
+        placed = ratings.select(*ID_COLUMNS.values(), "rating", F.xxhash64(*ratings.columns).alias("hash"))
+        for side, axis in {USER: "row", RESTAURANT: "column"}.items():
+            own = self.numbers.where(F.col("side") == side).toDF("side", ID_COLUMNS[side], "ratings", "number")
+            place = self._chunking.place(*map(F.col, ("number", ID_COLUMNS[side], "ratings", "hash")))
+            placed = placed.join(own, ID_COLUMNS[side]).select(*placed.columns, place.alias(axis))
+        self.entries = materialize(placed.select("row", "column", F.col("rating").cast("double").alias("value")))
+
+    def fit(self, settings: TasteSettings, start: TasteModel | None = None) -> TasteModel:
+        """Train one model, or carry on from the users of another, with zeros for those that it lacks.
+
+        Without ratings the model knows nobody.
+        """
+        users = self.numbers.where(F.col("side") == USER)
+        if start is None:
+            users = users.withColumn("vector", _seeded_vector(settings))
+        else:
+            users = users.join(start.side(USER), "id", "left")
+            users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
+        objective = Objective(settings.rank, settings.regularisation, settings.nonnegative)
+        users, restaurants = factorise(self.entries, users, self._chunking, objective, settings.iterations)
+        named = self.numbers.join(users.union(restaurants), "number")
+        return TasteModel(materialize(named.select("side", "id", "ratings", F.col("vector").alias("factors"))), settings)
 
 
 @dataclass(frozen=True)
@@ -182,7 +187,7 @@ class Evaluation:
         }
 
 
-def evaluate_grid(ratings: DataFrame, grid: Sequence[TasteSettings]) -> list[Evaluation]:
+def evaluate_grid(ratings: DataFrame, grid: TasteGrid) -> list[Evaluation]:
     """Train a model per setting on the rows whose ``split`` is ``train``, and measure it on every split."""
     training = TrainingSet(ratings.where(F.col("split") == "train"))
 
@@ -190,7 +195,7 @@ def evaluate_grid(ratings: DataFrame, grid: Sequence[TasteSettings]) -> list[Eva
         model = training.fit(settings)
         return Evaluation.of(model, model.predict(ratings))
 
-    return map_concurrently(ratings.sparkSession, evaluate, grid)
+    return map_concurrently(ratings.sparkSession, evaluate, grid.settings())
 
 
 def best_of(evaluations: Sequence[Evaluation]) -> Evaluation:

@@ -1,29 +1,75 @@
-"""One small ridge regression per group, without gathering any group's rows."""
+"""Many small ridge regressions, without gathering the rows of any of them.
+
+A regression needs only sums over its rows: the products of the features with each other and with the target, and
+the count. These *normal sums* are one array per regression. Parts of any size add up to the sums of the whole.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_SWEEPS = 1000
+_SETTLED = 1e-7
+
+
+def sums_length(size: int) -> int:
+    """The length of the normal sums: the upper triangle of features and target, whose last entry is the count."""
+    return (size + 1) * (size + 2) // 2
+
+
+def normal_sums(rows: DataFrame, keys: Sequence[str], features: str, target: str, size: int) -> DataFrame:
+    """The ``sums`` of each group, added up map-side."""
+    terms = [*(f"{features}[{nth}]" for nth in range(size)), target]
+    products = [f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(size + 1))]
+    return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(products[:-1])}, double(count(*)))").alias("sums"))
+
+
+def total_sums(size: int, over: str = "") -> Column:
+    """The aggregate that adds up a column ``sums``, optionally ``over`` a window given in SQL."""
+    return F.expr(f"array({', '.join(f'sum(sums[{nth}]) {over}' for nth in range(sums_length(size)))})")
+
+
+def sums_of_runs(features: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Within a task, the normal sums of the runs of rows that begin at ``starts``."""
+    terms = np.ascontiguousarray(np.vstack([features.T, targets]))
+    sums = [np.add.reduceat(terms[row] * terms[row:], starts, axis=1) for row in range(features.shape[1])]
+    return np.vstack([*sums, np.diff(starts, append=len(targets))]).T
+
+
+def solve_sums(sums: np.ndarray, size: int, penalty: float, nonnegative: bool = False) -> np.ndarray:
+    """Per row of normal sums, the vector of least squared error plus ``penalty`` * count * squared length."""
+    place = np.zeros((size + 1, size + 1), int)
+    place[np.triu_indices(size + 1)] = np.arange(sums_length(size))
+    place = np.maximum(place, place.T)
+    systems = sums[:, place[:size, :size]] + penalty * sums[:, -1, None, None] * np.eye(size)
+    moments = sums[:, place[:size, size]]
+    solutions = np.linalg.solve(systems, moments[..., None])[..., 0]
+    return _without_negatives(systems, moments, solutions) if nonnegative else solutions
+
+
+def _without_negatives(systems: np.ndarray, moments: np.ndarray, solutions: np.ndarray) -> np.ndarray:
+    """Coordinate descent for the systems whose free solution has a negative part."""
+    unsettled, solutions = np.flatnonzero((solutions < 0).any(axis=1)), solutions.clip(min=0)
+    for _ in range(_MAX_SWEEPS):
+        if not len(unsettled):
+            break
+        system, moment, moved = systems[unsettled], moments[unsettled], solutions[unsettled]
+        for nth in range(moved.shape[1]):
+            slope = (system[:, nth] * moved).sum(axis=1) - moment[:, nth]
+            moved[:, nth] = (moved[:, nth] - slope / system[:, nth, nth]).clip(min=0)
+        change, solutions[unsettled] = np.abs(moved - solutions[unsettled]).max(axis=1), moved
+        unsettled = unsettled[change > _SETTLED]
+    return solutions
 
-def ridge_per_group(rows: DataFrame, key: str, features: str, target: str, size: int, penalty: float) -> DataFrame:
-    """Per ``key``: its ``count``, and the ``solution`` of least squared error plus penalty * count * squared length.
 
-    The normal equations are plain sums, so they are added up map-side however large a group is, and only
-    the ``size`` by ``size`` systems go to NumPy.
-    """
-    upper = np.triu_indices(size)
+def solution(sums: Column | str, size: int, penalty: float, nonnegative: bool = False) -> Column:
+    """``solve_sums`` for a column of normal sums without nulls."""
 
-    @F.pandas_udf("array<double>")
-    def solve(gram: pd.Series, moment: pd.Series, count: pd.Series) -> pd.Series:
-        systems = np.zeros((len(gram), size, size))
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = np.stack(gram)
-        systems += penalty * count.to_numpy()[:, None, None] * np.eye(size)
-        return pd.Series(list(np.linalg.solve(systems, np.stack(moment)[..., None])[..., 0]))
+    def solve(listed: pa.Array) -> pa.Array:
+        solved = solve_sums(listed.flatten().to_numpy().reshape(-1, sums_length(size)), size, penalty, nonnegative)
+        return pa.ListArray.from_arrays(np.arange(len(solved) + 1) * size, solved.ravel())
 
-    gram = ", ".join(f"sum({features}[{i}] * {features}[{j}])" for i, j in zip(*upper))
-    moment = ", ".join(f"sum({features}[{i}] * {target})" for i in range(size))
-    sums = rows.groupBy(key).agg(
-        F.expr(f"array({gram})").alias("gram"), F.expr(f"array({moment})").alias("moment"), F.count("*").alias("count")
-    )
-    return sums.select(key, "count", solve("gram", "moment", "count").alias("solution"))
+    return F.arrow_udf(solve, "array<double>")(sums)

@@ -15,7 +15,7 @@ from platepick.operators.ranking import latest_per_key
 from platepick.session import map_concurrently
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
-from platepick.sources.dump import BUSINESS, REVIEW, TIP, USER, Dump, RecordType, records
+from platepick.sources.dump import BUSINESS, REVIEW, STORED_DELIVERY, TIP, USER, Dump, RecordType, records
 from platepick.sources.schemas import KEYS, PAIR
 from platepick.sources.tables import KeyedTable
 
@@ -28,6 +28,17 @@ def adopt_stored(catalog: Catalog, folder: Folder, name: str) -> KeyedTable:
     return table
 
 
+def follow_stored(catalog: Catalog, folder: Folder, name: str) -> None:
+    """Like ``adopt_stored``, but take the stored rows anew when they have changed. Rows from dumps stay and win."""
+    table, fingerprint = keyed_table(folder, name), catalog.fingerprint(name)
+    if table.dataset.notes.get("stored") != fingerprint:
+        rows = catalog.stored_rows(name)
+        if table.exists():
+            loaded = table.read().where(F.col("delivery") != STORED_DELIVERY)
+            rows = rows.join(loaded, table.keys, "left_anti").unionByName(loaded)
+        table.replace(rows, stored=fingerprint)
+
+
 def _merge(spark: SparkSession, tables: str, output: str | None, dump: str | None, kind: RecordType) -> DataFrame:
     table = adopt_stored(Catalog(spark, tables), Folder(spark, output), kind.table)
     before = table.dataset.version

@@ -1,32 +1,50 @@
 """Posts carry no stars; these jobs predict them from the text."""
 
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import count_terms
+from platepick.functions.metrics import accuracy, rmse
 from platepick.functions.posts import raw_tokens
 from platepick.functions.text import tokens, words
 from platepick.models.rating_predictor import RatingPredictor
 from platepick.plans.posts.tags import tagged, write_matched_posts
 from platepick.plans.text.features import labelled_tokens
-from platepick.plans.text.predictor import RATING_PREDICTOR
+from platepick.plans.text.predictor import RATING_PREDICTOR, word_predictor
 from platepick.plans.text.vocabulary import review_words
-from platepick.session import run_concurrently
+from platepick.session import map_concurrently, run_concurrently
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
+from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
 
 POST_RATINGS = "post_ratings"
 
 
-def rate_posts(posts: DataFrame, predictor: RatingPredictor, clean: bool) -> DataFrame:
-    """Add the ``rating`` that each post's ``body`` implies.
+@dataclass(frozen=True)
+class PostReading:
+    """How posts are read by the rating predictor.
 
-    With ``clean`` the bodies are cleaned like the training reviews and weighed as those were. Otherwise they
-    are only split at spaces, and the bucket weights are fitted anew on the posts.
+    With ``clean_posts`` they are cleaned like the training reviews, and otherwise only split at spaces. With
+    ``refit_weights`` the token buckets are weighed by how rare they are in the posts rather than in the reviews.
     """
-    pieces = (tokens if clean else raw_tokens)(F.col("body"), predictor.stop_words)
-    return predictor.rate(posts.withColumn("tokens", pieces), refit_weights=not clean)
+
+    clean_posts: bool = False
+    refit_weights: bool = False
+
+
+LIKE_REVIEWS = PostReading(clean_posts=True)
+ON_THEIR_OWN = PostReading(refit_weights=True)
+
+
+def rate_posts(posts: DataFrame, predictor: RatingPredictor, reading: PostReading) -> DataFrame:
+    """Add the ``rating`` that each post's ``body`` implies."""
+    pieces = (tokens if reading.clean_posts else raw_tokens)(F.col("body"), predictor.stop_words)
+    return predictor.rate(posts.withColumn("tokens", pieces), reading.refit_weights)
 
 
 def write_post_ratings(rated: DataFrame, folder: Folder) -> DataFrame:
@@ -41,7 +59,7 @@ def read_post_ratings(folder: Folder) -> DataFrame:
     return reader.json(folder[POST_RATINGS].current().path, mode="FAILFAST")
 
 
-def train_and_rate_posts(catalog: Catalog, posts: DataFrame, folder: Folder, clean: bool) -> DataFrame:
+def train_and_rate_posts(catalog: Catalog, posts: DataFrame, folder: Folder, reading: PostReading) -> DataFrame:
     """Train and save a predictor on all ratings, and publish what it makes of the posts."""
 
     def train() -> RatingPredictor:
@@ -51,7 +69,7 @@ def train_and_rate_posts(catalog: Catalog, posts: DataFrame, folder: Folder, cle
     predictor, matched = run_concurrently(
         catalog.spark, train, lambda: write_matched_posts(posts, catalog.restaurants(), folder)
     )
-    return write_post_ratings(rate_posts(matched, predictor, clean), folder)
+    return write_post_ratings(rate_posts(matched, predictor, reading), folder)
 
 
 def predict_post_ratings(
@@ -59,11 +77,11 @@ def predict_post_ratings(
     tables: str,
     output: str | None = None,
     post_files: str | None = None,
-    clean_posts: bool = False,
+    reading: PostReading = ON_THEIR_OWN,
 ) -> DataFrame:
     """Turn each post into a star rating of the restaurant that it names."""
     catalog = Catalog(spark, tables)
-    return train_and_rate_posts(catalog, catalog.posts(post_files), Folder(spark, output), clean_posts).drop("user_id")
+    return train_and_rate_posts(catalog, catalog.posts(post_files), Folder(spark, output), reading).drop("user_id")
 
 
 def post_cleaning_effect(spark: SparkSession, tables: str, post_files: str | None = None) -> DataFrame:
@@ -71,11 +89,44 @@ def post_cleaning_effect(spark: SparkSession, tables: str, post_files: str | Non
     catalog = Catalog(spark, tables)
     predictor = RatingPredictor.fit_tokens(labelled_tokens(catalog), catalog.stop_words)
     posts = materialize(tagged(catalog.posts(post_files)).select("body"))
-    raw = rate_posts(posts, predictor, clean=False).withColumnRenamed("rating", "raw_rating")
-    both = rate_posts(raw, predictor, clean=True).withColumnRenamed("rating", "cleaned_rating")
+    raw = rate_posts(posts, predictor, ON_THEIR_OWN).withColumnRenamed("rating", "raw_rating")
+    both = rate_posts(raw, predictor, LIKE_REVIEWS).withColumnRenamed("rating", "cleaned_rating")
     return both.groupBy("raw_rating", "cleaned_rating").agg(F.count("*").alias("posts"))
 
 
+def validate_post_ratings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Hold the ratings read from posts against the stars that their authors gave the same restaurants.
+
+    Each such post is rated cleaned and as it is, with the saved bucket weights and with ones refitted on all posts.
+    The report gives the accuracy and the RMSE of the four ways, so that the two options can be chosen separately.
+    """
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    predictor, matched = run_concurrently(
+        spark,
+        lambda: word_predictor(catalog, folder),
+        lambda: write_matched_posts(catalog.posts(), catalog.restaurants(), folder),
+    )
+
+    def rate(way: tuple[bool, str]) -> DataFrame:
+        cleaned, idf = way
+        pieces = (words if cleaned else raw_tokens)(F.col("body"), predictor.stop_words)
+        rated = predictor.rate(matched.withColumn("tokens", pieces), refit_weights=idf == "refitted")
+        return rated.withColumns({"cleaned": F.lit(cleaned), "idf": F.lit(idf)}).withColumnRenamed("rating", "predicted")
+
+    rated = reduce(DataFrame.union, map_concurrently(spark, rate, product([True, False], ["saved", "refitted"])))
+    labelled = rated.join(catalog.ratings().select(*PAIR, F.col("rating").alias("label")), PAIR)
+    checked = materialize(labelled.select("post_id", "cleaned", "idf", "user_id", "business_id", "label", "predicted"))
+    measured = checked.groupBy("cleaned", "idf").agg(accuracy("label", "predicted"), rmse("label", "predicted"))
+    folder["post_rating_report"].write_report(
+        {
+            f"{'cleaned' if cleaned else 'raw'}_{idf}_{name}": value
+            for cleaned, idf, *values in sorted(measured.collect())
+            for name, value in zip(["accuracy", "rmse"], values, strict=True)
+        }
+    )
+    return checked
+
+
 def post_vocabulary_gap(spark: SparkSession, tables: str) -> DataFrame:
     """List the post tokens that no training review holds; a token is ``fixable`` if cleaning makes it known."""
     catalog = Catalog(spark, tables)

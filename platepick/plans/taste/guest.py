@@ -6,13 +6,14 @@ and weekday. Only the last step depends on the question, and it is by far the ch
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import dot
+from platepick.functions.checkins import weekday_totals
 from platepick.functions.splits import TRAIN_VALIDATION_TEST, hash_split
 from platepick.models.rating_predictor import RatingPredictor
-from platepick.models.taste import GUEST, RESTAURANT, USER, TasteModel, TasteSettings, best_of, evaluate_grid
+from platepick.models.taste import GUEST, RESTAURANT, USER, TasteGrid, TasteModel, best_of, evaluate_grid
 from platepick.operators.ranking import top_overall
 from platepick.plans.loading.extracts import RESTAURANT_REVIEWS, RESTAURANTS, extract_restaurants_and_reviews
 from platepick.plans.popularity.rankings import (
@@ -25,11 +26,20 @@ from platepick.plans.popularity.rankings import (
     eligible_in_city,
     popularity_order,
 )
-from platepick.plans.popularity.tables import CITY_CHECKINS, GOOD_BAD, write_popularity_tables
-from platepick.plans.posts.ratings import rate_posts, train_and_rate_posts, write_post_ratings
-from platepick.plans.posts.tags import MATCHED_POSTS, write_matched_posts
+from platepick.plans.popularity.tables import CITY_CHECKINS, GOOD_BAD, review_counts, write_popularity_tables
+from platepick.plans.posts.ratings import (
+    LIKE_REVIEWS,
+    ON_THEIR_OWN,
+    PostReading,
+    rate_posts,
+    read_post_ratings,
+    train_and_rate_posts,
+    write_post_ratings,
+)
+from platepick.plans.posts.tags import MATCHED_POSTS, tagged, write_matched_posts
 from platepick.plans.taste.training import TASTE_REPORT
-from platepick.plans.text.predictor import RATING_PREDICTOR, train_rating_predictor
+from platepick.plans.text.features import write_review_features
+from platepick.plans.text.predictor import RATING_PREDICTOR, train_from_features
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog, as_ratings
 from platepick.sources.datasets import Folder
@@ -43,6 +53,7 @@ GUEST_FAVOURITES = "guest_favourites"
 GUEST_LIST = "guest_recommendations"
 
 LIST_SIZE = 2000
+HANDFUL = 7
 
 
 def _write_all_ratings(reviewed: DataFrame, posted: DataFrame, folder: Folder) -> DataFrame:
@@ -52,13 +63,17 @@ def _write_all_ratings(reviewed: DataFrame, posted: DataFrame, folder: Folder) -
     return folder[ALL_RATINGS].write_table(both)
 
 
-def _write_guest_list(model: TasteModel, restaurants: DataFrame, folder: Folder) -> DataFrame:
-    """The guest's best-predicted restaurants; none if the model does not know the guest."""
+def _guest_rating(model: TasteModel, factors: str) -> Column:
+    """What the guest is predicted to give a restaurant with these factors; null if the model does not know them."""
     guest = model.side(USER).where(F.col("id") == GUEST).first()
     if guest is None:
         logger.warning("none of the guest's posts is among the training ratings, so nothing is recommended")
-    rating = dot("vector", F.lit(guest.vector if guest else None).cast("array<double>"))
-    scored = model.side(RESTAURANT).select(F.col("id").alias("business_id"), rating.alias("rating"))
+    return dot(factors, F.lit(guest.vector if guest else None).cast("array<double>"))
+
+
+def _write_guest_list(model: TasteModel, restaurants: DataFrame, folder: Folder) -> DataFrame:
+    """The guest's best-predicted restaurants; none if the model does not know the guest."""
+    scored = model.side(RESTAURANT).select("id", _guest_rating(model, "vector")).toDF("business_id", "rating")
     best = top_overall(scored.dropna(), [F.desc("rating"), "business_id"], LIST_SIZE)
     named = best.join(restaurants, "business_id").select("rank", "business_id", "name", "rating")
     favourites = folder[GUEST_FAVOURITES].write_table(named)
@@ -71,7 +86,7 @@ def recommend_top_2000(
 ) -> DataFrame:
     """List the 2,000 restaurants that the guest should like best, with a taste model trained on everything."""
     catalog, folder = Catalog(spark, tables), Folder(spark, output)
-    posted = train_and_rate_posts(catalog, catalog.posts(post_files), folder, clean=True)
+    posted = train_and_rate_posts(catalog, catalog.posts(post_files), folder, LIKE_REVIEWS)
     model = TasteModel.fit(_write_all_ratings(catalog.ratings(), posted, folder))
     return _write_guest_list(model, catalog.restaurants(), folder)
 
@@ -83,18 +98,23 @@ def match_guest_posts(prepared: Folder, posts: str, folder: Folder) -> None:
 
 
 def learn_guest_favourites(
-    prepared: Folder, folder: Folder, clean_posts: bool = False, train_on_all_posts: bool = False
-) -> None:
+    prepared: Folder,
+    folder: Folder,
+    reading: PostReading = PostReading(),
+    grid: TasteGrid = TasteGrid(),
+    train_on_all_posts: bool = True,
+) -> TasteModel:
     """Rate the matched posts, learn tastes from 60% of all ratings, and publish the guest's best restaurants."""
     predictor = RatingPredictor.load(prepared[RATING_PREDICTOR])
-    posted = write_post_ratings(rate_posts(folder[MATCHED_POSTS].read_table(), predictor, clean_posts), folder)
+    posted = write_post_ratings(rate_posts(folder[MATCHED_POSTS].read_table(), predictor, reading), folder)
     ratings = _write_all_ratings(as_ratings(prepared[RESTAURANT_REVIEWS].read_table()), posted, folder)
     split = hash_split([*PAIR, "post_id"], TRAIN_VALIDATION_TEST)
     if train_on_all_posts:
         split = F.when(F.col("user_id") == GUEST, "train").otherwise(split)
-    chosen = best_of(evaluate_grid(ratings.withColumn("split", split), [TasteSettings()]))
+    chosen = best_of(evaluate_grid(ratings.withColumn("split", split), grid))
     folder[TASTE_REPORT].write_report(chosen.figures())
     _write_guest_list(chosen.model, prepared[RESTAURANTS].read_table(), folder)
+    return chosen.model
 
 
 def answer_guest(eligible: DataFrame, folder: Folder, order_by_taste: bool = False) -> DataFrame:
@@ -115,8 +135,9 @@ def recommend(
     city: str,
     weekday: int,
     output: str | None = None,
-    clean_posts: bool = False,
-    train_on_all_posts: bool = False,
+    reading: PostReading = PostReading(),
+    grid: TasteGrid = TasteGrid(),
+    train_on_all_posts: bool = True,
     order_by_taste: bool = False,
 ) -> DataFrame:
     """Recommend from a folder that holds the extracts, the popularity tables and the rating predictor.
@@ -126,16 +147,35 @@ def recommend(
     narrowed to the city and weekday and ranked by popularity. The first 20 are printed and written.
 
     Returns all eligible restaurants of the city; those outside the 2,000 have no ``rating`` and no ``rank``.
-    With only a few posts, ``train_on_all_posts`` keeps the split from taking any of them away.
+    Of the models in the ``grid``, the one with the lowest validation error is used. Without ``train_on_all_posts``
+    the posts are split like the reviews, which can leave a guest with few of them without an answer.
     """
     check_weekday(weekday)
     inputs, folder = Folder(spark, prepared), Folder(spark, output)
     inputs.require(RESTAURANTS, RESTAURANT_REVIEWS, GOOD_BAD, CITY_CHECKINS, RATING_PREDICTOR)
     match_guest_posts(inputs, posts, folder)
-    learn_guest_favourites(inputs, folder, clean_posts, train_on_all_posts)
+    learn_guest_favourites(inputs, folder, reading, grid, train_on_all_posts)
     return answer_guest(eligible_in_city(inputs, city, weekday), folder, order_by_taste)
 
 
+def _prepare(spark: SparkSession, tables: str, posts: DataFrame, folder: Folder) -> Catalog:
+    """Write all that the recommender reads. The review log is reduced once, and the rest is made from that extract."""
+    catalog = Catalog(spark, tables)
+
+    def from_reviews() -> Catalog:
+        extract_restaurants_and_reviews(spark, tables, folder.path, overwrite=True)
+        extracted = catalog.with_extract(folder[RESTAURANT_REVIEWS].read_table())
+
+        def train() -> None:
+            write_review_features(extracted, folder)
+            train_from_features(spark, folder.path, folder.path)
+
+        run_concurrently(spark, train, lambda: write_popularity_tables(extracted, folder))
+        return extracted
+
+    return run_concurrently(spark, from_reviews, lambda: write_matched_posts(posts, catalog.restaurants(), folder))[0]
+
+
 def recommend_from_posts(
     spark: SparkSession,
     tables: str,
@@ -144,15 +184,54 @@ def recommend_from_posts(
     weekday: int = SUNDAY,
     post_files: str | None = None,
 ) -> DataFrame:
-    """Prepare all that the recommender needs from the stored tables, then recommend for one city and weekday."""
+    """Prepare all that the recommender needs from the stored tables, then recommend for one city and weekday.
+
+    All posts count as the same guest's, and they are split for training like the reviews.
+    """
     check_weekday(weekday)
-    catalog, folder = Catalog(spark, tables), Folder(spark, output)
-    run_concurrently(
-        spark,
-        lambda: train_rating_predictor(spark, tables, folder.path),
-        lambda: write_matched_posts(catalog.posts(post_files), catalog.restaurants(), folder),
-        lambda: extract_restaurants_and_reviews(spark, tables, folder.path, overwrite=True),
-        lambda: write_popularity_tables(catalog, folder),
-    )
-    learn_guest_favourites(folder, folder)
+    folder = Folder(spark, output)
+    _prepare(spark, tables, Catalog(spark, tables).posts(post_files), folder)
+    learn_guest_favourites(folder, folder, train_on_all_posts=False)
     return answer_guest(eligible_in_city(folder, city, weekday), folder)
+
+
+def _author_of_a_handful(posts: DataFrame) -> str | None:
+    counted = tagged(posts).where(F.col("user_id").isNotNull()).groupBy("user_id").count()
+    nearest = counted.orderBy(F.abs(F.col("count") - HANDFUL), "user_id").first()
+    return nearest and nearest.user_id
+
+
+def recommend_for_one_guest(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    city: str = DEFAULT_CITY,
+    weekday: int = SUNDAY,
+    post_files: str | None = None,
+    author: str | None = None,
+    reading: PostReading = ON_THEIR_OWN,
+    grid: TasteGrid = TasteGrid(),
+) -> DataFrame:
+    """Run the whole recommender for one person's handful of posts, all of which are used for training.
+
+    The posts are the lines of ``post_files``, or else those of an ``author`` in the posts table. Returns every
+    restaurant with what the posts say of it, its vector, the guest's predicted ``rating`` and its popularity on the
+    weekday. Those that are recommended in the city have a ``rank``.
+    """
+    check_weekday(weekday)
+    folder, posts = Folder(spark, output), Catalog(spark, tables).posts(post_files)
+    if not post_files:
+        posts = posts.where(F.col("user_id") == (author or _author_of_a_handful(posts)))
+    catalog = _prepare(spark, tables, posts, folder)
+    model = learn_guest_favourites(folder, folder, reading, grid)
+    on_the_day = weekday_totals(F.col("checkin_info"))[weekday].alias("checkins")
+    described = catalog.restaurants().select("business_id", "name")
+    for facts in (
+        read_post_ratings(folder).groupBy("business_id").agg(F.count("*").alias("posts"), F.avg("rating").alias("post_rating")),
+        model.side(RESTAURANT).toDF("business_id", "factors").withColumn("rating", _guest_rating(model, "factors")),
+        catalog.checkins().select("business_id", on_the_day),
+        review_counts(catalog.restaurant_reviews()),
+        answer_guest(eligible_in_city(folder, city, weekday), folder).select("business_id", "rank"),
+    ):
+        described = described.join(facts, "business_id", "left")
+    return described.fillna(0, ["posts", "checkins", "good_count", "bad_count"])

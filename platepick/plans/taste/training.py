@@ -1,15 +1,29 @@
 """Training, choosing, publishing and extending the taste model."""
 
+from dataclasses import replace
 from decimal import Decimal
-from itertools import product
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platepick.functions.json_values import as_decimal
 from platepick.functions.splits import is_training
-from platepick.models.taste import RESTAURANT, USER, Evaluation, TasteModel, TasteSettings, best_of, evaluate_grid
+from platepick.models.taste import (
+    RESTAURANT,
+    USER,
+    Evaluation,
+    TasteGrid,
+    TasteModel,
+    TasteSettings,
+    TrainingSet,
+    best_of,
+    evaluate_grid,
+)
 from platepick.operators.ranking import latest_per_key
+from platepick.plans.loading.merge import adopt_stored
 from platepick.plans.taste.ratings import plain_ratings, with_split
+from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog, as_ratings
 from platepick.sources.datasets import Folder, few_rows
 from platepick.sources.dump import REVIEW, Dump, records
@@ -19,8 +33,10 @@ from platepick.sources.scratch import materialize
 TASTE_MODEL = "taste_model"
 TASTE_REPORT = "taste_report"
 
-RANK_CHOICES = (4, 8)
-REGULARISATION_CHOICES = (0.01, 0.1, 1.0)
+WIDE_GRID = TasteGrid(ranks=(4, 8), regularisations=(0.01, 0.1, 1.0))
+
+# A review's stars as the dump gives them, without the rounding to one decimal that storing them takes.
+_EXACT_STARS = replace(REVIEW, values={"stars": ("stars", partial(as_decimal, precision=36, scale=27))})
 
 
 def load_or_fit(catalog: Catalog, saved_model: str | None, ratings: DataFrame | None = None) -> TasteModel:
@@ -45,13 +61,14 @@ def train_taste_model(
     return predicted
 
 
-def select_taste_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def select_taste_model(
+    spark: SparkSession, tables: str, output: str | None = None, grid: TasteGrid = WIDE_GRID
+) -> DataFrame:
     """Search a grid of ranks and regularisations, and save the model with the lowest validation error.
 
     Only the chosen model's test error is shown, so that the test set plays no part in any choice.
     """
     folder = Folder(spark, output)
-    grid = [TasteSettings(*choice) for choice in product(RANK_CHOICES, REGULARISATION_CHOICES)]
     evaluations = evaluate_grid(with_split(plain_ratings(Catalog(spark, tables))), grid)
     chosen = best_of(evaluations)
     chosen.model.save(folder[TASTE_MODEL])
@@ -61,7 +78,7 @@ def select_taste_model(spark: SparkSession, tables: str, output: str | None = No
         settings = each.model.settings
         sizes = (sum(each.rows.values()), each.rows["train"], each.rows["validation"], each.rows["test"])
         errors = (each.errors["train"], each.errors["validation"], each.errors["test"] if each is chosen else None)
-        return settings.rank, Decimal(str(settings.regularisation)), *sizes, *errors, each is chosen
+        return settings.rank, Decimal(f"{settings.regularisation:.2f}"), *sizes, *errors, each is chosen
 
     return few_rows(
         spark,
@@ -98,10 +115,36 @@ def fold_in_new_users(
     """
     stored, saved = plain_ratings(Catalog(spark, tables)), Folder(spark, output)[TASTE_MODEL]
     model = TasteModel.load(saved) if saved.exists() else TasteModel.fit(stored).save(saved)
-    reviews = latest_per_key(records(Dump(spark, dump or tables).lines(), REVIEW), PAIR, ARRIVAL)
+    reviews = latest_per_key(records(Dump(spark, dump or tables).lines(), _EXACT_STARS), PAIR, ARRIVAL)
     known_users = materialize(stored.select("user_id").distinct())
     first_ratings = materialize(as_ratings(reviews).join(known_users, "user_id", "left_anti").select(*PAIR, "rating"))
     newcomers = TasteModel(materialize(model.fold_in(first_ratings)), model.settings)
     TasteModel.table(saved).write(newcomers.vectors)
     scored = newcomers.with_factors(model.with_factors(first_ratings, RESTAURANT), USER)
     return scored.select(*PAIR, "rating", "restaurant_factors", "user_factors")
+
+
+def refresh_taste_model(
+    spark: SparkSession, tables: str, output: str | None = None, dump: str | None = None
+) -> DataFrame:
+    """Upsert a dump's reviews and carry on training the saved model from its vectors, instead of starting afresh.
+
+    If the output folder has no model, one is first trained on the stored reviews. The old model stays in force until
+    the new one is whole. Returns each id's count and vector in both; a vector is null where the count is 0.
+    """
+    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    saved = folder[TASTE_MODEL]
+
+    def new_ratings() -> TrainingSet:
+        reviews = adopt_stored(catalog, folder, REVIEW.table)
+        reviews.write(records(Dump(spark, dump or tables).lines(), REVIEW))
+        ratings = as_ratings(reviews.read().join(catalog.restaurants(), "business_id", "left_semi"))
+        return TrainingSet(materialize(ratings.select(*PAIR, "rating")))
+
+    def old_model() -> TasteModel:
+        return TasteModel.load(saved) if saved.exists() else TasteModel.fit(plain_ratings(catalog)).save(saved)
+
+    training, old = run_concurrently(spark, new_ratings, old_model)
+    new = training.fit(old.settings, start=old).save(saved)
+    both = old.vectors.toDF("side", "id", "old_ratings", "old_factors").join(new.vectors, ["side", "id"], "full")
+    return both.select("side", "id", "old_ratings", "ratings", "old_factors", "factors").fillna(0)

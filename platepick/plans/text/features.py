@@ -45,7 +45,13 @@ def prepare_review_features(spark: SparkSession, tables: str, output: str | None
 
     Writes the tokenised reviews, the bucket weights, and the features in one folder per split.
     """
-    catalog, folder = Catalog(spark, tables), Folder(spark, output)
+    return write_review_features(Catalog(spark, tables), Folder(spark, output)).withColumns(
+        {"counts": vector_to_array(F.col("counts")).cast("array<int>"), "features": vector_to_array(F.col("features"))}
+    )
+
+
+def write_review_features(catalog: Catalog, folder: Folder) -> DataFrame:
+    """Publish what ``prepare_review_features`` describes, and return the features as vectors."""
     tokenised = folder[TOKENISED_REVIEWS].write_table(count_buckets(labelled_tokens(catalog)))
     weights = fit_bucket_weights(tokenised)
     labelled = weights.transform(tokenised).select(
@@ -61,10 +67,7 @@ def prepare_review_features(spark: SparkSession, tables: str, output: str | None
         with folder[BUCKET_WEIGHTS].publish(stop_words=catalog.stop_words) as draft:
             weights.save(draft.path)
 
-    written, _ = run_concurrently(spark, lambda: folder[FEATURES].write_table(labelled, ["split"]), save_weights)
-    return written.withColumns(
-        {"counts": vector_to_array(F.col("counts")).cast("array<int>"), "features": vector_to_array(F.col("features"))}
-    )
+    return run_concurrently(catalog.spark, lambda: folder[FEATURES].write_table(labelled, ["split"]), save_weights)[0]
 
 
 def star_label_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platepick.errors import BadArgument
 from platepick.plans.loading.extracts import RESTAURANT_REVIEWS, RESTAURANTS, extract_restaurants_and_reviews
 from platepick.plans.loading.ingest import ingest_dump
-from platepick.plans.loading.merge import adopt_stored, compact_tables
+from platepick.plans.loading.merge import compact_tables, follow_stored
 from platepick.plans.popularity.rankings import ANSWER, DEFAULT_CITY, SUNDAY, check_weekday, eligible_in_city
 from platepick.plans.popularity.tables import CITY_CHECKINS, GOOD_BAD, write_popularity_tables
 from platepick.plans.posts.ratings import POST_RATINGS, read_post_ratings
@@ -77,10 +77,9 @@ class Step:
 Stage = list[list[Step]]
 
 
-def _load(stored: Catalog, dump: str, work: Folder) -> None:
+def _load(stored: Catalog, names: Sequence[str], dump: str, work: Folder) -> None:
     spark = work.spark
-    present = [name for name in [*_TABLES, "stop_words"] if stored.has(name)]
-    map_concurrently(spark, lambda name: adopt_stored(stored, work, name), present)
+    map_concurrently(spark, lambda name: follow_stored(stored, work, name), names)
     ingest_dump(spark, dump, work.path)
     # Several later steps read these tables, so their keys are settled once, here.
     compact_tables(spark, work.path)
@@ -90,12 +89,17 @@ def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday
     spark, path = work.spark, work.path
     post_source = Catalog(spark, posts)
     post_path = post_source.parquet_path("posts") if post_source.has("posts") else posts
+    catalog, is_apart = Catalog(spark, stored), stored.rstrip("/") != path
+    present = [name for name in [*_TABLES, "stop_words"] if is_apart and catalog.has(name)]
     load = Step(
         "load",
-        lambda: _load(Catalog(spark, stored), dump, work),
+        lambda: _load(catalog, present, dump, work),
         reads=[],
         writes=_TABLES,
-        arguments={"dump": files.fingerprint(spark, Dump(spark, dump).path)},
+        arguments={
+            "dump": files.fingerprint(spark, Dump(spark, dump).path),
+            "stored": map_concurrently(spark, catalog.fingerprint, present),
+        },
     )
     features = Step(
         "features",
@@ -165,7 +169,7 @@ def run_all_steps(
 
     The dump is upserted into the stored ``tables``, which are looked for beside it by default and may be absent.
     On a second run, finished steps are skipped, and a step is redone if it was interrupted or if its inputs
-    changed: another city reruns the last step alone, and a new dump reruns them all.
+    changed: another city reruns the last step alone, and a new dump, stored table or stop list reruns them all.
     """
     check_weekday(weekday)
     work, tables = Folder(spark, output), tables or dump

@@ -1,5 +1,6 @@
 """The tables at a location, and the few views of them that nearly every job starts from."""
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
@@ -44,6 +45,13 @@ class Catalog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self._extracted_reviews: DataFrame | None = None
+
+    def with_extract(self, restaurant_reviews: DataFrame) -> "Catalog":
+        """The same tables, but with the restaurants' current reviews taken from where they were written."""
+        catalog = copy(self)
+        catalog._extracted_reviews = restaurant_reviews
+        return catalog
 
     def parquet_path(self, name: str) -> str:
         """Where the table is if it is plain Parquet."""
@@ -56,6 +64,12 @@ class Catalog:
         """Whether the table is there in either form."""
         return self._is_keyed(name) or files.exists(self.spark, self.parquet_path(name))
 
+    def fingerprint(self, name: str) -> str:
+        """A text that changes when the table does."""
+        if self._is_keyed(name):
+            return self._folder[name].current().path
+        return files.fingerprint(self.spark, self.parquet_path(name))
+
     def table(self, name: str, write_ids: bool = False) -> DataFrame:
         """All rows of a table, superseded writes and copies included.
 
@@ -102,6 +116,8 @@ class Catalog:
 
     def restaurant_reviews(self, write_ids: bool = False) -> DataFrame:
         """Each user's current review of each restaurant."""
+        if self._extracted_reviews is not None and not write_ids:
+            return self._extracted_reviews
         return self.current("reviews", write_ids, only=self.restaurants())
 
     def ratings(self, write_ids: bool = False) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from platepick.models.taste import RESTAURANT, TasteModel
 from platepick.sources.datasets import Folder
 from platepick.sources.schemas import SCHEMAS
 from platepick.streaming.dump import stream_city_checkins, stream_ingest_dump
@@ -17,7 +18,7 @@ from platepick.streaming.posts import stream_post_mentions, stream_post_ratings
 from platepick.streaming.requests import stream_answer_requests
 from platepick.streaming.reviews import stream_good_bad_counts, stream_monthly_review_trend, stream_review_upsert
 from platepick.streaming.runner import Pace
-from tests.support import arrow_table, assert_matches_sql, assert_rows, crashing_at, rows_of, write_lines
+from tests.support import arrow_table, assert_matches_sql, assert_rows, crashing_at, measuring, rows_of, write_lines
 from tests.town import record, town_tables
 
 
@@ -93,22 +94,55 @@ def test_followed_stream_runs_until_it_is_stopped(spark, town, tmp_path):
     assert_matches_sql(running.result(), "stream_review_upsert", town)
 
 
-def test_new_author_is_folded_in_and_many_posts_retrain_the_model(spark, tmp_path):
-    inbox = Inbox(tmp_path, "posts", "visit_requests")
+def test_small_late_batch_does_not_read_or_shuffle_the_whole_table(spark, tmp_path):
+    inbox, size = Inbox(tmp_path, "reviews"), 30_000
+    for first in range(0, 9 * size, size):
+        inbox.deliver("reviews", [(n, "b000", str(n), Decimal(1 + n % 5), None, None) for n in range(first, first + size)])
+    stream_good_bad_counts(spark, inbox.path, inbox.output, Pace(files_per_batch=1))
+    inbox.deliver("reviews", [(10 * size, "b000", "0", Decimal(5), None, None), (-1, "b000", "5", Decimal(5), None, None)])
+    with measuring(spark) as rows:
+        totals = stream_good_bad_counts(spark, inbox.path, inbox.output)
+    assert_rows(totals, [("b000", 162_001, 107_999)])
+    assert 0 < rows["read"] < size and rows["shuffled"] < 200
+
 
-    def ask(request_id: int) -> tuple[list, list]:
-        inbox.deliver("visit_requests", [(request_id, "newcomer", "Port Velmara", 0, None)])
-        answers = stream_live_recommendations(spark, inbox.path, inbox.output).where(f"request_id = {request_id}")
-        model = TasteModel.load(Folder(spark, inbox.output)["live_taste_model"])
-        return [row.rating for row in answers.collect()], rows_of(model.side(RESTAURANT))
+def test_old_repeat_does_not_make_a_batch_read_all_ids_seen(spark, tmp_path):
+    inbox = Inbox(tmp_path, "reviews")
+    reviews = [(n, "b000", "u", Decimal(4), None, datetime(2024, 1, 1)) for n in range(200_001)]
+    inbox.deliver("reviews", reviews[:-1])
+    stream_monthly_review_trend(spark, inbox.path, inbox.output)
+    inbox.deliver("reviews", [reviews[0], reviews[-1]])
+    with measuring(spark) as rows:
+        trend = stream_monthly_review_trend(spark, inbox.path, inbox.output)
+    assert trend.first().good_count == len(reviews) and 0 < rows["read"] < 20_000
+
+
+def test_known_tag_is_not_searched_for_again(spark, tmp_path):
+    inbox, versions = Inbox(tmp_path, "posts"), []
+    for post_id in (1, 2):
+        # The post is made up for the test.
+        inbox.deliver("posts", [(post_id, "u001", datetime(2025, 3, 1), "nice #the-light-house")])
+        mentions = stream_post_mentions(spark, inbox.path, inbox.output)
+        versions.append(Folder(spark, inbox.output)["resolved_tags"].version)
+    assert_rows(mentions.drop("day"), [("island", 2, 0, 1)])
+    assert versions[0] == versions[1]
+
+
+def test_requests_see_earlier_posts_and_models_only_even_if_they_arrive_late(spark, tmp_path):
+    inbox = Inbox(tmp_path, "posts", "visit_requests")
 
-    ratings, first_restaurants = ask(1)
-    assert ratings == [None] * 10
+    def ask(first_id: int, *times: datetime | None) -> list[tuple]:
+        inbox.deliver("visit_requests", [(n, "novice", "Port Velmara", 0, at) for n, at in enumerate(times, first_id)])
+        answers = stream_live_recommendations(spark, inbox.path, inbox.output).where("rank = 1").orderBy("request_id")
+        return [(row.model_version, row.rating) for row in answers.collect()[first_id:]]
 
+    before, after, much_later = datetime(2010, 1, 1, 11), datetime(2010, 1, 1, 13), datetime(2030, 1, 1)
     # The post is made up for the test.
-    inbox.deliver("posts", [(-1, "newcomer", None, f"superb #{inbox.rows['businesses'][0][1]}")])
-    ratings, restaurants = ask(2)
-    assert len(ratings) == 10 and None not in ratings and restaurants == first_restaurants
+    inbox.deliver("posts", [(-1, "novice", datetime(2010, 1, 1, 12), f"superb #{inbox.rows['businesses'][0][1]}")])
+    unknown, folded_in = ask(0, before, after)
+    assert unknown == (0, None) and folded_in[0] == 0 and folded_in[1] > 0
 
     inbox.deliver("posts", inbox.rows["posts"])
-    assert ask(3)[1] != first_restaurants
+    *late, retrained, untimed = ask(2, before, after, much_later, None)
+    assert late == [unknown, folded_in]
+    assert retrained == untimed and retrained[0] == 1 and retrained[1] != folded_in[1]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from platepick.models.rating_predictor import RatingPredictor
-from platepick.plans.posts.ratings import predict_post_ratings
+from platepick.plans.posts.ratings import LIKE_REVIEWS, ON_THEIR_OWN, predict_post_ratings
 from platepick.sources.schemas import PAIR
 from tests.support import assert_share, matched, sql_frame, stop_words, true_ratings, with_words
 
@@ -123,6 +123,23 @@ def test_uncleaned_posts_rate_the_restaurant_they_name(run, tables):
 
 @pytest.mark.job("post_cleaning_effect")
 def test_cleaning_effect_compares_the_two_ways_of_rating_posts(spark, run, tables):
-    raw, cleaned = (predict_post_ratings(spark, tables, clean_posts=clean).toPandas() for clean in (False, True))
+    raw, cleaned = (predict_post_ratings(spark, tables, reading=way).toPandas() for way in (ON_THEIR_OWN, LIKE_REVIEWS))
     pairs = matched(raw, cleaned, ["post_id"]).groupby(["rating", "rating_expected"]).size()
     assert run.rows.set_index(["raw_rating", "cleaned_rating"]).posts.to_dict() == pairs.to_dict()
+
+
+@pytest.mark.job("validate_post_ratings")
+def test_posts_of_reviewers_are_rated_in_four_ways_and_measured(run, tables):
+    expected = sql_frame(
+        tables,
+        "SELECT post_id, cleaned, idf, user_id, business_id, rating AS label, body "
+        "FROM tagged_posts JOIN tag_matches USING (tag) JOIN ratings USING (business_id, user_id), "
+        "(VALUES (true), (false)) AS cleaning(cleaned), (VALUES ('saved'), ('refitted')) AS weights(idf)",
+    )
+    rows = with_words(matched(run.rows, expected, list(expected.columns[:-1])), tables, "body")
+    assert set(rows.predicted) <= set(true_ratings(tables).rating)
+    for (cleaned, idf), way in rows.groupby(["cleaned", "idf"]):
+        assert way.groupby("words" if cleaned else "body").predicted.nunique().max() == 1
+        reported = run.output["post_rating_report"].notes[f"{'cleaned' if cleaned else 'raw'}_{idf}_accuracy"]
+        assert reported == pytest.approx((way.label == way.predicted).mean())
+        assert not cleaned or len(rows) < 2000 or way.label.corr(way.predicted) > 0.2

@@ -1,16 +1,23 @@
 """The chain of steps from a dump to an answer, as it is run in practice."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from platepick.cli import build_parser, main
 from platepick.errors import BadArgument, MissingInput
 from platepick.jobs import all_jobs
+from platepick.models.taste import TasteGrid
 from platepick.plans.popularity.rankings import answer_city_day, city_day_top20
+from platepick.plans.posts.ratings import LIKE_REVIEWS, read_post_ratings
 from platepick.plans.taste.guest import recommend
 from platepick.plans.taste.recommendations import approx_top_recommendations
 from platepick.plans.workflow import run_all_steps
+from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
-from tests.support import Crash, assert_matches_sql, crashing_at, read_listing, write_lines
+from platepick.sources.schemas import SCHEMAS
+from tests.support import Crash, arrow_table, assert_matches_sql, crashing_at, read_listing, sql_frame, write_lines
 
 STEPS = ["load", "features", "predictor", "extracts", "matching", "popularity", "tastes", "answer"]
 
@@ -41,7 +48,7 @@ def test_guest_with_a_short_text_file_of_posts(spark, work, tmp_path, capsys):
     # The posts are made up for the test.
     write_lines(tmp_path / "posts.txt", ["Superb  pies at #Pie Stop #yum", "no tag", "rancid fish#LightHouse"])
     output = Folder(spark, str(tmp_path / "output"))
-    options = ["--output", output.path, "--train-on-all-posts", "--order-by-taste", "--show", "0"]
+    options = ["--output", output.path, "--ranks", "2", "3", "--refit-weights", "--order-by-taste", "--show", "0"]
     assert main(["recommend", work.path, str(tmp_path / "posts.txt"), "OAK by", "3", *options]) == 0
     assert "No of Checkin" in capsys.readouterr().out
     answer = list(read_listing(output["answer"])["Restaurant name"])
@@ -49,6 +56,34 @@ def test_guest_with_a_short_text_file_of_posts(spark, work, tmp_path, capsys):
     assert output["untagged_posts"].read_table().first().line == "no tag"
 
 
+def test_opposite_posts_give_different_lists(spark, town, work, tmp_path):
+    names = sql_frame(town, "SELECT name FROM restaurants WHERE business_id LIKE 'b00_' ORDER BY business_id").name[:7]
+    texts = sql_frame(town, "SELECT string_agg(text, ' ') AS text FROM ratings WHERE stars IN (2, 5) GROUP BY stars").text
+    lists, rated = [], []
+    for flip in (0, 1):
+        # The posts are made up for the test, from the words of good and of bad reviews.
+        write_lines(tmp_path / "posts.txt", [f"{texts[(n + flip) % 2]} #{name}" for n, name in enumerate(names)])
+        output, grid = Folder(spark, str(tmp_path / str(flip))), TasteGrid(regularisations=(30.0, 0.1), iterations=(3,))
+        answer = recommend(spark, work.path, str(tmp_path / "posts.txt"), "Oakby", 3, output.path, LIKE_REVIEWS, grid)
+        assert answer.where("rank = 1").count() == 1 and output["taste_report"].notes["regularisation"] == 0.1
+        lists.append(list(read_listing(output["guest_recommendations"]).business_id[:10]))
+        rated.append([row.rating for row in read_post_ratings(output).orderBy("post_id").collect()])
+    assert all(one != other for one, other in zip(*rated, strict=True)) and set(lists[0]) != set(lists[1])
+
+
+def test_changed_stored_tables_are_loaded_again_and_dump_rows_still_win(spark, town, tmp_path):
+    tables, output = shutil.copytree(town, tmp_path / "tables"), str(tmp_path / "work")
+    run_all_steps(spark, town, output, tables=str(tables), stop_after="load")
+    changes = {"stop_words": [("pie",)], "checkins": [("extra", "{'1-1': 1}"), ("b003", "{'2-2': 2}")]}
+    for name, rows in changes.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), tables / f"{name}.parquet")
+    run_all_steps(spark, town, output, tables=str(tables), stop_after="load")
+    loaded = Catalog(spark, output)
+    maps = dict(loaded.table("checkins").collect())
+    assert loaded.stop_words == ["pie"]
+    assert (maps["extra"], maps["b003"], "shop" in maps) == ("{'1-1': 1}", "{}", False)
+
+
 def test_unknown_city_has_an_empty_answer(spark, work):
     assert answer_city_day(spark, work.path, "Atlantis", 0).isEmpty()
 
