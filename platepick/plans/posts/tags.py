@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platepick.functions.places import name_key
 from platepick.functions.posts import has_tag, post_body, post_tag, raw_tokens
 from platepick.operators.edit_join import edit_distance_join
-from platepick.operators.nearest_name import CLOSE_DISTANCE, close_names, nearest_names
+from platepick.operators.nearest_name import CLOSE_DISTANCE, NameIndex, close_names, nearest_names
 from platepick.operators.ranking import top_per_group
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog
@@ -56,11 +56,11 @@ class TagMemory:
     """
 
     def __init__(self, restaurants: DataFrame, dataset: Dataset):
-        self._names = materialize(_distinct_names(restaurants))
-        self._matches = KeyedTable(dataset, ["text"])
-        digest = self._names.agg(F.bit_xor(F.xxhash64("name", "id"))).first()[0] or 0
+        names = materialize(_distinct_names(restaurants))
+        self._index, self._matches = NameIndex(names), KeyedTable(dataset, ["text"])
+        digest = names.agg(F.bit_xor(F.xxhash64("name", "id"))).first()[0] or 0
         if dataset.notes.get("names") != digest:
-            nothing = self._names.limit(0).selectExpr("name AS text", "id", "name", "0 AS distance")
+            nothing = names.limit(0).selectExpr("name AS text", "id", "name", "0 AS distance")
             self._matches.replace(nothing, names=digest)
 
     def with_restaurant(self, posts: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class TagMemory:
         tags = materialize(posts.select(F.col("tag").alias("text")).distinct())
         unknown = materialize(tags.join(self._matches.read(only=tags), "text", "left_anti"))
         if not unknown.isEmpty():
-            self._matches.write(nearest_names(unknown, self._names))
+            self._matches.write(self._index.nearest(unknown))
         return materialize(posts.join(self._matches.read(only=tags).toDF("tag", "business_id", "name", "distance"), "tag"))
 
 

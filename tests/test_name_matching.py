@@ -37,7 +37,7 @@ def test_join_finds_every_close_pair(spark, max_distance, crowded_bucket):
     assert_rows(joined, [pair for pair in pairs if pair[-1] <= max_distance])
 
 
-@pytest.mark.parametrize("tile_rows", [4, 4096])
+@pytest.mark.parametrize("tile_rows", [3, 4096])
 def test_nearest_name_is_found_however_far(spark, tile_rows):
     texts = sorted({*_strings(3, 120, "abcdeá🍜 ", 22), *_strings(4, 6, "ab", 150), "a" * 63, "b" * 64})
     spellings = sorted({*_strings(5, 120, "abcdefá金", 16), *_strings(6, 4, "ab", 90)})
