@@ -9,7 +9,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from platepick.errors import PlatepickError
 from platepick.jobs import Job, all_jobs, summary
@@ -56,11 +56,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=kind, nargs=values, default=parameter.default, help=text + default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job, by default for those of ``all_jobs``."""
     parser = argparse.ArgumentParser("platepick", description="Restaurant review analytics and recommendations.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(
             name,
             help=summary(job).replace("%", "%%"),
@@ -84,9 +84,9 @@ def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> obje
     return getattr(options, parameter.name)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, remove its intermediate results, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("platepick").setLevel(logging.INFO)
     spark = create_session(f"platepick {options.job.__name__}")

@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +24,17 @@ def _is_job(member: object) -> bool:
     return next(iter(signature.parameters), None) == "spark" and signature.return_annotation is DataFrame
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, in the order of the modules that define them."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), _is_job)
-            jobs.update((name, job) for name, job in members if job.__module__ == module.name)
+            jobs |= jobs_of(importlib.import_module(module.name))
     return jobs
 
 
