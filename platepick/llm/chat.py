@@ -140,7 +140,8 @@ def format_conversations(
         F.col("turn").isNull().alias("unnumbered"), "turn", text_or_empty("role"), text_or_empty().alias("content")
     )
     # Within a struct a null id equals a null id.
-    keyed = turns.select(F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"), message.alias("message"))
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"))
+    keyed = turns.select(key.alias("key"), message.alias("message"))
     parts = _in_parts(keyed, part_bytes).groupBy(F.col("key.conv_id").alias("conv_id"), "part")
     return parts.agg(F.sort_array(F.collect_list("message")).alias("messages")).mapInArrow(
         format_all, "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"

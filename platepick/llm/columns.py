@@ -1,7 +1,5 @@
 """Column expressions that the operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +14,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def valid_text() -> Column:
+    """The ``text`` column with U+FFFD for bytes that are not UTF-8, which Spark tolerates and Arrow does not."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def word_count(text: Column) -> Column:
     """The number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -29,8 +32,3 @@ def row_key() -> list[Column]:
 def whole_row() -> Column:
     """All columns in one struct named ``row``, where none of them can clash with an operator's own."""
     return F.struct("*").alias("row")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew at each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platepick.llm.batches import Words, chunks, list_array, offsets_of, owners_of, text_bytes
+from platepick.llm.columns import valid_text
 
 ORDER = 4
 
@@ -108,7 +109,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         counts = count_ngrams(chunk["text"] for chunk in chunks(batches))
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(count, "slot bigint, count double")
+    counted = docs.select(valid_text()).mapInArrow(count, "slot bigint, count double")
     totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.float32)
     counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
@@ -185,9 +186,9 @@ class Decoder:
         vocabulary = words.vocabulary
         characters, offsets = _code_points(vocabulary)
         owners = owners_of(offsets)
-        tripled = (characters[2:] == characters[1:-1]) & (characters[2:] == characters[:-2]) & (owners[2:] == owners[:-2])
+        tripled = (characters[2:] == characters[1:-1]) & (characters[2:] == characters[:-2])
         unusual = _has_non_letter(vocabulary)
-        unusual[owners[2:][tripled]] = True
+        unusual[owners[2:][tripled & (owners[2:] == owners[:-2])]] = True
         written = vocabulary.filter(unusual)
         # Numbers, rules of dashes and scripts without case are not disguised words.
         literal = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_pylist()

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.errors import BadArgument
-from platepick.llm.columns import WORD, let, whole_row
+from platepick.functions.arrays import bind
+from platepick.llm.columns import WORD, whole_row
 from platepick.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -35,7 +36,7 @@ def _retain(hashes: Column, scale: int) -> Column:
         smallest = F.array_compact(F.array(F.array_min(all_hashes)))
         return F.when(F.size(sampled) > 0, F.sort_array(F.array_distinct(sampled))).otherwise(smallest)
 
-    return let(hashes, lambda every: let(_sampled(every, scale), lambda sampled: or_smallest(every, sampled)))
+    return bind(hashes, lambda every: bind(_sampled(every, scale), lambda sampled: or_smallest(every, sampled)))
 
 
 def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -46,7 +47,7 @@ def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)).bitwiseAND(_LARGEST_HASH))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), of_words)
+    return bind(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), of_words)
 
 
 def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:

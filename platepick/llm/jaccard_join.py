@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from platepick.errors import BadArgument
 from platepick.llm.batches import Words, chunks, hash_strings, matrix_rows, offsets_of, owners_of, scramble
-from platepick.llm.columns import ROW_KEY, row_key, whole_row
+from platepick.llm.columns import ROW_KEY, row_key, valid_text, whole_row
 from platepick.llm.links import (
     Pairs,
     collapse_copies,
@@ -74,7 +74,8 @@ def ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
     # Zeros after each text keep its n-grams from reaching into the next.
     starts = words.offsets + np.arange(len(words.offsets)) * ngram_words
     padded = np.zeros(starts[-1] + ngram_words, np.uint64)
-    padded[np.arange(len(words.ids)) + owners_of(words.offsets) * ngram_words] = hash_strings(words.vocabulary)[words.ids]
+    places = np.arange(len(words.ids)) + owners_of(words.offsets) * ngram_words
+    padded[places] = hash_strings(words.vocabulary)[words.ids]
     hashes = padded[:-ngram_words]
     for step in range(1, ngram_words):
         hashes = scramble(hashes) + padded[step : step - ngram_words]
@@ -101,11 +102,12 @@ def _signatures(docs: DataFrame, ngram_words: int, banding: Banding, seed: int)
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 1 << 20):
             sets = ngram_sets(chunk["text"], ngram_words)
-            digests = pa.array([xxhash.xxh3_128_digest(values) if len(values) else None for values in sets], pa.binary())
-            signed = chunk.drop_columns("text").append_column("digest", digests)
+            digests = [xxhash.xxh3_128_digest(values) if len(values) else None for values in sets]
+            signed = chunk.drop_columns("text").append_column("digest", pa.array(digests, pa.binary()))
             yield signed.append_column("bands", matrix_rows(_band_hashes(sets, banding, seed)))
 
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), *row_key(), F.octet_length("text").alias("size"), "text")
+    size = F.octet_length("text").alias("size")
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), *row_key(), size, valid_text())
     schema = "id bigint, id_hash bigint, text_hash bigint, size int, digest binary, bands array<bigint>"
     return keyed.mapInArrow(sign, schema)
 
@@ -159,10 +161,11 @@ def _classes(
     items = number_items(_signatures(docs, ngram_words, banding, seed))
     nodes = collapse_copies(items)
     candidates = _candidates(nodes, banding)
-    load = F.greatest(F.lit(1 / block_documents), F.col("size") / BLOCK_BYTES)
+    load = F.greatest(F.lit(1 / block_documents), F.least(F.col("size") / BLOCK_BYTES, F.lit(1.0)))
     groups = candidates.select("node", load.alias("load"), F.explode(F.array_distinct("leaders")).alias("group"))
     visiting = candidates.join(plan_visits(groups), "node")
-    members = visiting.join(docs.select(*row_key(), "text"), ROW_KEY).drop(*ROW_KEY, "size").dropDuplicates(["node"])
+    texts = docs.select(*row_key(), valid_text())
+    members = visiting.join(texts, ROW_KEY).drop(*ROW_KEY, "size").dropDuplicates(["node"])
     found = link_tiles(members, partial(_verify, ngram_words=ngram_words, threshold=threshold))
     return link_classes(items.drop("bands", "size"), nodes, found).withColumnRenamed("id", "doc_id")
 
@@ -182,8 +185,8 @@ def jaccard_join(
     reach; it is named after its smallest id, and that one row of it is kept.
 
     A text with fewer words than an n-gram is one n-gram. Null and blank texts link with nothing. Every row is a
-    document, so a repeated row links with its twin; a null id names a class only if no member has another. Other
-    columns are ignored, and no rows give no rows.
+    document, so a repeated row links with its twin; a null id names a class only if no member has another, and an id
+    with unrelated texts may name several. Other columns are ignored, and no rows give no rows.
     """
     classes = _classes(docs, threshold, ngram_words, recall, seed, block_documents)
     return classes.select("doc_id", "class_id", "n_links", "kept")

@@ -98,9 +98,10 @@ def mix_sources(
 
     The one document per source that meets the end of the budget is cut after its last word that fits.
     """
+    key, source_hash = [*ROW_KEY, "source_hash"], F.xxhash64("source").alias("source_hash")
     plan = _plan(docs, weights, share, max_epochs, seed).where(F.col("taken") > 0)
-    takes = materialize(plan.groupBy(*ROW_KEY).agg(F.max("size").alias("size"), F.sum("taken").alias("taken")))
-    chosen = docs.select(whole_row(), *row_key()).join(takes, ROW_KEY).dropDuplicates(ROW_KEY)
+    takes = materialize(plan.select(*ROW_KEY, source_hash, "size", "taken"))
+    chosen = docs.select(whole_row(), *row_key(), source_hash).dropDuplicates(key).join(takes, key)
     epochs = chosen.select("row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("left"))
     text = F.col("row.text")
     text = F.when(F.col("left") < F.col("size"), _first_words(text, F.col("left"))).otherwise(text)

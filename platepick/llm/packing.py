@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platepick.errors import BadArgument
 from platepick.llm.batches import chunks, offsets_of, owners_of
-from platepick.llm.columns import whole_row
+from platepick.llm.columns import valid_text, whole_row
 from platepick.llm.packing_plan import Pattern, plan_packing
 from platepick.llm.tokenizing import ENCODE_BYTES, shared_encoder
 from platepick.operators.ordinals import with_ordinals
@@ -51,7 +51,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

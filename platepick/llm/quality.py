@@ -87,8 +87,8 @@ def estimate_prior(trusted: np.ndarray, web: np.ndarray) -> float:
         return _sigmoid(web @ weights) @ web / len(web) - _sigmoid(-trusted @ weights) @ trusted / len(trusted)
 
     weights = _descend(gradient, trusted.shape[1])
-    cuts = np.sort(trusted @ weights)
-    above_trusted, above_web = (1 - np.searchsorted(np.sort(rows @ weights), cuts) / len(rows) for rows in (trusted, web))
+    ranked = [np.sort(rows @ weights) for rows in (trusted, web)]
+    above_trusted, above_web = (1 - np.searchsorted(scores, ranked[0]) / len(scores) for scores in ranked)
     doubt = sum(math.sqrt(math.log(4 / _PRIOR_RISK) / (2 * len(rows))) for rows in (trusted, web))
     best = np.argmin((above_web + doubt) / above_trusted)
     return float(min(above_web[best] / above_trusted[best], 1.0))

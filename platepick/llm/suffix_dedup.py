@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.errors import BadArgument
+from platepick.functions.arrays import bind
 from platepick.llm.batches import chunks, text_bytes
-from platepick.llm.columns import ROW_KEY, let, row_key, text_or_empty, whole_row
+from platepick.llm.columns import ROW_KEY, row_key, text_or_empty, whole_row
 from platepick.llm.sampling import bounded_sample
 from platepick.llm.sparse_suffixes import anchored_stretches, repeated_spans
 from platepick.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs
@@ -44,6 +45,7 @@ _SAMPLES_PER_SPLITTER = 32
 
 # A finding is a span of a document: a repeat, or, if it has a text, windows that wait for the next pass.
 _FINDING = "id_hash bigint, text_hash bigint, start bigint, end bigint, text binary"
+_SENT = f"{_FINDING}, range bigint, run binary"
 
 
 class _Ranges(NamedTuple):
@@ -53,21 +55,23 @@ class _Ranges(NamedTuple):
     shards: int
     frequent: frozenset[bytes]
 
+    def number_of(self, core: bytes) -> int:
+        """The range that the suffixes with this core go to."""
+        return bisect_right(self.splitters, core) * self.shards + zlib.crc32(core) % self.shards
+
 
 def _slices(docs: DataFrame, length: int) -> DataFrame:
     """The texts in slices that overlap just enough for each window to lie in exactly one."""
 
     def cut(data: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.length(data) - length, F.lit(_SLICE_BYTES))
-        return F.transform(
-            starts,
-            lambda start: F.struct(
-                start.cast("bigint").alias("start"), F.substring(data, start + 1, _SLICE_BYTES + length - 1).alias("text")
-            ),
-        )
+        def piece(start: Column) -> Column:
+            text = F.substring(data, start + 1, _SLICE_BYTES + length - 1)
+            return F.struct(start.cast("bigint").alias("start"), text.alias("text"))
+
+        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(_SLICE_BYTES)), piece)
 
     keyed = docs.where(F.octet_length("text") >= length).select(*row_key(), "text")
-    return keyed.select(*ROW_KEY, F.inline(let(F.col("text").cast("binary"), cut)))
+    return keyed.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), cut)))
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], length: int, core: int) -> Iterator[list[Suffix]]:
@@ -133,7 +137,7 @@ def _deal(suffixes: list[Suffix], length: int, core: int, ranges: _Ranges) -> pa
         if suffix[0] == previous[0] and suffix[1] == previous[1]:
             repeats += [span(*previous), span(*suffix)]
         elif start not in ranges.frequent:
-            runs[bisect_right(ranges.splitters, start) * ranges.shards + zlib.crc32(start) % ranges.shards].append(suffix)
+            runs[ranges.number_of(start)].append(suffix)
         elif core == length:
             repeats.append(span(*suffix))
         else:
@@ -166,7 +170,8 @@ def _sort_and_scan(slices: DataFrame, length: int, core: int, ranges: _Ranges, r
         passing = received.filter(received["run"].is_null()).drop_columns(["range", "run"])
         return pa.concat_tables([_findings(repeated_spans(merged, length, core)).cast(passing.schema), passing])
 
-    runs = slices.mapInArrow(make_runs, f"{_FINDING}, range bigint, run binary")
+    # What a run holds depends on the order of the slices, and a task that is retried must send the same runs.
+    runs = slices.sortWithinPartitions(*ROW_KEY, "start").mapInArrow(make_runs, _SENT)
     with releasing_shuffles(slices.sparkSession):
         return materialize(runs.groupBy("range").applyInArrow(merge, _FINDING))
 
@@ -187,7 +192,7 @@ def _covered(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
             break
         slices, choices = findings.where(F.col("text").isNotNull()).drop("end"), max(choices // 16, 1)
     gathered = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return gathered.select(*ROW_KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    return gathered.select(*ROW_KEY, *[F.sort_array(f"spans.{side}").alias(f"{side}s") for side in ("start", "end")])
 
 
 def _with_gaps(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
@@ -241,10 +246,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, run_suffixes: in
 
         return F.aggregate(F.lit([1, 2, 3]), position, move)
 
-    gaps = F.transform(
-        "gaps",
-        lambda gap: F.struct(to_character_start(gap.low, 1).alias("low"), to_character_start(gap.high, -1).alias("high")),
-    )
-    text = F.when(F.size("gaps") > 1, _text_of(gaps)).otherwise(F.col("row.text"))
+    def narrowed(gap: Column) -> Column:
+        return F.struct(to_character_start(gap.low, 1).alias("low"), to_character_start(gap.high, -1).alias("high"))
+
+    text = F.when(F.size("gaps") > 1, _text_of(F.transform("gaps", narrowed))).otherwise(F.col("row.text"))
     cleaned = F.col("row").withField("text", text).alias("row")
     return _with_gaps(docs, min_bytes, run_suffixes).select(cleaned).select("row.*")

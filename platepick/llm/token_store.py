@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platepick.llm.batches import chunks, list_array, offsets_of
+from platepick.llm.columns import valid_text
 from platepick.llm.running_totals import with_totals_before
 from platepick.llm.tokenizing import ENCODE_BYTES, shared_encoder
 from platepick.sources.scratch import materialize
@@ -53,7 +54,7 @@ def write_token_store(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    ordered.mapInArrow(encode, SCHEMA).write.options(**layout).orc(path)
+    ordered.select("doc_id", valid_text()).mapInArrow(encode, SCHEMA).write.options(**layout).orc(path)
 
 
 def read_token_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

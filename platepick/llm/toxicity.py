@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platepick.llm.batches import Words, chunk_slices, chunks, list_array, owners_of
+from platepick.llm.columns import valid_text
 from platepick.llm.deobfuscation import Decoder, fit_character_model
 from platepick.llm.sampling import bounded_sample, known_labels, with_texts
 from platepick.sources.scratch import materialize
@@ -73,7 +74,7 @@ def _labelled_terms(sample: DataFrame, characters: np.ndarray) -> DataFrame:
             listed = list_array(terms.take(term), np.searchsorted(text, np.arange(len(chunk) + 1)))
             yield chunk.drop_columns("text").append_column("terms", listed)
 
-    texts = sample.select(F.col("doc_id").cast("bigint"), "label", F.make_valid_utf8("text").alias("text"))
+    texts = sample.select(F.col("doc_id").cast("bigint"), "label", valid_text())
     return materialize(texts.mapInArrow(list_terms, "doc_id bigint, label boolean, terms array<string>"))
 
 
@@ -90,7 +91,9 @@ def _fit_noisy_or(
     return chances, float(base)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0
+) -> ToxicityModel:
     """Count the character model on all of ``docs``, and learn the lexicon from ``labels`` (``doc_id``, ``toxic``).
 
     The lexicon is fitted on a sample of at most ``training_rows`` labelled documents. Labels that are null or have
@@ -133,4 +136,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 scores[rows] = 1 - (1 - base_chance) * np.exp(np.bincount(text, harmless[term], rows.stop - rows.start))
             yield pa.array(scores)
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.make_valid_utf8("text")))
+    return docs.withColumn("score", F.arrow_udf(score, "double")(valid_text()))

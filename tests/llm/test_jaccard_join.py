@@ -34,20 +34,22 @@ def expected() -> list[tuple]:
     return classes_of(ids, similar_texts(texts))
 
 
+def heads_of(expected: list[tuple]) -> set[tuple]:
+    return {row for row, (doc_id, class_id, _) in zip(corpus(), expected) if doc_id == class_id}
+
+
 def test_links_and_classes_equal_brute_force_when_groups_span_many_tiles(spark, expected):
     docs = with_clutter(table(spark, DOCUMENTS, corpus()), "id", "node", "digest", "size", "kept")
     found = jaccard_join(docs, block_documents=16).collect()
     assert in_order(row[:3] for row in found) == in_order(expected)
-    named = [row for row in found if row.class_id is not None]
-    assert sorted(row.doc_id for row in named if row.kept) == sorted({row.class_id for row in named})
+    assert in_order(row[:1] for row in found if row.kept) == in_order(row[:1] for row in heads_of(expected))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, expected):
     docs = with_clutter(table(spark, DOCUMENTS, corpus()), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    heads = {row for row, (doc_id, class_id, _) in zip(corpus(), expected) if doc_id == class_id}
-    assert in_order(row[:3] for row in kept.collect()) == in_order(heads)
+    assert in_order(row[:3] for row in kept.collect()) == in_order(heads_of(expected))
 
 
 def test_no_documents(spark):

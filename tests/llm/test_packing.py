@@ -82,7 +82,8 @@ def test_sequences_hold_every_piece_of_odd_documents_once(spark):
     for row in sorted(packed.collect(), key=lambda row: row.offset):
         assert row.offset == loads[row.sequence_id] and row.rank == "clutter"
         loads[row.sequence_id] += row.length
-        found.append((row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist()))
+        ids = sequences[row.sequence_id][row.offset :][: row.length]
+        found.append((row.doc_id, row.piece, row.start, ids.tolist()))
     assert in_order(found) == in_order(expected)
     assert sorted(loads) == list(range(len(loads))) and max(loads.values()) <= capacity
     assert len(loads) <= sum(loads.values()) / capacity + 3
