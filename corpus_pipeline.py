@@ -18,6 +18,9 @@ from platepick.llm.tables import read_table
 from platepick.llm.tokenizing import tokenizer_path
 from platepick.sources.scratch import materialize
 
+# About fifty words. Shorter repeats are mostly set phrases and stock lines, which a text can keep.
+PASSAGE_BYTES = 250
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
@@ -36,7 +39,7 @@ def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every copy of each passage that occurs twice. Documents that then have no word go, as do null texts."""
-    return _recounted(remove_repeats(docs).where(F.col("text").rlike(WORD)))
+    return _recounted(remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(WORD)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
