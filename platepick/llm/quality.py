@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.llm.batches import Words, chunk_slices, matrix_rows, offsets_of, owners_of, text_bytes
+from platepick.llm.descent import descend, sigmoid
 from platepick.llm.sampling import bounded_sample, known_labels, with_texts
 
 TRAINING_ROWS = 20_000
 
 _BYTE_KINDS = [string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*+<=>@[\\]^_`{|}~"]
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-3
+_LEARNING_RATE, _WEIGHT_DECAY = 0.05, 1e-3
 
 # The prior is read where the trusted and the web scores agree best, allowing for chance at this level.
 _PRIOR_RISK = 0.1
@@ -61,19 +62,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.concatenate([_features_of_chunk(texts[rows]) for rows in chunk_slices(texts) or [slice(0, 0)]])
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Adam with a falling rate. The last weight is the intercept, which does not decay."""
-    weights, mean, square = np.zeros((3, size))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
-    return weights
+    """The last weight is the intercept, which does not decay."""
+    return descend(lambda weights: gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0), size, _LEARNING_RATE)
 
 
 def estimate_prior(trusted: np.ndarray, web: np.ndarray) -> float:
@@ -84,7 +75,7 @@ def estimate_prior(trusted: np.ndarray, web: np.ndarray) -> float:
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(web @ weights) @ web / len(web) - _sigmoid(-trusted @ weights) @ trusted / len(trusted)
+        return sigmoid(web @ weights) @ web / len(web) - sigmoid(-trusted @ weights) @ trusted / len(trusted)
 
     weights = _descend(gradient, trusted.shape[1])
     ranked = [np.sort(rows @ weights) for rows in (trusted, web)]
@@ -98,7 +89,7 @@ def minimise_non_negative_risk(trusted: np.ndarray, web: np.ndarray, prior: floa
     """Linear weights under the sigmoid loss. Whenever the risk on bad text is below zero, a step raises it again."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted_scores, web_scores = _sigmoid(trusted @ weights), _sigmoid(web @ weights)
+        trusted_scores, web_scores = sigmoid(trusted @ weights), sigmoid(web @ weights)
         trusted_slope = prior * (trusted_scores * (1 - trusted_scores)) @ trusted / len(trusted)
         bad_slope = (web_scores * (1 - web_scores)) @ web / len(web) - trusted_slope
         bad_risk = web_scores.mean() - prior * trusted_scores.mean()
@@ -127,7 +118,7 @@ class QualityModel(NamedTuple):
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1, higher for better text; 0 for a text without words."""
-        return _sigmoid((features * self.weights).sum(axis=1) + self.intercept) * (features[:, 0] > 0)
+        return sigmoid((features * self.weights).sum(axis=1) + self.intercept) * (features[:, 0] > 0)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0) -> QualityModel:

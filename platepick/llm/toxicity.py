@@ -1,8 +1,8 @@
 """Scoring toxicity on deobfuscated text.
 
-Texts are first restored by ``deobfuscation``. The score is a noisy-OR: each word or word stem of a learned lexicon
-makes a text toxic with a chance of its own. One insult therefore weighs as much in a book as in a line, and no
-amount of harmless text adds up to a high score.
+Texts are first restored by ``deobfuscation``. The score is a logistic model over a lexicon of words and word stems,
+which is learnt from labels in any language. A term can only raise the score, so an insult weighs as much in a book
+as in a line, and no amount of harmless text hides it.
 """
 
 from collections.abc import Iterator
@@ -17,51 +17,75 @@ from pyspark.sql import functions as F
 from platepick.llm.batches import Words, chunk_slices, chunks, list_array, owners_of
 from platepick.llm.columns import valid_text
 from platepick.llm.deobfuscation import Decoder, fit_character_model
+from platepick.llm.descent import descend, sigmoid
 from platepick.llm.sampling import bounded_sample, known_labels, with_texts
 from platepick.sources.scratch import materialize
 
 TRAINING_ROWS = 20_000
 LEXICON_TERMS = 20_000
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = range(4, 9)
 
-# A term is a candidate if it is this many times likelier in a toxic text than in another.
-_LEAST_LIFT = 3
+# A term is a candidate if it is this many times likelier in a toxic text, by this log-likelihood ratio over chance.
+_LEAST_LIFT, _LEAST_EVIDENCE = 3, 8
+_LEARNING_RATE, _SPARSITY, _WEIGHT_DECAY = 0.3, 0.3, 0.1
 
-_ITERATIONS = 100
-
-# While the lexicon is chosen, every term pays this much of the credit it earns. Those that explain nothing drop out.
-_ENTRY_FEE = 0.5
+# Toxic examples tend to pile up insults. Each also counts with this weight as if it had only one of them.
+_LONE_WORD_WEIGHT = 0.1
 
 
 class ToxicityModel(NamedTuple):
-    """Character counts for the decoder, the chance that each term makes a text toxic, and the chance without any."""
+    """Character counts for the decoder, and the terms with their weights; the last weight is the intercept."""
 
     characters: np.ndarray
-    lexicon: dict[str, float]
-    base_chance: float
+    terms: list[str]
+    weights: np.ndarray
+
+
+class _Features(NamedTuple):
+    """For some ``texts``, entries of a ``text`` number, a ``term`` number and a ``value``."""
+
+    texts: int
+    text: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, texts: int, text: np.ndarray, term: np.ndarray, times: np.ndarray) -> "_Features":
+        """Repeating a term adds less each time."""
+        return cls(texts, text, term, np.log2(1 + times))
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The chance that each text is toxic."""
+        return sigmoid(np.bincount(self.text, weights[self.term] * self.value, self.texts) + weights[-1])
+
+    def gradient(self, weights: np.ndarray, labels: np.ndarray | int, importance: np.ndarray | int) -> np.ndarray:
+        """The slope of the logistic loss."""
+        errors = (self.scores(weights) - labels) * importance
+        return np.append(np.bincount(self.term, errors[self.text] * self.value, len(weights) - 1), errors.sum())
 
 
 def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
     """Each word itself, and its stems with a star behind them; null where it is too short for one."""
-    forms = [vocabulary]
+    forms, lengths = [vocabulary], pc.utf8_length(vocabulary)
     for letters in STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, letters), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), letters), stems, None))
+        forms.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
     return forms
 
 
-def _terms_present(restored: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Ascending pairs of a text's number and a term's, each once, and the terms. By default all that occur count."""
-    words = Words.of(restored)
-    forms = _term_forms(words.vocabulary)
+def _count_terms(words: Words, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Ascending pairs of a text's number and a term's, how often each occurs, and the terms; by default all count."""
+    forms, owners, pairs = _term_forms(words.vocabulary), owners_of(words.offsets), []
     terms = pc.unique(pa.concat_arrays(forms)).drop_null() if terms is None else terms
-    owners, pairs = owners_of(words.offsets), []
     for form in forms:
         numbers = pc.fill_null(pc.index_in(form, value_set=terms), -1).to_numpy()[words.ids]
         pairs.append(owners[numbers >= 0] << 32 | numbers[numbers >= 0])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, terms
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times, terms
+
+
+def _features(restored: pa.Array, terms: pa.Array) -> _Features:
+    return _Features.of(len(restored), *_count_terms(Words.of(restored), terms)[:3])
 
 
 def _labelled_terms(sample: DataFrame, characters: np.ndarray) -> DataFrame:
@@ -70,25 +94,42 @@ def _labelled_terms(sample: DataFrame, characters: np.ndarray) -> DataFrame:
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for chunk in chunks(batches):
-            text, term, terms = _terms_present(decoder.restore(chunk["text"]))
-            listed = list_array(terms.take(term), np.searchsorted(text, np.arange(len(chunk) + 1)))
+            text, term, times, terms = _count_terms(Words.of(decoder.restore(chunk["text"])))
+            counted = pa.StructArray.from_arrays([terms.take(term), times], ["term", "times"])
+            listed = list_array(counted, np.searchsorted(text, np.arange(len(chunk) + 1)))
             yield chunk.drop_columns("text").append_column("terms", listed)
 
     texts = sample.select(F.col("doc_id").cast("bigint"), "label", valid_text())
-    return materialize(texts.mapInArrow(list_terms, "doc_id bigint, label boolean, terms array<string>"))
+    schema = "doc_id bigint, label boolean, terms array<struct<term: string, times: bigint>>"
+    return materialize(texts.mapInArrow(list_terms, schema))
+
+
+def _candidates(held: DataFrame, n_toxic: int, n_texts: int) -> DataFrame:
+    """The terms, at most ``LEXICON_TERMS`` of them, that toxic texts hold far more often than chance explains."""
+    counts = held.groupBy("term").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
+    toxic, clean = F.col("toxic") + 0.1, F.col("clean") + 0.1
+    in_toxic, in_clean = toxic / (n_toxic + 1), clean / (n_texts - n_toxic + 1)
+    overall = (toxic + clean) / (n_texts + 2)
+    evidence = toxic * F.log(in_toxic / overall) + clean * F.log(in_clean / overall)
+    telling = counts.where((in_toxic >= _LEAST_LIFT * in_clean) & (evidence >= _LEAST_EVIDENCE))
+    return materialize(telling.orderBy(evidence.desc(), "term").limit(LEXICON_TERMS).select("term"))
 
 
-def _fit_noisy_or(
-    text: np.ndarray, term: np.ndarray, holders: np.ndarray, n_toxic: int, n_texts: int
-) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation over the pairs of a toxic text and a term; other texts only count as ``holders``."""
-    chances, base = np.full(len(holders), 0.5), 0.01
-    for fee in [_ENTRY_FEE] * _ITERATIONS + [0.0] * _ITERATIONS:
-        toxic = 1 - (1 - base) * np.exp(np.bincount(text, np.log1p(-chances)[term], n_toxic))
-        credit = chances * np.bincount(term, 1 / toxic[text], len(holders))
-        chances = np.maximum(credit - fee, 0) / (holders + 0.5)
-        base = ((base / toxic).sum() + 0.01) / (n_texts + 1)
-    return chances, float(base)
+def _fit_weights(examples: _Features, labels: np.ndarray, terms: pa.Array) -> np.ndarray:
+    is_word = ~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False)
+    insults = is_word[examples.term] & labels[examples.text]
+    shares = 1 / np.bincount(examples.text[insults])[examples.text[insults]]
+    lone_importance = _LONE_WORD_WEIGHT * np.bincount(examples.term[insults], shares, len(terms))[is_word]
+    lone_words = _features(terms.filter(is_word), terms)
+    is_term = np.arange(len(terms) + 1) < len(terms)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        slope = examples.gradient(weights, labels, 1) + lone_words.gradient(weights, 1, lone_importance)
+        # One imagined harmless text keeps scores low where there are no examples at all.
+        slope[-1] += sigmoid(weights[-1])
+        return slope + is_term * (_SPARSITY + _WEIGHT_DECAY * weights)
+
+    return descend(gradient, len(is_term), _LEARNING_RATE, lowest=np.where(is_term, 0, -np.inf))
 
 
 def fit_toxicity(
@@ -102,38 +143,33 @@ def fit_toxicity(
     characters = fit_character_model(docs)
     sample = bounded_sample(known_labels(labels, "toxic"), "doc_id", training_rows, seed)
     labelled = _labelled_terms(with_texts(sample, docs), characters)
-    n_texts, n_toxic = labelled.agg(F.count("*"), F.count_if("label")).first()
-
-    held = labelled.select("doc_id", "label", F.explode("terms").alias("term"))
-    counts = held.groupBy("term").agg(F.count("*").alias("holders"), F.count_if("label").alias("toxic"))
-    lift = (F.col("toxic") / (n_toxic + 1)) / ((F.col("holders") - F.col("toxic") + 0.1) / (n_texts - n_toxic + 1))
-    telling = counts.where((F.col("toxic") > 1) & (lift >= _LEAST_LIFT))
-    candidates = telling.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(LEXICON_TERMS)
-    pairs = held.where("label").join(F.broadcast(materialize(candidates)), "term").select("doc_id", "term", "holders")
-    pairs = pairs.toArrow().sort_by([("term", "ascending"), ("doc_id", "ascending")])
+    ids, is_toxic = (column.to_numpy() for column in labelled.drop("terms").toArrow().sort_by("doc_id"))
 
-    terms, first, term = np.unique(pairs["term"].to_numpy(), return_index=True, return_inverse=True)
-    text = np.unique(pairs["doc_id"].to_numpy(), return_inverse=True)[1]
-    chances, base = _fit_noisy_or(text, term, pairs["holders"].to_numpy()[first], n_toxic, n_texts)
-    return ToxicityModel(characters, dict(zip(terms[chances > 0], chances[chances > 0].tolist(), strict=True)), base)
+    held = labelled.select("doc_id", "label", F.inline("terms"))
+    entries = held.join(F.broadcast(_candidates(held, int(is_toxic.sum()), len(ids))), "term").toArrow()
+    entries = entries.sort_by([("term", "ascending"), ("doc_id", "ascending")])
+    term = entries["term"].combine_chunks().dictionary_encode()
+    text = np.searchsorted(ids, entries["doc_id"].to_numpy())
+    examples = _Features.of(len(ids), text, term.indices.to_numpy(), entries["times"].to_numpy())
+    weights = _fit_weights(examples, is_toxic, term.dictionary)
+    used = weights[:-1] > 0
+    return ToxicityModel(characters, term.dictionary.filter(used).to_pylist(), weights[np.append(used, True)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of ``docs``, repeated ones too, with the ``score`` of its whole text (replacing such a column).
 
-    Only the text is looked at. Null and empty texts get the model's base chance. Nothing is shuffled.
+    Only the text is looked at. Null and empty texts score like any other without a term. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        characters, lexicon, base_chance = shared.value
-        decoder, terms = Decoder(characters), pa.array(list(lexicon), pa.string())
-        harmless = np.log1p(-np.array(list(lexicon.values())))
+        characters, terms, weights = shared.value
+        decoder, terms = Decoder(characters), pa.array(terms, pa.string())
         for texts in batches:
             scores = np.empty(len(texts))
             for rows in chunk_slices(texts):
-                text, term, _ = _terms_present(decoder.restore(texts[rows]), terms)
-                scores[rows] = 1 - (1 - base_chance) * np.exp(np.bincount(text, harmless[term], rows.stop - rows.start))
+                scores[rows] = _features(decoder.restore(texts[rows]), terms).scores(weights)
             yield pa.array(scores)
 
     return docs.withColumn("score", F.arrow_udf(score, "double")(valid_text()))

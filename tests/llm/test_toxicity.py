@@ -83,4 +83,4 @@ def test_disguised_insults_are_caught_and_clean_or_odd_texts_left_alone(spark):
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = table(spark, DOCUMENTS, rows)
     scores = [row.score for row in score_toxicity(docs, fit_toxicity(docs, table(spark, LABELS, []))).collect()]
-    assert scores == pytest.approx([0.01] * len(rows))
+    assert scores == pytest.approx([0] * len(rows), abs=0.001)
