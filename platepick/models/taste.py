@@ -120,7 +120,8 @@ class TasteModel:
 
 
 def _seeded_vector(settings: TasteSettings) -> Column:
-    noise = [F.xxhash64(F.lit(settings.seed), F.lit(nth), "id") / 2.0**63 * _START_NOISE for nth in range(settings.rank)]
+    scale = _START_NOISE / 2**63
+    noise = [F.xxhash64(F.lit(settings.seed), F.lit(nth), "id") * scale for nth in range(settings.rank)]
     return F.array(noise[0] + _COMMON_START, *noise[1:])
 
 
@@ -158,8 +159,8 @@ class TrainingSet:
             users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
         objective = Objective(settings.rank, settings.regularisation, settings.nonnegative)
         users, restaurants = factorise(self.entries, users, self._chunking, objective, settings.iterations)
-        named = self.numbers.join(users.union(restaurants), "number")
-        return TasteModel(materialize(named.select("side", "id", "ratings", F.col("vector").alias("factors"))), settings)
+        named = self.numbers.join(users.union(restaurants), "number").withColumnRenamed("vector", "factors")
+        return TasteModel(materialize(named.select("side", "id", "ratings", "factors")), settings)
 
 
 @dataclass(frozen=True)

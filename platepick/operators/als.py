@@ -97,7 +97,8 @@ def _solve_chunk(entries: pa.Table, messages: pa.Table, objective: Objective, ch
     wanted = np.sort((row * chunks + entries["other_chunk"].to_numpy())[~is_split])
     whole, whole_to = np.divmod(wanted[_starts(wanted)], chunks)
     # A part does not know where the other parts' entries lie, so it tells every chunk.
-    split, split_to = np.divmod((np.flatnonzero(is_split[starts])[:, None] * chunks + np.arange(chunks)).ravel(), chunks)
+    split = np.repeat(np.flatnonzero(is_split[starts]), chunks)
+    split_to = np.arange(len(split)) % chunks
     sent = [
         (whole_to, whole, pa.nulls(len(whole), pa.int64()), objective.solve(sums)),
         (split_to, split, pa.repeat(entries["chunk"][0], len(split)), sums),

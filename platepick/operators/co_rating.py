@@ -32,7 +32,8 @@ def _busy_users(ratings: DataFrame) -> list[str]:
 def _shared(one: Column, other: Column, users: int) -> tuple[Column, Column]:
     """How many users two profiles have in common, and the sum of the products of their ratings."""
     products = [one[nth] * other[nth] for nth in range(users)]
-    return sum((each.isNotNull().cast("int") for each in products), F.lit(0)), sum(map(F.zeroifnull, products), F.lit(0))
+    common = sum((each.isNotNull().cast("int") for each in products), F.lit(0))
+    return common, sum(map(F.zeroifnull, products), F.lit(0))
 
 
 def _best_by_profile(items: DataFrame, users: int, k: int) -> DataFrame:

@@ -27,7 +27,10 @@ _DECIMALS = 9
 
 
 def _direction(vector: str) -> Column:
-    return bind(length_of(vector), lambda length: F.transform(vector, lambda part: F.zeroifnull(F.try_divide(part, length))))
+    def scaled(length: Column) -> Column:
+        return F.transform(vector, lambda part: F.zeroifnull(F.try_divide(part, length)))
+
+    return bind(length_of(vector), scaled)
 
 
 def _without_crowds(items: DataFrame, k: int) -> DataFrame:

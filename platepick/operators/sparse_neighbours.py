@@ -38,8 +38,10 @@ _ENTRIES_AT_ONCE = 100_000
 _DECIMALS = 12
 
 
-def sparse_cosine_neighbours(weights: DataFrame, k: int, min_similarity: float, champions: int = CHAMPIONS) -> DataFrame:
-    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and the true ``similarity``."""
+def sparse_cosine_neighbours(
+    weights: DataFrame, k: int, min_similarity: float, champions: int = CHAMPIONS
+) -> DataFrame:
+    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and true ``similarity``."""
     weights = materialize(weights.where(F.col("weight") > 0).select("id", F.xxhash64("term").alias("term"), "weight"))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
     sizes = weights.groupBy("id").agg(length, F.count("*").alias("terms"))
@@ -54,7 +56,8 @@ def sparse_cosine_neighbours(weights: DataFrame, k: int, min_similarity: float,
 def _candidates(units: DataFrame, wanted: int, champions: int) -> DataFrame:
     """Per ``id``, the ``other_id`` of the vectors whose signatures agree best with its own."""
     heaviest = top_per_group(units, ["id"], [highest_first("weight"), "term"], SIGNATURE_TERMS)
-    signatures = heaviest.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("top"))
+    top = F.sort_array(F.collect_list(F.struct("rank", "term", "weight")))
+    signatures = heaviest.groupBy("id").agg(top.alias("top"))
     strong = F.filter("top", lambda entry: (entry.weight >= STRONG_WEIGHT) | (entry.rank <= HEAVIEST_TERMS))
     cells = F.explode(F.transform(strong, lambda entry: F.array(entry.term))).alias("cell")
     placed, found = signatures.select("id", "top.term", "top.weight", cells), []

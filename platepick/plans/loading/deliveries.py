@@ -71,7 +71,7 @@ def refresh_rankings_per_delivery(
     catalog, folder, dump = Catalog(spark, tables), Folder(spark, output), dump or tables
     stored = [each.table for each in LOADED_TYPES if catalog.has(each.table)]
     map_concurrently(spark, lambda name: adopt_stored(catalog, folder, name), stored)
-    names = sorted(name for (name,) in Dump(spark, dump).delivered_files().select(_delivery_name()).distinct().collect())
+    names = sorted(Dump(spark, dump).delivered_files().agg(F.collect_set(_delivery_name())).first()[0])
     if not names:
         return load_delivery(spark, dump, folder.path).limit(0)
     return reduce(DataFrame.union, [load_delivery(spark, dump, folder.path, name) for name in names])

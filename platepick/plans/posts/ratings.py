@@ -111,7 +111,7 @@ def validate_post_ratings(spark: SparkSession, tables: str, output: str | None =
         cleaned, idf = way
         pieces = (words if cleaned else raw_tokens)(F.col("body"), predictor.stop_words)
         rated = predictor.rate(matched.withColumn("tokens", pieces), refit_weights=idf == "refitted")
-        return rated.withColumns({"cleaned": F.lit(cleaned), "idf": F.lit(idf)}).withColumnRenamed("rating", "predicted")
+        return rated.withColumns({"cleaned": F.lit(cleaned), "idf": F.lit(idf), "predicted": F.col("rating")})
 
     rated = reduce(DataFrame.union, map_concurrently(spark, rate, product([True, False], ["saved", "refitted"])))
     labelled = rated.join(catalog.ratings().select(*PAIR, F.col("rating").alias("label")), PAIR)

@@ -69,7 +69,8 @@ class TagMemory:
         unknown = materialize(tags.join(self._matches.read(only=tags), "text", "left_anti"))
         if not unknown.isEmpty():
             self._matches.write(self._index.nearest(unknown))
-        return materialize(posts.join(self._matches.read(only=tags).toDF("tag", "business_id", "name", "distance"), "tag"))
+        matches = self._matches.read(only=tags).toDF("tag", "business_id", "name", "distance")
+        return materialize(posts.join(matches, "tag"))
 
 
 def write_matched_posts(posts: DataFrame, restaurants: DataFrame, folder: Folder) -> DataFrame:

@@ -224,10 +224,11 @@ def recommend_for_one_guest(
         posts = posts.where(F.col("user_id") == (author or _author_of_a_handful(posts)))
     catalog = _prepare(spark, tables, posts, folder)
     model = learn_guest_favourites(folder, folder, reading, grid)
+    posted = F.count("*").alias("posts"), F.avg("rating").alias("post_rating")
     on_the_day = weekday_totals(F.col("checkin_info"))[weekday].alias("checkins")
     described = catalog.restaurants().select("business_id", "name")
     for facts in (
-        read_post_ratings(folder).groupBy("business_id").agg(F.count("*").alias("posts"), F.avg("rating").alias("post_rating")),
+        read_post_ratings(folder).groupBy("business_id").agg(*posted),
         model.side(RESTAURANT).toDF("business_id", "factors").withColumn("rating", _guest_rating(model, "factors")),
         catalog.checkins().select("business_id", on_the_day),
         review_counts(catalog.restaurant_reviews()),

@@ -95,11 +95,14 @@ def test_followed_stream_runs_until_it_is_stopped(spark, town, tmp_path):
 
 
 def test_small_late_batch_does_not_read_or_shuffle_the_whole_table(spark, tmp_path):
+    def review(review_id: int, user: int, stars: int) -> tuple:
+        return review_id, "b000", str(user), Decimal(stars), None, None
+
     inbox, size = Inbox(tmp_path, "reviews"), 30_000
     for first in range(0, 9 * size, size):
-        inbox.deliver("reviews", [(n, "b000", str(n), Decimal(1 + n % 5), None, None) for n in range(first, first + size)])
+        inbox.deliver("reviews", [review(n, user=n, stars=1 + n % 5) for n in range(first, first + size)])
     stream_good_bad_counts(spark, inbox.path, inbox.output, Pace(files_per_batch=1))
-    inbox.deliver("reviews", [(10 * size, "b000", "0", Decimal(5), None, None), (-1, "b000", "5", Decimal(5), None, None)])
+    inbox.deliver("reviews", [review(10 * size, user=0, stars=5), review(-1, user=5, stars=5)])
     with measuring(spark) as rows:
         totals = stream_good_bad_counts(spark, inbox.path, inbox.output)
     assert_rows(totals, [("b000", 162_001, 107_999)])

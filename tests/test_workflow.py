@@ -58,7 +58,7 @@ def test_guest_with_a_short_text_file_of_posts(spark, work, tmp_path, capsys):
 
 def test_opposite_posts_give_different_lists(spark, town, work, tmp_path):
     names = sql_frame(town, "SELECT name FROM restaurants WHERE business_id LIKE 'b00_' ORDER BY business_id").name[:7]
-    texts = sql_frame(town, "SELECT string_agg(text, ' ') AS text FROM ratings WHERE stars IN (2, 5) GROUP BY stars").text
+    texts = sql_frame(town, "SELECT string_agg(text, ' ') FROM ratings WHERE stars IN (2, 5) GROUP BY stars").squeeze()
     lists, rated = [], []
     for flip in (0, 1):
         # The posts are made up for the test, from the words of good and of bad reviews.

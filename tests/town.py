@@ -184,7 +184,8 @@ def _dump_lines(town: _Town) -> list[tuple]:
         record("tip", business_id="b000", user_id="escaped").replace("tip", "t\\" + "u0069p"),
         *[None, "", " \t", "[1]", "7", "{}", '{"type": 5}', lines[0][:-9], lines[0] + " trailing", lines[0]],
     ]
-    return [(10 * nth, "week{}_part{}.json".format(*divmod(town.random.randrange(10), 5)), line) for nth, line in enumerate(lines)]
+    files = [f"week{week}_part{part}.json" for week in range(2) for part in range(5)]
+    return [(10 * nth, town.random.choice(files), line) for nth, line in enumerate(lines)]
 
 
 def town_tables() -> dict[str, list[tuple]]:
