@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from platepick.errors import BadArgument
 from platepick.llm.batches import matrix_rows, scramble
 from platepick.llm.links import (
+    Measure,
     Pairs,
     collapse_copies,
     first_met_in,
     link_classes,
-    link_tiles,
+    link_groups,
     number_items,
     pairs_of,
-    plan_visits,
 )
-from platepick.sources.scratch import materialize
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -101,6 +100,12 @@ def _check_cosines(tile: pa.Table, left: slice, right: slice, hashing: HashTable
     return first_met_in(tile["group"][0].as_py(), hashing.buckets(units), pairs) if len(pairs[0]) else pairs
 
 
+def _near_centroid(nodes: pa.Table, panel: pa.Table, threshold: float) -> np.ndarray:
+    """Angles obey the triangle inequality."""
+    centre = _unit_vectors(panel["vector"]).mean(axis=0)
+    return _unit_vectors(nodes["vector"]) @ centre > math.cos(math.acos(threshold) / 2) * np.linalg.norm(centre) + 1e-9
+
+
 def _digest(vector: Column) -> Column:
     """A 128-bit hash, or null for a vector that has no direction."""
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -131,10 +136,10 @@ def embedding_duplicates(
     items = number_items(vectors.withColumn("digest", _digest(F.col("vector"))))
     nodes = collapse_copies(items)
     hashing = HashTables.for_recall(nodes.count(), threshold, recall, seed)
-    hashed = materialize(nodes.select("node", _buckets(F.col("vector"), hashing).alias("buckets")))
-    groups = hashed.select("node", F.lit(1 / block_vectors).alias("load"), F.explode("buckets").alias("group"))
-    members = nodes.select("node", "copies", "vector").join(plan_visits(groups), "node")
-    found = link_tiles(members, partial(_check_cosines, hashing=hashing, threshold=threshold))
+    groups = _buckets(F.col("vector"), hashing).alias("groups")
+    members = nodes.select("node", "copies", "vector", groups, F.lit(1 / block_vectors).alias("load"))
+    check = partial(_check_cosines, hashing=hashing, threshold=threshold)
+    found = link_groups(members, Measure(check, partial(_near_centroid, threshold=threshold)))
     return link_classes(items.drop("vector"), nodes, found).select(
         F.col("id").alias("vec_id"),
         "n_links",

@@ -2,7 +2,7 @@
 
 Only band hashes are shuffled to find candidates. Each band bucket is named after its smallest node, its *leader*,
 and all buckets of one leader form one group. A text therefore travels once per distinct leader, not once per band or
-partner. Every candidate pair is then verified on its full sets of n-grams.
+partner. Candidates are then verified on their full sets of n-grams, as ``links`` describes.
 """
 
 import math
@@ -22,14 +22,14 @@ from platepick.errors import BadArgument
 from platepick.llm.batches import Words, chunks, hash_strings, matrix_rows, offsets_of, owners_of, scramble
 from platepick.llm.columns import ROW_KEY, row_key, valid_text, whole_row
 from platepick.llm.links import (
+    Measure,
     Pairs,
     collapse_copies,
     first_met_in,
     link_classes,
-    link_tiles,
+    link_groups,
     number_items,
     pairs_of,
-    plan_visits,
 )
 from platepick.sources.scratch import materialize
 
@@ -154,6 +154,16 @@ def _verify(tile: pa.Table, left: slice, right: slice, ngram_words: int, thresho
     return first_met_in(tile["group"][0].as_py(), leaders, pairs_of(similar, left, right))
 
 
+def _near_consensus(nodes: pa.Table, panel: pa.Table, ngram_words: int, threshold: float) -> np.ndarray:
+    """The centre is the set of the n-grams that most of the panel has. One minus the similarity is a metric."""
+    sets, votes = (ngram_sets(rows["text"].combine_chunks(), ngram_words) for rows in (nodes, panel))
+    values, holders = np.unique(np.concatenate(votes), return_counts=True)
+    centre, sizes = pa.array(values[2 * holders > len(panel)]), np.array([len(one) for one in sets])
+    is_shared = pc.is_in(np.concatenate(sets), centre).to_numpy(zero_copy_only=False)
+    shared = np.diff(offsets_of(is_shared)[offsets_of(sizes)])
+    return 1 - shared / (sizes + len(centre) - shared) < (1 - threshold) / 2 - 1e-9
+
+
 def _classes(
     docs: DataFrame, threshold: float, ngram_words: int, recall: float, seed: int, block_documents: int
 ) -> DataFrame:
@@ -162,11 +172,10 @@ def _classes(
     nodes = collapse_copies(items)
     candidates = _candidates(nodes, banding)
     load = F.greatest(F.lit(1 / block_documents), F.least(F.col("size") / BLOCK_BYTES, F.lit(1.0)))
-    groups = candidates.select("node", load.alias("load"), F.explode(F.array_distinct("leaders")).alias("group"))
-    visiting = candidates.join(plan_visits(groups), "node")
-    texts = docs.select(*row_key(), valid_text())
-    members = visiting.join(texts, ROW_KEY).drop(*ROW_KEY, "size").dropDuplicates(["node"])
-    found = link_tiles(members, partial(_verify, ngram_words=ngram_words, threshold=threshold))
+    members = candidates.join(docs.select(*row_key(), valid_text()), ROW_KEY).dropDuplicates(["node"])
+    members = members.withColumns({"load": load, "groups": F.array_distinct("leaders")}).drop(*ROW_KEY, "size")
+    tests = [partial(test, ngram_words=ngram_words, threshold=threshold) for test in (_verify, _near_consensus)]
+    found = link_groups(members, Measure(*tests))
     return link_classes(items.drop("bands", "size"), nodes, found).withColumnRenamed("id", "doc_id")
 
 

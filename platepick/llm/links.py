@@ -3,9 +3,14 @@
 Both near-duplicate operators take these steps. Equal items collapse into one *node*. A group of candidate nodes is
 cut into blocks of bounded size, and each pair of blocks, a *tile*, is checked by one call of the operator's exact
 test. A tile reports one row per linked node: how many links it found, and a root that stands for them all.
+
+Tiles alone would take quadratic time on a crowd of near copies. So each crowd first gets a centre. Its nodes within
+half the linking distance of that centre are a *clique*: the triangle inequality links them all, and they are counted
+without being compared. They still meet every other node of their groups.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.operators.components import connected_components, smallest_linked
+from platepick.operators.ranking import top_per_group
 from platepick.sources.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-# Takes a tile and its two blocks of rows, and gives the linked pairs of row numbers, each with the smaller first.
-FindLinks = Callable[[pa.Table, slice, slice], Pairs]
+# The centre of a crowd is worked out from this many of its nodes. It has no bearing on which links are true.
+_PANEL = 15
+
+
+class Measure(NamedTuple):
+    """An operator's exact test, on tables of nodes.
+
+    ``find_links`` takes a tile and its two blocks of rows, and gives the linked pairs of row numbers, smaller first.
+    ``near_centre`` takes nodes and a panel, and marks those within half the linking distance of the panel's centre.
+    """
+
+    find_links: Callable[[pa.Table, slice, slice], Pairs]
+    near_centre: Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 def _seniority(tie_break: str) -> Column:
@@ -37,17 +54,6 @@ def collapse_copies(items: DataFrame) -> DataFrame:
     return materialize(nodes.select("digest", "copies", "first.*").withColumnRenamed("number", "node"))
 
 
-def plan_visits(memberships: DataFrame) -> DataFrame:
-    """From rows of ``node``, ``group`` and ``load`` (the share of a block that it fills): each node's ``visits``.
-
-    A visit names a group that has other members too, and the number of its blocks.
-    """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks"))
-    shared = materialize(sizes.where(F.col("members") > 1).drop("members"))
-    visits = F.collect_list(F.struct("group", "blocks")).alias("visits")
-    return memberships.join(shared, "group").groupBy("node").agg(visits)
-
-
 def pairs_of(linked: np.ndarray, left: slice, right: slice) -> Pairs:
     """The pairs that a matrix of one block by another marks, without mirror images and self-pairs."""
     first, second = np.nonzero(linked)
@@ -65,25 +71,101 @@ def first_met_in(group: int, groups: np.ndarray, pairs: Pairs) -> Pairs:
     return first[here], second[here]
 
 
-def link_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
-    """``node``, ``n_links`` and ``root`` per tile, for nodes with ``copies``, ``visits`` and what the test needs."""
+def _block(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _numbers_below(count: Column) -> Column:
+    return F.explode(F.slice(F.sequence(F.lit(0), count), 1, count.cast("int")))
+
 
+def _cliques(members: DataFrame, memberships: DataFrame, measure: Measure) -> DataFrame | None:
+    """``node``, ``copies`` and ``clique`` of the nodes close to the centre of a crowd; None if there is no crowd."""
+    sizes = memberships.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1))
+    if crowded.isEmpty():
+        return None
+    # One crowd fills many groups. They all take the name of the group that is the largest for most of their members.
+    largest = F.max(F.struct("blocks", "group")).alias("largest")
+    placed = memberships.join(crowded, "group").groupBy("node").agg(largest, F.collect_list("group").alias("groups"))
+    placed = materialize(placed)
+    crowds = placed.select("largest", F.explode("groups").alias("group")).groupBy("group")
+    crowds = materialize(crowds.agg(F.mode("largest", deterministic=True).alias("crowd")))
+    joining = placed.select("node", "largest.group").join(crowds, "group").select("node", "crowd.*")
+    joined = materialize(members.drop("groups").join(joining, "node"))
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        own, panel = block.filter(block["rank"].is_null()), block.filter(block["rank"].is_valid()).sort_by("rank")
+        near = own.filter(measure.near_centre(own, panel)) if len(own) else own
+        return near.select(["node", "copies", "group"]).rename_columns({"group": "clique"})
+
+    panels = top_per_group(joined, ["group"], [F.xxhash64("node")], _PANEL)
+    panels = panels.withColumn("block", _numbers_below(F.col("blocks")))
+    blocks = joined.withColumn("block", _block("blocks")).unionByName(panels, allowMissingColumns=True)
+    schema = "node bigint, copies bigint, clique bigint"
+    return materialize(blocks.groupBy("group", "block").applyInArrow(near_centre, schema))
+
+
+def _plan_visits(memberships: DataFrame) -> DataFrame:
+    """Each node's ``clique`` and its ``visits``: a group, its block there, and how many blocks that one ``meets``.
+
+    A group's largest clique has the last blocks to itself, and those meet only the blocks before them.
+    """
+    parts = memberships.groupBy("group", "clique").agg(F.count("*").alias("members"), F.sum("load").alias("load"))
+    inner = F.max(F.when(F.col("clique").isNotNull(), F.struct("members", "clique", "load"))).alias("inner")
+    groups = parts.groupBy("group").agg(inner, F.sum("members").alias("members"), F.sum("load").alias("load"))
+    outer_blocks = F.greatest(F.ceil(F.col("load") - F.zeroifnull("inner.load")), F.lit(1))
+    groups = groups.where(F.col("members") > F.coalesce("inner.members", F.lit(1)))
+    groups = materialize(groups.select("group", "inner", outer_blocks.alias("outer")))
+
+    is_inner, inner_blocks = F.col("clique") == F.col("inner.clique"), F.ceil(F.zeroifnull("inner.load"))
+    block = F.when(is_inner, F.col("outer") + _block(inner_blocks)).otherwise(_block("outer"))
+    meets = F.col("outer") + F.when(is_inner, 0).otherwise(inner_blocks)
+    visits = F.collect_list(F.struct("group", block.alias("block"), meets.alias("meets")))
+    return memberships.join(groups, "group").groupBy("node", "clique").agg(visits.alias("visits"))
+
+
+def _link_tiles(members: DataFrame, measure: Measure) -> DataFrame:
     def check(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
         blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
         left = slice(0, int(np.searchsorted(blocks, tile["low"][0].as_py(), "right")))
         right = slice(int(np.searchsorted(blocks, tile["high"][0].as_py())), len(tile))
-        first, second = find_links(tile, left, right)
+        pairs = np.stack(measure.find_links(tile, left, right))
+        if not pairs.size:
+            return pa.table({})
+        cliques, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+        first, second = pairs = pairs[:, ~in_clique[pairs].all(axis=0) | (cliques[pairs[0]] != cliques[pairs[1]])]
         n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-        roots = nodes[smallest_linked(np.stack([first, second]), len(tile))]
+        roots = nodes[smallest_linked(pairs, len(tile))]
         return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
 
     visiting = members.select(*members.drop("visits").columns, F.inline("visits"))
-    dealt = visiting.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = visiting.withColumn("other", _numbers_below(F.col("meets")))
     tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    checked = tiles.drop("other", "blocks").groupBy("group", "low", "high")
-    return materialize(checked.applyInArrow(check, "node bigint, n_links bigint, root bigint"))
+    checked = tiles.drop("other", "meets").groupBy("group", "low", "high")
+    return checked.applyInArrow(check, "node bigint, n_links bigint, root bigint")
+
+
+def link_groups(members: DataFrame, measure: Measure) -> DataFrame:
+    """Rows of ``node``, ``n_links`` and ``root``, several per node, that add up to all links within the groups.
+
+    ``members`` has ``node``, ``copies``, its distinct ``groups``, the ``load`` (the share of a block that it fills)
+    and the columns that the measure needs.
+    """
+    members = materialize(members)
+    memberships = members.select("node", "load", F.explode("groups").alias("group"))
+    cliques = _cliques(members, memberships, measure)
+    if cliques is None:
+        marked = members.withColumn("clique", F.lit(None).cast("bigint"))
+    else:
+        marked = members.join(cliques.drop("copies"), "node", "left")
+    visits = _plan_visits(marked.select("node", "clique", "load", F.explode("groups").alias("group")))
+    links = _link_tiles(members.drop("groups", "load").join(visits, "node"), measure)
+    if cliques is not None:
+        totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("all"), F.min("node").alias("root")))
+        links = links.union(cliques.join(totals, "clique").select("node", F.col("all") - F.col("copies"), "root"))
+    return materialize(links)
 
 
 def link_classes(items: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ def cosine(one: list | None, other: list | None) -> float:
 def test_links_and_components_equal_brute_force(spark):
     dice = np.random.default_rng(0)
     centre, sideways = np.linalg.qr(dice.standard_normal((16, 2)))[0].T
-    vectors = [centre + dice.standard_normal(16) * 0.08 for _ in range(120)] + [centre] * 30
+    vectors = [centre + dice.standard_normal(16) * spread for spread in [0.02, 0.05, 0.08] * 60] + [centre] * 30
     vectors += [math.cos(angle) * -centre + math.sin(angle) * sideways for angle in np.arange(0, 2, 0.3)]
     vectors += [*dice.standard_normal((100, 16)), centre * 1e300, centre * 1e-300, centre[:8], centre[:8] * 3]
     rows = [(int(vec_id), vector.tolist()) for vec_id, vector in zip(dice.permutation(1000), vectors)]
     unusable = [None, [], [0.0] * 16, *([odd, *centre[1:].tolist()] for odd in (None, math.nan, math.inf, -math.inf))]
-    rows += [*enumerate(unusable * 2, 2000), rows[200], (None, centre.tolist()), (None, None)]
+    rows += [*enumerate(unusable * 2, 2000), rows[250], (None, centre.tolist()), (None, None)]
 
     embeddings = with_clutter(table(spark, EMBEDDINGS, rows), "id", "vector", "label", "kept")
     found = embedding_duplicates(embeddings, recall=0.999999, block_vectors=32).collect()

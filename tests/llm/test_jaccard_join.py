@@ -8,6 +8,7 @@ import pytest
 from platepick.errors import BadArgument
 from platepick.llm.jaccard_join import Banding, drop_near_duplicates, jaccard_join, shared_counts
 from tests.llm.corpus import DOCUMENTS, classes_of, in_order, odd_documents, prose, similar_texts, table, with_clutter
+from tests.support import measuring
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -52,6 +53,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, expected):
     assert in_order(row[:3] for row in kept.collect()) == in_order(heads_of(expected))
 
 
+def test_crowd_of_near_copies_is_counted_without_being_paired(spark):
+    rows = [(number, edited(prose(2, 150), 1, number), "web") for number in range(3000)]
+    rows += [(-1, f"{prose(2, 150)} {prose(3, 18)}", "web"), (-2, prose(2, 100), "web")]
+    with measuring(spark) as moved:
+        found = jaccard_join(table(spark, DOCUMENTS, rows), block_documents=8).groupBy("class_id", "n_links").count()
+        assert in_order(found.collect()) == [(-1, 3000, 3001), (-2, 0, 1)]
+    # Tiles of all pairs in even one group would take 3000 * 3000 / 8 rows.
+    assert moved["shuffled"] < 400_000
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(table(spark, DOCUMENTS, [])).count() == 0
 
