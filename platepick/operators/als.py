@@ -1,6 +1,6 @@
 """Alternating least squares on a sparse matrix, exact however the entries are spread.
 
-Each side's entries are dealt into chunks of bounded size. A half-step joins every chunk with the other side's
+Each side's entries are dealt into chunks of even size. A half-step joins every chunk with the other side's
 vectors that it needs, each sent once per chunk, and solves the chunk's rows. A row with too many entries for one
 chunk is split over several. Its parts send their normal sums in place of a vector, and the receivers add them up
 and solve, so the row gets the very vector that one task would have found.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from platepick.operators.ridge import solve_sums, sums_length, sums_of_runs
 from platepick.sources.scratch import materialize
 
-CHUNK_ENTRIES = 500_000
+CHUNK_ENTRIES = 100_000
 MIN_CHUNKS = 4
 
 # A part of a split row fills at most this share of a chunk.
@@ -52,8 +52,8 @@ class Chunking:
 
     @property
     def chunks(self) -> int:
-        """The number of chunks on each side."""
-        return max(math.ceil(self.entries / self.chunk_entries), MIN_CHUNKS)
+        """The number of chunks on each side. It stays below the root of the entries, as all chunks exchange rows."""
+        return max(math.ceil(min(self.entries / self.chunk_entries, math.sqrt(self.entries) / 4)), MIN_CHUNKS)
 
     def place(self, number: Column, key: Column, count: Column, entry_hash: Column) -> Column:
         """Where an entry lies on one side, given the ``number``, ``key`` and ``count`` of entries of its row."""
