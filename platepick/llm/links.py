@@ -9,7 +9,8 @@ half the linking distance of that centre are a *clique*: the triangle inequality
 without being compared. They still meet every other node of their groups.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,12 @@ from platepick.sources.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-# The centre of a crowd is worked out from this many of its nodes. It has no bearing on which links are true.
+# A group of more blocks is a crowd. Its centre, which has no bearing on which links are true, comes from a panel.
+_CROWD_BLOCKS = 4
 _PANEL = 15
 
+_TILE = ["group", "low", "high"]
+
 
 class Measure(NamedTuple):
     """An operator's exact test, on tables of nodes.
@@ -82,7 +86,7 @@ def _numbers_below(count: Column) -> Column:
 def _cliques(members: DataFrame, memberships: DataFrame, measure: Measure) -> DataFrame | None:
     """``node``, ``copies`` and ``clique`` of the nodes close to the centre of a crowd; None if there is no crowd."""
     sizes = memberships.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > 1))
+    crowded = materialize(sizes.where(F.col("blocks") > _CROWD_BLOCKS))
     if crowded.isEmpty():
         return None
     # One crowd fills many groups. They all take the name of the group that is the largest for most of their members.
@@ -125,26 +129,38 @@ def _plan_visits(memberships: DataFrame) -> DataFrame:
     return memberships.join(groups, "group").groupBy("node", "clique").agg(visits.alias("visits"))
 
 
+def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        tiles = np.column_stack([batch[name].to_numpy() for name in _TILE])
+        cuts = np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield tiles[start].tolist(), batch[start:end]
+
+
+def _summarise(tile: pa.Table, pairs: np.ndarray) -> pa.RecordBatch:
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    cliques, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+    first, second = pairs = pairs[:, ~in_clique[pairs].all(axis=0) | (cliques[pairs[0]] != cliques[pairs[1]])]
+    n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+    roots = nodes[smallest_linked(pairs, len(tile))]
+    return pa.record_batch({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
+
+
 def _link_tiles(members: DataFrame, measure: Measure) -> DataFrame:
-    def check(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-        blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-        left = slice(0, int(np.searchsorted(blocks, tile["low"][0].as_py(), "right")))
-        right = slice(int(np.searchsorted(blocks, tile["high"][0].as_py())), len(tile))
-        pairs = np.stack(measure.find_links(tile, left, right))
-        if not pairs.size:
-            return pa.table({})
-        cliques, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
-        first, second = pairs = pairs[:, ~in_clique[pairs].all(axis=0) | (cliques[pairs[0]] != cliques[pairs[1]])]
-        n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-        roots = nodes[smallest_linked(pairs, len(tile))]
-        return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
+    # Most tiles have a few rows, so they come as one sorted stream and not as a call each.
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, low, high), parts in groupby(_tile_parts(batches), lambda part: part[0]):
+            tile = pa.Table.from_batches([rows for _, rows in parts])
+            left_end, right_start = np.searchsorted(tile["block"].to_numpy(), [low + 1, high]).tolist()
+            pairs = measure.find_links(tile, slice(0, left_end), slice(right_start, len(tile)))
+            if len(pairs[0]):
+                yield _summarise(tile, np.stack(pairs))
 
     visiting = members.select(*members.drop("visits").columns, F.inline("visits"))
     dealt = visiting.withColumn("other", _numbers_below(F.col("meets")))
     tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    checked = tiles.drop("other", "meets").groupBy("group", "low", "high")
-    return checked.applyInArrow(check, "node bigint, n_links bigint, root bigint")
+    ordered = tiles.drop("other", "meets").repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+    return ordered.mapInArrow(check, "node bigint, n_links bigint, root bigint")
 
 
 def link_groups(members: DataFrame, measure: Measure) -> DataFrame:
