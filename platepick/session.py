@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A name that is repeated within a JSON object takes its last value instead of spoiling the line.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows with long texts would otherwise reach Python in batches of four times this size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 CONCURRENT_ACTIONS = 4
