@@ -29,11 +29,14 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows of at most ``chunk_bytes`` plus one text, so that working memory does not follow the batch."""
     starts = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1)).tolist()
-    return [slice(low, high) for low, high in pairwise([*cuts, len(texts)])]
+    for low, high in pairwise([*cuts, len(texts)]):
+        yield slice(low, high)
+        # Python workers outlive their tasks, and Arrow would hold on to all the memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     The kinds are words with capitals, digits, stops, exclamations or symbols; words in capitals, without letters,
     short or long; words that repeat the last, the last but one or any earlier word; and ends of lines.
     """
-    return np.concatenate([_features_of_chunk(texts[rows]) for rows in chunk_slices(texts) or [slice(0, 0)]])
+    parts = [_features_of_chunk(texts[rows]) for rows in chunk_slices(texts)]
+    return np.concatenate(parts) if parts else _features_of_chunk(texts)
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:

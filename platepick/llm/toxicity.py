@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platepick.llm.batches import Words, chunk_slices, chunks, list_array, owners_of
+from platepick.llm.batches import CHUNK_BYTES, Words, chunk_slices, chunks, list_array, owners_of
 from platepick.llm.columns import valid_text
 from platepick.llm.deobfuscation import Decoder, fit_character_model
 from platepick.llm.descent import descend, sigmoid
@@ -93,7 +93,7 @@ def _labelled_terms(sample: DataFrame, characters: np.ndarray) -> DataFrame:
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES // len(STEM_LETTERS)):
             text, term, times, terms = _count_terms(Words.of(decoder.restore(chunk["text"])))
             counted = pa.StructArray.from_arrays([terms.take(term), times], ["term", "times"])
             listed = list_array(counted, np.searchsorted(text, np.arange(len(chunk) + 1)))
