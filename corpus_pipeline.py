@@ -2,11 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return rows with the columns of ``documents``.
+
+    python corpus_pipeline.py run <tables> --save <folder>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platepick.cli import main
 from platepick.llm.columns import WORD
 from platepick.llm.jaccard_join import drop_near_duplicates
 from platepick.llm.mixing import mix_sources
@@ -68,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
