@@ -20,6 +20,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Rows with long texts would otherwise reach Python in batches of four times this size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A look-up of up to this many key buckets skips Parquet pages, and not only whole row groups.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
 }
 
 CONCURRENT_ACTIONS = 4
@@ -39,6 +41,8 @@ def create_session(app_name: str = "platepick", settings: Mapping[str, str] | No
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Iterative and streaming jobs come back to more generated classes than the 100 that Spark keeps.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

@@ -8,6 +8,7 @@ first file. Within a file or table the later line wins.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from hashlib import blake2b
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from platepick.operators.partitions import spread
 from platepick.session import configure
 from platepick.sources import files
 from platepick.sources.schemas import ARRIVAL, KEYS, SCHEMAS
-from platepick.sources.text_lines import delivery_of, with_line_ids, with_origin
+from platepick.sources.text_lines import TIME_DIGITS, delivery_of, with_line_ids, with_origin
 
 ORIGIN = [*ARRIVAL, "file_name"]
 DELIVERED_FILE = ["delivery", "file_name"]
@@ -187,9 +188,11 @@ class Dump:
         self._arrival: str | None = None
 
     def arrival(self) -> Column:
-        """The delivery of the dump's first file. It is looked up again only as long as there is none."""
+        """The dump as one delivery, dated by its first file. It is looked up again only as long as there is none."""
         if self._arrival is None:
-            self._arrival = files.listing(self.spark, self.path).agg(F.min(delivery_of(F.col("_metadata")))).first()[0]
+            written, path = files.first_written(self.spark, self.path)
+            if written is not None:
+                self._arrival = f"{written:0{TIME_DIGITS}d} {blake2b(path.encode(), digest_size=8).hexdigest()}"
         return F.lit(self._arrival).cast("string")
 
     def lines(self, file_names: list[str] | None = None) -> DataFrame:

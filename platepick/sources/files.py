@@ -35,6 +35,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}#{listing(spark, path).selectExpr(digest).first()[0]}"
 
 
+def first_written(spark: SparkSession, path: str) -> tuple[int | None, str]:
+    """The time in milliseconds of the oldest data file at a path, if there is one, and the path in full."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return status.getModificationTime(), status.getPath().toString()
+    oldest = listing(spark, path).selectExpr("unix_millis(min(_metadata.file_modification_time))")
+    return oldest.first()[0], status.getPath().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -87,9 +87,13 @@ class AppendTable:
         return stored.join(wanted, self.keys, "left_semi")
 
     def _store(self, rows: DataFrame, path: str, is_large: bool) -> None:
-        """Large segments are worth a shuffle that leaves each bucket in one file, unless it is too large for one."""
+        """Large segments are worth a shuffle that gives each file a few unbroken ranges of buckets."""
+        if self.keys and is_large:
+            ranges = int(self.dataset.spark.conf.get("spark.sql.shuffle.partitions"))
+            ranged = rows.withColumn("_range", F.floor(F.col(_BUCKET) * (ranges / BUCKETS)))
+            rows = ranged.hint("rebalance", "_range").drop("_range")
         if self.keys:
-            rows = (rows.hint("rebalance", _BUCKET) if is_large else rows).sortWithinPartitions(_BUCKET)
+            rows = rows.sortWithinPartitions(_BUCKET)
         writer = rows.withColumns(self._folders).write.partitionBy(*self._folders)
         writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
 

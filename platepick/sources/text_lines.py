@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from platepick.operators.ordinals import with_ordinals
 from platepick.sources.schemas import ARRIVAL
 
+TIME_DIGITS = 15
+
 _ROW_BITS = 32
 _SMALLEST_SPLIT_BITS = 9
 
 
 def delivery_of(file: Column) -> Column:
     """A text that orders files by modification time and then by name, and tells apart those that share both."""
-    arrived = F.lpad(F.unix_millis(file.file_modification_time).cast("string"), 15, "0")
+    arrived = F.lpad(F.unix_millis(file.file_modification_time).cast("string"), TIME_DIGITS, "0")
     return F.concat_ws(" ", arrived, file.file_name, F.hex(F.xxhash64(file.file_path, file.file_size)))
 
 

@@ -15,7 +15,7 @@ from platepick.sources.labeled_vectors import read_labeled_vectors
 from platepick.sources.scratch import checkpoint_root, materialize, scratch_scope
 from platepick.sources.tables import SEGMENTS_PER_MERGE, KeyedTable, catch_up
 from platepick.sources.text_lines import read_post_lines
-from tests.support import assert_rows, read_listing, table_of, write_lines
+from tests.support import assert_rows, measuring, read_listing, table_of, write_lines
 
 
 @pytest.fixture
@@ -68,6 +68,15 @@ def test_upserts_and_their_totals_stay_right_while_segments_merge(spark, folder)
     assert_rows(table.read(), expected.values())
 
 
+def test_changes_of_some_dozen_keys_read_only_their_pages(spark, folder):
+    table, size = KeyedTable(folder["rows"], ["id"]), 2_000_000
+    table.replace(spark.range(size).withColumn("value", F.lit(1)))
+    table.write(spark.range(0, size, size // 50).withColumn("value", F.lit(2)))
+    with measuring(spark) as rows:
+        assert_rows(table.changes(1, ["value"]).groupBy("value", "sign").count(), [(1, -1, 50), (2, 1, 50)])
+    assert 0 < rows["read"] < size / 5 and rows["shuffled"] < 5000
+
+
 def test_changes_since_an_unknown_version_are_refused(spark, folder):
     table = KeyedTable(folder["rows"], ["id"])
     table.write(spark.range(1).withColumn("value", F.lit(1)))
