@@ -2,7 +2,7 @@
 
 The source is a character language model counted on the plain words of the whole corpus. The channel may write a
 letter as a look-alike, repeat it, or put a separator behind it. Viterbi decoding finds the likeliest plain text in
-the lattice of all readings. A word of letters alone, none of them tripled, has one reading and needs no search.
+the lattice of all readings. A word of letters alone, with at most one of them doubled, is taken as written.
 """
 
 import math
@@ -186,9 +186,8 @@ class Decoder:
         vocabulary = words.vocabulary
         characters, offsets = _code_points(vocabulary)
         owners = owners_of(offsets)
-        tripled = (characters[2:] == characters[1:-1]) & (characters[2:] == characters[:-2])
-        unusual = _has_non_letter(vocabulary)
-        unusual[owners[2:][tripled & (owners[2:] == owners[:-2])]] = True
+        repeats = owners[1:][(characters[1:] == characters[:-1]) & (owners[1:] == owners[:-1])]
+        unusual = _has_non_letter(vocabulary) | (np.bincount(repeats, minlength=len(vocabulary)) > 1)
         written = vocabulary.filter(unusual)
         # Numbers, rules of dashes and scripts without case are not disguised words.
         literal = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_pylist()

@@ -28,6 +28,7 @@ DISGUISES = {
     "buf\u200bfoon": "buffoon",
     "b*ffoon": "buffoon",
     "looooout": "lout",
+    "nniittwwiitt": "nitwit",
     "buuuffffooooon": "buffoon",
     "a l o u t": "a lout",
     "lout/buffoon": "lout buffoon",
