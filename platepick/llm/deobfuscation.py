@@ -84,11 +84,20 @@ def _has_non_letter(strings: pa.Array) -> np.ndarray:
     return found
 
 
+def _repeats(strings: pa.Array) -> np.ndarray:
+    """How many characters of each string equal the one before."""
+    characters, offsets = _code_points(strings)
+    owners = owners_of(offsets)
+    is_repeat = (characters[1:] == characters[:-1]) & (owners[1:] == owners[:-1])
+    return np.bincount(owners[1:][is_repeat], minlength=len(strings))
+
+
 def count_ngrams(portions: Iterable[pa.Array]) -> np.ndarray:
     """The table of counts of the character n-grams, up to ``ORDER``, in the plain words of some arrays of texts."""
     counts = np.zeros(1 << SLOT_BITS)
     for words in map(_bare_words, portions):
-        plain = ~_has_non_letter(words.vocabulary)
+        # A stretched word that was counted would vouch for its own spelling.
+        plain = ~_has_non_letter(words.vocabulary) & (_repeats(words.vocabulary) <= 2)
         padded = pc.binary_join_element_wise(_WORD_START, words.vocabulary.filter(plain).cast(pa.string()), _END, "")
         characters, offsets = _code_points(padded)
         weights = np.repeat(np.bincount(words.ids, minlength=len(plain))[plain].astype(np.float64), np.diff(offsets))
@@ -184,10 +193,7 @@ class Decoder:
         """Each text as lower-case words of letters, with spaces for everything else. Null becomes empty."""
         words = _gather_spaced_letters(_bare_words(texts))
         vocabulary = words.vocabulary
-        characters, offsets = _code_points(vocabulary)
-        owners = owners_of(offsets)
-        repeats = owners[1:][(characters[1:] == characters[:-1]) & (owners[1:] == owners[:-1])]
-        unusual = _has_non_letter(vocabulary) | (np.bincount(repeats, minlength=len(vocabulary)) > 1)
+        unusual = _has_non_letter(vocabulary) | (_repeats(vocabulary) > 1)
         written = vocabulary.filter(unusual)
         # Numbers, rules of dashes and scripts without case are not disguised words.
         literal = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_pylist()
