@@ -1,14 +1,17 @@
-"""Undoing leetspeak, spaced-out letters and stretched letters with a noisy-channel model.
+"""Undoing leetspeak, borrowed letters, spacing and stretched letters with a noisy-channel model.
 
 The source is a character language model counted on the plain words of the whole corpus. The channel may write a
 letter as a look-alike, repeat it, or put a separator behind it. Viterbi decoding finds the likeliest plain text in
-the lattice of all readings. A word of letters alone, with at most one of them doubled, is taken as written.
+the lattice of all readings.
+
+Any space may cut a word in two, and any doubled letter may be one too many, but few are. These places are weighed
+for a whole batch at once, and only those where the other reading beats the channel's cost get a lattice.
 """
 
 import math
 import unicodedata
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, reduce
 from itertools import groupby
 
 import numpy as np
@@ -47,20 +50,33 @@ LOOK_ALIKES = {
     "*": "aeiou",
 }
 
+# Cyrillic and Greek letters, and the Latin ones that they pass for.
+BORROWED_LETTERS = {
+    **dict(zip("авекмнорстухѕіј", "abekmhopctyxsij", strict=True)),
+    **dict(zip("αβεικνορτυχ", "abeikvoptux", strict=True)),
+}
+
 # Costs of the channel, as negative natural logarithms of chances.
 LOOK_ALIKE_COST = 1.5
 STRETCH_COST = 1.0
 SEPARATOR_COST = 1.0
 LITERAL_COST = 5.0
 
+# A disguise that leaves ordinary-looking words, by one doubled letter or by a space between longer pieces.
+SLIP_COST = 8.0
+
 _START, _END = "\x02", "\x03"
-_WORD_START = _START * (ORDER - 1)
+_WORD_START, _WORD_END = _START * (ORDER - 1), _END * (ORDER - 1)
+_GAP = "\t"
 _FACTOR, _MASK = 0x9E3779B97F4A7C15, 2**64 - 1
 _BACKOFF = 2.0
 _UNSEEN = 1e-4
 _LETTER = r"\p{L}\p{M}"
 _SPACED_LETTERS = 3
 
+# Circled, full-width and mathematical forms of the Latin letters.
+_STYLED = r"\x{24B6}-\x{24E9}\x{FF41}-\x{FF5A}\x{1D400}-\x{1D6A3}"
+
 
 def _bare_words(texts: pa.Array) -> Words:
     """Lower-cased words without the punctuation around them."""
@@ -84,6 +100,30 @@ def _has_non_letter(strings: pa.Array) -> np.ndarray:
     return found
 
 
+def _has_borrowed_letter(strings: pa.Array) -> np.ndarray:
+    """Whether a word has a styled letter, or a look-alike from another script next to a Latin letter."""
+    borrowed = f"[{''.join(BORROWED_LETTERS)}]"
+    return _matches(strings, f"[{_STYLED}]|[a-z]{borrowed}|{borrowed}[a-z]")
+
+
+def _padded(words: pa.Array, end: str) -> pa.Array:
+    return pc.binary_join_element_wise(_WORD_START, words.cast(pa.string()), end, "")
+
+
+def _distinct_slices(strings: pa.Array, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slices as rows of code points, and each string's row."""
+    slices = pc.utf8_slice_codeunits(strings, start, stop).dictionary_encode()
+    return _code_points(slices.dictionary)[0].reshape(-1, stop - start), slices.indices.to_numpy().astype(np.int64)
+
+
+def _extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    return (hashes + characters) * np.uint64(_FACTOR)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def _repeats(strings: pa.Array) -> np.ndarray:
     """How many characters of each string equal the one before."""
     characters, offsets = _code_points(strings)
@@ -96,30 +136,33 @@ def count_ngrams(portions: Iterable[pa.Array]) -> np.ndarray:
     """The table of counts of the character n-grams, up to ``ORDER``, in the plain words of some arrays of texts."""
     counts = np.zeros(1 << SLOT_BITS)
     for words in map(_bare_words, portions):
-        # A stretched word that was counted would vouch for its own spelling.
-        plain = ~_has_non_letter(words.vocabulary) & (_repeats(words.vocabulary) <= 2)
-        padded = pc.binary_join_element_wise(_WORD_START, words.vocabulary.filter(plain).cast(pa.string()), _END, "")
-        characters, offsets = _code_points(padded)
+        # A disguised word that was counted would vouch for its own spelling.
+        vocabulary = words.vocabulary
+        plain = ~_has_non_letter(vocabulary) & ~_has_borrowed_letter(vocabulary) & (_repeats(vocabulary) <= 2)
+        characters, offsets = _code_points(_padded(vocabulary.filter(plain), _END))
         weights = np.repeat(np.bincount(words.ids, minlength=len(plain))[plain].astype(np.float64), np.diff(offsets))
         counts[0] += weights[characters != ord(_START)].sum()
         # Of the padding only its last character counts, as the context of a word's first letter.
         weights[offsets[:-1, None] + np.arange(ORDER - 2)] = 0
         hashes = np.zeros(len(characters), np.uint64)
         for _ in range(ORDER):
-            hashes = (np.roll(hashes, 1) + characters) * np.uint64(_FACTOR)
-            np.add.at(counts, (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64), weights)
+            hashes = _extended(np.roll(hashes, 1), characters)
+            np.add.at(counts, _slots(hashes), weights)
     return counts
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """``count_ngrams`` over every text. Tasks add up their own tables, so only slots that are in use travel."""
+    """``count_ngrams`` over every text. Tasks add up their own tables, so only slots that are in use travel.
+
+    An n-gram that the whole corpus has only once counts as unseen, or a misspelt word would vouch for itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = count_ngrams(chunk["text"] for chunk in chunks(batches))
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     counted = docs.select(valid_text()).mapInArrow(count, "slot bigint, count double")
-    totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+    totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).where(F.col("count") > 1).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.float32)
     counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
     return counts
@@ -127,9 +170,16 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
 def _readings(character: str, times: int) -> list[tuple[str, float]]:
     """What a run of one character may have been, with the cost of the channel. A space ends a word."""
+    if character == _GAP:
+        return [("", SLIP_COST), (" ", 0.0)]
+    unstyled = unicodedata.normalize("NFKC", character).lower()
+    if len(unstyled) == 1 and "a" <= unstyled <= "z":
+        character = unstyled
     if unicodedata.category(character)[0] in "LM":
         shorter = [(character * kept, STRETCH_COST * (1 if times > 2 else 3)) for kept in range(1, min(times, 3))]
-        return [(character * times, 0.0), *shorter] if times <= 4 else shorter
+        readings = [(character * times, 0.0), *shorter] if times <= 4 else shorter
+        latin = _readings(BORROWED_LETTERS[character], times) if character in BORROWED_LETTERS else []
+        return readings + [(reading, cost + LOOK_ALIKE_COST) for reading, cost in latin]
     letters = LOOK_ALIKES.get(character, "")
     readings = [(letter, LOOK_ALIKE_COST + STRETCH_COST * (times > 1)) for letter in letters]
     if times > 1:
@@ -189,30 +239,80 @@ class Decoder:
             backwards.append(reading)
         return "".join(reversed(backwards)).strip()
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """Each text as lower-case words of letters, with spaces for everything else. Null becomes empty."""
-        words = _gather_spaced_letters(_bare_words(texts))
-        vocabulary = words.vocabulary
-        unusual = _has_non_letter(vocabulary) | (_repeats(vocabulary) > 1)
+    def _costs(self, ngrams: np.ndarray) -> np.ndarray:
+        """The negative logarithm of ``chance`` for many rows of ``ORDER`` code points at once."""
+        chances = np.full(len(ngrams), _UNSEEN)
+        for start in range(ORDER - 1, -1, -1):
+            context = reduce(_extended, ngrams.T[start:-1], np.zeros(1, np.uint64))
+            seen, followed = self._counts[_slots(context)], self._counts[_slots(_extended(context, ngrams[:, -1]))]
+            chances = (np.minimum(followed, seen) + _BACKOFF * chances) / (seen + _BACKOFF)
+        return -np.log(chances)
+
+    def _onward_costs(self, contexts: np.ndarray, heads: np.ndarray, with_end: bool = True) -> np.ndarray:
+        """The cost of all that a context has a bearing on: the next ``ORDER - 1`` characters, up to a word's end."""
+        line = np.vstack([part.T for part in np.broadcast_arrays(contexts, heads)]).T
+        ngrams = (line[:, at : at + ORDER] for at in range(ORDER - 1))
+        return sum(self._costs(ngram) * (ngram[:, -2 if with_end else -1] != ord(_END)) for ngram in ngrams)
+
+    def _has_odd_double(self, words: pa.Array) -> np.ndarray:
+        """Whether a word is likelier, by more than ``SLIP_COST``, without one of its doubled letters."""
+        characters, offsets = _code_points(_padded(words, _WORD_END))
+        doubles = np.flatnonzero((characters[1:] == characters[:-1]) & (characters[1:] > ord(_END))) + 1
+        around = characters[doubles[:, None] + np.arange(1 - ORDER, ORDER)]
+        as_written = self._costs(around[:, :ORDER]) + self._onward_costs(around[:, 1:ORDER], around[:, ORDER:])
+        gains = as_written - self._onward_costs(around[:, : ORDER - 1], around[:, ORDER:])
+        return np.bincount(owners_of(offsets)[doubles[gains > SLIP_COST]], minlength=len(words)) > 0
+
+    def _gap_gains(self, words: Words) -> np.ndarray:
+        """What joining each word to the one before would save. Its end is free, since the next gap may close too."""
+        padded = _padded(words.vocabulary, _WORD_END)
+        heads, head_of = _distinct_slices(padded, ORDER - 1, 2 * (ORDER - 1))
+        tails, tail_of = _distinct_slices(padded, 2 * (1 - ORDER), 1 - ORDER)
+        gaps = pa.array(tail_of[np.roll(words.ids, 1)] << 32 | head_of[words.ids]).dictionary_encode()
+        tail, head = gaps.dictionary.to_numpy() >> 32, gaps.dictionary.to_numpy() & 0xFFFFFFFF
+        start, end = (np.full((1, ORDER - 1), ord(mark), np.uint32) for mark in (_START, _END))
+        as_written = self._onward_costs(tails, end)[tail] + self._onward_costs(start, heads)[head]
+        return (as_written - self._onward_costs(tails[tail], heads[head], with_end=False))[gaps.indices.to_numpy()]
+
+    def _follows_odd_gap(self, words: Words) -> np.ndarray:
+        """Whether the gap before a word gets a lattice. Gaps that one context spans get it together or not at all."""
+        is_piece = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)[words.ids]
+        letters = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
+        may_close = np.append(is_piece & np.roll(is_piece, 1) & (letters + np.roll(letters, 1) > 2), False)
+        may_close[words.offsets] = False
+        may_close = may_close[:-1]
+        chain = np.cumsum(~may_close | (np.roll(letters, 1) >= ORDER - 1))
+        return may_close & np.isin(chain, chain[may_close & (self._gap_gains(words) > SLIP_COST)])
+
+    def _read_words(self, vocabulary: pa.Array) -> pa.Array:
+        repeats = _repeats(vocabulary)
+        unusual = _has_non_letter(vocabulary) | _has_borrowed_letter(vocabulary) | (repeats > 1)
+        unusual[repeats == 1] |= self._has_odd_double(vocabulary.filter(repeats == 1))
         written = vocabulary.filter(unusual)
         # Numbers, rules of dashes and scripts without case are not disguised words.
         literal = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_pylist()
-        read = zip(written.to_pylist(), literal, _matches(written, r"\p{Ll}"), strict=True)
+        read = zip(written.to_pylist(), literal, _matches(written, rf"[\p{{Ll}}{_STYLED}]"), strict=True)
         read = pa.array([self.decode(word) if cased else plain for word, plain, cased in read], vocabulary.type)
-        restored = pc.replace_with_mask(vocabulary, pa.array(unusual), read).take(words.ids)
-        return pc.binary_join(list_array(restored.cast(pa.string()), words.offsets), " ")
+        return pc.replace_with_mask(vocabulary, pa.array(unusual), read)
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """Each text as lower-case words of letters, with spaces for everything else. Null becomes empty."""
+        words = _bare_words(texts)
+        single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.ids]
+        words = _gather(words, single & np.roll(single, 1), _SPACED_LETTERS, " ".join)
+        words = words._replace(vocabulary=self._read_words(words.vocabulary))
+        words = _gather(words, self._follows_odd_gap(words), 2, lambda pieces: self.decode(_GAP.join(pieces)))
+        return pc.binary_join(list_array(words.vocabulary.take(words.ids).cast(pa.string()), words.offsets), " ")
 
 
-def _gather_spaced_letters(words: Words) -> Words:
-    """Make one word of each run of single characters, so that the decoder weighs the spaces within it."""
-    single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.ids]
-    continues = np.append(single & np.roll(single, 1), False)
+def _gather(words: Words, continues: np.ndarray, fewest: int, read: Callable[[list[str]], str]) -> Words:
+    """``read`` as one word each run of at least ``fewest`` words of a text that each ``continues`` the one before."""
+    continues = np.append(continues, False)
     continues[words.offsets] = False
-    bounds = np.flatnonzero(~continues)
-    long = np.flatnonzero(np.diff(bounds) >= _SPACED_LETTERS)
-    ids, kept, runs = words.ids.copy(), np.ones(len(single), bool), []
-    for low, high in zip(bounds[long].tolist(), bounds[long + 1].tolist(), strict=True):
-        ids[low], kept[low + 1 : high] = len(words.vocabulary) + len(runs), False
-        runs.append(" ".join(words.vocabulary.take(words.ids[low:high]).to_pylist()))
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array(runs, words.vocabulary.type)])
+    lengths = np.diff(np.flatnonzero(~continues))
+    gathered = np.repeat(lengths >= fewest, lengths)
+    runs = list_array(words.vocabulary.take(words.ids[gathered]), offsets_of(lengths[lengths >= fewest]))
+    ids, kept = words.ids.copy(), ~(gathered & continues[:-1])
+    ids[gathered & kept] = len(words.vocabulary) + np.arange(len(runs))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array(map(read, runs.to_pylist()), words.vocabulary.type)])
     return Words(vocabulary, ids[kept], offsets_of(kept)[words.offsets])

@@ -4,10 +4,12 @@ The insults and their corrupted spellings are made up for these tests.
 """
 
 import math
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from platepick.llm import deobfuscation
 from platepick.llm.deobfuscation import Decoder, count_ngrams
@@ -32,6 +34,16 @@ DISGUISES = {
     "buuuffffooooon": "buffoon",
     "a l o u t": "a lout",
     "lout/buffoon": "lout buffoon",
+    "nit wit": "nitwit",
+    "us el ess": "useless",
+    "buf f00n": "buffoon",
+    "nittwit": "nitwit",
+    "louut": "lout",
+    "l\u043eut": "lout",
+    "n\u03b9tw\u03b9t": "nitwit",
+    "ｌｏｕｔ": "lout",
+    "𝐋𝐎𝐔𝐓": "lout",
+    "ⓛⓞⓤⓣ": "lout",
 }
 
 
@@ -56,7 +68,7 @@ def test_chances_after_a_context_add_up_to_one(decoder):
         assert sum(decoder.chance(context, character) for character in alphabet) == pytest.approx(1, abs=0.01)
 
 
-@pytest.mark.parametrize("written", ["n1tw1t", "k4-m1", "d3nnn0r", "9*r.b@", "1$$1"])
+@pytest.mark.parametrize("written", ["n1tw1t", "k4-m1", "d3nnn0r", "9*r.b@", "1$$1", "ni\ttw\tit", "l\u043eu\u0442"])
 def test_viterbi_finds_the_cheapest_of_all_paths(decoder, written):
     def cost(path: tuple) -> float:
         words = [f"\x02\x02\x02{word}\x03" for word in "".join(reading for reading, _ in path).split()]
@@ -67,6 +79,31 @@ def test_viterbi_finds_the_cheapest_of_all_paths(decoder, written):
     assert decoder.decode(written) == "".join(reading for reading, _ in min(product(*lattice), key=cost)).strip()
 
 
+def test_weighing_in_bulk_agrees_with_a_lattice_at_every_gap_and_doubled_letter(decoder):
+    words = [*INSULTS, *prose(2, 150).split()]
+    pairs = [*pairwise(words), *((word[:at], word[at:]) for word in words for at in range(1, len(word)))]
+    pairs = [pair for pair in pairs if len("".join(pair)) > 2 and all(a != b for a, b in pairwise(" ".join(pair)))]
+    restored = decoder.restore(pa.array(map(" ".join, pairs))).to_pylist()
+    assert restored == [decoder.decode("\t".join(pair)) for pair in pairs]
+    assert 0 < sum(" " in text for text in restored) < len(pairs)
+
+    doubled = [word[: at + 1] + word[at:] for word in ("nitwit", "lout", "kamisu") for at in range(len(word))]
+    assert decoder.restore(pa.array(doubled)).to_pylist() == [decoder.decode(word) for word in doubled]
+
+
+def test_words_that_the_corpus_knows_are_not_joined_shortened_or_latinised():
+    known = "to too in into привет сорт"
+    decoder = Decoder(count_ngrams([pa.array([prose(0, 2000), "to " * 500, f"{known} " * 20])]))
+    assert decoder.restore(pa.array([f"{known} in to"])).to_pylist() == [f"{known} in to"]
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.none() | st.text() | st.text("lout 1\t\x02\x03\u043eｌ東"), max_size=5))
+def test_a_text_is_restored_alike_in_any_batch(decoder, texts):
+    alone = [decoder.restore(pa.array([text], pa.string()))[0].as_py() for text in texts]
+    assert decoder.restore(pa.array(texts, pa.string())).to_pylist() == alone
+
+
 def test_disguised_insults_are_caught_and_clean_or_odd_texts_left_alone(spark):
     rows = [(n, f"{prose(n, 60)} {INSULTS[n % 4] * (n % 5 == 0)} {prose(-n, 20)}", "web") for n in range(400)]
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (3, None), (5, 0), (77_777, 1), (9000, 0)]
