@@ -2,6 +2,7 @@
 
 Between unit vectors, a cosine of ``c`` is a Euclidean distance of ``sqrt(2 - 2c)``. Each of several tables buckets
 the vectors by a few Gaussian projections, quantised to slots. Vectors that share a bucket get an exact cosine check.
+Larger corpora need more tables, so these are searched a few at a time, and each pass frees its shuffle files.
 """
 
 import math
@@ -26,10 +27,12 @@ from platepick.llm.links import (
     number_items,
     pairs_of,
 )
+from platepick.session import releasing_shuffles
 
 THRESHOLD = 0.9
 RECALL = 0.99
 BLOCK_VECTORS = 1024
+TABLES_PER_PASS = 6
 
 # Projections are added until a vector meets about this many unrelated ones per table.
 STRANGERS_PER_BUCKET = 512
@@ -70,25 +73,27 @@ class HashTables(NamedTuple):
         per_table = same_slot_chance(1, _SLOT_PER_DISTANCE) ** projections
         return cls(math.ceil(math.log(1 - recall, 1 - per_table)), projections, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Per unit vector, its bucket in each table. Vectors of different lengths never share one."""
+    def buckets(self, units: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
+        """Per unit vector, its bucket in each ``chosen`` table. Vectors of different lengths never share one."""
         dice, dimensions = np.random.default_rng(self.seed), units.shape[1]
-        directions = dice.standard_normal((dimensions, self.tables * self.projections))
+        directions = dice.standard_normal((dimensions, self.projections, self.tables))[..., chosen]
+        shifts = dice.random((self.projections, self.tables))[:, chosen].ravel()
         # On a grid the sums are exact, so a vector gets the same buckets in any batch and on any machine.
         grid = 2.0**20
-        projected = np.rint(units * grid) @ np.rint(directions * grid) / grid**2
-        slots = np.floor(projected / self.width + dice.random(projected.shape[1])).astype(np.int64).view(np.uint64)
-        buckets = np.arange(self.tables, dtype=np.uint64) + np.uint64(dimensions << 32)
+        projected = np.rint(units * grid) @ np.rint(directions.reshape(dimensions, -1) * grid) / grid**2
+        slots = np.floor(projected / self.width + shifts).astype(np.int64).view(np.uint64)
+        buckets = np.arange(self.tables, dtype=np.uint64)[chosen] + np.uint64(dimensions << 32)
         for slot in np.split(slots, self.projections, axis=1):
             buckets = scramble(buckets) + slot
         return buckets.view(np.int64)
 
 
-def _buckets(vector: Column, hashing: HashTables) -> Column:
+def _buckets(vector: Column, hashing: HashTables, chosen: slice) -> Column:
     def of_vectors(vectors: pa.Array) -> pa.Array:
-        lengths, buckets = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), hashing.tables), np.int64)
+        lengths = pc.list_value_length(vectors).to_numpy()
+        buckets = np.empty((len(vectors), len(range(hashing.tables)[chosen])), np.int64)
         for length in np.unique(lengths):
-            buckets[lengths == length] = hashing.buckets(_unit_vectors(vectors.filter(lengths == length)))
+            buckets[lengths == length] = hashing.buckets(_unit_vectors(vectors.filter(lengths == length)), chosen)
         return matrix_rows(buckets)
 
     return F.arrow_udf(of_vectors, "array<bigint>")(vector)
@@ -119,6 +124,7 @@ def embedding_duplicates(
     recall: float = RECALL,
     seed: int = 0,
     block_vectors: int = BLOCK_VECTORS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Per row with a ``vec_id`` and an ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -129,17 +135,23 @@ def embedding_duplicates(
     A vector that is null, empty or zero, or holds a null or a non-finite number, links with nothing; nor do vectors
     of different lengths link. Every row counts, so a repeated row links with its twin; a null id names a component
     only if no member has another. Other columns are ignored, and no rows give no rows.
+
+    ``tables_per_pass`` bounds how many tables' copies of the vectors are on disk at once. Every table is searched.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise BadArgument("the threshold and the recall must be between 0 and 1")
+    if tables_per_pass < 1:
+        raise BadArgument("a pass must search at least one table")
     vectors = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector"))
     items = number_items(vectors.withColumn("digest", _digest(F.col("vector"))))
     nodes = collapse_copies(items)
     hashing = HashTables.for_recall(nodes.count(), threshold, recall, seed)
-    groups = _buckets(F.col("vector"), hashing).alias("groups")
-    members = nodes.select("node", "copies", "vector", groups, F.lit(1 / block_vectors).alias("load"))
+    passes = (slice(low, low + tables_per_pass) for low in range(0, hashing.tables, tables_per_pass))
+    first, *further = (_buckets(F.col("vector"), hashing, chosen) for chosen in passes)
+    members = nodes.select("node", "copies", "vector", first.alias("groups"), F.lit(1 / block_vectors).alias("load"))
     check = partial(_check_cosines, hashing=hashing, threshold=threshold)
-    found = link_groups(members, Measure(check, partial(_near_centroid, threshold=threshold)))
+    with releasing_shuffles(embeddings.sparkSession):
+        found = link_groups(members, Measure(check, partial(_near_centroid, threshold=threshold)), further)
     return link_classes(items.drop("vector"), nodes, found).select(
         F.col("id").alias("vec_id"),
         "n_links",

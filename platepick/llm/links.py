@@ -9,7 +9,8 @@ half the linking distance of that centre are a *clique*: the triangle inequality
 without being compared. They still meet every other node of their groups.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -163,25 +164,32 @@ def _link_tiles(members: DataFrame, measure: Measure) -> DataFrame:
     return ordered.mapInArrow(check, "node bigint, n_links bigint, root bigint")
 
 
-def link_groups(members: DataFrame, measure: Measure) -> DataFrame:
+def link_groups(members: DataFrame, measure: Measure, further_groups: Sequence[Column] = ()) -> DataFrame:
     """Rows of ``node``, ``n_links`` and ``root``, several per node, that add up to all links within the groups.
 
     ``members`` has ``node``, ``copies``, its distinct ``groups``, the ``load`` (the share of a block that it fills)
-    and the columns that the measure needs.
+    and the columns that the measure needs. Each of ``further_groups`` gives a member more groups, which get a pass
+    of their own: a member travels once per group, and so only one pass's copies of it exist at a time.
     """
     members = materialize(members)
-    memberships = members.select("node", "load", F.explode("groups").alias("group"))
-    cliques = _cliques(members, memberships, measure)
-    if cliques is None:
-        marked = members.withColumn("clique", F.lit(None).cast("bigint"))
-    else:
-        marked = members.join(cliques.drop("copies"), "node", "left")
-    visits = _plan_visits(marked.select("node", "clique", "load", F.explode("groups").alias("group")))
-    links = _link_tiles(members.drop("groups", "load").join(visits, "node"), measure)
+
+    def memberships(groups: Column) -> DataFrame:
+        return members.select("node", "load", F.explode(groups).alias("group"))
+
+    cliques = _cliques(members, memberships(F.col("groups")), measure)
+
+    def links_within(groups: Column) -> DataFrame:
+        if cliques is None:
+            marked = memberships(groups).withColumn("clique", F.lit(None).cast("bigint"))
+        else:
+            marked = memberships(groups).join(cliques.drop("copies"), "node", "left")
+        return _link_tiles(members.drop("groups", "load").join(_plan_visits(marked), "node"), measure)
+
+    links = links_within(F.col("groups"))
     if cliques is not None:
         totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("all"), F.min("node").alias("root")))
         links = links.union(cliques.join(totals, "clique").select("node", F.col("all") - F.col("copies"), "root"))
-    return materialize(links)
+    return reduce(DataFrame.union, (materialize(links_within(groups)) for groups in further_groups), materialize(links))
 
 
 def link_classes(items: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

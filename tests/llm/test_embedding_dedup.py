@@ -48,5 +48,19 @@ def test_tables_reach_the_recall_at_the_threshold_and_keep_strangers_apart(corpu
     assert (own == far).mean() * corpus_size < 2000
 
 
+@pytest.mark.parametrize("tables_per_pass", [1, 2])
+def test_passes_find_once_each_pair_that_shares_a_bucket_in_any_table(spark, tables_per_pass):
+    dice = np.random.default_rng(3)
+    vectors = units(np.repeat(units(dice.standard_normal((20, 16))), 10, axis=0) + dice.normal(0, 0.08, (200, 16)))
+    buckets = HashTables.for_recall(len(vectors), threshold=0.9, recall=0.75).buckets(vectors)
+    near, meetings = vectors @ vectors.T >= 0.9, (buckets[:, None] == buckets).sum(axis=2)
+    assert set(meetings[near]) == {0, 1, 2, 3}
+
+    embeddings = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    found = embedding_duplicates(embeddings, recall=0.75, tables_per_pass=tables_per_pass).collect()
+    expected = classes_of(range(len(vectors)), near & (meetings > 0))
+    assert in_order(found) == in_order((one, n_links, head, one == head) for one, head, n_links in expected)
+
+
 def test_no_vectors(spark):
     assert embedding_duplicates(table(spark, EMBEDDINGS, [])).count() == 0
