@@ -120,7 +120,7 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come last, turns with one number are ordered by role and text,
     and a repeated row is a further turn. Rows with a null id form one conversation. Other columns are ignored, and
-    no rows give no rows.
+    no rows give no rows. Bytes that are not UTF-8 become U+FFFD.
     """
     render, escape = compile_template(chat_format.template, chat_format.constants), chat_format.escape
 
@@ -136,9 +136,8 @@ def format_conversations(
                 with_text = some.drop_columns("messages").append_column("text", pa.array(texts, pa.string()))
                 yield with_text.append_column("loss_spans", pa.array(spans, _SPANS))
 
-    message = F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", text_or_empty("role"), text_or_empty().alias("content")
-    )
+    role, content = (F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text"))
+    message = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), content.alias("content"))
     # Within a struct a null id equals a null id.
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"))
     keyed = turns.select(key.alias("key"), message.alias("message"))

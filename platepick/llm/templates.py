@@ -6,7 +6,8 @@ end of a tag to drop the white space beside it. ``{% generation %}`` marks the t
 
 A template is parsed into a syntax tree, whatever is known beforehand is folded into constants, and each remaining
 node becomes a closure. It is sandboxed by construction: ``a.b`` looks up a key and never an attribute, there are no
-calls, and the operators and filters listed here are all that it can reach.
+calls, and the operators and filters listed here are all that it can reach. A template whose values, output or
+loops grow out of all proportion to the messages is stopped with an error before it can exhaust an executor.
 """
 
 import ast
@@ -18,6 +19,13 @@ from typing import Any, NamedTuple
 
 from platepick.errors import BadArgument
 
+# Values, output and turns of loops may each reach this allowance, and this much more per character of the messages.
+BASE_ALLOWANCE = 1 << 20
+ALLOWANCE_PER_CHARACTER = 64
+
+# Its key in a scope, which no template can name.
+_ALLOWANCE = "the allowance"
+
 
 class TemplateError(BadArgument):
     """A template is malformed, or does something that its values do not allow."""
@@ -235,7 +243,10 @@ class _Parser:
 
 def parse(source: str) -> Body:
     """The syntax tree of a template."""
-    return _Parser(source).body(_Parser.END)
+    try:
+        return _Parser(source).body(_Parser.END)
+    except (SyntaxError, RecursionError) as error:
+        raise TemplateError(f"the template has a bad escape or is nested too deeply: {error}") from error
 
 
 def _call(function: Callable, arguments: list) -> Any:
@@ -296,12 +307,24 @@ def fold(body: Body, constants: Mapping[str, Any]) -> Body:
 class _Output:
     parts: list[str] = field(default_factory=list)
     length: int = 0
+    loop_turns: int = 0
     generated: list[tuple[int, int]] = field(default_factory=list)
 
 
 _Step = Callable[[Scope, _Output], None]
 
 
+def _check_growth(amount: int, scope: Scope) -> None:
+    if amount > scope[_ALLOWANCE]:
+        raise TemplateError(f"the template needs over {scope[_ALLOWANCE]} characters or turns of loops")
+
+
+def _allowed(value: Any, scope: Scope) -> Any:
+    if isinstance(value, str | list):
+        _check_growth(len(value), scope)
+    return value
+
+
 def _value_closure(node: Expression, known: set[str]) -> Callable[[Scope], Any]:
     match node:
         case Constant(value):
@@ -312,7 +335,7 @@ def _value_closure(node: Expression, known: set[str]) -> Callable[[Scope], Any]:
             return lambda scope: scope.get(name)
         case Apply(function, arguments):
             arguments = [_value_closure(argument, known) for argument in arguments]
-            return lambda scope: _call(function, [argument(scope) for argument in arguments])
+            return lambda scope: _allowed(_call(function, [argument(scope) for argument in arguments]), scope)
     test, then, otherwise = (_value_closure(part, known) for part in node)
     return lambda scope: then(scope) if test(scope) else otherwise(scope)
 
@@ -321,6 +344,7 @@ def _emit_closure(value: Callable[[Scope], Any]) -> _Step:
     def emit(scope: Scope, output: _Output) -> None:
         output.parts.append(text := _as_text(value(scope)))
         output.length += len(text)
+        _check_growth(output.length, scope)
 
     return emit
 
@@ -328,6 +352,8 @@ def _emit_closure(value: Callable[[Scope], Any]) -> _Step:
 def _loop_closure(name: str, items: Callable[[Scope], Any], body: _Step) -> _Step:
     def loop(scope: Scope, output: _Output) -> None:
         listed = _call(list, [items(scope) or []])
+        output.loop_turns += len(listed)
+        _check_growth(output.loop_turns, scope)
         for index, item in enumerate(listed):
             state = {"index0": index, "index": index + 1, "first": index == 0, "last": index == len(listed) - 1}
             body({**scope, name: item, "loop": state}, output)
@@ -378,7 +404,8 @@ def compile_template(source: str, constants: Mapping[str, Any]) -> Renderer:
     run = _body_closure(fold(parse(source), constants), {"messages"})
 
     def render(messages: list[dict[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        run({"messages": messages}, output := _Output())
+        size = sum(len(key) + len(_as_text(value)) for message in messages for key, value in message.items())
+        run({"messages": messages, _ALLOWANCE: BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * size}, output := _Output())
         return "".join(output.parts), output.generated
 
     return render

@@ -103,3 +103,31 @@ def test_odd_and_overlong_conversations_are_read_back_whole(spark):
 
 def test_no_turns(spark):
     assert audit_conversations(format_conversations(table(spark, TURNS, []))).count() == 0
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "{% set a = 'x' %}" + "{% set a = a ~ a %}" * 60,
+        "{% set a = messages %}" + "{% set a = a + a %}" * 60,
+        "{% for a in '0123456789' %}" * 20 + "{% endfor %}" * 20,
+        "{% for a in '0123456789' %}" * 4 + "x" * 1000 + "{% endfor %}" * 4,
+        "{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}",
+        r"{{ '\N{no such name}' }}",
+    ],
+    ids=["text", "list", "loops", "output", "nesting", "escape"],
+)
+def test_runaway_and_unreadable_templates_are_stopped(source):
+    with pytest.raises(TemplateError):
+        compile_template(source, {})([{"role": "user", "content": ""}])
+
+
+def test_the_allowance_grows_with_the_messages():
+    render = compile_template("{% for message in messages %}{{ message.content | upper }}{% endfor %}", {})
+    assert render([{"role": "user", "content": "x" * 5_000_000}])[0] == "X" * 5_000_000
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # A made-up turn, corrupted on purpose.
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, string(X'72FF') AS role, string(X'61C362') AS text")
+    assert format_conversations(turns).first().text == "<s>[ROLE]r\ufffd[/ROLE]a\ufffdb</s>"
