@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
         # Cluster machines often have no UTF-8 locale, and no text may be garbled there.
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests lose shuffle output far more often than any cluster does.
+        "spark.stage.maxConsecutiveAttempts": "200",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = create_session("platepick tests", settings)
