@@ -1,14 +1,14 @@
-"""Approximate nearest neighbours by cosine among sparse, non-negative vectors such as TF-IDF weights.
+"""Exact nearest neighbours by cosine among sparse, non-negative vectors such as TF-IDF weights.
 
-Candidates are found from *signatures*, each vector's few heaviest terms. Their cosines are then worked out over all
-terms by a join, and only those true cosines meet the cut-off and the ranking. No step holds a whole vector.
+Every pair of vectors meets in one tile, where it is multiplied over all terms. Among many alike vectors it is the
+light terms that decide the order, so the heavy ones cannot stand in for them. The work is quadratic in the number of
+vectors; tiles bound the memory, though each vector must fit into one.
 
-Two such vectors are close almost only if some term is strong in both, so each strong term is a cell. A vector is
-compared with the cell's *champions*, the members in which its terms weigh most. Any other member can be closer only
-through a further term, so a cell with more members than champions is also divided by their next heaviest terms.
+A first pass compares each vector with the *champions* of its heaviest term, those in which that term weighs most.
+The k-th cosine found there is a *floor* that all its true neighbours reach, so tiles sort and send on few pairs.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,84 +19,61 @@ from platepick.operators.ranking import highest_first, top_per_group
 from platepick.operators.tiles import search_tiles
 from platepick.sources.scratch import materialize
 
-SIGNATURE_TERMS = 32
 CHAMPIONS = 512
-CANDIDATES_PER_NEIGHBOUR = 2
 
-# A unit vector has at most 25 terms of this weight. Its few heaviest terms are strong in any case.
-STRONG_WEIGHT = 0.2
-HEAVIEST_TERMS = 3
+# A side of a tile has about this many vectors, or fewer if they would hold more entries than this.
+_TILE_ROWS = 4096
+_TILE_ENTRIES = 1_000_000
 
-# A crowded cell is divided by this many of a member's terms, until cells are named by so many terms.
-DIVIDING_TERMS = 10
-TERMS_PER_CELL = 3
-
-_TILE_ROWS = 2048
 _COMMON_SHARE = 0.05
-_TERMS_AT_ONCE = 2048
-_ENTRIES_AT_ONCE = 100_000
+_ROWS_AT_ONCE = 1024
+_TERMS_AT_ONCE = 1024
+_ENTRIES_AT_ONCE = 10_000
 _DECIMALS = 12
 
+# Two tiles may add up one cosine in different orders.
+_ROUNDING_SLACK = 1e-9
+
 
 def sparse_cosine_neighbours(
     weights: DataFrame, k: int, min_similarity: float, champions: int = CHAMPIONS
 ) -> DataFrame:
-    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and true ``similarity``."""
-    weights = materialize(weights.where(F.col("weight") > 0).select("id", F.xxhash64("term").alias("term"), "weight"))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    sizes = weights.groupBy("id").agg(length, F.count("*").alias("terms"))
-    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
-    units = materialize(weights.join(sizes, "id").selectExpr("id", "number", "term", "weight / length AS weight"))
-    candidates = _candidates(units, CANDIDATES_PER_NEIGHBOUR * k, champions)
-    similar = _true_cosines(candidates, units, sizes).where(F.col("similarity") >= min_similarity)
-    ranked = top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], k)
+    """For rows of string ``id``, ``term`` and ``weight``: ``id``, ``other_id``, ``rank`` and true ``similarity``.
+
+    Vectors without a common term are no neighbours. The number of ``champions`` has no bearing on the result.
+    """
+    vectors = materialize(_unit_vectors(weights)).withColumn("floor", F.lit(float(min_similarity)))
+    mean_terms = vectors.agg(F.avg(F.size("term"))).first()[0] or 1
+    tile_rows = min(_TILE_ROWS, int(_TILE_ENTRIES / mean_terms) + 1)
+    search, schema = partial(_search_tile, k=k), "id string, other_id string, similarity double"
+
+    def nearest(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
+        found = search_tiles(left, right, cell, search, schema, tile_rows, tile_rows)
+        similar = found.where(F.col("similarity") >= min_similarity)
+        return top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], k)
+
+    best = materialize(top_per_group(vectors, ["cell"], [highest_first("peak"), "id"], champions).drop("rank"))
+    floors = nearest(vectors, best, ["cell"]).where(F.col("rank") == k).select("id", "similarity")
+    floored = vectors.join(materialize(floors), "id", "left").withColumn("floor", F.coalesce("similarity", "floor"))
+    whole = ["id", "term", "weight"]
+    ranked = nearest(floored.select(*whole, "floor"), vectors.select(*whole), [])
     return ranked.select("id", "other_id", "rank", "similarity")
 
 
-def _candidates(units: DataFrame, wanted: int, champions: int) -> DataFrame:
-    """Per ``id``, the ``other_id`` of the vectors whose signatures agree best with its own."""
-    heaviest = top_per_group(units, ["id"], [highest_first("weight"), "term"], SIGNATURE_TERMS)
-    top = F.sort_array(F.collect_list(F.struct("rank", "term", "weight")))
-    signatures = heaviest.groupBy("id").agg(top.alias("top"))
-    strong = F.filter("top", lambda entry: (entry.weight >= STRONG_WEIGHT) | (entry.rank <= HEAVIEST_TERMS))
-    cells = F.explode(F.transform(strong, lambda entry: F.array(entry.term))).alias("cell")
-    placed, found = signatures.select("id", "top.term", "top.weight", cells), []
-
-    in_cell = F.zip_with("term", "weight", lambda term, weight: F.array_contains("cell", term).cast("int") * weight)
-    by_weight = [F.aggregate(in_cell, F.lit(0.0), lambda total, weight: total + weight).desc(), "id"]
-    further = F.array_except(F.slice("term", 1, DIVIDING_TERMS), "cell")
-    divided = F.explode(F.transform(further, lambda term: F.sort_array(F.array_append("cell", term))))
-    search, schema = partial(_search_tile, k=wanted), "id string, other_id string, agreement double"
-    for _ in range(TERMS_PER_CELL):
-        placed = materialize(placed)
-        shared = materialize(placed.groupBy("cell").count().where(F.col("count") > 1))
-        members = placed.join(shared, "cell", "left_semi")
-        best = materialize(top_per_group(members, ["cell"], by_weight, champions).drop("rank"))
-        found.append(search_tiles(members, best, ["cell"], search, schema, _TILE_ROWS, champions))
-        crowded = shared.where(F.col("count") > champions)
-        if crowded.isEmpty():
-            break
-        placed = placed.join(crowded, "cell", "left_semi").withColumn("cell", divided).dropDuplicates(["id", "cell"])
-    pairs = reduce(DataFrame.union, found).groupBy("id", "other_id").agg(F.max("agreement").alias("agreement"))
-    return top_per_group(pairs, ["id"], [F.desc("agreement"), "other_id"], wanted).select("id", "other_id")
-
-
-def _true_cosines(pairs: DataFrame, units: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each pair in both directions with its ``similarity``, by looking up the smaller vector's terms in the larger."""
-    vectors = sizes.select("id", F.struct("terms", "number").alias("own"))
-    sized = pairs.join(vectors, "id").join(vectors.toDF("other_id", "other"), "other_id")
-    ordered = sized.select(F.least("own", "other").number, F.greatest("own", "other").number).toDF("smaller", "larger")
-    entries, names = units.select("number", "term", "weight"), sizes.select("number", "id")
-    cosines = (
-        materialize(ordered.distinct())
-        .join(entries.toDF("smaller", "term", "weight"), "smaller")
-        .join(entries.toDF("larger", "term", "other_weight"), ["larger", "term"])
-        .groupBy("smaller", "larger")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), _DECIMALS).alias("similarity"))
-        .join(names.toDF("smaller", "one"), "smaller")
-        .join(names.toDF("larger", "other"), "larger")
+def _unit_vectors(weights: DataFrame) -> DataFrame:
+    """Per ``id``: lists of all ``term`` and ``weight``, the heaviest term as ``cell``, and its weight as ``peak``."""
+    entry = F.struct(F.col("weight").cast("double").alias("weight"), F.xxhash64("term").alias("term"))
+    entries = F.sort_array(F.collect_list(entry), asc=False).alias("entries")
+    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
+    gathered = weights.where(F.col("weight") > 0).groupBy("id").agg(entries).withColumn("length", length)
+    heaviest = F.col("entries")[0]
+    return gathered.select(
+        "id",
+        "entries.term",
+        F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("weight"),
+        heaviest["term"].alias("cell"),
+        (heaviest["weight"] / F.col("length")).alias("peak"),
     )
-    return cosines.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("id", "other_id"), "similarity")
 
 
 class _Entries:
@@ -141,11 +118,18 @@ def _dot_products(left: _Entries, right: _Entries) -> np.ndarray:
 
 
 def _search_tile(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
-    right = right.sort_by("id")
-    products = _dot_products(_Entries(left), _Entries(right)).round(_DECIMALS)
-    _, own_row, own_column = np.intersect1d(left["id"].to_numpy(), right["id"].to_numpy(), return_indices=True)
-    products[own_row, own_column] = -np.inf
-    best = np.argsort(-products, axis=1, kind="stable")[:, :k]
-    rows, columns = np.repeat(np.arange(len(left)), best.shape[1]), best.ravel()
-    found = {"id": left["id"].take(rows), "other_id": right["id"].take(columns), "agreement": products[rows, columns]}
-    return pa.table(found).filter(found["agreement"] >= 0)
+    """For each left vector, the ``k`` closest right ones among those that reach its ``floor``."""
+    left, right = left.sort_by("id"), right.sort_by("id")
+    others, other_ids, found = _Entries(right), right["id"].to_numpy(), []
+    for low in range(0, len(left), _ROWS_AT_ONCE):
+        some = left.slice(low, _ROWS_AT_ONCE)
+        products = _dot_products(_Entries(some), others)
+        _, own_row, own_column = np.intersect1d(some["id"].to_numpy(), other_ids, return_indices=True)
+        products[own_row, own_column] = 0
+        rows, columns = np.nonzero(products > (some["floor"].to_numpy() - _ROUNDING_SLACK).clip(min=0)[:, None])
+        cosines = products[rows, columns].round(_DECIMALS)
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((-cosines, rows))[places < k]
+        pairs = [some["id"].take(rows[best]), right["id"].take(columns[best]), cosines[best]]
+        found.append(pa.table(pairs, ["id", "other_id", "similarity"]))
+    return pa.concat_tables(found)

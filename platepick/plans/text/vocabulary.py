@@ -75,7 +75,7 @@ def approx_similar_restaurants_by_text(
 ) -> DataFrame:
     """Find the restaurants that reviews describe alike, which links places that share no customers.
 
-    A neighbour may be missed, but every ``similarity`` is the true cosine of the two TF-IDF vectors.
+    No neighbour is missed, and every ``similarity`` is the true cosine of the two TF-IDF vectors.
     """
     weights = _restaurant_word_scores(Catalog(spark, tables)).drop("occurrences").toDF("id", "term", "weight")
     return sparse_cosine_neighbours(weights, neighbours, min_similarity).withColumnRenamed("id", "business_id")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from platepick.operators import sparse_neighbours
 from platepick.operators.co_rating import most_similar_items
 from platepick.operators.dot_products import count_ahead, top_products
 from platepick.operators.neighbours import approx_top_products, cosine_neighbours
@@ -123,6 +124,24 @@ def test_sparse_neighbours_have_true_cosines_although_signatures_are_shorter(spa
     assert_rows(sparse_cosine_neighbours(rows, 5, 0.5), expected)
 
 
+def test_no_neighbour_is_missed_when_a_third_of_the_vectors_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(sparse_neighbours, "_TILE_ROWS", 200)
+    chance = np.random.default_rng(11)
+    weights = chance.random((450, 300)) * (chance.random((450, 300)) < 0.05)
+    # The alike vectors share their heavy terms and differ in the light ones. The first eight are copies.
+    weights[:150, :40] = 2 + 0.1 * chance.random((150, 40))
+    weights[:8] = weights[0]
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = (units @ units.T - np.eye(450)).round(12)
+    expected = [
+        (_name(row), _name(other), rank, cosines[row, other])
+        for row in range(450)
+        for rank, other in enumerate(np.argsort(-cosines[row], kind="stable")[:5], 1)
+        if cosines[row, other] >= 0.3
+    ]
+    assert_rows(sparse_cosine_neighbours(_sparse_rows(spark, weights), 5, 0.3, champions=60), expected)
+
+
 @pytest.mark.parametrize(("busy_users", "lowest_rating", "k"), [(1, 0, 1000), (3, 0, 2), (3, -1, 2)])
 def test_co_rating_is_exact_with_users_who_rate_everything(spark, busy_users, lowest_rating, k):
     chance = np.random.default_rng(7)
