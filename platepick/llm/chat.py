@@ -20,7 +20,7 @@ from platepick.errors import BadArgument
 from platepick.llm.batches import chunks
 from platepick.llm.columns import text_or_empty
 from platepick.llm.running_totals import with_totals_before
-from platepick.llm.templates import compile_template
+from platepick.llm.templates import Part, compile_template, places_for_parts
 from platepick.sources.scratch import materialize
 
 # A conversation of more bytes is rendered in parts. A turn counts for some bytes besides its text.
@@ -96,18 +96,36 @@ INSTRUCTION_FORMAT = ChatFormat(
 )
 
 
-def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """``key``, ``message`` and ``part``. Only the turns of overlong conversations are sorted to find their parts."""
+def _in_parts(turns: DataFrame, part_bytes: int, places: list[int] | None) -> DataFrame:
+    """Per ``key`` and ``part``, the ``messages``. Only the turns of overlong conversations are sorted to find parts.
+
+    Their parts also have the place of the ``first`` message, the ``total``, and the messages ``at`` the ``places``.
+    """
+    messages = F.sort_array(F.collect_list("message")).alias("messages")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.lit(0).cast("bigint").alias("part"), messages)
+
+    if places is None:
+        return whole(turns)
     size = F.octet_length("message.content") + F.octet_length("message.role") + _TURN_BYTES
-    long = materialize(turns.groupBy("key").agg(F.sum(size).alias("size")).where(F.col("size") > part_bytes))
-    whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+    sizes = turns.groupBy("key").agg(F.sum(size).alias("size"), F.count("*").alias("total"))
+    long = materialize(sizes.where(F.col("size") > part_bytes).drop("size"))
     if long.isEmpty():
-        return whole
+        return whole(turns)
     of_long = materialize(turns.join(long, "key", "left_semi").withColumn("copy", F.monotonically_increasing_id()))
-    placed = materialize(with_totals_before(of_long, ["key", "message", "copy"], start=size))
-    firsts = materialize(placed.groupBy("key").agg(F.min("start").alias("first")))
-    part = F.floor((F.col("start") - F.col("first")) / part_bytes).alias("part")
-    return whole.join(long, "key", "left_anti").unionByName(placed.join(firsts, "key").select("key", "message", part))
+    ordered = materialize(with_totals_before(of_long, ["key", "message", "copy"], start=size, number=F.lit(1)))
+    origins = ordered.groupBy("key").agg(F.min("start").alias("first_start"), F.min("number").alias("first_number"))
+    placed = ordered.join(materialize(origins.join(long, "key")), "key")
+    part = F.floor((F.col("start") - F.col("first_start")) / part_bytes).alias("part")
+    place = F.col("number") - F.col("first_number")
+    parts = placed.groupBy("key", part, "total").agg(messages, F.min(place).alias("first"))
+    if places:
+        from_either_end = F.explode(F.array(place, place - F.col("total"))).alias("place")
+        read = placed.select("key", from_either_end, "message").where(F.col("place").isin(places))
+        at = F.map_from_entries(F.collect_list(F.struct("place", "message"))).alias("at")
+        parts = parts.join(materialize(read.groupBy("key").agg(at)), "key", "left")
+    return whole(turns.join(long, "key", "left_anti")).unionByName(parts, allowMissingColumns=True)
 
 
 def format_conversations(
@@ -116,7 +134,9 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans are (start, end) in code points. A conversation is one row, with part 0, unless it has over
-    ``part_bytes``; it is then cut between turns, and each part is rendered like a conversation of its own.
+    ``part_bytes``; it is then cut between turns. The texts of its parts, in order, are exactly the text of the whole,
+    and spans count from the start of their part. A template that needs all turns at once (see ``places_for_parts``)
+    gets every conversation in one row, whatever its size.
 
     A null role or text is empty. Null turn numbers come last, turns with one number are ordered by role and text,
     and a repeated row is a further turn. Rows with a null id form one conversation. Other columns are ignored, and
@@ -124,16 +144,20 @@ def format_conversations(
     """
     render, escape = compile_template(chat_format.template, chat_format.constants), chat_format.escape
 
+    def escaped(turn: dict) -> dict[str, str]:
+        return {"role": escape(turn["role"]), "content": escape(turn["content"])}
+
+    def format_one(row: dict) -> tuple[str, list[tuple[int, int]]]:
+        at = {place: escaped(turn) for place, turn in row.get("at") or []}
+        part = Part(row["first"], row["total"], at) if row.get("total") else None
+        return render([escaped(turn) for turn in row["messages"]], part)
+
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(low, _ROWS_AT_ONCE)
-                rendered = [
-                    render([{"role": escape(turn["role"]), "content": escape(turn["content"])} for turn in messages])
-                    for messages in some["messages"].to_pylist()
-                ]
-                texts, spans = zip(*rendered, strict=True)
-                with_text = some.drop_columns("messages").append_column("text", pa.array(texts, pa.string()))
+                texts, spans = zip(*map(format_one, some.to_pylist()), strict=True)
+                with_text = some.select(["conv_id", "part"]).append_column("text", pa.array(texts, pa.string()))
                 yield with_text.append_column("loss_spans", pa.array(spans, _SPANS))
 
     role, content = (F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text"))
@@ -141,8 +165,8 @@ def format_conversations(
     # Within a struct a null id equals a null id.
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id"))
     keyed = turns.select(key.alias("key"), message.alias("message"))
-    parts = _in_parts(keyed, part_bytes).groupBy(F.col("key.conv_id").alias("conv_id"), "part")
-    return parts.agg(F.sort_array(F.collect_list("message")).alias("messages")).mapInArrow(
+    parts = _in_parts(keyed, part_bytes, places_for_parts(chat_format.template, chat_format.constants))
+    return parts.withColumn("conv_id", F.col("key.conv_id")).drop("key").mapInArrow(
         format_all, "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
     )
 

@@ -13,7 +13,7 @@ loops grow out of all proportion to the messages is stopped with an error before
 import ast
 import operator
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -23,8 +23,9 @@ from platepick.errors import BadArgument
 BASE_ALLOWANCE = 1 << 20
 ALLOWANCE_PER_CHARACTER = 64
 
-# Its key in a scope, which no template can name.
+# Keys in a scope that no template can name.
 _ALLOWANCE = "the allowance"
+_OWN_MESSAGES = "the messages to write"
 
 
 class TemplateError(BadArgument):
@@ -311,6 +312,14 @@ class _Output:
     generated: list[tuple[int, int]] = field(default_factory=list)
 
 
+class _Stretch(NamedTuple):
+    """The ``items`` that a loop runs over here, which begin at place ``first`` of a list of ``total``."""
+
+    items: list
+    first: int
+    total: int
+
+
 _Step = Callable[[Scope, _Output], None]
 
 
@@ -351,11 +360,15 @@ def _emit_closure(value: Callable[[Scope], Any]) -> _Step:
 
 def _loop_closure(name: str, items: Callable[[Scope], Any], body: _Step) -> _Step:
     def loop(scope: Scope, output: _Output) -> None:
-        listed = _call(list, [items(scope) or []])
+        if isinstance(value := items(scope), _Stretch):
+            listed, first, total = value
+        else:
+            listed = _call(list, [value or []])
+            first, total = 0, len(listed)
         output.loop_turns += len(listed)
         _check_growth(output.loop_turns, scope)
-        for index, item in enumerate(listed):
-            state = {"index0": index, "index": index + 1, "first": index == 0, "last": index == len(listed) - 1}
+        for index, item in enumerate(listed, first):
+            state = {"index0": index, "index": index + 1, "first": index == 0, "last": index == total - 1}
             body({**scope, name: item, "loop": state}, output)
 
     return loop
@@ -396,16 +409,85 @@ def _body_closure(body: Body, known: set[str]) -> _Step:
     return steps[0] if len(steps) == 1 else run
 
 
-Renderer = Callable[[list[dict[str, str]]], tuple[str, list[tuple[int, int]]]]
+def _around_message_loop(body: Body) -> tuple[Body, Body, Body]:
+    """What stands before the first outermost loop over the messages, that loop, and what follows it."""
+    for at, node in enumerate(body):
+        if isinstance(node, For) and isinstance(node.items, Name) and node.items.name == "messages":
+            return body[:at], [node], body[at + 1 :]
+    return body, [], []
 
 
-def compile_template(source: str, constants: Mapping[str, Any]) -> Renderer:
-    """A function from ``messages`` to the text and its generation spans, as (start, end) in code points."""
-    run = _body_closure(fold(parse(source), constants), {"messages"})
+def _places_read(node: Any) -> Iterator[int | None]:
+    """The fixed places at which ``messages`` is read, and None for each other use than that and its length."""
+    match node:
+        case Constant():
+            pass
+        case Apply(function, (Name("messages"), Constant(int(place)))) if function is _look_up:
+            yield int(place)
+        case Apply(function, (Name("messages"),)) if function is len:
+            pass
+        case Name("messages") | Set("messages", _) | For("messages", _, _):
+            yield None
+        case list() | tuple():
+            for child in node:
+                yield from _places_read(child)
+
+
+def places_for_parts(source: str, constants: Mapping[str, Any]) -> list[int] | None:
+    """The places, as in ``messages[0]`` or ``messages[-1]``, of the messages that every ``Part`` must be given.
+
+    None if the template needs the whole conversation at once: if it is not built around one loop over the messages,
+    or reads them at places that it works out on the way.
+    """
+    before, loop, after = _around_message_loop(fold(parse(source), constants))
+    places = set(_places_read([before, [node._replace(items=Constant(None)) for node in loop], after]))
+    return sorted(places) if loop and None not in places else None
+
+
+class Part(NamedTuple):
+    """The place of a part's ``first`` message among the ``total``, and the messages ``at`` the ``places_for_parts``."""
 
-    def render(messages: list[dict[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        size = sum(len(key) + len(_as_text(value)) for message in messages for key, value in message.items())
-        run({"messages": messages, _ALLOWANCE: BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * size}, output := _Output())
+    first: int
+    total: int
+    at: Mapping[int, dict[str, str]]
+
+
+class _SomeMessages(dict):
+    """Stands in for a whole conversation, of which it knows the length and the messages at some places."""
+
+    def __init__(self, part: Part):
+        super().__init__(part.at)
+        self._total = part.total
+
+    def __len__(self) -> int:
+        return self._total
+
+
+Renderer = Callable[..., tuple[str, list[tuple[int, int]]]]
+
+
+def compile_template(source: str, constants: Mapping[str, Any]) -> Renderer:
+    """A function from ``messages`` to the text and its generation spans, as (start, end) in code points.
+
+    If the template has ``places_for_parts``, the messages may be a ``part`` of a conversation. The texts of all
+    parts then add up to that of the whole.
+    """
+    before, loop, after = _around_message_loop(fold(parse(source), constants))
+    loop, known = [node._replace(items=Name(_OWN_MESSAGES)) for node in loop], {"messages", _OWN_MESSAGES}
+    opening, turns, closing = (_body_closure(body, known) for body in (before, loop, after))
+
+    def render(messages: list[dict[str, str]], part: Part | None = None) -> tuple[str, list[tuple[int, int]]]:
+        first, total, others = part or (0, len(messages), {})
+        given = [*messages, *others.values()]
+        size = sum(len(key) + len(_as_text(value)) for message in given for key, value in message.items())
+        output, scope = _Output(), {_ALLOWANCE: BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * size}
+        scope["messages"] = _SomeMessages(part) if part else messages
+        scope[_OWN_MESSAGES] = _Stretch(messages, first, total)
+        # Later parts need the names that the opening sets, but not its text.
+        opening(scope, output if first == 0 else _Output())
+        turns(scope, output)
+        if first + len(messages) == total:
+            closing(scope, output)
         return "".join(output.parts), output.generated
 
     return render

@@ -101,6 +101,42 @@ def test_odd_and_overlong_conversations_are_read_back_whole(spark):
     assert in_order(row[:5] for row in audit_conversations(formatted).collect()) == in_order(expected_audits(rows))
 
 
+@pytest.mark.parametrize(
+    ("template", "is_cut"),
+    [
+        (INSTRUCTION_FORMAT.template, True),
+        (
+            "{% set n = messages | length %}<{% for m in messages %}{{ '^' if loop.first }}{{ loop.index0 }}/{{ n }}"
+            "{{ messages[0].content ~ messages[-2].content ~ messages[99].role }}"
+            "{% generation %}{{ m.content }}{% endgeneration %}{{ ',' if not loop.last }}{% endfor %}"
+            "{{ messages[1].content }}>",
+            True,
+        ),
+        ("{% for m in messages %}{{ messages[loop.index0 - 1].content }}{% endfor %}", False),
+        ("{% for m in messages %}{{ m.role }}{% endfor %}{% for m in messages %}{{ m.content }}{% endfor %}", False),
+        ("{% generation %}{% for m in messages %}{{ m.content }}{% endfor %}{% endgeneration %}", False),
+    ],
+    ids=["instruction", "fixed places", "turn before", "two loops", "one span"],
+)
+def test_parts_add_up_to_the_whole_conversation(spark, template, is_cut):
+    chat, lengths = replace(INSTRUCTION_FORMAT, template=template), {1: 40, None: 25, 2: 2}
+    # Made-up turns.
+    rows = [
+        (conv, turn, ["user", "assistant"][turn % 2], prose(turn + length, 5) + "🍜</s>")
+        for conv, length in lengths.items()
+        for turn in range(length)
+    ]
+    formatted = format_conversations(table(spark, TURNS, rows[::-1]), chat, part_bytes=1000).collect()
+    for conv in lengths:
+        parts, text, spans = sorted((row for row in formatted if row.conv_id == conv), key=lambda row: row.part), "", []
+        for part in parts:
+            spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+            text += part.text
+        messages = [{"role": row[2], "content": chat.escape(row[3])} for row in rows if row[0] == conv]
+        assert (text, spans) == compile_template(template, chat.constants)(messages)
+        assert (len(parts) > 1) == (is_cut and conv != 2)
+
+
 def test_no_turns(spark):
     assert audit_conversations(format_conversations(table(spark, TURNS, []))).count() == 0
 
