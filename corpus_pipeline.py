@@ -23,7 +23,8 @@ from platepick.llm.tables import read_table
 from platepick.llm.tokenizing import tokenizer_path
 from platepick.sources.scratch import materialize
 
-# About fifty words. Shorter repeats are mostly set phrases and stock lines, which a text can keep.
+# A passage has this many words or bytes. Shorter repeats are mostly set phrases and stock lines, which a text can keep.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -44,7 +45,8 @@ def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every copy of each passage that occurs twice. Documents that then have no word go, as do null texts."""
-    return _recounted(remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(WORD)))
+    trimmed = remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return _recounted(trimmed.where(F.col("text").rlike(WORD)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ MAX_SPLITTERS = 4096
 MAX_FREQUENT_CORES = 65_536
 
 _SLICE_BYTES = 1 << 16
+_PASSAGES_AT_ONCE = 16_384
 _SAMPLES_PER_RANGE = 512
 _SAMPLES_PER_SPLITTER = 32
 
@@ -176,11 +177,48 @@ def _sort_and_scan(slices: DataFrame, length: int, core: int, ranges: _Ranges, r
         return materialize(runs.groupBy("range").applyInArrow(merge, _FINDING))
 
 
-def _covered(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
+def _short_passages(data: np.ndarray, offsets: np.ndarray, length: int, words: int) -> np.ndarray:
+    """Rows (text, start, end) of every run of so many ``words`` within one text that has under ``length`` bytes."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[offsets] = False
+    ends = np.flatnonzero(in_word & ~goes_on[1:])[words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~goes_on[:-1])[: len(ends)]
+    is_short = ends - starts < length
+    starts, ends = starts[is_short], ends[is_short]
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    return np.column_stack([texts, starts, ends])[ends <= offsets[texts + 1]]
+
+
+def _short_repeats(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """The spans of repeated runs of so many ``words`` that are too short to hold a window of ``length`` bytes."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            data, offsets = text_bytes(chunk["text"])
+            raw, found = data.tobytes(), _short_passages(data, offsets, length, words)
+            for low in range(0, len(found), _PASSAGES_AT_ONCE):
+                row, starts, ends = found[low : low + _PASSAGES_AT_ONCE].T
+                keys = [chunk[name].to_numpy()[row] for name in ROW_KEY]
+                spans = np.column_stack([*keys, starts - offsets[row], ends - offsets[row]])
+                texts = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+                yield from _findings(spans, texts).to_batches()
+
+    listed = materialize(docs.select(*row_key(), F.col("text").cast("binary")).mapInArrow(passages, _FINDING))
+    with releasing_shuffles(docs.sparkSession):
+        repeated = materialize(listed.groupBy("text").count().where(F.col("count") > 1))
+        # Overlapping passages compress so well that their size on disk would pass them as fit to broadcast.
+        return materialize(listed.join(repeated.hint("merge"), "text", "left_semi").drop("text"))
+
+
+def _covered(docs: DataFrame, length: int, run_suffixes: int, words: int | None) -> DataFrame:
     """Per document with repeats: the ``starts`` and the ``ends`` of spans that cover them, each sorted on its own."""
     if length < 1:
         raise BadArgument("a repeat must have at least one byte")
-    slices, spans = _slices(docs, length), None
+    if words is not None and words < 1:
+        raise BadArgument("a repeat must have at least one word")
+    slices, spans = _slices(docs, length), None if words is None else _short_repeats(docs, length, words)
     choices = length - length // 8
     while True:
         core = length - choices + 1
@@ -195,9 +233,10 @@ def _covered(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
     return gathered.select(*ROW_KEY, *[F.sort_array(f"spans.{side}").alias(f"{side}s") for side in ("start", "end")])
 
 
-def _with_gaps(docs: DataFrame, length: int, run_suffixes: int) -> DataFrame:
+def _with_gaps(docs: DataFrame, length: int, run_suffixes: int, words: int | None = None) -> DataFrame:
     """Each ``row`` with its ``data`` and the ``gaps`` around its maximal repeats; the outer two may be empty."""
-    rows = docs.select(whole_row(), *row_key()).join(materialize(_covered(docs, length, run_suffixes)), ROW_KEY, "left")
+    covered = materialize(_covered(docs, length, run_suffixes, words))
+    rows = docs.select(whole_row(), *row_key()).join(covered, ROW_KEY, "left")
     data, nothing = text_or_empty("row.text").cast("binary"), F.array().cast("array<bigint>")
     between = F.arrays_zip(
         F.array_prepend(F.coalesce("ends", nothing), F.lit(0).cast("bigint")).alias("low"),
@@ -234,9 +273,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, run_suffixes: int
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, run_suffixes: int = RUN_SUFFIXES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, run_suffixes: int = RUN_SUFFIXES, min_words: int | None = None
+) -> DataFrame:
     """Every row of ``docs`` with all its columns, and without the repeats of ``find_repeats`` in its text.
 
+    With ``min_words``, a run of so many whole words that occurs twice, byte for byte, goes too, however short it is.
     A character goes whole if any of its bytes is removed. Null texts stay null, and a text may become empty.
     """
 
@@ -251,4 +293,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, run_suffixes: in
 
     text = F.when(F.size("gaps") > 1, _text_of(F.transform("gaps", narrowed))).otherwise(F.col("row.text"))
     cleaned = F.col("row").withField("text", text).alias("row")
-    return _with_gaps(docs, min_bytes, run_suffixes).select(cleaned).select("row.*")
+    return _with_gaps(docs, min_bytes, run_suffixes, min_words).select(cleaned).select("row.*")

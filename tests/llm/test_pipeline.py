@@ -69,5 +69,17 @@ def test_later_stages_take_null_and_blank_texts_too(spark, tokenizer):
     assert [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES[1:]] == [3, 2, 3, 4]
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words_are(spark):
+    # Made-up passages of tiny words.
+    shortest, fifty = " ".join(chr(65 + n) for n in range(51)), " ".join(f"x{n}" for n in range(50))
+    inner = "\n".join(f"é{chr(65 + n)}" for n in range(55))
+    halves = [" ".join(f"{letter}{n}" for n in range(30)) + " " for letter in "yz"]
+    cut = {shortest: None, f"one {shortest} two": "one  two", f"{inner} and {inner}": " and "}
+    kept = [f"uno {fifty} dos", f"eins {fifty} zwei", *halves, "".join(halves)]
+    docs = table(spark, DOCUMENTS, [(n, text, "web") for n, text in enumerate([*cut, *kept, None, ""])]).coalesce(1)
+    trimmed = corpus_pipeline.cut_repeated_passages(spark, docs, "unused").collect()
+    assert sorted(row.text for row in trimmed) == sorted([*filter(None, cut.values()), *kept])
+
+
 def test_empty_corpus(spark, tmp_path, tokenizer):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).count() == 0
