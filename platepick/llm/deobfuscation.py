@@ -9,6 +9,7 @@ for a whole batch at once, and only those where the other reading beats the chan
 """
 
 import math
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
@@ -61,6 +62,7 @@ LOOK_ALIKE_COST = 1.5
 STRETCH_COST = 1.0
 SEPARATOR_COST = 1.0
 LITERAL_COST = 5.0
+DIGIT_COST = math.log(10)
 
 # A disguise that leaves ordinary-looking words, by one doubled letter or by a space between longer pieces.
 SLIP_COST = 8.0
@@ -189,6 +191,12 @@ def _readings(character: str, times: int) -> list[tuple[str, float]]:
     return [*readings, (" ", LITERAL_COST if letters else 0.0)]
 
 
+def _literal_cost(written: str) -> float:
+    """The cost of a letterless word that is meant as it stands: for being one, per digit, and per run of a symbol."""
+    symbols = sum(character in LOOK_ALIKES and not character.isdigit() for character, _ in groupby(written))
+    return LITERAL_COST * (1 + symbols) + DIGIT_COST * sum(map(str.isdigit, written))
+
+
 class Decoder:
     """Restores texts under the counts of ``fit_character_model``."""
 
@@ -221,18 +229,30 @@ class Decoder:
         return context, cost
 
     def decode(self, written: str) -> str:
-        """The likeliest words behind a lower-cased string. A state is the model's context; paths are linked lists."""
+        """The likeliest words behind a lower-cased string."""
+        return self._cheapest(self._lattice(written), math.inf)
+
+    def _decode_letterless(self, written: str) -> str:
+        """What a string without letters spells, or a space if it is likelier meant, as a whole, as it stands."""
+        lattice = ([pair for pair in readings if pair[1] < LITERAL_COST] for readings in self._lattice(written))
+        return self._cheapest(lattice, _literal_cost(written)) or " "
+
+    def _lattice(self, written: str) -> Iterator[list[tuple[str, float]]]:
+        return (self._readings(character, len(list(run))) for character, run in groupby(written))
+
+    def _cheapest(self, lattice: Iterable[list[tuple[str, float]]], ceiling: float) -> str:
+        """The best path's text; empty if none costs under ``ceiling``. States are contexts; paths are linked lists."""
         best = {_WORD_START: (0.0, None)}
-        lattice = (self._readings(character, len(list(run))) for character, run in groupby(written))
         for readings in (*lattice, [(" ", 0.0)]):
             reached = {}
             for context, (cost, path) in best.items():
                 for reading, channel_cost in readings:
                     following, source_cost = self._advance(context, reading)
                     total = cost + channel_cost + source_cost
-                    if following not in reached or total < reached[following][0]:
+                    if total < (reached[following][0] if following in reached else ceiling):
                         reached[following] = total, (reading, path)
-            best = reached
+            if not (best := reached):
+                return ""
         path, backwards = best[_WORD_START][1], []
         while path:
             reading, path = path
@@ -289,11 +309,13 @@ class Decoder:
         unusual = _has_non_letter(vocabulary) | _has_borrowed_letter(vocabulary) | (repeats > 1)
         unusual[repeats == 1] |= self._has_odd_double(vocabulary.filter(repeats == 1))
         written = vocabulary.filter(unusual)
-        # Numbers, rules of dashes and scripts without case are not disguised words.
-        literal = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_pylist()
-        read = zip(written.to_pylist(), literal, _matches(written, rf"[\p{{Ll}}{_STYLED}]"), strict=True)
-        read = pa.array([self.decode(word) if cased else plain for word, plain, cased in read], vocabulary.type)
-        return pc.replace_with_mask(vocabulary, pa.array(unusual), read)
+        # Rules of dashes and scripts without case are not disguised words.
+        read = pc.replace_substring_regex(written, f"[^{_LETTER}]+", " ").to_numpy(zero_copy_only=False)
+        cased = _matches(written, rf"[\p{{Ll}}{_STYLED}]")
+        letterless = ~cased & ~_matches(written, r"\p{L}") & _matches(written, f"[{re.escape(''.join(LOOK_ALIKES))}]")
+        for chosen, decode in ((cased, self.decode), (letterless, self._decode_letterless)):
+            read[chosen] = np.fromiter(map(decode, written.filter(chosen).to_pylist()), object)
+        return pc.replace_with_mask(vocabulary, pa.array(unusual), pa.array(read, vocabulary.type))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text as lower-case words of letters, with spaces for everything else. Null becomes empty."""

@@ -62,6 +62,15 @@ def test_plain_text_stays_and_letters_do_not_join_across_texts(decoder):
     assert [text.strip() for text in decoder.restore(pa.array(texts)).to_pylist()] == [*texts[:3], "", "", ""]
 
 
+def test_words_wholly_of_look_alikes_are_decoded_and_numbers_stay_numbers():
+    decoder = Decoder(count_ngrams([pa.array([prose(0, 5000), "ass a sot " * 20])]))
+    # Made-up disguises and figures.
+    disguises = {"@$$": "ass", "4$$": "ass", "455": "ass", "@$$!": "ass", "@.$.$": "ass", "@ $ $": "ass", "$0+": "sot"}
+    figures = ["1984", "42", "3.14", "$50", "100%", "2024-01-05", "555-0100", "---", "|", "+++", "$$$"]
+    assert decoder.restore(pa.array(list(disguises))).to_pylist() == list(disguises.values())
+    assert [text.strip() for text in decoder.restore(pa.array(figures)).to_pylist()] == [""] * len(figures)
+
+
 def test_chances_after_a_context_add_up_to_one(decoder):
     alphabet = {*prose(0, 5000), *"".join(INSULTS), "\x03"} - {" "}
     for context in ("\x02\x02\x02", "\x02\x02n", "nit", "den"):
