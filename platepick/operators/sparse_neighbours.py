@@ -1,17 +1,23 @@
 """Exact nearest neighbours by cosine among sparse, non-negative vectors such as TF-IDF weights.
 
-Every pair of vectors meets in one tile, where it is multiplied over all terms. Among many alike vectors it is the
-light terms that decide the order, so the heavy ones cannot stand in for them. The work is quadratic in the number of
-vectors; tiles bound the memory, though each vector must fit into one.
+Vectors are written once, in blocks of bounded size, and a cross join reads every pair of blocks as a tile, so no copy
+of them is shuffled. Among many alike vectors it is the light terms that decide the order, so the heavy ones cannot
+stand in for them: a pair is passed over only if a bound shows that it is below the *floor*, a cosine that all true
+neighbours reach. Disk is linear in the number of vectors and time is quadratic. Each vector must fit into a block.
 
 A first pass compares each vector with the *champions* of its heaviest term, those in which that term weighs most.
-The k-th cosine found there is a *floor* that all its true neighbours reach, so tiles sort and send on few pairs.
+The k-th cosine found there is its first floor, which then rises from tile to tile.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +28,26 @@ from platepick.sources.scratch import materialize
 CHAMPIONS = 512
 
 # A side of a tile has about this many vectors, or fewer if they would hold more entries than this.
-_TILE_ROWS = 4096
-_TILE_ENTRIES = 1_000_000
+_TILE_ROWS = 16_384
+_TILE_ENTRIES = 1_500_000
 
-_COMMON_SHARE = 0.05
-_ROWS_AT_ONCE = 1024
-_TERMS_AT_ONCE = 1024
-_ENTRIES_AT_ONCE = 10_000
+# So many tasks share the tiles of one block, and each sends on at most k pairs per vector.
+_TASKS_PER_BLOCK = 4
+
+# A term is common in a tile if more than this share of the pairs have it on both sides.
+_COMMON_SHARE = 1e-4
+_MATRIX_CELLS = 10_000_000
+_ROWS_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 1_000_000
 _DECIMALS = 12
 
 # Two tiles may add up one cosine in different orders.
 _ROUNDING_SLACK = 1e-9
 
+_PAIRS = "id string, other_id string, similarity double"
+_ARRAYS = {"floors": np.float64, "terms": np.int64, "bounds": np.int64, "rows": np.int32, "weights": np.float64}
+_PACKED = ", ".join(["ids array<string>", *(f"{name} binary" for name in _ARRAYS)])
+
 
 def sparse_cosine_neighbours(
     weights: DataFrame, k: int, min_similarity: float, champions: int = CHAMPIONS
@@ -43,21 +57,25 @@ def sparse_cosine_neighbours(
     Vectors without a common term are no neighbours. The number of ``champions`` has no bearing on the result.
     """
     vectors = materialize(_unit_vectors(weights)).withColumn("floor", F.lit(float(min_similarity)))
-    mean_terms = vectors.agg(F.avg(F.size("term"))).first()[0] or 1
-    tile_rows = min(_TILE_ROWS, int(_TILE_ENTRIES / mean_terms) + 1)
-    search, schema = partial(_search_tile, k=k), "id string, other_id string, similarity double"
+    count, mean_terms = vectors.agg(F.count("*"), F.avg(F.size("term"))).first()
+    tile_rows = min(_TILE_ROWS, int(_TILE_ENTRIES / (mean_terms or 1)) + 1)
 
-    def nearest(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
-        found = search_tiles(left, right, cell, search, schema, tile_rows, tile_rows)
+    def nearest(found: DataFrame) -> DataFrame:
         similar = found.where(F.col("similarity") >= min_similarity)
         return top_per_group(similar, ["id"], [F.desc("similarity"), "other_id"], k)
 
-    best = materialize(top_per_group(vectors, ["cell"], [highest_first("peak"), "id"], champions).drop("rank"))
-    floors = nearest(vectors, best, ["cell"]).where(F.col("rank") == k).select("id", "similarity")
+    # Smaller cells have no k-th cosine to offer.
+    crowded = materialize(vectors.join(vectors.groupBy("cell").count().where(F.col("count") > k), "cell", "left_semi"))
+    best = materialize(top_per_group(crowded, ["cell"], [highest_first("peak"), "id"], champions).drop("rank"))
+    first = search_tiles(crowded, best, ["cell"], partial(_search_tile, k=k), _PAIRS, tile_rows, tile_rows)
+    floors = nearest(first).where(F.col("rank") == k).select("id", "similarity")
     floored = vectors.join(materialize(floors), "id", "left").withColumn("floor", F.coalesce("similarity", "floor"))
-    whole = ["id", "term", "weight"]
-    ranked = nearest(floored.select(*whole, "floor"), vectors.select(*whole), [])
-    return ranked.select("id", "other_id", "rank", "similarity")
+
+    dealt = floored.select("id", "term", "weight", "floor").repartition(math.ceil(count / tile_rows) or 1, "id")
+    blocks = materialize(dealt.mapInArrow(_pack, _PACKED))
+    offered = blocks.select(F.struct("*").alias("right")).coalesce(_TASKS_PER_BLOCK)
+    tiles = offered.hint("shuffle_replicate_nl").crossJoin(blocks.select(F.struct("*").alias("left")))
+    return nearest(tiles.mapInArrow(partial(_sweep, k=k), _PAIRS)).select("id", "other_id", "rank", "similarity")
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
@@ -76,60 +94,173 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
-class _Entries:
-    """The ``rows``, ``terms`` and ``weights`` of all entries of some vectors, sorted by term."""
+def _expand(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number within some ranges: which of the ranges, and the number."""
+    sizes = highs - lows
+    return np.repeat(np.arange(len(sizes)), sizes), np.repeat(highs - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
 
-    def __init__(self, vectors: pa.Table):
-        terms, weights = (vectors[name].combine_chunks() for name in ("term", "weight"))
-        parts = [part.to_numpy() for part in (terms.value_parent_indices(), terms.flatten(), weights.flatten())]
-        order = np.argsort(parts[1])
-        self.count = len(vectors)
-        self.rows, self.terms, self.weights = (part[order] for part in parts)
+class _Block(NamedTuple):
+    """Vectors in the order of their ids. The entries of each of the ``terms`` lie between two ``bounds``."""
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each entry that holds one of the ``terms``: which of them, and the entry's number."""
-        which = np.repeat(np.arange(len(terms)), self.holding(terms))
-        return which, np.searchsorted(self.terms, terms)[which] + np.arange(len(which)) - np.searchsorted(which, which)
+    ids: pa.Array
+    floors: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
 
-    def holding(self, terms: np.ndarray) -> np.ndarray:
-        """How many vectors hold each of the ``terms``."""
-        return np.searchsorted(self.terms, terms, "right") - np.searchsorted(self.terms, terms)
+    @classmethod
+    def of(cls, vectors: pa.Table) -> "_Block":
+        """Index rows of ``id``, ``floor``, ``term`` and ``weight``."""
+        vectors = vectors.sort_by("id")
+        ids, floors, terms, weights = (vectors[name].combine_chunks() for name in ("id", "floor", "term", "weight"))
+        order = np.argsort(terms.flatten().to_numpy(), kind="stable")
+        distinct, holders = np.unique(terms.flatten().to_numpy(), return_counts=True)
+        rows, bounds = terms.value_parent_indices().to_numpy().astype(np.int32), np.append(0, np.cumsum(holders))
+        return cls(ids, floors.to_numpy(), distinct, bounds, rows[order], weights.flatten().to_numpy()[order])
 
-    def dense(self, terms: np.ndarray) -> np.ndarray:
-        """The vectors as a matrix with a column for each of the ``terms``."""
-        columns, entries = self.find(terms)
-        matrix = np.zeros((self.count, len(terms)))
+    @classmethod
+    def unpacked(cls, packed: pa.StructScalar) -> "_Block":
+        """The block in a row that ``_pack`` made."""
+        arrays = {name: np.frombuffer(packed[name].as_py(), kind) for name, kind in _ARRAYS.items()}
+        return cls(pa.concat_arrays([packed["ids"].values]), **arrays)
+
+    def find(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry that holds one of the terms at these ``places``: which of them, and the entry's number."""
+        return _expand(self.bounds[places], self.bounds[places + 1])
+
+    def dense(self, places: np.ndarray) -> np.ndarray:
+        """The vectors as a matrix with a column for each of the terms at these ``places``."""
+        columns, entries = self.find(places)
+        matrix = np.zeros((len(self.ids), len(places)))
         matrix[self.rows[entries], columns] = self.weights[entries]
         return matrix
 
 
-def _dot_products(left: _Entries, right: _Entries) -> np.ndarray:
-    """Common terms are cheapest to multiply as matrices, and rare ones entry by entry."""
-    products = np.zeros((left.count, right.count))
-    is_common = right.holding(left.terms) > _COMMON_SHARE * right.count
-    common_terms, rare_entries = np.unique(left.terms[is_common]), np.flatnonzero(~is_common)
-    for terms in np.array_split(common_terms, len(common_terms) // _TERMS_AT_ONCE + 1):
-        products += left.dense(terms) @ right.dense(terms).T
-    for entries in np.array_split(rare_entries, len(rare_entries) // _ENTRIES_AT_ONCE + 1):
-        which, others = right.find(left.terms[entries])
-        cells = left.rows[entries][which] * right.count + right.rows[others]
-        np.add.at(products.ravel(), cells, left.weights[entries][which] * right.weights[others])
-    return products
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := [batch for batch in batches if len(batch)]:
+        block = _Block.of(pa.Table.from_batches(batches))
+        arrays = {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
+        yield pa.record_batch({"ids": pa.ListArray.from_arrays([0, len(block.ids)], block.ids), **arrays})
+
+
+class _CommonPart:
+    """What the common terms of a tile add to its cosines: at most the product of two lengths over those terms."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        self._left, self._right = left, right
+        self.left_lengths, self.right_lengths = (np.sqrt(np.vecdot(side, side)) for side in (left, right))
+        self._longest = np.argsort(-self.right_lengths)
+        self._rough = right.astype(np.float32)[self._longest]
+        self._rough_error = (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def of_pairs(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The part of each of some pairs."""
+        parts = np.empty(len(rows))
+        for low in range(0, len(rows), _ROWS_AT_ONCE):
+            some = slice(low, low + _ROWS_AT_ONCE)
+            parts[some] = np.vecdot(self._left[rows[some]], self._right[columns[some]])
+        return parts
+
+    def above(self, rows: np.ndarray, floors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and part of each row's ``wanted`` best pairs, and of their equals, that pass its floor."""
+        lengths = self.left_lengths[rows]
+        needed = (floors[lengths > 0] / lengths[lengths > 0]).min(initial=np.inf)
+        rough = self._left[rows].astype(np.float32) @ self._rough[: (self.right_lengths >= needed).sum()].T
+        is_near = rough >= (floors - self._rough_error).astype(np.float32)[:, None]
+        near, columns = is_near.any(axis=1), self._longest[np.flatnonzero(is_near.any(axis=0))]
+        rows, floors = rows[near], floors[near]
+        parts = self._left[rows] @ self._right[columns].T
+        if len(columns) > wanted:
+            floors = np.maximum(floors, np.partition(parts, -wanted)[:, -wanted] - _ROUNDING_SLACK)
+        row, column = np.nonzero(parts > floors[:, None])
+        return rows[row], columns[column], parts[row, column]
+
+
+def _close_pairs(left: _Block, right: _Block, floors: np.ndarray, k: int) -> Iterator[tuple]:
+    """Rows, columns and cosines that include each left vector's ``k`` best above its floor, besides itself.
+
+    Common terms are cheapest to multiply as matrices, and rare ones entry by entry.
+    """
+    height, width = len(left.ids), len(right.ids)
+    _, in_left, in_right = np.intersect1d(left.terms, right.terms, assume_unique=True, return_indices=True)
+    holders = np.diff(right.bounds)[in_right]
+    meetings = np.diff(left.bounds)[in_left] * holders
+    common_count = min((meetings > _COMMON_SHARE * height * width).sum(), _MATRIX_CELLS // max(height, width))
+    common_terms, rare_terms = np.split(np.argsort(-meetings), [common_count])
+    common = _CommonPart(left.dense(in_left[common_terms]), right.dense(in_right[common_terms]))
+
+    # Rows that can reach about equally far into the right side are multiplied together.
+    by_reach = np.argsort(np.arctan2(floors, common.left_lengths))
+    which, entries = left.find(in_left[rare_terms])
+    turns = np.argsort(by_reach)[left.rows[entries]]
+    order = np.argsort(turns, kind="stable")
+    turns, terms, entries = turns[order], rare_terms[which[order]], entries[order]
+    full = turns[np.flatnonzero(np.diff(np.cumsum(holders[terms]) // _PRODUCTS_AT_ONCE))]
+
+    for low, high in pairwise(np.union1d(full, [*range(0, height, _ROWS_AT_ONCE), height])):
+        some = slice(*np.searchsorted(turns, [low, high]))
+        which, others = right.find(in_right[terms[some]])
+        own = entries[some][which]
+        pairs, pair = np.unique(left.rows[own].astype(np.int64) * width + right.rows[others], return_inverse=True)
+        rare_parts = np.bincount(pair, left.weights[own] * right.weights[others])
+        rows, columns = np.divmod(pairs, width)
+        may_pass = rare_parts + common.left_lengths[rows] * common.right_lengths[columns] > floors[rows]
+        rows, columns = rows[may_pass], columns[may_pass]
+        sharing = rows, columns, rare_parts[may_pass] + common.of_pairs(rows, columns)
+
+        rest = common.above(by_reach[low:high], floors[by_reach[low:high]], k + 1)
+        is_new = ~np.isin(rest[0] * width + rest[1], pairs[may_pass], assume_unique=True, kind="sort")
+        yield tuple(np.concatenate([first, second[is_new]]) for first, second in zip(sharing, rest))
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
+class _Nearest:
+    """The ``k`` closest others so far of each vector of a block."""
+
+    def __init__(self, block: _Block, k: int):
+        self._ids, self._floors, self._k, self._found = block.ids, block.floors.copy(), k, []
+
+    def search(self, left: _Block, right: _Block) -> None:
+        """Take in one more tile, of which ``left`` is the own block."""
+        floors = (self._floors - _ROUNDING_SLACK).clip(min=0)
+        itself = pc.index_in(left.ids, right.ids).fill_null(-1).to_numpy()
+        for rows, columns, cosines in _close_pairs(left, right, floors, self._k):
+            best = np.flatnonzero((cosines > floors[rows]) & (columns != itself[rows]))
+            cosines = cosines.round(_DECIMALS)
+            best = best[np.lexsort((columns[best], -cosines[best], rows[best]))]
+            best = best[_places(rows[best]) < self._k]
+            pairs = [rows[best], right.ids.take(columns[best]), cosines[best]]
+            self._found.append(pa.table(pairs, ["row", "other_id", "similarity"]))
+        order = [("row", "ascending"), ("similarity", "descending"), ("other_id", "ascending")]
+        found = pa.concat_tables(self._found).sort_by(order)
+        places = _places(found["row"].to_numpy())
+        self._found, last = [found.filter(places < self._k)], found.filter(places == self._k - 1)
+        self._floors[last["row"].to_numpy()] = last["similarity"].to_numpy()
+
+    def pairs(self) -> pa.Table:
+        """``id``, ``other_id`` and ``similarity``."""
+        found = self._found[0]
+        return found.set_column(0, "id", self._ids.take(found["row"]))
 
 
 def _search_tile(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     """For each left vector, the ``k`` closest right ones among those that reach its ``floor``."""
-    left, right = left.sort_by("id"), right.sort_by("id")
-    others, other_ids, found = _Entries(right), right["id"].to_numpy(), []
-    for low in range(0, len(left), _ROWS_AT_ONCE):
-        some = left.slice(low, _ROWS_AT_ONCE)
-        products = _dot_products(_Entries(some), others)
-        _, own_row, own_column = np.intersect1d(some["id"].to_numpy(), other_ids, return_indices=True)
-        products[own_row, own_column] = 0
-        rows, columns = np.nonzero(products > (some["floor"].to_numpy() - _ROUNDING_SLACK).clip(min=0)[:, None])
-        cosines = products[rows, columns].round(_DECIMALS)
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = np.lexsort((-cosines, rows))[places < k]
-        pairs = [some["id"].take(rows[best]), right["id"].take(columns[best]), cosines[best]]
-        found.append(pa.table(pairs, ["id", "other_id", "similarity"]))
-    return pa.concat_tables(found)
+    nearest = _Nearest(block := _Block.of(left), k)
+    nearest.search(block, _Block.of(right))
+    return nearest.pairs()
+
+
+def _sweep(tiles: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """``_search_tile`` over all packed tiles of a task. A block is known by its first id."""
+    searches: dict[str, _Nearest] = {}
+    for batch in tiles:
+        for sides in zip(batch["left"], batch["right"]):
+            left, right = map(_Block.unpacked, sides)
+            searches.setdefault(left.ids[0].as_py(), _Nearest(left, k)).search(left, right)
+    for nearest in searches.values():
+        yield from nearest.pairs().to_batches()
