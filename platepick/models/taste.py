@@ -14,7 +14,7 @@ from platepick.errors import BadArgument, NotEnoughData
 from platepick.functions.arrays import dot
 from platepick.functions.metrics import rmse
 from platepick.functions.splits import TRAIN_VALIDATION_TEST
-from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise
+from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise, lay_out
 from platepick.operators.ridge import normal_sums, solution
 from platepick.session import map_concurrently
 from platepick.sources.datasets import Dataset
@@ -145,6 +145,7 @@ class TrainingSet:
             place = self._chunking.place(*map(F.col, ("number", ID_COLUMNS[side], "ratings", "hash")))
             placed = placed.join(own, ID_COLUMNS[side]).select(*placed.columns, place.alias(axis))
         self.entries = materialize(placed.select("row", "column", F.col("rating").cast("double").alias("value")))
+        self._layouts = lay_out(self.entries, self._chunking)
 
     def fit(self, settings: TasteSettings, start: TasteModel | None = None) -> TasteModel:
         """Train one model, or carry on from the users of another, with zeros for those that it lacks.
@@ -157,8 +158,9 @@ class TrainingSet:
         else:
             users = users.join(start.side(USER), "id", "left")
             users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
+        users = users.withColumn("row", self._chunking.place(F.col("number"), F.col("id"), F.col("ratings"), F.lit(0)))
         objective = Objective(settings.rank, settings.regularisation, settings.nonnegative)
-        users, restaurants = factorise(self.entries, users, self._chunking, objective, settings.iterations)
+        users, restaurants = factorise(self._layouts, users, self._chunking, objective, settings.iterations)
         named = self.numbers.join(users.union(restaurants), "number").withColumnRenamed("vector", "factors")
         return TasteModel(materialize(named.select("side", "id", "ratings", "factors")), settings)
 

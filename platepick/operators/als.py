@@ -4,11 +4,15 @@ Each side's entries are dealt into chunks of even size. A half-step joins every
 vectors that it needs, each sent once per chunk, and solves the chunk's rows. A row with too many entries for one
 chunk is split over several. Its parts send their normal sums in place of a vector, and the receivers add them up
 and solve, so the row gets the very vector that one task would have found.
+
+Which chunk needs which vectors never changes, so it is worked out once, as the chunk's *layout*. After that the
+vectors travel as bare numbers, in an order that both ends know.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.operators.ridge import solve_sums, sums_length, sums_of_runs
-from platepick.sources.scratch import materialize
+from platepick.sources.scratch import materialize, materialize_all
 
-CHUNK_ENTRIES = 100_000
+# Every further chunk means further copies of the vectors, so chunks are as large as a task can easily hold.
+CHUNK_ENTRIES = 4_000_000
 MIN_CHUNKS = 4
 
 # A part of a split row fills at most this share of a chunk.
 _PART_SHARE = 0.25
-_HALF_STEPS_PER_WRITE = 5
+_HALF_STEPS_PER_WRITE = 10
+_ENTRIES_AT_ONCE = 8192
+_PIECE_BYTES = 256 * 1024
 
-# The ``values`` of row ``number`` for a ``chunk`` of the other side: its vector, or else the sums of one ``part``.
-_MESSAGE = "chunk bigint, number bigint, part bigint, values array<double>"
+# One ``piece`` of the array ``name`` that the chunk ``source`` made for a ``chunk``. Results go to negative chunks.
+_ARRAYS = "chunk bigint, name string, source bigint, piece bigint, data binary"
 
 
 @dataclass(frozen=True)
@@ -66,77 +73,165 @@ def _starts(numbers: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(numbers, prepend=-1))
 
 
-def _values(messages: pa.Table, width: int) -> np.ndarray:
-    return pc.list_flatten(messages["values"]).to_numpy().reshape(-1, width)
+def _places(wanted: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return pc.index_in(wanted, pa.array(numbers)).to_numpy()
 
 
 def _listed(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _received(messages: pa.Table, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and vectors that a chunk was sent. Parts are added in order, so all receivers agree exactly."""
-    whole = messages.filter(messages["part"].is_null())
-    parts = messages.filter(messages["part"].is_valid()).sort_by([("number", "ascending"), ("part", "ascending")])
-    starts = _starts(split_numbers := parts["number"].to_numpy())
-    solved = objective.solve(np.add.reduceat(_values(parts, sums_length(objective.rank)), starts))
-    numbers = np.concatenate([whole["number"].to_numpy(), split_numbers[starts]])
-    return numbers, np.concatenate([_values(whole, objective.rank), solved])
-
-
-def _solve_chunk(entries: pa.Table, messages: pa.Table, objective: Objective, chunks: int) -> pa.Table:
-    if not len(entries):
-        return messages.slice(0, 0)
-    entries = entries.sort_by([("number", "ascending"), ("other", "ascending"), ("value", "ascending")])
-    others, vectors = _received(messages, objective)
-    features = vectors[pc.index_in(entries["other"], pa.array(others)).to_numpy()]
-    starts = _starts(numbers := entries["number"].to_numpy())
-    sums = sums_of_runs(features, entries["value"].to_numpy(), starts)
-
-    is_split, row = entries["is_split"].to_numpy(), np.repeat(np.arange(len(starts)), sums[:, -1].astype(int))
-    wanted = np.sort((row * chunks + entries["other_chunk"].to_numpy())[~is_split])
-    whole, whole_to = np.divmod(wanted[_starts(wanted)], chunks)
-    # A part does not know where the other parts' entries lie, so it tells every chunk.
-    split = np.repeat(np.flatnonzero(is_split[starts]), chunks)
-    split_to = np.arange(len(split)) % chunks
-    sent = [
-        (whole_to, whole, pa.nulls(len(whole), pa.int64()), objective.solve(sums)),
-        (split_to, split, pa.repeat(entries["chunk"][0], len(split)), sums),
-    ]
-    return pa.concat_tables(
-        pa.table({"chunk": to, "number": numbers[starts[rows]], "part": part, "values": _listed(values[rows])})
-        for to, rows, part, values in sent
+def _pack(source: int, chunk: int, **arrays: np.ndarray) -> pa.Table:
+    names, pieces = [], []
+    for name, array in arrays.items():
+        data = array.ravel().view(np.uint8)
+        for at in range(0, len(data), _PIECE_BYTES):
+            names.append(name)
+            pieces.append(data[at : at + _PIECE_BYTES].tobytes())
+    to, sender = (np.full(len(names), number, np.int64) for number in (chunk, source))
+    columns = [to, pa.array(names, pa.string()), sender, np.arange(len(names)), pa.array(pieces, pa.binary())]
+    return pa.table(columns, ["chunk", "name", "source", "piece", "data"])
+
+
+def _unpack(arrays: pa.Table, name: str, dtype: type = np.float64) -> np.ndarray:
+    """The arrays of one name end to end, in the order of their sources."""
+    rows = pc.sort_indices(arrays, [("source", "ascending"), ("piece", "ascending")]).to_pylist()
+    names, data = arrays["name"].to_pylist(), arrays["data"]
+    return np.frombuffer(b"".join(data[row].as_buffer() for row in rows if names[row] == name), dtype)
+
+
+def _lay_out_chunk(entries: pa.Table, chunks: int) -> pa.Table:
+    """Rows by number, whole ones first. ``slots`` point into the vectors received, ``routes`` into those solved."""
+    chunk = entries["chunk"][0].as_py()
+    order = ["is_split", "number", "other", "value"]
+    entries = entries.drop_columns("chunk").sort_by([(name, "ascending") for name in order])
+    is_split, numbers, others, values = (entries[name].to_numpy() for name in order)
+    other_chunks, other_is_split = entries["other_chunk"].to_numpy(), entries["other_is_split"].to_numpy()
+    starts = _starts(numbers)
+    counts = np.diff(starts, append=len(numbers))
+
+    wanted = np.sort((other_chunks * len(starts) + np.repeat(np.arange(len(starts)), counts))[~is_split])
+    receivers, routes = np.divmod(wanted[_starts(wanted)], len(starts))
+    arrival = np.lexsort((others, np.where(other_is_split, chunks, other_chunks)))
+    slots = np.empty(len(others), np.int32)
+    slots[arrival] = np.cumsum(np.diff(others[arrival], prepend=-1) != 0) - 1
+    return _pack(
+        chunk,
+        chunk,
+        whole=numbers[starts[~is_split[starts]]],
+        split=numbers[starts[is_split[starts]]],
+        counts=counts.astype(np.int32),
+        values=values.astype(np.float64, copy=False),
+        slots=slots,
+        split_others=np.unique(others[other_is_split]),
+        routes=routes.astype(np.int32),
+        route_bounds=np.searchsorted(receivers, np.arange(chunks + 1)),
     )
 
 
+def lay_out(entries: DataFrame, chunking: Chunking) -> list[DataFrame]:
+    """The layouts of the rows' chunks and of the columns' chunks, written once for any number of fits.
+
+    ``entries`` has a ``row`` and a ``column``, both made by ``chunking.place``, and a ``value``; it is read twice.
+    Numbers are not negative.
+    """
+
+    def side(own: str, other: str) -> DataFrame:
+        others = [f"{other}.number AS other", f"{other}.chunk AS other_chunk", f"{other}.is_split AS other_is_split"]
+        chunked = entries.selectExpr(f"{own}.*", *others, "value").groupBy("chunk")
+        return chunked.applyInArrow(lambda own_entries: _lay_out_chunk(own_entries, chunking.chunks), _ARRAYS)
+
+    return materialize_all(side("row", "column"), side("column", "row"))
+
+
+def _routed(chunk: int, layout: pa.Table, vectors: np.ndarray) -> Iterator[pa.Table]:
+    """The vectors of a chunk's whole rows, for each chunk that has entries of theirs."""
+    routes = _unpack(layout, "routes", np.int32)
+    for receiver, (low, high) in enumerate(pairwise(_unpack(layout, "route_bounds", np.int64))):
+        yield _pack(chunk, receiver, routed=vectors.take(routes[low:high], axis=0))
+
+
+def _numbered(messages: pa.Table, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that came with their numbers. Parts are added in order, so all receivers agree exactly."""
+    parts, sums = _unpack(messages, "parts", np.int64), _unpack(messages, "sums")
+    order = np.argsort(parts, kind="stable")
+    starts = _starts(parts[order])
+    solved = objective.solve(np.add.reduceat(sums.reshape(-1, sums_length(objective.rank))[order], starts))
+    numbers = np.concatenate([_unpack(messages, "numbers", np.int64), parts[order[starts]]])
+    return numbers, np.concatenate([_unpack(messages, "vectors").reshape(-1, objective.rank), solved])
+
+
+def _solve_chunk(layout: pa.Table, messages: pa.Table, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a chunk's whole rows, and the sums of its parts of split rows."""
+    numbers, numbered = _numbered(messages, objective)
+    of_split = numbered[_places(_unpack(layout, "split_others", np.int64), numbers)]
+    received = np.concatenate([_unpack(messages, "routed").reshape(-1, objective.rank), of_split])
+    slots, values = _unpack(layout, "slots", np.int32), _unpack(layout, "values")
+    bounds = np.append(0, np.cumsum(_unpack(layout, "counts", np.int32)))
+    whole, rows = len(_unpack(layout, "whole", np.int64)), len(bounds) - 1
+
+    vectors, parts = np.empty((whole, objective.rank)), np.empty((rows - whole, sums_length(objective.rank)))
+    cuts = np.searchsorted(bounds, np.arange(0, len(slots), _ENTRIES_AT_ONCE))
+    for low, high in pairwise(np.union1d(cuts, [whole, rows])):
+        some = slice(bounds[low], bounds[high])
+        sums = sums_of_runs(received.take(slots[some], axis=0), values[some], bounds[low:high] - some.start)
+        if low < whole:
+            vectors[low:high] = objective.solve(sums)
+        else:
+            parts[low - whole : high - whole] = sums
+    return vectors, parts
+
+
 def _vectors(messages: DataFrame, objective: Objective) -> DataFrame:
-    def unpack(received: pa.Table) -> pa.Table:
-        numbers, vectors = _received(received, objective)
+    def unpack(results: pa.Table) -> pa.Table:
+        numbers, vectors = _numbered(results, objective)
         return pa.table({"number": numbers, "vector": _listed(vectors)})
 
-    unpacked = messages.groupBy("chunk").applyInArrow(unpack, "number bigint, vector array<double>")
-    return unpacked.dropDuplicates(["number"])
+    results = messages.where(F.col("chunk") < 0)
+    return results.groupBy("chunk").applyInArrow(unpack, "number bigint, vector array<double>")
 
 
 def factorise(
-    entries: DataFrame, start: DataFrame, chunking: Chunking, objective: Objective, iterations: int
+    layouts: list[DataFrame], start: DataFrame, chunking: Chunking, objective: Objective, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
     """``number`` and ``vector`` of all rows, and of all columns, after solving columns and then rows so many times.
 
-    ``entries`` has a ``row`` and a ``column``, both made by ``chunking.place``, and a ``value``; it is read many
-    times. ``start`` has the ``number`` and first ``vector`` of every row. Numbers are not negative.
+    ``layouts`` come from ``lay_out``. ``start`` has the first ``vector`` of every row, and as ``row`` one place of it.
     """
-    solve_chunk = partial(_solve_chunk, objective=objective, chunks=chunking.chunks)
-
-    def half_step(messages: DataFrame, own: str, other: str) -> DataFrame:
-        chunked = entries.selectExpr(f"{own}.*", f"{other}.number AS other", f"{other}.chunk AS other_chunk", "value")
-        both = chunked.groupBy("chunk").cogroup(messages.groupBy("chunk"))
-        return both.applyInArrow(lambda own_entries, received: solve_chunk(own_entries, received), _MESSAGE)
-
-    needed = entries.select("column.chunk", "row.number").distinct().join(start, "number")
-    messages = needed.selectExpr("chunk", "number", "bigint(NULL) AS part", "vector AS values")
-    for steps_left in range(2 * iterations - 2, -1, -1):
-        messages = half_step(messages, *(("row", "column") if steps_left % 2 else ("column", "row")))
-        if steps_left % _HALF_STEPS_PER_WRITE == 0:
+    rows, columns = layouts
+    # A part does not know where the other parts' entries lie, so a split row tells every chunk.
+    everyone = range(chunking.chunks)
+
+    def introduce(key: tuple, layout: pa.Table, given: pa.Table) -> pa.Table:
+        chunk, numbers, is_split = key[0].as_py(), given["number"].to_numpy(), given["is_split"].to_numpy()
+        vectors = given["vector"].combine_chunks().flatten().to_numpy().reshape(-1, objective.rank)
+        whole = vectors[_places(_unpack(layout, "whole", np.int64), numbers)]
+        split = [_pack(chunk, to, numbers=numbers[is_split], vectors=vectors[is_split]) for to in everyone]
+        return pa.concat_tables([*_routed(chunk, layout, whole), *split])
+
+    def by_chunk(layout: DataFrame, messages: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
+        # New column identities let a layout meet the messages that were made from it.
+        own = layout.toDF(*layout.columns).groupBy("chunk")
+        return own.cogroup(messages.groupBy("chunk")).applyInArrow(step, _ARRAYS)
+
+    def half_step(side: DataFrame, messages: DataFrame, steps_left: int) -> DataFrame:
+        def solve(key: tuple, layout: pa.Table, received: pa.Table) -> pa.Table:
+            chunk, split, sent = key[0].as_py(), _unpack(layout, "split", np.int64), []
+            vectors, sums = _solve_chunk(layout, received, objective)
+            if steps_left > 0:
+                sent += _routed(chunk, layout, vectors)
+                sent += [_pack(chunk, to, parts=split, sums=sums) for to in everyone]
+            if steps_left < 2:
+                sent.append(_pack(chunk, -2 - chunk, numbers=_unpack(layout, "whole", np.int64), vectors=vectors))
+                sent.append(_pack(chunk, -1, parts=split, sums=sums))
+            return pa.concat_tables(sent)
+
+        return by_chunk(side, messages, solve)
+
+    messages = by_chunk(rows, start.select("row.*", "vector"), introduce)
+    for steps_left in range(2 * iterations - 1, 0, -1):
+        messages = half_step(columns if steps_left % 2 else rows, messages, steps_left)
+        if steps_left % _HALF_STEPS_PER_WRITE == 1:
             messages = materialize(messages)
-    return _vectors(half_step(messages, "row", "column"), objective), _vectors(messages, objective)
+    last = half_step(rows, messages.where(F.col("chunk") >= 0), steps_left=0)
+    return _vectors(last, objective), _vectors(messages, objective)
