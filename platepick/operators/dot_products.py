@@ -8,7 +8,7 @@ Queries have ``id`` and ``vector``. Items have a string ``id`` and a ``vector``.
 columns, and then a query sees only the items of its own scope.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ TILE_QUERIES = 8192
 _DECIMALS = 12
 _TIE = 10.0**-_DECIMALS
 _QUERIES_AT_ONCE = 256
+_VISITORS_AT_ONCE = 1024
 _FIRST_ITEMS = 256
 
 
@@ -125,13 +126,14 @@ def count_ahead(queries: DataFrame, items: DataFrame, band_items: int = BAND_ITE
     return total(counted.union(count(onward, later, ["band"])))
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
+def matrix_of(table: pa.Table) -> np.ndarray:
+    """The column ``vector`` of a table that has rows."""
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
 def _longest_first(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The items' row numbers and vectors, from the longest vector down."""
-    vectors = _matrix(items)
+    vectors = matrix_of(items)
     rows = np.argsort(-np.linalg.norm(vectors, axis=1))
     return rows, vectors[rows]
 
@@ -166,6 +168,42 @@ def _contenders(queries: np.ndarray, floors: np.ndarray, wanted: np.ndarray, ite
     return [np.concatenate(parts) for parts in zip(*hits)]
 
 
+def _first_hits(hits: list[tuple], floors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    query, item, score = (np.concatenate(parts) for parts in zip(*hits))
+    order = np.flatnonzero(score >= floors[query] - 2 * _TIE)
+    order = order[np.lexsort((item[order], -score[order], query[order]))]
+    kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < wanted]
+    return query[kept], item[kept], score[kept]
+
+
+def best_of_visits(
+    queries: np.ndarray, floors: np.ndarray, items: np.ndarray, visits: Iterable[tuple], wanted: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Within a task: query number, item number and score of each query's ``wanted`` best that reach its floor.
+
+    A visit holds the numbers of some queries and of the items that they see, longest first. The result is in the
+    order of query and rank; ties go to the smaller item number.
+    """
+    best, floors = np.full((len(queries), wanted), -np.inf), floors.copy()
+    hits, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for visitors, seen in visits:
+        vectors = items[seen]
+        for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+            some = visitors[start : start + _VISITORS_AT_ONCE]
+            rising = floors[some]
+            for active, slab, scores in _slabs(queries[some], rising, vectors):
+                improves = scores.max(axis=1) >= rising[active] - _TIE
+                active, scores = active[improves], scores[improves]
+                query = some[active]
+                best[query] = np.sort(np.hstack([best[query], scores]))[:, -wanted:]
+                floors[query] = rising[active] = np.maximum(rising[active], best[query, 0])
+                row, column = np.nonzero(scores >= rising[active, None] - _TIE)
+                hits.append((query[row], seen[slab][column], scores[row, column].round(_DECIMALS)))
+                if (held := held + len(row)) > 3 * best.size:
+                    hits, held = [_first_hits(hits, floors, wanted)], 0
+    return _first_hits(hits, floors, wanted)
+
+
 def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     queries = queries.sort_by("wanted")
     items = items.sort_by([("priority", "descending"), ("id", "ascending")])
@@ -174,7 +212,7 @@ def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         batch = queries.slice(start, _QUERIES_AT_ONCE)
         wanted = np.minimum(batch["wanted"].to_numpy(), len(items))
-        query, by_length, score = _contenders(_matrix(batch), batch["floor"].to_numpy().copy(), wanted, item_vectors)
+        query, by_length, score = _contenders(matrix_of(batch), batch["floor"].to_numpy().copy(), wanted, item_vectors)
         item = item_rows[by_length]
         order = np.lexsort((item, -score, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
@@ -188,7 +226,7 @@ def _count_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     items = items.sort_by("id")
     item_rows, item_vectors = _longest_first(items)
     target_rows = np.searchsorted(items["id"].to_numpy(), queries["target_id"].to_numpy())
-    vectors, floors, enough = _matrix(queries), queries["floor"].to_numpy().copy(), queries["enough"].to_numpy()
+    vectors, floors, enough = matrix_of(queries), queries["floor"].to_numpy().copy(), queries["enough"].to_numpy()
     ahead = np.zeros(len(queries), np.int64)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         batch = slice(start, start + _QUERIES_AT_ONCE)

@@ -4,26 +4,49 @@ The first ``1 / FAN_OUT`` of the items lead a cell each, and every item joins th
 way (Chierichetti and others, "Finding near neighbors through cluster pruning", 2007). The leaders are organised
 likewise, up to one cell at the top. A search descends the tree and opens only the cells of its best few leaders, so
 its work grows with the logarithm of the number of items. Inputs of every size take this path.
+
+A task holds a *region* of many cells, so a query is shuffled once per region that it visits and not once per cell.
+The upper levels share one region. A leader lies in its own cell, so the scores of one level are floors for the next.
 """
 
 import math
-from collections.abc import Sequence
-
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platepick.functions.arrays import bind, length_of
-from platepick.operators.dot_products import best_in_cells, first_by_score
+from platepick.operators.dot_products import TILE_QUERIES, best_of_visits, matrix_of
 from platepick.operators.ordinals import with_ordinals
 from platepick.operators.ranking import top_per_group
+from platepick.operators.tiles import search_tiles
 from platepick.sources.scratch import materialize
 
 FAN_OUT = 32
 PROBES = 24
 PRODUCT_PROBES = 16
+REGION_ITEMS = 1_000_000
 
 _TOP_CELL = 256
 _DECIMALS = 9
+_ROUTES_AT_ONCE = 65_536
+
+# Every tile gets its own copy of a region. Tiles grow with the region, so that this many items are sent per route.
+_ITEMS_PER_ROUTE = 4
+
+# Two levels may add up one score in different orders.
+_ROUNDING_SLACK = 1e-9
+
+
+class _Level(NamedTuple):
+    members: DataFrame
+    size: int
 
 
 def _direction(vector: str) -> Column:
@@ -39,36 +62,91 @@ def _without_crowds(items: DataFrame, k: int) -> DataFrame:
     return materialize(top_per_group(items, [rounded], ["id"], k).drop("rank"))
 
 
-def _descend(queries: DataFrame, levels: Sequence[DataFrame], by: str, k: int, probes: int) -> DataFrame:
+def _visits(query: np.ndarray, opened: pa.Array, members: pa.Table, vectors: np.ndarray) -> Iterator[tuple]:
+    """For each cell among the ``members`` that was opened: its queries, and its members from the longest down."""
+    leaders = members["leader"].unique()
+    cells, asked = (pc.index_in(names, leaders).fill_null(-1).to_numpy() for names in (members["leader"], opened))
+    by_cell, by_asked = np.lexsort((-np.linalg.norm(vectors, axis=1), cells)), np.argsort(asked, kind="stable")
+    numbers = np.arange(len(leaders) + 1)
+    seen, visitors = np.searchsorted(cells[by_cell], numbers), np.searchsorted(asked[by_asked], numbers)
+    for cell in np.flatnonzero(np.diff(visitors)):
+        yield query[by_asked[visitors[cell] : visitors[cell + 1]]], by_cell[seen[cell] : seen[cell + 1]]
+
+
+def _descend_tile(routes: pa.Table, members: pa.Table, widths: Sequence[int]) -> pa.Table:
+    """Follow routes from their ``leaders`` down one ``level`` per width, keeping that many items on each."""
+    levels = [members.filter(pc.field("level") == depth).sort_by("id") for depth in range(len(widths))]
+    found = []
+    for start in range(0, len(routes), _ROUTES_AT_ONCE):
+        some = routes.slice(start, _ROUTES_AT_ONCE)
+        queries, floors, leaders = matrix_of(some), some["floor"].to_numpy(), some["leaders"].combine_chunks()
+        query, ids = leaders.value_parent_indices().to_numpy(), leaders.flatten()
+        for level, wanted, next_wanted in zip(levels, widths, [*widths[1:], 1]):
+            vectors = matrix_of(level)
+            floors = floors - _ROUNDING_SLACK * (1 + np.abs(floors))
+            query, item, score = best_of_visits(queries, floors, vectors, _visits(query, ids, level, vectors), wanted)
+            ids, bounds = level["id"].take(item).combine_chunks(), np.searchsorted(query, np.arange(len(some) + 1))
+            floors, has_enough = np.full(len(some), -np.inf), np.flatnonzero(np.diff(bounds) >= next_wanted)
+            floors[has_enough] = score[bounds[has_enough] + next_wanted - 1]
+        best = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([score, ids], ["score", "item_id"]))
+        found.append(pa.table({"id": some["id"], "best": best}))
+    return pa.concat_tables(found)
+
+
+def _search(routes: DataFrame, levels: Sequence[_Level], by: str, widths: Sequence[int], regions: int) -> DataFrame:
+    """The ``best`` items that each route finds in each tile, when the cells are dealt into so many ``regions``."""
+
+    def region_of(leader: Column) -> Column:
+        return F.pmod(F.xxhash64(leader), F.lit(regions))
+
+    asked = routes.withColumn("region", F.explode(F.array_distinct(F.transform("leaders", region_of))))
+    asked = asked.withColumn("leaders", F.filter("leaders", lambda leader: region_of(leader) == F.col("region")))
+    columns = [region_of(F.col("leader")).alias("region"), "leader", "id", F.col(by).alias("vector")]
+    members = [level.members.select(*columns, F.lit(depth).alias("level")) for depth, level in enumerate(levels)]
+    tile_routes = max(min(levels[-1].size, REGION_ITEMS) // _ITEMS_PER_ROUTE, TILE_QUERIES)
+    search = partial(_descend_tile, widths=widths)
+    schema = "id string, best array<struct<score double, item_id string>>"
+    return search_tiles(asked, reduce(DataFrame.union, members), ["region"], search, schema, tile_routes, REGION_ITEMS)
+
+
+def _merged(found: DataFrame, wanted: int) -> DataFrame:
+    """The lists that several tiles made for one query, as one."""
+    hits = F.flatten(F.collect_list("best"))
+    ordered = F.sort_array(F.transform(hits, lambda hit: F.struct((-hit.score).alias("order"), hit.alias("hit"))))
+    return found.groupBy("id").agg(F.slice(ordered["hit"], 1, wanted).alias("best"))
+
+
+def _descend(queries: DataFrame, levels: Sequence[_Level], by: str, k: int, probes: int) -> DataFrame:
     """Each query's ``k`` best items of the last level, by the dot product with their column ``by``."""
-    routes = queries.withColumn("leader", F.lit(""))
-    for members in levels:
-        wanted = k if members is levels[-1] else max(probes, k)
-        found = best_in_cells(
-            routes.select("leader", "id", "vector", F.lit(wanted).alias("wanted"), F.lit(-math.inf).alias("floor")),
-            members.select("leader", "id", F.col(by).alias("vector"), F.lit(0).cast("bigint").alias("priority")),
-            ["leader"],
-        )
-        best = first_by_score(found, wanted).select("query_id", "rank", "item_id", "score")
-        if members is not levels[-1]:
-            routes = materialize(best.select("query_id", "item_id").toDF("id", "leader").join(queries, "id"))
-    return best
-
-
-def _build_tree(items: DataFrame, seniority: Sequence[Column | str], probes: int) -> list[DataFrame]:
+    widths, lowest = [max(probes, k)] * (len(levels) - 1) + [k], F.lit(-math.inf)
+    upper = sum(size <= REGION_ITEMS for size in accumulate(level.size for level in levels))
+    routes = queries.select("id", "vector", F.lit([""]).alias("leaders"), lowest.alias("floor"))
+    found = _search(routes, levels[:upper], by, widths[:upper], regions=1)
+    for level, wanted in zip(levels[upper:], widths[upper:]):
+        floor = F.coalesce(F.get("best.score", wanted - 1), lowest)
+        chosen = found.select("id", "best.item_id", floor).toDF("id", "leaders", "floor")
+        routes = materialize(chosen.join(queries, "id"))
+        found = _merged(_search(routes, [level], by, [wanted], math.ceil(level.size / REGION_ITEMS)), wanted)
+    listed = found.select(F.col("id").alias("query_id"), F.posexplode("best").alias("place", "hit"))
+    return listed.select("query_id", (F.col("place") + 1).alias("rank"), "hit.item_id", "hit.score")
+
+
+def _build_tree(items: DataFrame, seniority: Sequence[Column | str], probes: int) -> list[_Level]:
     """The levels from the top down, each with its items and their ``leader`` in the level above."""
     ranked = with_ordinals(items.withColumn("direction", _direction("vector")), seniority)
     sizes = [count := ranked.count(), math.ceil(count / FAN_OUT)]
     while sizes[-1] > _TOP_CELL:
         sizes.append(math.ceil(sizes[-1] / FAN_OUT))
-    levels = [ranked.where(F.col("ordinal") <= sizes.pop()).withColumn("leader", F.lit(""))]
+    top = sizes.pop()
+    levels = [_Level(ranked.where(F.col("ordinal") <= top).withColumn("leader", F.lit("")), top)]
     for size in reversed(sizes):
         members = ranked.where(F.col("ordinal") <= size)
         nearest = _descend(members.select("id", F.col("direction").alias("vector")), levels, "direction", 1, probes)
         led = members.join(nearest.select("query_id", "item_id").toDF("id", "leader"), "id")
         # A leader stays in its own cell, so no cell is empty and a search always finds as many items as it wants.
         is_leader = F.col("ordinal") <= math.ceil(size / FAN_OUT)
-        levels.append(materialize(led.withColumn("leader", F.when(is_leader, F.col("id")).otherwise(F.col("leader")))))
+        leader = F.when(is_leader, F.col("id")).otherwise(F.col("leader"))
+        levels.append(_Level(materialize(led.withColumn("leader", leader)), size))
     return levels
 
 

@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from platepick.operators import sparse_neighbours
+from platepick.operators import neighbours, sparse_neighbours
 from platepick.operators.co_rating import most_similar_items
 from platepick.operators.dot_products import count_ahead, top_products
 from platepick.operators.neighbours import approx_top_products, cosine_neighbours
 from platepick.operators.sparse_neighbours import sparse_cosine_neighbours
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, measuring, rows_of, table_of
 
 VECTORS = "id string, vector array<double>"
 
@@ -82,6 +82,28 @@ def test_tree_of_any_depth_finds_nearly_all_top_products(spark, count):
     assert (found.score >= np.sort(scores)[found.query_id, -k] - 1e-9).mean() >= 0.95
 
 
+def _vector_rows(spark, vectors: np.ndarray):
+    return table_of(spark, VECTORS, [(_name(nth), vector) for nth, vector in enumerate(vectors)])
+
+
+def test_a_query_is_not_shuffled_once_per_cell_that_it_opens(spark):
+    chance = np.random.default_rng(13)
+    queries, items = (_vector_rows(spark, chance.normal(size=(rows, 8))) for rows in (5000, 1000))
+    with measuring(spark) as figures:
+        assert len(approx_top_products(queries, items, 10).toArrow()) == 10 * 5000
+    assert figures["shuffled"] < 4 * 5000
+
+
+def test_regions_of_any_size_give_the_same_top_products(spark, monkeypatch):
+    queries, items = (_vector_rows(spark, _whole_vectors(seed, rows)) for seed, rows in [(14, 200), (15, 900)])
+    monkeypatch.setattr(neighbours, "FAN_OUT", 4)
+    monkeypatch.setattr(neighbours, "_TOP_CELL", 50)
+    in_one_region = rows_of(approx_top_products(queries, items, 5, probes=6))
+    assert len(in_one_region) == 5 * 200
+    monkeypatch.setattr(neighbours, "REGION_ITEMS", 100)
+    assert_rows(approx_top_products(queries, items, 5, probes=6), in_one_region)
+
+
 def _sparse_rows(spark, weights: np.ndarray):
     entries = [(_name(row), str(term), weights[row, term]) for row, term in zip(*np.nonzero(weights))]
     return table_of(spark, "id string, term string, weight double", entries)
