@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from platepick.operators import name_tiles
 from platepick.operators.edit_join import edit_distance_join
 from platepick.operators.nearest_name import nearest_names
-from tests.support import assert_rows, table_of
+from tests.support import arrow_table, assert_rows, table_of
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -49,6 +50,18 @@ def test_nearest_name_is_found_however_far(spark, tile_rows):
     assert_rows(found, [(text, key, name, distance) for text, (distance, key, name) in nearest.items()])
 
 
+@pytest.mark.parametrize("length", [7, 20, 70])
+def test_groups_measured_side_by_side_in_slices_give_the_nearest_name(monkeypatch, length):
+    monkeypatch.setattr(name_tiles, "_PARENTS_AT_ONCE", 7)
+    chance, texts = random.Random(7), _strings(8, 20, "abcd", length + 3)
+    spellings = sorted({"".join(chance.choices("abcé", k=length)) for _ in range(37)})
+    names = [(f"id{nth * 5 % 37:02d}", name, length) for nth, name in enumerate(spellings)]
+    nearest = {text: min((levenshtein(text, name), key, name) for key, name, _ in names) for text in texts}
+    asked = arrow_table("id string, bound int", [(text, 99) for text in texts])
+    found = name_tiles.search_tile(asked, arrow_table("id string, name string, length int", names), nearest_only=True)
+    assert_rows(found, [(text, 99, key, name, distance) for text, (distance, key, name) in nearest.items()])
+
+
 def test_nothing_matches_without_names(spark):
     texts, names = table_of(spark, "text string", [("tag",)]), table_of(spark, "id string, name string", [])
     assert nearest_names(texts, names).isEmpty()
