@@ -20,23 +20,26 @@ from platepick.sources.schemas import KEYS, PAIR
 from platepick.sources.tables import KeyedTable
 
 
-def adopt_stored(catalog: Catalog, folder: Folder, name: str) -> KeyedTable:
+def adopt_stored(catalog: Catalog, folder: Folder, name: str, ranged: bool = True) -> KeyedTable:
     """A keyed table in ``folder``, filled from the catalog's table the first time it is asked for."""
     table = keyed_table(folder, name)
     if not table.exists():
-        table.replace(catalog.stored_rows(name))
+        table.replace(catalog.stored_rows(name), ranged)
     return table
 
 
 def follow_stored(catalog: Catalog, folder: Folder, name: str) -> None:
-    """Like ``adopt_stored``, but take the stored rows anew when they have changed. Rows from dumps stay and win."""
+    """Like ``adopt_stored``, but take the stored rows anew when they have changed. Rows from dumps stay and win.
+
+    Arranging the rows for fast look-ups is left to the next compaction.
+    """
     table, fingerprint = keyed_table(folder, name), catalog.fingerprint(name)
     if table.dataset.notes.get("stored") != fingerprint:
         rows = catalog.stored_rows(name)
         if table.exists():
             loaded = table.read().where(F.col("delivery") != STORED_DELIVERY)
             rows = rows.join(loaded, table.keys, "left_anti").unionByName(loaded)
-        table.replace(rows, stored=fingerprint)
+        table.replace(rows, ranged=False, stored=fingerprint)
 
 
 def _merge(spark: SparkSession, tables: str, output: str | None, dump: str | None, kind: RecordType) -> DataFrame:

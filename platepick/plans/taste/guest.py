@@ -113,8 +113,9 @@ def learn_guest_favourites(
         split = F.when(F.col("user_id") == GUEST, "train").otherwise(split)
     chosen = best_of(evaluate_grid(ratings.withColumn("split", split), grid))
     folder[TASTE_REPORT].write_report(chosen.figures())
-    _write_guest_list(chosen.model, prepared[RESTAURANTS].read_table(), folder)
-    return chosen.model
+    model = chosen.model.materialized()
+    _write_guest_list(model, prepared[RESTAURANTS].read_table(), folder)
+    return model
 
 
 def answer_guest(eligible: DataFrame, folder: Folder, order_by_taste: bool = False) -> DataFrame:

@@ -10,8 +10,6 @@ from platepick.plans.taste.ratings import plain_ratings
 from platepick.plans.taste.recommendations import RECOMMENDATIONS, best_restaurants
 from platepick.plans.taste.training import load_or_fit
 from platepick.sources.catalog import Catalog
-from platepick.sources.schemas import PAIR
-from platepick.sources.scratch import materialize
 
 LIKED_RATING = 4
 
@@ -27,18 +25,22 @@ def explain_recommendations(
     catalog = Catalog(spark, tables)
     ratings = plain_ratings(catalog)
     model = load_or_fit(catalog, saved_model, ratings)
-    recommended = materialize(best_restaurants(model.side(USER), model, size, rated=ratings))
+    recommended = best_restaurants(model.side(USER), model, size, rated=ratings)
     liked = model.with_factors(ratings.where(F.col("rating") >= LIKED_RATING), RESTAURANT).select(
         "user_id", F.col("business_id").alias("because_id"), F.col("restaurant_factors").alias("liked_factors")
     )
+    # A blank reason, which ranks last, keeps the recommendations of users who have liked nothing.
+    blanks = model.side(USER).select(F.col("id").alias("user_id"))
+    similarity = F.when(F.col("because_id").isNotNull(), cosine("restaurant_factors", "liked_factors"))
     # A liked rating meets only its own user's few recommendations, so this join grows in step with the ratings.
     compared = (
         model.with_factors(recommended, RESTAURANT)
-        .join(liked, "user_id")
-        .select(*PAIR, "because_id", cosine("restaurant_factors", "liked_factors").alias("similarity"))
+        .join(liked.unionByName(blanks, allowMissingColumns=True), "user_id")
+        .select(*recommended.columns, "because_id", similarity.alias("similarity"))
+        .withColumnRenamed("rank", "place")
     )
-    reasons = top_per_group(compared, PAIR, [highest_first("similarity"), "because_id"], 1).drop("rank")
-    return recommended.join(reasons, PAIR, "left").select(*recommended.columns, "because_id", "similarity")
+    reasons = top_per_group(compared, ["user_id", "place"], [highest_first("similarity"), "because_id"], 1)
+    return reasons.drop("rank").withColumnRenamed("place", "rank")
 
 
 def recommendation_exposure(

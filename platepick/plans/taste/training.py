@@ -136,7 +136,7 @@ def refresh_taste_model(
     saved = folder[TASTE_MODEL]
 
     def new_ratings() -> TrainingSet:
-        reviews = adopt_stored(catalog, folder, REVIEW.table)
+        reviews = adopt_stored(catalog, folder, REVIEW.table, ranged=False)
         reviews.write(records(Dump(spark, dump or tables).lines(), REVIEW))
         ratings = as_ratings(reviews.read().join(catalog.restaurants(), "business_id", "left_semi"))
         return TrainingSet(materialize(ratings.select(*PAIR, "rating")))

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from platepick.models.taste import TasteSettings, TrainingSet
+from platepick.models.taste import Evaluation, TasteGrid, TasteSettings, TrainingSet, evaluate_grid
+from platepick.operators import als
 from platepick.operators.als import CHUNK_ENTRIES, Chunking
 from platepick.sources.schemas import PAIR
 from tests.support import measuring
@@ -24,3 +26,39 @@ def test_a_fit_shuffles_little_more_than_each_vector_once_per_chunk_that_needs_i
 def test_vectors_go_to_no_more_chunks_until_the_chunks_are_full():
     assert Chunking(10_000_000).chunks == Chunking(100_000).chunks
     assert 10**9 / Chunking(10**9).chunks <= CHUNK_ENTRIES
+
+
+def _ratings(spark, count: int, users: int, restaurants: int):
+    return spark.range(count).selectExpr(
+        f"string(pmod(xxhash64(id, 1), {restaurants})) AS business_id",
+        f"string(pmod(xxhash64(id, 2), {users})) AS user_id",
+        "int(pmod(xxhash64(id, 3), 5)) + 1 AS rating",
+    )
+
+
+def test_a_large_fit_shuffles_no_vectors_between_its_first_and_last_step(spark):
+    training, settings = TrainingSet(_ratings(spark, 200_000, 20_000, 4000)), TasteSettings(iterations=2)
+    with measuring(spark) as figures:
+        training.fit(settings)
+    assert figures["shuffled_bytes"] < 6 * 24_000 * settings.rank * 8
+
+
+def test_teams_of_chunks_learn_the_very_vectors_that_single_chunks_do(spark, monkeypatch):
+    ratings = _ratings(spark, 4000, 600, 300).union(_ratings(spark, 700, 1, 300)).union(_ratings(spark, 700, 600, 1))
+
+    def vectors() -> list:
+        return sorted(TrainingSet(ratings, chunk_ratings=300).fit(TasteSettings(iterations=1)).vectors.collect())
+
+    expected = vectors()
+    monkeypatch.setattr(als, "MIN_TEAM_ENTRIES", 0)
+    assert Chunking(5400, 300).chunks > Chunking(5400, 300).team_size > 1
+    assert vectors() == expected
+
+
+def test_a_grid_has_the_errors_of_its_models_predictions(spark):
+    splits = {"train": (1000, 600, 50), "validation": (2000, 700, 60)}
+    train, validation = (_ratings(spark, *size).selectExpr("*", f"'{name}' AS split") for name, size in splits.items())
+    ratings = train.union(validation)
+    (measured,) = evaluate_grid(ratings, TasteGrid(iterations=(1,)))
+    expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
+    assert measured.rows == expected.rows and measured.errors == pytest.approx(expected.errors, abs=1e-12)

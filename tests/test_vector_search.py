@@ -180,3 +180,24 @@ def test_co_rating_is_exact_with_users_who_rate_everything(spark, busy_users, lo
         expected += [(_name(one), n, _name(x), int(common[one, x]), cosines[one, x]) for n, x in enumerate(best, 1)]
     ratings = [(_name(item), _name(user), stars[item, user]) for item, user in zip(*np.nonzero(rated))]
     assert_rows(most_similar_items(table_of(spark, "item_id string, user_id string, rating int", ratings), k), expected)
+
+
+def _random_vectors(spark, count: int, scopes: int = 1):
+    vector = f"transform(sequence(1, 4), nth -> xxhash64(id, nth, {count}) / 9e18) AS vector"
+    return spark.range(count).selectExpr("string(id) AS id", vector, f"id % {scopes} AS place")
+
+
+def test_many_items_in_small_scopes_are_shuffled_once(spark):
+    queries, items = _random_vectors(spark, 200, scopes=10), _random_vectors(spark, 40_000, scopes=10)
+    with measuring(spark) as figures:
+        assert len(top_products(queries, items, 5, ["place"]).toArrow()) == 5 * 200
+    assert figures["shuffled"] < 1.1 * 40_000
+
+
+def test_excluded_pairs_cost_no_spare_results(spark):
+    queries, items = _random_vectors(spark, 600), _random_vectors(spark, 300)
+    pairs = spark.range(600 * 100).selectExpr("string(id DIV 100) AS query_id", "string(id % 300) AS item_id")
+    with measuring(spark) as figures:
+        found = top_products(queries, items, 5, excluded=pairs).toPandas().astype({"query_id": int, "item_id": int})
+    assert len(found) == 5 * 600 and not (found.query_id % 3 == found.item_id // 100).any()
+    assert figures["shuffled"] < 10 * 600
