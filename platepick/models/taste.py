@@ -14,7 +14,7 @@ from platepick.errors import BadArgument, NotEnoughData
 from platepick.functions.arrays import dot
 from platepick.functions.metrics import rmse
 from platepick.functions.splits import TRAIN_VALIDATION_TEST
-from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise, lay_out
+from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise, first_messages, lay_out
 from platepick.operators.residuals import Residuals
 from platepick.operators.ridge import normal_sums, solution
 from platepick.session import map_concurrently
@@ -157,10 +157,10 @@ class TrainingSet:
 
         Without ratings the model knows nobody.
         """
-        return self.named(self.learn(settings, start), settings).materialized()
+        return self.named(*self.learn(settings, self.opening(settings, start)), settings).materialized()
 
-    def learn(self, settings: TasteSettings, start: TasteModel | None = None) -> DataFrame:
-        """Like ``fit``, but return just the ``number`` and ``vector`` of all users and restaurants."""
+    def opening(self, settings: TasteSettings, start: TasteModel | None = None) -> DataFrame:
+        """What ``learn`` begins with. Of the settings, only rank and seed matter."""
         users = self.numbers.where(F.col("side") == USER)
         if start is None:
             users = users.withColumn("vector", _seeded_vector(settings))
@@ -168,27 +168,30 @@ class TrainingSet:
             users = users.join(start.side(USER), "id", "left")
             users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
         users = users.withColumn("row", self._chunking.place(F.col("number"), F.col("id"), F.col("ratings"), F.lit(0)))
+        return first_messages(self._layouts, users, self._chunking, settings.rank)
+
+    def learn(self, settings: TasteSettings, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like ``fit``, but return just the ``number`` and ``vector`` of all users, and of all restaurants."""
         objective = Objective(settings.rank, settings.regularisation, settings.nonnegative)
-        users, restaurants = factorise(self._layouts, users, self._chunking, objective, settings.iterations)
-        return users.union(restaurants)
+        return factorise(self._layouts, opening, self._chunking, objective, settings.iterations)
 
-    def named(self, vectors: DataFrame, settings: TasteSettings) -> TasteModel:
+    def named(self, users: DataFrame, restaurants: DataFrame, settings: TasteSettings) -> TasteModel:
         """The model of the vectors that ``learn`` returned. They get their ids only when the model is read."""
-        named = self.numbers.join(vectors, "number").withColumnRenamed("vector", "factors")
+        named = self.numbers.join(users.union(restaurants), "number").withColumnRenamed("vector", "factors")
         return TasteModel(named.select("side", "id", "ratings", "factors"), settings)
 
-    def residuals(self, ratings: DataFrame, count: int) -> Residuals:
-        """Of ``count`` ratings with a ``split``, those whose user and restaurant are known here, ready to measure."""
-        chunking = Chunking(count, self._chunking.chunk_entries)
-        users, restaurants = (
-            self.numbers.where(F.col("side") == side).select("id", "number").toDF(ID_COLUMNS[side], axis)
-            for side, axis in {USER: "row", RESTAURANT: "column"}.items()
-        )
-        users = users.join(ratings.groupBy("user_id").count(), "user_id")
-        rated = ratings.select(*ID_COLUMNS.values(), "rating", "split", F.xxhash64(*ratings.columns).alias("hash"))
-        known = rated.dropna(subset="rating").join(restaurants, "business_id").join(materialize(users), "user_id")
-        chunk = chunking.place(*map(F.col, ("row", "user_id", "count", "hash")))["chunk"]
-        return Residuals(known.withColumns({"chunk": chunk, "value": F.col("rating")}))
+    def residuals(self, held_out: DataFrame, count: int) -> Residuals:
+        """These ratings as split ``train``, with ``count`` others that have a ``split``, ready to measure.
+
+        Only the others need numbers. Those whose user or restaurant is unknown here do not count.
+        """
+        known = held_out.select(*ID_COLUMNS.values(), F.col("rating").cast("double").alias("value"), "split")
+        for side, axis in {RESTAURANT: "column", USER: "row"}.items():
+            own = self.numbers.where(F.col("side") == side).select("id", "number").toDF(ID_COLUMNS[side], axis)
+            known = known.join(own, ID_COLUMNS[side]).drop(ID_COLUMNS[side])
+        trained = self.entries.selectExpr("row.number AS row", "column.number AS column", "value", "'train' AS split")
+        chunking = Chunking(self._chunking.entries + count, self._chunking.chunk_entries)
+        return Residuals(trained.unionByName(known).dropna(subset="value"), chunking)
 
 
 @dataclass(frozen=True)
@@ -223,12 +226,15 @@ def evaluate_grid(ratings: DataFrame, grid: TasteGrid) -> list[Evaluation]:
     """
     training = TrainingSet(ratings.where(F.col("split") == "train"))
     rows = dict.fromkeys(TRAIN_VALIDATION_TEST, 0) | dict(ratings.groupBy("split").count().collect())
-    residuals = training.residuals(ratings, sum(rows.values()))
+    held_out = ratings.where(~F.col("split").eqNullSafe("train"))
+    residuals = training.residuals(held_out, sum(rows.values()) - rows["train"])
+    one_per_rank = {settings.rank: settings for settings in grid.settings()}
+    openings = {rank: training.opening(settings) for rank, settings in one_per_rank.items()}
 
     def evaluate(settings: TasteSettings) -> Evaluation:
-        vectors = training.learn(settings)
-        errors = dict.fromkeys(rows) | residuals.rmse(vectors)
-        return Evaluation(training.named(vectors, settings), rows, errors)
+        vectors = training.learn(settings, openings[settings.rank])
+        errors = dict.fromkeys(rows) | residuals.rmse(*vectors)
+        return Evaluation(training.named(*vectors, settings), rows, errors)
 
     return map_concurrently(ratings.sparkSession, evaluate, grid.settings())
 

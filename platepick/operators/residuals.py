@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platepick.operators.als import Chunking
 from platepick.operators.dot_products import matrix_of
 from platepick.sources.scratch import materialize
 
@@ -27,18 +28,29 @@ def _squared_errors(entries: pa.Table, vectors: pa.Table) -> pa.Table:
 class Residuals:
     """Entries with a ``value`` and a ``split``, written once for any number of factorisations.
 
-    ``row`` and ``column`` are numbers, and no row has the number of a column. The entries of one ``chunk`` must fit
-    into a task, which gets each vector that it needs once.
+    ``row`` and ``column`` are numbers, and no row has the number of a column. A task measures one chunk of rows and
+    gets each vector that it needs once. A row's chunk follows from its number, so its vector goes there without a
+    join. Crowded rows, of which there are at most a few per chunk, are dealt out to all chunks.
     """
 
-    def __init__(self, entries: DataFrame):
-        self._entries = materialize(entries.select("chunk", "row", "column", "value", "split"))
-        needs = self._entries.select("chunk", F.explode(F.array("row", "column")))
-        self._needs = materialize(needs.toDF("chunk", "number").distinct())
+    def __init__(self, entries: DataFrame, chunking: Chunking):
+        self._chunks = chunking.chunks
+        dealt = (F.monotonically_increasing_id() % self._chunks).alias("chunk")
+        entries = materialize(entries.select(dealt, "row", "column", "value", "split"))
+        crowded = entries.groupBy("row").count().where(chunking.parts(F.col("count")) > 1)
+        self._crowded = [number for number, _ in crowded.collect()]
+        self._entries = entries.withColumn("chunk", F.coalesce(self._home("row"), "chunk"))
+        self._needs = materialize(self._entries.select("chunk", F.col("column").alias("number")).distinct())
 
-    def rmse(self, vectors: DataFrame) -> dict[str, float]:
+    def _home(self, number: str) -> Column:
+        """The one chunk of a row; null if it is crowded."""
+        return F.when(~F.col(number).isin(self._crowded), F.pmod(F.xxhash64(number), F.lit(self._chunks)))
+
+    def rmse(self, rows: DataFrame, columns: DataFrame) -> dict[str, float]:
         """The RMSE of each split that has entries, given ``number`` and ``vector`` of all their rows and columns."""
-        needed = self._needs.join(vectors, "number").select("chunk", "number", "vector")
+        home = self._home("number")
+        chunk = F.explode(F.sequence(F.zeroifnull(home), F.coalesce(home, F.lit(self._chunks - 1)))).alias("chunk")
+        needed = rows.select(chunk, "number", "vector").unionByName(self._needs.join(columns, "number"))
         chunks = self._entries.groupBy("chunk").cogroup(needed.groupBy("chunk"))
         sums = chunks.applyInArrow(_squared_errors, "split string, square_sum double, square_count bigint")
         return dict(sums.groupBy("split").agg(F.sqrt(F.sum("square_sum") / F.sum("square_count"))).collect())

@@ -8,6 +8,7 @@ from platepick.models.taste import Evaluation, TasteGrid, TasteSettings, Trainin
 from platepick.operators import als
 from platepick.operators.als import CHUNK_ENTRIES, Chunking
 from platepick.sources.schemas import PAIR
+from platepick.sources.scratch import materialize
 from tests.support import measuring
 
 
@@ -62,3 +63,22 @@ def test_a_grid_has_the_errors_of_its_models_predictions(spark):
     (measured,) = evaluate_grid(ratings, TasteGrid(iterations=(1,)))
     expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
     assert measured.rows == expected.rows and measured.errors == pytest.approx(expected.errors, abs=1e-12)
+
+
+def test_a_grid_measures_every_rating_of_a_user_who_fills_several_chunks(spark):
+    ratings = _ratings(spark, 1000, 300, 50).union(_ratings(spark, 3000, 1, 60))
+    ratings = ratings.selectExpr("*", "if(pmod(xxhash64(*), 3) = 0, 'validation', 'train') AS split")
+    (measured,) = evaluate_grid(ratings, TasteGrid(iterations=(1,)))
+    expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
+    assert measured.rows == expected.rows and measured.errors == pytest.approx(expected.errors, abs=1e-12)
+
+
+def test_a_further_candidate_shuffles_each_rating_and_each_user_once(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_TEAM_ENTRIES", 0)
+    count, users, shuffled = 8000, 2000, []
+    ratings = materialize(_ratings(spark, count, users, 20).selectExpr("*", "'train' AS split"))
+    for regularisations in [(0.1,), (0.1, 1.0)]:
+        with measuring(spark) as figures:
+            evaluate_grid(ratings, TasteGrid(regularisations=regularisations, iterations=(1,)))
+        shuffled.append(figures["shuffled"])
+    assert shuffled[1] - shuffled[0] < count + 1.5 * users
