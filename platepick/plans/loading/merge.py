@@ -31,15 +31,14 @@ def adopt_stored(catalog: Catalog, folder: Folder, name: str, ranged: bool = Tru
 def follow_stored(catalog: Catalog, folder: Folder, name: str) -> None:
     """Like ``adopt_stored``, but take the stored rows anew when they have changed. Rows from dumps stay and win.
 
-    Arranging the rows for fast look-ups is left to the next compaction.
+    The stored log and the rows from dumps are settled together, so the table needs no compaction afterwards.
     """
     table, fingerprint = keyed_table(folder, name), catalog.fingerprint(name)
     if table.dataset.notes.get("stored") != fingerprint:
-        rows = catalog.stored_rows(name)
+        rows = catalog.stored_rows(name, superseded=True)
         if table.exists():
-            loaded = table.read().where(F.col("delivery") != STORED_DELIVERY)
-            rows = rows.join(loaded, table.keys, "left_anti").unionByName(loaded)
-        table.replace(rows, ranged=False, stored=fingerprint)
+            rows = table.read().where(F.col("delivery") != STORED_DELIVERY).unionByName(rows)
+        table.rebuild(rows, stored=fingerprint)
 
 
 def _merge(spark: SparkSession, tables: str, output: str | None, dump: str | None, kind: RecordType) -> DataFrame:

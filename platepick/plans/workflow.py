@@ -79,8 +79,9 @@ Stage = list[list[Step]]
 
 def _load(stored: Catalog, names: Sequence[str], dump: str, work: Folder) -> None:
     spark = work.spark
-    map_concurrently(spark, lambda name: follow_stored(stored, work, name), names)
+    # The dump goes first, so that the far larger stored tables are shuffled and written only once.
     ingest_dump(spark, dump, work.path)
+    map_concurrently(spark, lambda name: follow_stored(stored, work, name), names)
     # Several later steps read these tables, so their keys are settled once, here.
     compact_tables(spark, work.path)
 

@@ -93,12 +93,15 @@ class Catalog:
             return last_write_per_key(rows, KEYS[name], WRITE_IDS[name])
         return rows
 
-    def stored_rows(self, name: str) -> DataFrame:
-        """The current rows in the form of a keyed table, ordered before the lines of any dump."""
+    def stored_rows(self, name: str, superseded: bool = False) -> DataFrame:
+        """The current rows in the form of a keyed table, ordered before the lines of any dump.
+
+        A caller that settles the keys itself saves a shuffle by taking the ``superseded`` writes and copies too.
+        """
         if self._is_keyed(name):
             rows = keyed_table(self._folder, name).read()
             return rows.withColumn("delivery", F.lit(STORED_DELIVERY))
-        rows, write_id = self.current(name), WRITE_IDS.get(name)
+        rows, write_id = self.table(name) if superseded else self.current(name), WRITE_IDS.get(name)
         return rows.select(
             *[column for column in rows.columns if column != write_id],
             F.lit(STORED_DELIVERY).alias("delivery"),

@@ -25,6 +25,9 @@ from platepick.sources.scratch import scratch_path
 COMMIT_FILE = "_COMMIT"
 REPORT_FILE = "report.txt"
 
+# Published tables are mostly prose and ids, which Spark's default codec shrinks far less.
+TABLE_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -120,7 +123,7 @@ class Dataset:
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Publish rows as Parquet and return them read back."""
         with self.publish(schema=rows.schema.jsonValue(), **notes) as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            rows.write.partitionBy(*partition_by).parquet(draft.path, compression=TABLE_CODEC)
         return self.read_table()
 
     def read_table(self, version: Version | None = None) -> DataFrame:

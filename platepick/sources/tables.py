@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platepick.errors import MissingInput
 from platepick.operators.ranking import latest_per_key
-from platepick.sources.datasets import Dataset, read_parquet
+from platepick.sources.datasets import TABLE_CODEC, Dataset, read_parquet
 
 SEGMENTS_PER_MERGE = 8
 
@@ -98,7 +98,7 @@ class AppendTable:
         if self.keys:
             rows = rows.sortWithinPartitions(_BUCKET)
         writer = rows.withColumns(self._folders).write.partitionBy(*self._folders)
-        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, compression=TABLE_CODEC)
 
     def _store_merged(self, segments: Sequence[dict], path: str) -> None:
         self._store(self._read(segments), path, is_large=True)
@@ -141,6 +141,10 @@ class KeyedTable(AppendTable):
         self._order = [*order, _WRITTEN_IN]
         self._sums = list(sums)
 
+    def rebuild(self, rows: DataFrame, **notes: Any) -> None:
+        """Like ``replace``, for rows in which keys may repeat. They are settled as in an upsert, by one shuffle."""
+        self._add_segment(rows, [], notes, reduce=True, ranged=False)
+
     def _winner(self, columns: Sequence[str], among: Column | None = None) -> Column:
         order = F.struct(*self._order)
         return F.max_by(F.struct(*columns), order if among is None else F.when(among, order))

@@ -1,6 +1,7 @@
 """How often the rows of a keyed table are shuffled on their way into it."""
 
 from platepick.plans.loading.merge import adopt_stored, follow_stored
+from platepick.plans.workflow import run_all_steps
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
 from tests.support import assert_rows, measuring, rows_of
@@ -26,3 +27,14 @@ def test_following_and_compacting_shuffle_the_rows_once_each(spark, town, tmp_pa
     assert following["shuffled"] <= catalog.table("reviews").count()
     assert compacting["shuffled"] == len(stored) + 10
     assert_rows(table.read(), stored)
+
+
+def test_the_whole_chain_loads_the_stored_reviews_with_one_shuffle(spark, town, tmp_path):
+    count, stored, work = 100_000, f"{tmp_path}/stored", f"{tmp_path}/work"
+    added = spark.range(count).selectExpr("-1 - id AS review_id", "'far away' AS business_id", "string(id) AS user_id")
+    reviews = Catalog(spark, town).table("reviews").unionByName(added, allowMissingColumns=True)
+    reviews.write.parquet(f"{stored}/reviews.parquet")
+    with measuring(spark) as figures:
+        run_all_steps(spark, town, work, tables=stored, post_files=town, stop_after="load")
+    assert figures["shuffled"] < 1.5 * count
+    assert Catalog(spark, work).table("reviews").where("business_id = 'far away'").count() == count
