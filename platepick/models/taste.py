@@ -142,7 +142,8 @@ class TrainingSet:
         number = F.when(is_user & (F.col("id") == GUEST), 0).otherwise(F.monotonically_increasing_id() + 1)
         counted = ratings.select(sides).groupBy("side", "id").agg(F.count("*").alias("ratings"))
         self.numbers = materialize(counted.withColumn("number", number))
-        self._chunking = Chunking(self.numbers.where(is_user).agg(F.sum("ratings")).first()[0] or 0, chunk_ratings)
+        count = self.numbers.where(is_user).agg(F.sum("ratings")).first()[0] or 0
+        self._chunking = Chunking(count, chunk_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
 
         placed = ratings.select(*ID_COLUMNS.values(), "rating", F.xxhash64(*ratings.columns).alias("hash"))
         for side, axis in {USER: "row", RESTAURANT: "column"}.items():

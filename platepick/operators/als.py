@@ -35,6 +35,9 @@ MIN_CHUNKS = 4
 # With fewer entries, writing a table per half-step takes longer than shuffling the copies.
 MIN_TEAM_ENTRIES = 200_000
 
+# Within a team, a further chunk costs no further copies. An idle core gets one if there are this many entries for it.
+MIN_CORE_ENTRIES = 250_000
+
 # One bit per chunk of a team says whether it takes a vector.
 _TAKERS = np.uint16
 
@@ -64,15 +67,17 @@ class Objective:
 
 @dataclass(frozen=True)
 class Chunking:
-    """How the entries of a matrix are dealt out."""
+    """How the entries of a matrix are dealt out to so many ``cores``."""
 
     entries: int
     chunk_entries: int = CHUNK_ENTRIES
+    cores: int = 1
 
     @property
     def chunks(self) -> int:
         """The number of chunks on each side. It stays below the root of the entries, as all chunks exchange rows."""
-        return max(math.ceil(min(self.entries / self.chunk_entries, math.sqrt(self.entries) / 4)), MIN_CHUNKS)
+        needed = math.ceil(min(self.entries / self.chunk_entries, math.sqrt(self.entries) / 4))
+        return max(needed, min(self.cores, self.team_size, self.entries // MIN_CORE_ENTRIES), MIN_CHUNKS)
 
     @property
     def team_size(self) -> int:

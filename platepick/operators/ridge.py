@@ -39,15 +39,31 @@ def sums_of_runs(features: np.ndarray, targets: np.ndarray, starts: np.ndarray)
     return np.vstack([*sums, np.diff(starts, append=len(targets))]).T
 
 
+def _eliminate(sums: np.ndarray, size: int, penalty: float) -> np.ndarray:
+    """Gaussian elimination, each step for all systems at once. A positive penalty makes pivoting needless."""
+    terms = np.array(sums.T, np.float64, order="C")
+    equations = np.split(terms[:-1], np.cumsum(np.arange(size + 1, 2, -1)))
+    for nth, pivot in enumerate(equations):
+        pivot[0] += penalty * terms[-1]
+        for distance, equation in enumerate(equations[nth + 1 :], 1):
+            equation -= pivot[distance] / pivot[0] * pivot[distance:]
+    solutions = np.empty((size, len(sums)))
+    for nth, equation in reversed(list(enumerate(equations))):
+        solutions[nth] = (equation[-1] - (equation[1:-1] * solutions[nth + 1 :]).sum(axis=0)) / equation[0]
+    return np.ascontiguousarray(solutions.T)
+
+
 def solve_sums(sums: np.ndarray, size: int, penalty: float, nonnegative: bool = False) -> np.ndarray:
     """Per row of normal sums, the vector of least squared error plus ``penalty`` * count * squared length."""
+    solutions = _eliminate(sums, size, penalty)
+    if not nonnegative:
+        return solutions
     place = np.zeros((size + 1, size + 1), int)
     place[np.triu_indices(size + 1)] = np.arange(sums_length(size))
     place = np.maximum(place, place.T)
     systems = sums[:, place[:size, :size]] + penalty * sums[:, -1, None, None] * np.eye(size)
     moments = sums[:, place[:size, size]]
-    solutions = np.linalg.solve(systems, moments[..., None])[..., 0]
-    return _without_negatives(systems, moments, solutions) if nonnegative else solutions
+    return _without_negatives(systems, moments, solutions)
 
 
 def _without_negatives(systems: np.ndarray, moments: np.ndarray, solutions: np.ndarray) -> np.ndarray:

@@ -28,6 +28,16 @@ def adopt_stored(catalog: Catalog, folder: Folder, name: str, ranged: bool = Tru
     return table
 
 
+def upsert_stored(catalog: Catalog, folder: Folder, name: str, rows: DataFrame) -> KeyedTable:
+    """``adopt_stored`` and an upsert of ``rows``. The first time, one shuffle settles both, so reading is a scan."""
+    table = keyed_table(folder, name)
+    if table.exists():
+        table.write(rows)
+    else:
+        table.rebuild(rows.unionByName(catalog.stored_rows(name, superseded=True)))
+    return table
+
+
 def follow_stored(catalog: Catalog, folder: Folder, name: str) -> None:
     """Like ``adopt_stored``, but take the stored rows anew when they have changed. Rows from dumps stay and win.
 

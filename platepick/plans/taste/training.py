@@ -21,7 +21,7 @@ from platepick.models.taste import (
     evaluate_grid,
 )
 from platepick.operators.ranking import latest_per_key
-from platepick.plans.loading.merge import adopt_stored
+from platepick.plans.loading.merge import upsert_stored
 from platepick.plans.taste.ratings import plain_ratings, with_split
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog, as_ratings
@@ -136,8 +136,7 @@ def refresh_taste_model(
     saved = folder[TASTE_MODEL]
 
     def new_ratings() -> TrainingSet:
-        reviews = adopt_stored(catalog, folder, REVIEW.table, ranged=False)
-        reviews.write(records(Dump(spark, dump or tables).lines(), REVIEW))
+        reviews = upsert_stored(catalog, folder, REVIEW.table, records(Dump(spark, dump or tables).lines(), REVIEW))
         ratings = as_ratings(reviews.read().join(catalog.restaurants(), "business_id", "left_semi"))
         return TrainingSet(materialize(ratings.select(*PAIR, "rating")))
 

@@ -7,6 +7,7 @@ import pytest
 from platepick.models.taste import Evaluation, TasteGrid, TasteSettings, TrainingSet, evaluate_grid
 from platepick.operators import als
 from platepick.operators.als import CHUNK_ENTRIES, Chunking
+from platepick.operators.ridge import solve_sums, sums_of_runs
 from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
 from tests.support import measuring
@@ -82,3 +83,22 @@ def test_a_further_candidate_shuffles_each_rating_and_each_user_once(spark, monk
             evaluate_grid(ratings, TasteGrid(regularisations=regularisations, iterations=(1,)))
         shuffled.append(figures["shuffled"])
     assert shuffled[1] - shuffled[0] < count + 1.5 * users
+
+
+def test_a_large_fit_uses_every_core_that_costs_no_further_copy():
+    assert Chunking(8_000_000, cores=12).chunks == 12
+    assert len(Chunking(8_000_000, cores=1000).teams) == 1
+    assert Chunking(100_000, cores=12).chunks == Chunking(100_000).chunks
+
+
+@pytest.mark.parametrize("size", [1, 2, 8])
+def test_systems_that_are_solved_together_get_their_own_minimisers(size):
+    chance, starts, penalty = np.random.default_rng(1), np.array([0, 1, 3, 10]), 0.01
+    features, targets = chance.normal(2, 0.05, (500, size)), chance.normal(3, 1, 500)
+    features[0] = 0
+    expected = [
+        np.linalg.solve(own.T @ own + penalty * len(own) * np.eye(size), own.T @ wanted)
+        for own, wanted in zip(np.split(features, starts[1:]), np.split(targets, starts[1:]))
+    ]
+    solved = solve_sums(sums_of_runs(features, targets, starts), size, penalty)
+    assert solved == pytest.approx(np.array(expected), abs=1e-10)

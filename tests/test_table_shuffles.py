@@ -1,9 +1,11 @@
 """How often the rows of a keyed table are shuffled on their way into it."""
 
-from platepick.plans.loading.merge import adopt_stored, follow_stored
+from platepick.plans.loading.merge import adopt_stored, follow_stored, upsert_stored
 from platepick.plans.workflow import run_all_steps
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
+from platepick.sources.dump import REVIEW, Dump, records
+from platepick.sources.scratch import materialize
 from tests.support import assert_rows, measuring, rows_of
 
 
@@ -38,3 +40,13 @@ def test_the_whole_chain_loads_the_stored_reviews_with_one_shuffle(spark, town,
         run_all_steps(spark, town, work, tables=stored, post_files=town, stop_after="load")
     assert figures["shuffled"] < 1.5 * count
     assert Catalog(spark, work).table("reviews").where("business_id = 'far away'").count() == count
+
+
+def test_a_first_upsert_is_stored_and_read_with_one_shuffle(spark, town, tmp_path):
+    catalog, changes = Catalog(spark, town), materialize(records(Dump(spark, town).lines(), REVIEW))
+    with measuring(spark) as figures:
+        upserted = rows_of(upsert_stored(catalog, Folder(spark, f"{tmp_path}/at_once"), "reviews", changes).read())
+    assert figures["shuffled"] <= catalog.table("reviews").count() + changes.count()
+    in_turn = adopt_stored(catalog, Folder(spark, f"{tmp_path}/in_turn"), "reviews")
+    in_turn.write(changes)
+    assert_rows(in_turn.read(), upserted)
