@@ -5,7 +5,7 @@ The dot product of a user's and a restaurant's vector predicts the rating.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,26 +130,41 @@ def _seeded_vector(settings: TasteSettings) -> Column:
     return F.array(noise[0] + _COMMON_START, *noise[1:])
 
 
+def _number(side: Column, key: Column, salt: int) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(salt), side, key), 1)
+    return F.when((side == USER) & (key == GUEST), 0).otherwise(hashed)
+
+
+def _numbered(ids: DataFrame) -> tuple[DataFrame, int]:
+    """Add a ``number`` to each ``side`` and ``id``, with the first salt under which no two of them share one."""
+    for salt in count():
+        numbered = ids.withColumn("number", _number(F.col("side"), F.col("id"), salt))
+        if not numbered.groupBy("number").count().where(F.col("count") > 1).count():
+            return numbered, salt
+
+
 class TrainingSet:
     """Ratings as a matrix of users by restaurants, numbered and written once for any number of fits.
 
-    Numbers have 64 bits, and 0 is kept for the guest.
+    Numbers are hashes that were checked to be distinct, so a rating gets them without a join. The guest has 0.
     """
 
     def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES):
         sides = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(RESTAURANT), "business_id").alias("side", "id")
-        is_user = F.col("side") == USER
-        number = F.when(is_user & (F.col("id") == GUEST), 0).otherwise(F.monotonically_increasing_id() + 1)
-        counted = ratings.select(sides).groupBy("side", "id").agg(F.count("*").alias("ratings"))
-        self.numbers = materialize(counted.withColumn("number", number))
-        count = self.numbers.where(is_user).agg(F.sum("ratings")).first()[0] or 0
-        self._chunking = Chunking(count, chunk_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
+        counted = materialize(ratings.select(sides).groupBy("side", "id").agg(F.count("*").alias("ratings")))
+        self.numbers, salt = _numbered(counted)
+        size = counted.where(F.col("side") == USER).agg(F.sum("ratings")).first()[0] or 0
+        self._chunking = Chunking(size, chunk_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
+        # A count matters only where it splits a row. Such rows are at most a few per chunk.
+        crowded = self.numbers.where(self._chunking.parts(F.col("ratings")) > 1).select("number", "ratings").collect()
+        counts = F.create_map(*[F.lit(value) for row in crowded for value in row]).cast("map<bigint, bigint>")
 
         placed = ratings.select(*ID_COLUMNS.values(), "rating", F.xxhash64(*ratings.columns).alias("hash"))
         for side, axis in {USER: "row", RESTAURANT: "column"}.items():
-            own = self.numbers.where(F.col("side") == side).toDF("side", ID_COLUMNS[side], "ratings", "number")
-            place = self._chunking.place(*map(F.col, ("number", ID_COLUMNS[side], "ratings", "hash")))
-            placed = placed.join(own, ID_COLUMNS[side]).select(*placed.columns, place.alias(axis))
+            key = F.col(ID_COLUMNS[side])
+            number = _number(F.lit(side), key, salt)
+            place = self._chunking.place(number, key, F.coalesce(counts[number], F.lit(1)), F.col("hash"))
+            placed = placed.where(key.isNotNull()).withColumn(axis, place)
         self.entries = materialize(placed.select("row", "column", F.col("rating").cast("double").alias("value")))
         self._layouts = lay_out(self.entries, self._chunking)
 
@@ -181,8 +196,8 @@ class TrainingSet:
         named = self.numbers.join(users.union(restaurants), "number").withColumnRenamed("vector", "factors")
         return TasteModel(named.select("side", "id", "ratings", "factors"), settings)
 
-    def residuals(self, held_out: DataFrame, count: int) -> Residuals:
-        """These ratings as split ``train``, with ``count`` others that have a ``split``, ready to measure.
+    def residuals(self, held_out: DataFrame, size: int) -> Residuals:
+        """These ratings as split ``train``, with ``size`` others that have a ``split``, ready to measure.
 
         Only the others need numbers. Those whose user or restaurant is unknown here do not count.
         """
@@ -191,7 +206,7 @@ class TrainingSet:
             own = self.numbers.where(F.col("side") == side).select("id", "number").toDF(ID_COLUMNS[side], axis)
             known = known.join(own, ID_COLUMNS[side]).drop(ID_COLUMNS[side])
         trained = self.entries.selectExpr("row.number AS row", "column.number AS column", "value", "'train' AS split")
-        chunking = Chunking(self._chunking.entries + count, self._chunking.chunk_entries)
+        chunking = Chunking(self._chunking.entries + size, self._chunking.chunk_entries)
         return Residuals(trained.unionByName(known).dropna(subset="value"), chunking)
 
 

@@ -133,6 +133,16 @@ def measuring(spark: SparkSession):
     figures["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in own)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession):
+    """Plan the joins within the block as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def read_listing(dataset: Dataset) -> pd.DataFrame:
     (only_file,) = Path(dataset.current().path).glob("*.csv")
     return pd.read_csv(only_file, keep_default_na=False)

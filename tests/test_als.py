@@ -3,14 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from platepick.models import taste
 from platepick.models.taste import Evaluation, TasteGrid, TasteSettings, TrainingSet, evaluate_grid
 from platepick.operators import als
 from platepick.operators.als import CHUNK_ENTRIES, Chunking
 from platepick.operators.ridge import solve_sums, sums_of_runs
 from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
-from tests.support import measuring
+from tests.support import measuring, without_broadcasts
 
 
 def test_a_fit_shuffles_little_more_than_each_vector_once_per_chunk_that_needs_it(spark):
@@ -102,3 +104,17 @@ def test_systems_that_are_solved_together_get_their_own_minimisers(size):
     ]
     solved = solve_sums(sums_of_runs(features, targets, starts), size, penalty)
     assert solved == pytest.approx(np.array(expected), abs=1e-10)
+
+
+def test_ratings_are_shuffled_once_per_side_however_many_the_ids_are(spark):
+    with without_broadcasts(spark), measuring(spark) as figures:
+        TrainingSet(_ratings(spark, 20_000, 200, 50))
+    assert figures["shuffled"] < 2.5 * 20_000
+
+
+def test_ids_whose_hashes_collide_get_distinct_numbers(spark, monkeypatch):
+    number = taste._number
+    monkeypatch.setattr(taste, "_number", lambda side, key, salt: number(side, key, salt) % (2**62 if salt else 7))
+    training = TrainingSet(_ratings(spark, 2000, 30, 20))
+    used = training.entries.select(F.explode(F.array("row.number", "column.number"))).distinct().collect()
+    assert len(used) == 50 and sorted(used) == sorted(training.numbers.select("number").collect())
