@@ -4,7 +4,7 @@ An item cannot score more than its length times the query's (Teflioudi, Gemulla
 So items are searched from the longest down: the first band of them gives every query a score to beat, and a
 query visits a later band only if that band's longest item could still beat it. Each task prunes likewise.
 
-Queries have ``id`` and ``vector``. Items have a string ``id`` and a ``vector``. Both may carry ``scope``
+Queries have a unique ``id`` and a ``vector``. Items have a string ``id`` and a ``vector``. Both may carry ``scope``
 columns, and then a query sees only the items of its own scope.
 """
 
@@ -66,9 +66,9 @@ def best_in_cells(queries: DataFrame, items: DataFrame, cell: Sequence[str], til
     """From each tile of a cell, a query's ``wanted`` best items that score at least its ``floor``.
 
     Items also have a ``priority`` that breaks ties, and queries may have a list of ``excluded`` item ids.
-    Returns ``query_id``, ``item_id``, ``priority``, ``score``.
+    Returns ``query_id``, ``item_id``, ``priority``, ``score`` and the ``rank`` within the tile.
     """
-    schema = "query_id string, item_id string, priority bigint, score double"
+    schema = "query_id string, item_id string, priority bigint, score double, rank int"
     return search_tiles(queries, items, cell, _best_in_tile, schema, tile_queries, BAND_ITEMS)
 
 
@@ -105,12 +105,15 @@ def top_products(
             asking = asking.join(lists, ["id", *band], "left")
         return best_in_cells(asking, among, [*scope, *band], tile_queries)
 
-    best = first_by_score(search(queries.withColumn("floor", F.lit(-np.inf)), longest, []), k)
+    best = search(queries.withColumn("floor", F.lit(-np.inf)), longest, [])
+    # A band that fits into one tile comes out ranked.
+    if band_items > BAND_ITEMS:
+        best = first_by_score(best, k)
     if later is not None:
         best = materialize(best)
         floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
         onward = materialize(_within_reach(queries.join(floors, "id", "left").fillna(-np.inf, "floor"), later, scope))
-        best = first_by_score(best.drop("rank").unionByName(search(onward, later, ["band"])), k)
+        best = first_by_score(best.unionByName(search(onward, later, ["band"])), k)
     return best.select("query_id", "rank", "item_id", "score")
 
 
@@ -249,9 +252,10 @@ def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
         item = item_rows[by_length]
         order = np.lexsort((item, -score, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < wanted[query[order]]]
+        is_wanted = place < wanted[query[order]]
+        kept, rank = order[is_wanted], (place[is_wanted] + 1).astype(np.int32)
         columns = [batch["id"].take(query[kept]), *items.select(["id", "priority"]).take(item[kept]), score[kept]]
-        found.append(pa.table(columns, names=["query_id", "item_id", "priority", "score"]))
+        found.append(pa.table([*columns, rank], names=["query_id", "item_id", "priority", "score", "rank"]))
     return pa.concat_tables(found)
 
 

@@ -10,6 +10,7 @@ from platepick.plans.taste.ratings import plain_ratings
 from platepick.plans.taste.recommendations import RECOMMENDATIONS, best_restaurants
 from platepick.plans.taste.training import load_or_fit
 from platepick.sources.catalog import Catalog
+from platepick.sources.scratch import materialize
 
 LIKED_RATING = 4
 
@@ -25,7 +26,9 @@ def explain_recommendations(
     catalog = Catalog(spark, tables)
     ratings = plain_ratings(catalog)
     model = load_or_fit(catalog, saved_model, ratings)
-    recommended = best_restaurants(model.side(USER), model, size, rated=ratings)
+    recommended = materialize(best_restaurants(model.side(USER), model, size, rated=ratings))
+    # Written down, the vectors of the listed restaurants have a known size, and Spark broadcasts them if they are few.
+    listed = materialize(model.with_factors(recommended.select("business_id").distinct(), RESTAURANT))
     liked = model.with_factors(ratings.where(F.col("rating") >= LIKED_RATING), RESTAURANT).select(
         "user_id", F.col("business_id").alias("because_id"), F.col("restaurant_factors").alias("liked_factors")
     )
@@ -34,7 +37,7 @@ def explain_recommendations(
     similarity = F.when(F.col("because_id").isNotNull(), cosine("restaurant_factors", "liked_factors"))
     # A liked rating meets only its own user's few recommendations, so this join grows in step with the ratings.
     compared = (
-        model.with_factors(recommended, RESTAURANT)
+        recommended.join(listed, "business_id")
         .join(liked.unionByName(blanks, allowMissingColumns=True), "user_id")
         .select(*recommended.columns, "because_id", similarity.alias("similarity"))
         .withColumnRenamed("rank", "place")
