@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from platepick.sources.catalog import Catalog
-from platepick.sources.scratch import materialize
 from platepick.streaming.live import stream_live_recommendations
 from tests.support import measuring
 
@@ -16,7 +15,7 @@ def long_log(spark, town, tmp_path) -> str:
     """The town, with one review delivered so often that all other rows are few beside it."""
     catalog, tables = Catalog(spark, town), tmp_path / "tables"
     reviews = catalog.table("reviews")
-    repeated = spark.range(COPIES).crossJoin(F.broadcast(materialize(catalog.ratings().limit(1))))
+    repeated = catalog.ratings().limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
     reviews.union(repeated.select(*reviews.columns)).write.parquet(f"{tables}/reviews.parquet")
     for name in ("businesses", "checkins", "posts", "visit_requests", "stop_words"):
         catalog.table(name).write.parquet(f"{tables}/{name}.parquet")
