@@ -14,7 +14,7 @@ from platepick.errors import BadArgument, NotEnoughData
 from platepick.functions.arrays import dot
 from platepick.functions.metrics import rmse
 from platepick.functions.splits import TRAIN_VALIDATION_TEST
-from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, factorise, first_messages, lay_out
+from platepick.operators.als import CHUNK_ENTRIES, Chunking, Objective, Vectors, factorise, first_messages, lay_out
 from platepick.operators.residuals import Residuals
 from platepick.operators.ridge import normal_sums, solution
 from platepick.session import map_concurrently
@@ -167,6 +167,7 @@ class TrainingSet:
             placed = placed.where(key.isNotNull()).withColumn(axis, place)
         self.entries = materialize(placed.select("row", "column", F.col("rating").cast("double").alias("value")))
         self._layouts = lay_out(self.entries, self._chunking)
+        self._place = self._chunking.place(F.col("number"), F.col("id"), F.col("ratings"), F.lit(0))
 
     def fit(self, settings: TasteSettings, start: TasteModel | None = None) -> TasteModel:
         """Train one model, or carry on from the users of another, with zeros for those that it lacks.
@@ -183,18 +184,21 @@ class TrainingSet:
         else:
             users = users.join(start.side(USER), "id", "left")
             users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
-        users = users.withColumn("row", self._chunking.place(F.col("number"), F.col("id"), F.col("ratings"), F.lit(0)))
-        return first_messages(self._layouts, users, self._chunking, settings.rank)
+        return first_messages(self._layouts, users.withColumn("row", self._place), self._chunking, settings.rank)
 
-    def learn(self, settings: TasteSettings, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Like ``fit``, but return just the ``number`` and ``vector`` of all users, and of all restaurants."""
+    def learn(self, settings: TasteSettings, opening: DataFrame) -> tuple[Vectors, Vectors]:
+        """Like ``fit``, but return just the vectors of all users, and of all restaurants."""
         objective = Objective(settings.rank, settings.regularisation, settings.nonnegative)
         return factorise(self._layouts, opening, self._chunking, objective, settings.iterations)
 
-    def named(self, users: DataFrame, restaurants: DataFrame, settings: TasteSettings) -> TasteModel:
+    def named(self, users: Vectors, restaurants: Vectors, settings: TasteSettings) -> TasteModel:
         """The model of the vectors that ``learn`` returned. They get their ids only when the model is read."""
-        named = self.numbers.join(users.union(restaurants), "number").withColumnRenamed("vector", "factors")
-        return TasteModel(named.select("side", "id", "ratings", "factors"), settings)
+
+        def of(side: str, vectors: Vectors) -> DataFrame:
+            labelled = vectors.labelled(self.numbers.where(F.col("side") == side), self._place)
+            return labelled.select("side", "id", "ratings", F.col("vector").alias("factors"))
+
+        return TasteModel(of(USER, users).union(of(RESTAURANT, restaurants)), settings)
 
     def residuals(self, held_out: DataFrame, size: int) -> Residuals:
         """These ratings as split ``train``, with ``size`` others that have a ``split``, ready to measure.
@@ -249,7 +253,7 @@ def evaluate_grid(ratings: DataFrame, grid: TasteGrid) -> list[Evaluation]:
 
     def evaluate(settings: TasteSettings) -> Evaluation:
         vectors = training.learn(settings, openings[settings.rank])
-        errors = dict.fromkeys(rows) | residuals.rmse(*vectors)
+        errors = dict.fromkeys(rows) | residuals.rmse(*[side.numbered() for side in vectors])
         return Evaluation(training.named(*vectors, settings), rows, errors)
 
     return map_concurrently(ratings.sparkSession, evaluate, grid.settings())

@@ -241,13 +241,39 @@ def _solve_chunk(layout: pa.Table, messages: pa.Table, objective: Objective) ->
     return vectors, parts
 
 
-def _vectors(messages: DataFrame, objective: Objective) -> DataFrame:
-    def unpack(results: pa.Table) -> pa.Table:
-        numbers, vectors = _numbered(results, objective)
-        return pa.table({"number": numbers, "vector": _listed(vectors)})
+class Vectors:
+    """The vectors of all rows, or of all columns, still packed by the chunks that solved them."""
 
-    results = messages.where(F.col("chunk") < 0)
-    return results.groupBy("chunk").applyInArrow(unpack, "number bigint, vector array<double>")
+    def __init__(self, messages: DataFrame, objective: Objective):
+        self._results, self._objective = messages.where(F.col("chunk") < 0).groupBy("chunk"), objective
+
+    def numbered(self) -> DataFrame:
+        """Each ``number`` with its ``vector``."""
+        objective = self._objective
+
+        def unpack(results: pa.Table) -> pa.Table:
+            numbers, vectors = _numbered(results, objective)
+            return pa.table({"number": numbers, "vector": _listed(vectors)})
+
+        return self._results.applyInArrow(unpack, "number bigint, vector array<double>")
+
+    def labelled(self, labels: DataFrame, place: Column) -> DataFrame:
+        """Each ``vector`` beside the row of ``labels`` that has its ``number``. ``place`` is from ``Chunking.place``.
+
+        The labels go to the chunks. A join by number would shuffle the vectors again once the labels are many.
+        """
+        objective, names = self._objective, labels.columns
+
+        def attach(results: pa.Table, own: pa.Table) -> pa.Table:
+            if not len(results):
+                return pa.table({})
+            numbers, vectors = _numbered(results, objective)
+            found = own.select(names).take(_places(numbers, own["number"].to_numpy()))
+            return found.append_column("vector", _listed(vectors))
+
+        chunk = F.when(place["is_split"], -1).otherwise(-2 - place["chunk"])
+        chunked = labels.select(chunk.alias("chunk"), *names).groupBy("chunk")
+        return self._results.cogroup(chunked).applyInArrow(attach, f"{labels.schema.toDDL()}, vector array<double>")
 
 
 def _by_chunk(layout: DataFrame, messages: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
@@ -275,8 +301,8 @@ def first_messages(layouts: list[DataFrame], start: DataFrame, chunking: Chunkin
 
 def factorise(
     layouts: list[DataFrame], messages: DataFrame, chunking: Chunking, objective: Objective, iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """``number`` and ``vector`` of all rows, and of all columns, after solving columns and then rows so many times.
+) -> tuple[Vectors, Vectors]:
+    """The vectors of all rows, and of all columns, after solving columns and then rows so many times.
 
     ``layouts`` come from ``lay_out``, and ``messages`` from ``first_messages``.
     """
@@ -316,4 +342,4 @@ def factorise(
     for steps_left in range(2 * iterations - 1, 0, -1):
         messages = posted(half_step(columns if steps_left % 2 else rows, messages, steps_left), steps_left)
     last = half_step(rows, messages.where(F.col("chunk") >= 0), steps_left=0)
-    return _vectors(last, objective), _vectors(messages, objective)
+    return Vectors(last, objective), Vectors(messages, objective)

@@ -118,3 +118,13 @@ def test_ids_whose_hashes_collide_get_distinct_numbers(spark, monkeypatch):
     training = TrainingSet(_ratings(spark, 2000, 30, 20))
     used = training.entries.select(F.explode(F.array("row.number", "column.number"))).distinct().collect()
     assert len(used) == 50 and sorted(used) == sorted(training.numbers.select("number").collect())
+
+
+def test_vectors_get_their_ids_without_being_shuffled_one_by_one(spark):
+    users, settings = 3000, TasteSettings(iterations=1)
+    training = TrainingSet(_ratings(spark, 30_000, users, 5))
+    learnt = training.learn(settings, materialize(training.opening(settings)))
+    with without_broadcasts(spark), measuring(spark) as figures:
+        named = training.named(*learnt, settings).vectors.collect()
+    assert figures["shuffled"] < 1.5 * users
+    assert sorted(row[:3] for row in named) == sorted(row[:3] for row in training.numbers.collect())
