@@ -8,6 +8,7 @@ from platepick.models.taste import RESTAURANT, USER, TasteModel
 from platepick.operators.dot_products import count_ahead, is_ahead
 from platepick.operators.ordinals import with_ordinals
 from platepick.plans.taste.guest import LIST_SIZE
+from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog
 from platepick.sources.schemas import PAIR
 from platepick.sources.scratch import materialize
@@ -28,44 +29,57 @@ def holdout_ranking_quality(spark: SparkSession, tables: str, list_size: int = L
 
 
 def rank_held_out(held_out: DataFrame, training: DataFrame, model: TasteModel, list_size: int) -> DataFrame:
-    """Both ranks of one held-out rating per user, for the users who have training ratings.
+    """Both ranks of one held-out rating per user, for the users of a ``model`` that was fitted to ``training``.
 
-    No list is built: a place is the count of restaurants ahead, less the user's own restaurants among them.
+    No list is built: a place is the count of restaurants ahead, less the user's own restaurants among them. A list's
+    length plus the user's number of ratings is ``enough`` ahead to miss the list, whichever restaurants they rated,
+    so only the other users' ratings are looked at.
     """
     counted = model.with_factors(training.groupBy("business_id").count(), RESTAURANT)
     places = with_ordinals(counted, [F.desc("count"), "business_id"], "place")
+    users = model.vectors.where(F.col("side") == USER).withColumnRenamed("id", "user_id")
     targets = materialize(
-        model.with_factors(held_out, USER)
-        .join(places, "business_id", "left")
+        held_out.join(places, "business_id", "left")
+        .join(users, "user_id")
         .select(
             "user_id",
-            F.col("user_factors").alias("vector"),
+            F.col("factors").alias("vector"),
+            (users["ratings"] + list_size).alias("enough"),
             F.col("business_id").alias("target_id"),
             F.col("rating").alias("target_rating"),
             F.col("place").alias("target_place"),
-            dot("user_factors", "restaurant_factors").alias("floor"),
+            dot("factors", "restaurant_factors").alias("floor"),
         )
     )
-    outnumbers = F.col("place") < F.col("target_place")
-    outscores = is_ahead(dot("vector", "restaurant_factors"), F.col("business_id"), F.col("floor"), F.col("target_id"))
-    own_ahead = (
-        training.join(places, "business_id")
-        .join(targets, "user_id")
-        .groupBy("user_id")
-        .agg(F.count_if(outnumbers).alias("own_by_count"), F.count_if(outscores).alias("own_by_taste"))
+    by_count, by_taste = run_concurrently(
+        training.sparkSession,
+        lambda: _ranks_by_count(targets, training, places),
+        lambda: _ranks_by_taste(targets, training, places),
     )
-    targets = materialize(targets.join(own_ahead, "user_id"))
+    ranked = targets.select("user_id", "target_id", "target_rating").toDF("user_id", "business_id", "rating")
+    for name, ranks in {"popular_rank": by_count, "model_rank": by_taste}.items():
+        listed = ranks.where(F.col("rank") <= list_size).select("user_id", F.col("rank").cast("int").alias(name))
+        ranked = ranked.join(listed, "user_id", "left")
+    return ranked
 
-    enough = (F.col("own_by_taste") + list_size).alias("enough")
-    queries = targets.select(F.col("user_id").alias("id"), "vector", "target_id", "floor", enough).dropna()
-    ahead = count_ahead(queries, model.side(RESTAURANT)).toDF("user_id", "ahead")
-    ranks = {
-        "popular_rank": F.col("target_place") - F.col("own_by_count"),
-        "model_rank": F.col("ahead") - F.col("own_by_taste") + 1,
-    }
-    return targets.join(ahead, "user_id", "left").select(
-        "user_id",
-        F.col("target_id").alias("business_id"),
-        F.col("target_rating").alias("rating"),
-        *[F.when(rank <= list_size, rank.cast("int")).alias(name) for name, rank in ranks.items()],
-    )
+
+def _ranks_by_count(targets: DataFrame, training: DataFrame, places: DataFrame) -> DataFrame:
+    """``user_id`` and ``rank`` by popularity of the targets that could be on their list."""
+    near = materialize(targets.where(F.col("target_place") <= F.col("enough")).select("user_id", "target_place"))
+    last_place = near.agg(F.max("target_place")).first()[0] or 0
+    leading = materialize(places.where(F.col("place") < last_place).select("business_id", "place"))
+    compared = training.join(leading, "business_id").join(near, "user_id")
+    own_ahead = compared.where(F.col("place") < F.col("target_place")).groupBy("user_id").count()
+    rank = F.col("target_place") - F.zeroifnull("count")
+    return near.join(own_ahead, "user_id", "left").select("user_id", rank.alias("rank"))
+
+
+def _ranks_by_taste(targets: DataFrame, training: DataFrame, places: DataFrame) -> DataFrame:
+    """``user_id`` and ``rank`` by prediction of the targets that could be on their list."""
+    queries = targets.select(F.col("user_id").alias("id"), "vector", "target_id", "floor", "enough").dropna()
+    restaurants = places.select("business_id", "restaurant_factors")
+    ahead = count_ahead(queries, restaurants.toDF("id", "vector")).toDF("user_id", "ahead")
+    near = materialize(targets.join(ahead, "user_id").where(F.col("ahead") < F.col("enough")))
+    compared = training.join(near, "user_id").join(restaurants, "business_id")
+    outscores = is_ahead(dot("vector", "restaurant_factors"), F.col("business_id"), F.col("floor"), F.col("target_id"))
+    return compared.groupBy("user_id", "ahead").agg((F.col("ahead") - F.count_if(outscores) + 1).alias("rank"))
