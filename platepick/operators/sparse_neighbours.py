@@ -1,6 +1,6 @@
 """Exact nearest neighbours by cosine among sparse, non-negative vectors such as TF-IDF weights.
 
-Vectors are written once, in blocks of bounded size, and a cross join reads every pair of blocks as a tile, so no copy
+Vectors are written once, in blocks of bounded size, and plain scans read every pair of blocks as a tile, so no copy
 of them is shuffled. Among many alike vectors it is the light terms that decide the order, so the heavy ones cannot
 stand in for them: a pair is passed over only if a bound shows that it is below the *floor*, a cosine that all true
 neighbours reach. Disk is linear in the number of vectors and time is quadratic. Each vector must fit into a block.
@@ -11,8 +11,8 @@ The k-th cosine found there is its first floor, which then rises from tile to ti
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +31,7 @@ CHAMPIONS = 512
 _TILE_ROWS = 16_384
 _TILE_ENTRIES = 1_500_000
 
-# So many tasks share the tiles of one block, and each sends on at most k pairs per vector.
+# While cores are idle, up to so many tasks share the tiles of one block. Each sends on at most k pairs per vector.
 _TASKS_PER_BLOCK = 4
 
 # A term is common in a tile if more than this share of the pairs have it on both sides.
@@ -71,11 +71,28 @@ def sparse_cosine_neighbours(
     floors = nearest(first).where(F.col("rank") == k).select("id", "similarity")
     floored = vectors.join(materialize(floors), "id", "left").withColumn("floor", F.coalesce("similarity", "floor"))
 
-    dealt = floored.select("id", "term", "weight", "floor").repartition(math.ceil(count / tile_rows) or 1, "id")
-    blocks = materialize(dealt.mapInArrow(_pack, _PACKED))
-    offered = blocks.select(F.struct("*").alias("right")).coalesce(_TASKS_PER_BLOCK)
-    tiles = offered.hint("shuffle_replicate_nl").crossJoin(blocks.select(F.struct("*").alias("left")))
-    return nearest(tiles.mapInArrow(partial(_sweep, k=k), _PAIRS)).select("id", "other_id", "rank", "similarity")
+    found = _search_blocks(floored.select("id", "term", "weight", "floor"), math.ceil(count / tile_rows) or 1, k)
+    return nearest(found).select("id", "other_id", "rank", "similarity")
+
+
+def _search_blocks(vectors: DataFrame, count: int, k: int) -> DataFrame:
+    """Write the vectors as ``count`` blocks. A task holds one of them and scans its share of all."""
+    packed = vectors.repartition(count, "id").mapInArrow(_pack, _PACKED)
+    blocks = materialize(packed.withColumn("block", F.spark_partition_id()), partition_by=["block"])
+    shares = min(_TASKS_PER_BLOCK, count, math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / count))
+
+    def scan(condition: str, is_left: bool = False) -> DataFrame:
+        return blocks.where(condition).selectExpr("struct(*) AS packed", f"{is_left} AS is_left")
+
+    def search(scanned: DataFrame) -> DataFrame:
+        return scanned.mapInArrow(partial(_sweep, k=k), _PAIRS)
+
+    tasks = (
+        search(scan(f"block = {block}", is_left=True).union(scan(f"block % {shares} = {share}")).coalesce(1))
+        for block, share in product(range(count), range(shares))
+    )
+    # The union starts with an empty scan, as Spark would run one of nothing but single partitions in one task.
+    return reduce(lambda found, task: found.union(task), tasks, search(scan("block < 0")))
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
@@ -255,12 +272,17 @@ def _search_tile(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     return nearest.pairs()
 
 
-def _sweep(tiles: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """``_search_tile`` over all packed tiles of a task. A block is known by its first id."""
-    searches: dict[str, _Nearest] = {}
-    for batch in tiles:
-        for sides in zip(batch["left"], batch["right"]):
-            left, right = map(_Block.unpacked, sides)
-            searches.setdefault(left.ids[0].as_py(), _Nearest(left, k)).search(left, right)
-    for nearest in searches.values():
+def _sweep(blocks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """``_search_tile`` of a task's left block, which is scanned first, with each of its other blocks."""
+    left, nearest, waiting = None, None, []
+    for batch in blocks:
+        for packed, is_left in zip(batch["packed"], batch["is_left"].to_pylist()):
+            if is_left:
+                left = _Block.unpacked(packed)
+            else:
+                waiting.append(_Block.unpacked(packed))
+            while left is not None and waiting:
+                nearest = nearest or _Nearest(left, k)
+                nearest.search(left, waiting.pop())
+    if nearest is not None:
         yield from nearest.pairs().to_batches()
