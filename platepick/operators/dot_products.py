@@ -10,6 +10,7 @@ columns, and then a query sees only the items of its own scope.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _TIE = 10.0**-_DECIMALS
 _QUERIES_AT_ONCE = 256
 _VISITORS_AT_ONCE = 1024
 _FIRST_ITEMS = 256
+_BATCHES_AT_ONCE = 32
 
 
 def is_ahead(score, item_id, target_score, target_id):
@@ -63,12 +65,29 @@ def _within_reach(queries: DataFrame, later_items: DataFrame, scope: list[str])
     return informed.select(*queries.columns, F.explode(reachable.band).alias("band"))
 
 
+def _in_lists(rows: DataFrame, name: str) -> DataFrame:
+    """Gather one column into lists by the other columns. Nothing is shuffled, so a key may get several lists."""
+    keys = rows.drop(name).columns
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            lists = pa.Table.from_batches(some).group_by(keys, use_threads=False).aggregate([(name, "list")])
+            yield from lists.select([*keys, f"{name}_list"]).rename_columns([*keys, name]).to_batches()
+
+    return rows.mapInArrow(gather, rows.select(*keys, F.array(name).alias(name)).schema.toNullable())
+
+
 def best_in_cells(
-    queries: DataFrame, items: DataFrame, cell: Sequence[str], tile_queries: int, carried: Sequence[str] = ()
+    queries: DataFrame,
+    items: DataFrame,
+    cell: Sequence[str],
+    tile_queries: int,
+    carried: Sequence[str] = (),
+    barred: DataFrame | None = None,
 ) -> DataFrame:
     """From each tile of a cell, a query's ``wanted`` best items that score at least its ``floor``.
 
-    Items also have a ``priority`` that breaks ties, and queries may have a list of ``excluded`` item ids.
+    Items also have a ``priority`` that breaks ties. ``barred`` lists ``excluded`` item ids by cell and query ``id``.
     Returns ``query_id``, ``item_id``, ``priority``, ``score``, the ``rank`` within the tile and the items' ``carried``
     columns.
     """
@@ -76,7 +95,7 @@ def best_in_cells(
     if carried:
         schema += f", {items.select(*carried).schema.toDDL()}"
     search = partial(_best_in_tile, carried=carried)
-    return search_tiles(queries, items, cell, search, schema, tile_queries, BAND_ITEMS)
+    return search_tiles(queries, items, cell, search, schema, tile_queries, BAND_ITEMS, barred)
 
 
 def first_by_score(found: DataFrame, k: int) -> DataFrame:
@@ -106,13 +125,17 @@ def top_products(
     longest, later, tile_queries = _bands(items, scope, band_items)
 
     def search(asking: DataFrame, among: DataFrame, band: list[str]) -> DataFrame:
+        cell, barred = [*scope, *band], None
         if excluded is not None:
-            # A query takes along only the excluded items of the band that it visits.
-            members = among.select(F.col("id").alias("item_id"), *band)
-            pairs = excluded if later is None else excluded.join(members, "item_id")
-            lists = pairs.groupBy(F.col("query_id").alias("id"), *band).agg(F.collect_set("item_id").alias("excluded"))
-            asking = asking.join(lists, ["id", *band], "left")
-        return best_in_cells(asking, among, [*scope, *band], tile_queries, carried)
+            barred = excluded.select("query_id", "item_id").toDF("id", "excluded")
+            if cell:
+                barred = barred.join(asking.select("id", *cell), "id")
+            if later is not None:
+                # A query takes along only the excluded items of the band that it visits.
+                members = among.select(F.col("id").alias("excluded"), *band)
+                barred = barred.join(members, members.columns, "left_semi")
+            barred = _in_lists(barred, "excluded")
+        return best_in_cells(asking, among, cell, tile_queries, carried, barred)
 
     best = search(queries.withColumn("floor", F.lit(-np.inf)), longest, [])
     # A band that fits into one tile comes out ranked.
@@ -237,22 +260,24 @@ def best_of_visits(
     return _first_hits(hits, floors, wanted)
 
 
-def _excluded_pairs(queries: pa.Table, item_ids: pa.ChunkedArray) -> np.ndarray:
-    """A row of query number and item number for each ``excluded`` id that is there, in the order of the queries."""
-    if "excluded" not in queries.column_names:
+def _excluded_pairs(barred: pa.Table, query_ids: pa.ChunkedArray, item_ids: pa.ChunkedArray) -> np.ndarray:
+    """A row of query number and item number for each ``barred`` pair that is there, in the order of the queries."""
+    if not len(barred):
         return np.empty((0, 2), np.int64)
-    lists = queries["excluded"].combine_chunks()
-    pairs = pa.table({"id": lists.flatten(), "query": lists.value_parent_indices()})
-    items = pa.table({"id": item_ids, "item": np.arange(len(item_ids))})
-    found = pairs.join(items, "id", join_type="inner", use_threads=False).sort_by("query")
+    lists = barred["excluded"].combine_chunks()
+    queries = pc.index_in(barred["id"], query_ids).take(lists.value_parent_indices())
+    found = pa.table({"query": queries, "item": pc.index_in(lists.flatten(), item_ids)}).drop_null().sort_by("query")
     return np.column_stack([found["query"].to_numpy(), found["item"].to_numpy()])
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, carried: Sequence[str] = ()) -> pa.Table:
-    queries = queries.sort_by("wanted")
+    is_query = pc.is_valid(queries["wanted"])
+    queries, barred_pairs = queries.filter(is_query).sort_by("wanted"), queries.filter(pc.invert(is_query))
+    if not len(queries):
+        return pa.table({})
     items = items.sort_by([("priority", "descending"), ("id", "ascending")])
     item_rows, item_vectors = _longest_first(items)
-    excluded = _excluded_pairs(queries, items["id"].take(item_rows))
+    excluded = _excluded_pairs(barred_pairs, queries["id"], items["id"].take(item_rows))
     found, starts = [], range(0, len(queries), _QUERIES_AT_ONCE)
     for start, barred in zip(starts, np.split(excluded, np.searchsorted(excluded[:, 0], starts[1:]))):
         batch = queries.slice(start, _QUERIES_AT_ONCE)

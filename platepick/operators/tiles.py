@@ -36,7 +36,7 @@ def _grids(left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, r
 
 
 def _tiled(
-    left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int
+    left: DataFrame, right: DataFrame, cell: list[str], left_rows: int, right_rows: int, riders: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides partitioned by tile, and the columns that name a tile."""
     grids, tile = _grids(left, right, cell, left_rows, right_rows), [*cell, "_row", "_column"]
@@ -46,6 +46,8 @@ def _tiled(
     all_alike = not cell or rows == columns == 1
     if not all_alike:
         grids = materialize(grids)
+    if riders is not None:
+        left = left.unionByName(riders, allowMissingColumns=True)
 
     def placed(side: DataFrame, own: str, across: str) -> DataFrame:
         if all_alike:
@@ -77,14 +79,16 @@ def search_tiles(
     schema: str,
     left_rows: int,
     right_rows: int,
+    riders: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``search`` on the two sides of each tile, neither of which is empty.
 
     This is for searches that keep a few results per left row, where a join would emit every pair first.
+    ``riders`` are further left rows that go wherever the left row of their cell and ``id`` goes, and add no tiles.
     """
 
     def guarded(left_table: pa.Table, right_table: pa.Table) -> pa.Table:
         return search(left_table, right_table) if len(left_table) and len(right_table) else pa.table({})
 
-    left, right, tile = _tiled(left, right, list(cell), left_rows, right_rows)
+    left, right, tile = _tiled(left, right, list(cell), left_rows, right_rows, riders)
     return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(guarded, schema)

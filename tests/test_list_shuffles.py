@@ -1,7 +1,7 @@
 """What making a list for every user sends between tasks."""
 
 from platepick.operators.dot_products import top_products
-from tests.support import measuring
+from tests.support import measuring, without_broadcasts
 
 
 def _vectors(spark, count: int):
@@ -14,3 +14,14 @@ def test_lists_come_out_of_their_tiles_ranked_and_are_not_shuffled(spark):
     assert len(found) == 500 * 20 and figures["shuffled"] < 2 * (500 + 100)
     ordered = found.sort_values(["query_id", "score", "item_id"], ascending=[True, False, True])
     assert ordered["rank"].tolist() == list(range(1, 21)) * 500
+
+
+def test_queries_and_their_excluded_items_are_shuffled_once_each(spark):
+    queries, items = 3000, 5
+    # Some pairs name a query or an item that is not there.
+    excluded = spark.range(queries + 50).selectExpr("string(id) AS query_id", f"string(id % {items + 1}) AS item_id")
+    with without_broadcasts(spark), measuring(spark) as figures:
+        found = top_products(_vectors(spark, queries), _vectors(spark, items), items, excluded=excluded).collect()
+    expected = [(query, item) for query in range(queries) for item in range(items) if item != query % (items + 1)]
+    assert sorted((int(row.query_id), int(row.item_id)) for row in found) == expected
+    assert figures["shuffled"] < 2.5 * queries
