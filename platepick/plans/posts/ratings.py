@@ -59,11 +59,20 @@ def read_post_ratings(folder: Folder) -> DataFrame:
     return reader.json(folder[POST_RATINGS].current().path, mode="FAILFAST")
 
 
-def train_and_rate_posts(catalog: Catalog, posts: DataFrame, folder: Folder, reading: PostReading) -> DataFrame:
-    """Train and save a predictor on all ratings, and publish what it makes of the posts."""
+def train_and_rate_posts(
+    catalog: Catalog, posts: DataFrame, folder: Folder, reading: PostReading, counted: DataFrame | None = None
+) -> DataFrame:
+    """Train and save a predictor on all ratings, and publish what it makes of the posts.
+
+    A caller that has the catalog's ``counted_ratings`` passes them, so that the review log is not reduced again.
+    """
 
     def train() -> RatingPredictor:
-        RatingPredictor.fit_tokens(labelled_tokens(catalog), catalog.stop_words).save(folder[RATING_PREDICTOR])
+        if counted is None:
+            fitted = RatingPredictor.fit_tokens(labelled_tokens(catalog), catalog.stop_words)
+        else:
+            fitted = RatingPredictor.fit_counts(counted, catalog.stop_words)
+        fitted.save(folder[RATING_PREDICTOR])
         return RatingPredictor.load(folder[RATING_PREDICTOR])
 
     predictor, matched = run_concurrently(

@@ -38,7 +38,7 @@ from platepick.plans.posts.ratings import (
 )
 from platepick.plans.posts.tags import MATCHED_POSTS, tagged, write_matched_posts
 from platepick.plans.taste.training import TASTE_REPORT
-from platepick.plans.text.features import write_review_features
+from platepick.plans.text.features import counted_ratings, write_review_features
 from platepick.plans.text.predictor import RATING_PREDICTOR, train_from_features
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog, as_ratings
@@ -86,8 +86,9 @@ def recommend_top_2000(
 ) -> DataFrame:
     """List the 2,000 restaurants that the guest should like best, with a taste model trained on everything."""
     catalog, folder = Catalog(spark, tables), Folder(spark, output)
-    posted = train_and_rate_posts(catalog, catalog.posts(post_files), folder, LIKE_REVIEWS)
-    model = TasteModel.fit(_write_all_ratings(catalog.ratings(), posted, folder))
+    counted = counted_ratings(catalog)
+    posted = train_and_rate_posts(catalog, catalog.posts(post_files), folder, LIKE_REVIEWS, counted)
+    model = TasteModel.fit(_write_all_ratings(counted.withColumnRenamed("label", "rating"), posted, folder))
     return _write_guest_list(model, catalog.restaurants(), folder)
 
 

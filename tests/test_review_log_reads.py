@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from platepick.plans.taste.guest import recommend_top_2000
 from platepick.sources.catalog import Catalog
 from platepick.streaming.live import stream_live_recommendations
-from tests.support import measuring
+from tests.support import measuring, without_broadcasts
 
 COPIES = 1_000_000
 
@@ -26,3 +27,9 @@ def test_the_live_recommender_reads_the_log_once_for_texts_and_once_for_stars(sp
     with measuring(spark) as figures:
         assert stream_live_recommendations(spark, long_log).count()
     assert figures["read"] < 3 * COPIES
+
+
+def test_the_guests_list_shuffles_the_log_once_for_both_texts_and_stars(spark, long_log):
+    with without_broadcasts(spark), measuring(spark) as figures:
+        assert recommend_top_2000(spark, long_log).count()
+    assert figures["shuffled"] < 1.5 * COPIES
