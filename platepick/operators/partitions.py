@@ -1,6 +1,12 @@
 """Parallelism for work that is heavy per row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PART = "_part"
+
+# A key with this share of the rows is split. At most the inverse of it are found.
+_CROWDED_SHARE = 0.01
 
 
 def tasks_for(scan: DataFrame) -> int:
@@ -16,3 +22,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
+def semi_join_in_parts(scan: DataFrame, wanted: DataFrame, key: str, subkey: str) -> DataFrame:
+    """The rows of a scan whose ``key`` is in ``wanted``, with the ``PART`` into which ``subkey`` splits a crowded key.
+
+    Grouping them by key, subkey and part takes no further shuffle, as it would if Spark had to split the join.
+    Finding the crowded keys costs a pass over that one column.
+    """
+    is_crowded = F.col(key).isin(scan.dropna(subset=key).freqItems([key], _CROWDED_SHARE).first()[0])
+    parts = F.when(is_crowded, int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    every_part = wanted.select(key, F.explode(F.sequence(F.lit(0), parts - 1)).alias(PART))
+    return scan.withColumn(PART, F.pmod(F.hash(subkey), parts)).join(every_part, [key, PART], "left_semi")

@@ -22,7 +22,7 @@ def extract_restaurants_and_reviews(
     catalog, folder = Catalog(spark, tables), Folder(spark, output)
     extracts = {
         RESTAURANTS: catalog.restaurants().select("business_id", "name"),
-        RESTAURANT_REVIEWS: catalog.restaurant_reviews().select(*PAIR, "text", "stars"),
+        RESTAURANT_REVIEWS: catalog.reviews_with_texts().select(*PAIR, "text", "stars"),
     }
     for name in extracts:
         if folder[name].exists() and not overwrite:

@@ -31,7 +31,8 @@ def labelled_tokens(catalog: Catalog) -> DataFrame:
 
 def counted_ratings(catalog: Catalog) -> DataFrame:
     """Each rating's pair of ids, ``label`` and bucket ``counts``, computed once for a predictor and a taste model."""
-    return materialize(count_buckets(labelled_tokens(catalog)).drop("tokens"))
+    labelled = labelled_tokens(catalog.with_extract(catalog.reviews_with_texts()))
+    return materialize(count_buckets(labelled).drop("tokens"))
 
 
 def labelled_words(catalog: Catalog) -> DataFrame:

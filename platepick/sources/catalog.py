@@ -11,7 +11,7 @@ from platepick.errors import BadArgument, MissingInput
 from platepick.functions.places import city_key, has_category
 from platepick.functions.stars import star_label
 from platepick.operators.ordinals import with_ordinals
-from platepick.operators.partitions import spread
+from platepick.operators.partitions import PART, semi_join_in_parts, spread
 from platepick.operators.ranking import last_write_per_key
 from platepick.sources import files
 from platepick.sources.datasets import Folder
@@ -123,6 +123,13 @@ class Catalog:
             return self._extracted_reviews
         return self.current("reviews", write_ids, only=self.restaurants())
 
+    def reviews_with_texts(self) -> DataFrame:
+        """``restaurant_reviews`` for jobs that read the texts, which a crowded restaurant would have shuffled twice."""
+        if self._extracted_reviews is not None or self._is_keyed("reviews"):
+            return self.restaurant_reviews()
+        rows = semi_join_in_parts(self.table("reviews"), self.restaurants(), "business_id", "user_id")
+        return last_write_per_key(rows, [*KEYS["reviews"], PART], WRITE_IDS["reviews"]).drop(PART)
+
     def ratings(self, write_ids: bool = False) -> DataFrame:
         """The current restaurant reviews that have stars, with the whole number of stars as ``rating``."""
         return as_ratings(self.restaurant_reviews(write_ids))

@@ -1,11 +1,15 @@
 """What the jobs around the taste model shuffle and write once no table is small enough to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from platepick.models.taste import TasteModel, TasteSettings
+from platepick.plans.loading.extracts import extract_restaurants_and_reviews
 from platepick.plans.taste.recommendations import recommend_for_all_users
 from platepick.plans.taste.training import TASTE_MODEL
+from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
+from platepick.sources.scratch import materialize
 from tests.support import assert_rows, measuring, without_broadcasts
 
 USERS, RESTAURANTS = 3000, 30
@@ -39,3 +43,26 @@ def test_lists_get_their_names_without_being_shuffled(spark, diners, tmp_path):
     with without_broadcasts(spark), measuring(spark) as figures:
         assert_rows(recommend_for_all_users(spark, diners, saved_model=saved.path), expected)
     assert figures["shuffled"] < 6 * USERS
+
+
+def test_texts_are_shuffled_once_and_evenly_when_one_restaurant_has_a_third_of_them(spark, tmp_path):
+    large, writes, users = spark.newSession(), 60_000, 48_000
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    large.conf.set("spark.sql.files.minPartitionNum", "16")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    large.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    pair = ["string(if(id % 3 = 0, 0, id % 1000)) AS business_id", f"string(id % {users}) AS user_id"]
+    reviews = large.range(writes, numPartitions=16).selectExpr("id AS review_id", *pair, "string(id) AS text")
+    reviews.write.parquet(f"{tmp_path}/reviews.parquet")
+    businesses = large.range(900).selectExpr("string(id) AS business_id", "'Restaurants' AS categories")
+    businesses.write.parquet(f"{tmp_path}/businesses.parquet")
+
+    with without_broadcasts(large):
+        with measuring(large) as figures:
+            extract = extract_restaurants_and_reviews(large, str(tmp_path))
+        placed = Catalog(large, str(tmp_path)).reviews_with_texts().withColumn("task", F.spark_partition_id())
+        most = materialize(placed).groupBy("task").count().agg(F.max("count")).first()[0]
+    current = [write for write in range(writes - users, writes) if write % 3 == 0 or write % 1000 < 900]
+    assert sorted(int(row.text) for row in extract.collect()) == current
+    assert figures["shuffled"] < 1.25 * writes and most < len(current) / 10
