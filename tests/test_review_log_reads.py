@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platepick.plans.taste.guest import recommend_top_2000
+from platepick.plans.taste.recommendations import answer_requests_by_taste
 from platepick.sources.catalog import Catalog
 from platepick.streaming.live import stream_live_recommendations
 from tests.support import measuring, without_broadcasts
@@ -33,3 +34,9 @@ def test_the_guests_list_shuffles_the_log_once_for_both_texts_and_stars(spark, l
     with without_broadcasts(spark), measuring(spark) as figures:
         assert recommend_top_2000(spark, long_log).count()
     assert figures["shuffled"] < 1.5 * COPIES
+
+
+def test_answers_by_taste_read_the_log_once_for_both_counts_and_model(spark, long_log):
+    with measuring(spark) as figures:
+        assert answer_requests_by_taste(spark, long_log).count()
+    assert figures["read"] < 1.5 * COPIES
