@@ -71,9 +71,14 @@ class TasteModel:
     settings: TasteSettings
 
     @classmethod
-    def fit(cls, ratings: DataFrame, settings: TasteSettings = TasteSettings()) -> "TasteModel":
-        """Train on ``user_id``, ``business_id`` and ``rating``, which are read twice. Repeated pairs all count."""
-        return TrainingSet(ratings).fit(settings)
+    def fit(
+        cls, ratings: DataFrame, settings: TasteSettings = TasteSettings(), save_to: Dataset | None = None
+    ) -> "TasteModel":
+        """Train on ``user_id``, ``business_id`` and ``rating``, which are read twice. Repeated pairs all count.
+
+        With ``save_to`` the model is saved and loaded back, and needs no intermediate copy.
+        """
+        return TrainingSet(ratings).fit(settings, save_to=save_to)
 
     def materialized(self) -> "TasteModel":
         """The same model with its vectors computed once, for jobs that read them many times."""
@@ -169,12 +174,15 @@ class TrainingSet:
         self._layouts = lay_out(self.entries, self._chunking)
         self._place = self._chunking.place(F.col("number"), F.col("id"), F.col("ratings"), F.lit(0))
 
-    def fit(self, settings: TasteSettings, start: TasteModel | None = None) -> TasteModel:
+    def fit(
+        self, settings: TasteSettings, start: TasteModel | None = None, save_to: Dataset | None = None
+    ) -> TasteModel:
         """Train one model, or carry on from the users of another, with zeros for those that it lacks.
 
-        Without ratings the model knows nobody.
+        Without ratings the model knows nobody. With ``save_to`` it is saved and loaded back.
         """
-        return self.named(*self.learn(settings, self.opening(settings, start)), settings).materialized()
+        model = self.named(*self.learn(settings, self.opening(settings, start)), settings)
+        return model.materialized() if save_to is None else model.save(save_to)
 
     def opening(self, settings: TasteSettings, start: TasteModel | None = None) -> DataFrame:
         """What ``learn`` begins with. Of the settings, only rank and seed matter."""

@@ -55,7 +55,7 @@ def train_taste_model(
     """
     folder = Folder(spark, output)
     ratings = with_split(plain_ratings(Catalog(spark, tables)))
-    model = TasteModel.fit(ratings.where(is_training()), settings).save(folder[TASTE_MODEL])
+    model = TasteModel.fit(ratings.where(is_training()), settings, save_to=folder[TASTE_MODEL])
     predicted = materialize(model.predict(ratings))
     folder[TASTE_REPORT].write_report(Evaluation.of(model, predicted).figures())
     return predicted
@@ -92,15 +92,15 @@ def export_taste_factors(
     spark: SparkSession, tables: str, output: str | None = None, settings: TasteSettings = TasteSettings()
 ) -> DataFrame:
     """Train on all ratings and publish every user's and restaurant's vector under its own id, for serving."""
-    model = TasteModel.fit(plain_ratings(Catalog(spark, tables)), settings)
-    return model.save(Folder(spark, output)[TASTE_MODEL]).vectors
+    ratings = plain_ratings(Catalog(spark, tables))
+    return TasteModel.fit(ratings, settings, save_to=Folder(spark, output)[TASTE_MODEL]).vectors
 
 
 def score_tipped_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Predict how users would rate the restaurants where they left a tip, next to their own rating if any."""
     catalog = Catalog(spark, tables)
     ratings = plain_ratings(catalog)
-    model = TasteModel.fit(ratings).save(Folder(spark, output)[TASTE_MODEL])
+    model = TasteModel.fit(ratings, save_to=Folder(spark, output)[TASTE_MODEL])
     pairs = catalog.table("tips").select(*PAIR).distinct().join(ratings, PAIR, "left")
     return model.predict(pairs).where(F.col("predicted").isNotNull())
 
@@ -114,7 +114,7 @@ def fold_in_new_users(
     Returns the new users' ratings with both vectors.
     """
     stored, saved = plain_ratings(Catalog(spark, tables)), Folder(spark, output)[TASTE_MODEL]
-    model = TasteModel.load(saved) if saved.exists() else TasteModel.fit(stored).save(saved)
+    model = TasteModel.load(saved) if saved.exists() else TasteModel.fit(stored, save_to=saved)
     reviews = latest_per_key(records(Dump(spark, dump or tables).lines(), _EXACT_STARS), PAIR, ARRIVAL)
     known_users = materialize(stored.select("user_id").distinct())
     first_ratings = materialize(as_ratings(reviews).join(known_users, "user_id", "left_anti").select(*PAIR, "rating"))
@@ -141,9 +141,9 @@ def refresh_taste_model(
         return TrainingSet(materialize(ratings.select(*PAIR, "rating")))
 
     def old_model() -> TasteModel:
-        return TasteModel.load(saved) if saved.exists() else TasteModel.fit(plain_ratings(catalog)).save(saved)
+        return TasteModel.load(saved) if saved.exists() else TasteModel.fit(plain_ratings(catalog), save_to=saved)
 
     training, old = run_concurrently(spark, new_ratings, old_model)
-    new = training.fit(old.settings, start=old).save(saved)
+    new = training.fit(old.settings, start=old, save_to=saved)
     both = old.vectors.toDF("side", "id", "old_ratings", "old_factors").join(new.vectors, ["side", "id"], "full")
     return both.select("side", "id", "old_ratings", "ratings", "old_factors", "factors").fillna(0)

@@ -115,7 +115,7 @@ def write_dump_table(folder: Path, lines: list[str], arrived: int) -> str:
 def measuring(spark: SparkSession):
     """Give a dictionary that afterwards holds the rows ``read`` from files and ``shuffled`` within the block.
 
-    It also holds the ``shuffled_bytes``.
+    It also holds the ``shuffled_bytes`` and the rows ``written`` to files.
     """
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
 
@@ -130,6 +130,7 @@ def measuring(spark: SparkSession):
     own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
     figures["read"] = sum(stage.inputRecords() for stage in own)
     figures["shuffled"] = sum(stage.shuffleWriteRecords() for stage in own)
+    figures["written"] = sum(stage.outputRecords() for stage in own)
     figures["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in own)
 
 

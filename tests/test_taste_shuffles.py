@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platepick.models.taste import TasteModel, TasteSettings
 from platepick.plans.loading.extracts import extract_restaurants_and_reviews
 from platepick.plans.taste.recommendations import recommend_for_all_users
-from platepick.plans.taste.training import TASTE_MODEL
+from platepick.plans.taste.training import TASTE_MODEL, score_tipped_pairs
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.scratch import materialize
@@ -66,3 +66,12 @@ def test_texts_are_shuffled_once_and_evenly_when_one_restaurant_has_a_third_of_t
     current = [write for write in range(writes - users, writes) if write % 3 == 0 or write % 1000 < 900]
     assert sorted(int(row.text) for row in extract.collect()) == current
     assert figures["shuffled"] < 1.25 * writes and most < len(current) / 10
+
+
+def test_a_model_that_is_saved_is_written_only_there(spark, diners):
+    tips = spark.range(10).selectExpr("id AS tip_id", "'0' AS business_id", "string(id) AS user_id")
+    tips.write.parquet(f"{diners}/tips.parquet")
+    with measuring(spark) as figures:
+        assert score_tipped_pairs(spark, diners).count() == 10
+    # Each user has a row among the ratings, the counts, the matrix entries and the saved vectors.
+    assert figures["written"] < 4.5 * USERS
