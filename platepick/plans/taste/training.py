@@ -114,9 +114,13 @@ def fold_in_new_users(
     Returns the new users' ratings with both vectors.
     """
     stored, saved = plain_ratings(Catalog(spark, tables)), Folder(spark, output)[TASTE_MODEL]
-    model = TasteModel.load(saved) if saved.exists() else TasteModel.fit(stored, save_to=saved)
+    if saved.exists():
+        model, known_users = TasteModel.load(saved), materialize(stored.select("user_id").distinct())
+    else:
+        # A new model lists just the users who have a stored rating, and an older one may not.
+        model = TasteModel.fit(stored, save_to=saved)
+        known_users = model.side(USER).select(F.col("id").alias("user_id"))
     reviews = latest_per_key(records(Dump(spark, dump or tables).lines(), _EXACT_STARS), PAIR, ARRIVAL)
-    known_users = materialize(stored.select("user_id").distinct())
     first_ratings = materialize(as_ratings(reviews).join(known_users, "user_id", "left_anti").select(*PAIR, "rating"))
     newcomers = TasteModel(materialize(model.fold_in(first_ratings)), model.settings)
     TasteModel.table(saved).write(newcomers.vectors)

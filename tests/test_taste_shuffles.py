@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platepick.models.taste import TasteModel, TasteSettings
 from platepick.plans.loading.extracts import extract_restaurants_and_reviews
 from platepick.plans.taste.recommendations import recommend_for_all_users
-from platepick.plans.taste.training import TASTE_MODEL, score_tipped_pairs
+from platepick.plans.taste.training import TASTE_MODEL, fold_in_new_users, score_tipped_pairs
 from platepick.sources.catalog import Catalog
 from platepick.sources.datasets import Folder
 from platepick.sources.scratch import materialize
@@ -75,3 +75,13 @@ def test_a_model_that_is_saved_is_written_only_there(spark, diners):
         assert score_tipped_pairs(spark, diners).count() == 10
     # Each user has a row among the ratings, the counts, the matrix entries and the saved vectors.
     assert figures["written"] < 4.5 * USERS
+
+
+def test_newcomers_are_told_from_the_users_of_a_new_model_without_listing_those_again(spark, diners):
+    review = "to_json(named_struct('type', 'review', 'business_id', '0', 'user_id', string(id), 'stars', 4))"
+    lines = spark.range(USERS - 3, USERS + 3).selectExpr("id AS line_id", "'a.json' AS file_name", f"{review} AS line")
+    lines.write.parquet(f"{diners}/dump_lines.parquet")
+    with measuring(spark) as figures:
+        newcomers = sorted(int(row.user_id) for row in fold_in_new_users(spark, diners).collect())
+    assert newcomers == [USERS, USERS + 1, USERS + 2]
+    assert figures["written"] < 4.5 * USERS
