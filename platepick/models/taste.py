@@ -152,12 +152,17 @@ class TrainingSet:
     """Ratings as a matrix of users by restaurants, numbered and written once for any number of fits.
 
     Numbers are hashes that were checked to be distinct, so a rating gets them without a join. The guest has 0.
+    Ratings that are ``held_out`` have a ``split``. They are numbered too, but only ever measured.
     """
 
-    def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES):
+    def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES, held_out: DataFrame | None = None):
         sides = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(RESTAURANT), "business_id").alias("side", "id")
-        counted = materialize(ratings.select(sides).groupBy("side", "id").agg(F.count("*").alias("ratings")))
-        self.numbers, salt = _numbered(counted)
+        ids = ratings.select(sides, F.lit(1).alias("ratings"))
+        if held_out is not None:
+            ids = ids.union(held_out.select(sides, F.lit(0)))
+        counted = materialize(ids.groupBy("side", "id").agg(F.sum("ratings").alias("ratings")))
+        numbers, salt = _numbered(counted)
+        self.numbers, self._salt, self._held_out = numbers.where(F.col("ratings") > 0), salt, held_out
         size = counted.where(F.col("side") == USER).agg(F.sum("ratings")).first()[0] or 0
         self._chunking = Chunking(size, chunk_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
         # A count matters only where it splits a row. Such rows are at most a few per chunk.
@@ -208,18 +213,16 @@ class TrainingSet:
 
         return TasteModel(of(USER, users).union(of(RESTAURANT, restaurants)), settings)
 
-    def residuals(self, held_out: DataFrame, size: int) -> Residuals:
-        """These ratings as split ``train``, with ``size`` others that have a ``split``, ready to measure.
+    def residuals(self, size: int) -> Residuals:
+        """These ratings as split ``train``, with the ``size`` held-out ones, ready to measure.
 
-        Only the others need numbers. Those whose user or restaurant is unknown here do not count.
+        Those whose user or restaurant has no training rating do not count.
         """
-        known = held_out.select(*ID_COLUMNS.values(), F.col("rating").cast("double").alias("value"), "split")
-        for side, axis in {RESTAURANT: "column", USER: "row"}.items():
-            own = self.numbers.where(F.col("side") == side).select("id", "number").toDF(ID_COLUMNS[side], axis)
-            known = known.join(own, ID_COLUMNS[side]).drop(ID_COLUMNS[side])
+        row, column = (_number(F.lit(side), F.col(ID_COLUMNS[side]), self._salt) for side in (USER, RESTAURANT))
+        others = self._held_out.select(row, column, F.col("rating").cast("double"), "split")
         trained = self.entries.selectExpr("row.number AS row", "column.number AS column", "value", "'train' AS split")
         chunking = Chunking(self._chunking.entries + size, self._chunking.chunk_entries)
-        return Residuals(trained.unionByName(known).dropna(subset="value"), chunking)
+        return Residuals(trained.union(others).dropna(subset="value"), chunking)
 
 
 @dataclass(frozen=True)
@@ -252,10 +255,10 @@ def evaluate_grid(ratings: DataFrame, grid: TasteGrid) -> list[Evaluation]:
 
     Most candidates are never read, so none is ``materialized``.
     """
-    training = TrainingSet(ratings.where(F.col("split") == "train"))
+    is_trained = F.col("split").eqNullSafe("train")
+    training = TrainingSet(ratings.where(is_trained), held_out=ratings.where(~is_trained))
     rows = dict.fromkeys(TRAIN_VALIDATION_TEST, 0) | dict(ratings.groupBy("split").count().collect())
-    held_out = ratings.where(~F.col("split").eqNullSafe("train"))
-    residuals = training.residuals(held_out, sum(rows.values()) - rows["train"])
+    residuals = training.residuals(sum(rows.values()) - rows["train"])
     one_per_rank = {settings.rank: settings for settings in grid.settings()}
     openings = {rank: training.opening(settings) for rank, settings in one_per_rank.items()}
 

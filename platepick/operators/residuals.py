@@ -14,6 +14,8 @@ _ENTRIES_AT_ONCE = 65_536
 
 
 def _squared_errors(entries: pa.Table, vectors: pa.Table) -> pa.Table:
+    has_row, has_column = (pc.is_in(entries[axis], vectors["number"]) for axis in ("row", "column"))
+    entries = entries.filter(pc.and_(has_row, has_column))
     if not len(entries):
         return pa.table({})
     matrix, errors = matrix_of(vectors), entries["value"].to_numpy().astype(np.float64)
@@ -47,7 +49,7 @@ class Residuals:
         return F.when(~F.col(number).isin(self._crowded), F.pmod(F.xxhash64(number), F.lit(self._chunks)))
 
     def rmse(self, rows: DataFrame, columns: DataFrame) -> dict[str, float]:
-        """The RMSE of each split that has entries, given ``number`` and ``vector`` of all their rows and columns."""
+        """The RMSE of each split, over its entries whose row and column are given with ``number`` and ``vector``."""
         home = self._home("number")
         chunk = F.explode(F.sequence(F.zeroifnull(home), F.coalesce(home, F.lit(self._chunks - 1)))).alias("chunk")
         needed = rows.select(chunk, "number", "vector").unionByName(self._needs.join(columns, "number"))

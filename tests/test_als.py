@@ -128,3 +128,15 @@ def test_vectors_get_their_ids_without_being_shuffled_one_by_one(spark):
         named = training.named(*learnt, settings).vectors.collect()
     assert figures["shuffled"] < 1.5 * users
     assert sorted(row[:3] for row in named) == sorted(row[:3] for row in training.numbers.collect())
+
+
+def test_held_out_ratings_are_shuffled_only_to_be_measured(spark):
+    splits = {"train": (500, 60, 20), "validation": (30_000, 70, 25)}
+    train, validation = (_ratings(spark, *size).selectExpr("*", f"'{name}' AS split") for name, size in splits.items())
+    strangers = _ratings(spark, 50, 50, 20).selectExpr("business_id", "'new ' || user_id", "rating", "'test'")
+    ratings = train.union(validation).union(strangers)
+    with without_broadcasts(spark), measuring(spark) as figures:
+        (measured,) = evaluate_grid(ratings, TasteGrid(iterations=(1,)))
+    expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
+    assert measured.errors["test"] is None and measured.errors == pytest.approx(expected.errors, abs=1e-12)
+    assert figures["shuffled"] < 1.5 * 30_000
