@@ -191,13 +191,14 @@ class TrainingSet:
 
     def opening(self, settings: TasteSettings, start: TasteModel | None = None) -> DataFrame:
         """What ``learn`` begins with. Of the settings, only rank and seed matter."""
-        users = self.numbers.where(F.col("side") == USER)
+        users = self.numbers.where(F.col("side") == USER).select("id", self._place.alias("row")).select("id", "row.*")
         if start is None:
-            users = users.withColumn("vector", _seeded_vector(settings))
+            # Seeded vectors are larger than their ids, so they are made after the shuffle to their chunks.
+            users = users.repartition("chunk").withColumn("vector", _seeded_vector(settings))
         else:
             users = users.join(start.side(USER), "id", "left")
             users = users.withColumn("vector", F.coalesce("vector", F.lit([0.0] * settings.rank)))
-        return first_messages(self._layouts, users.withColumn("row", self._place), self._chunking, settings.rank)
+        return first_messages(self._layouts, users.drop("id"), self._chunking, settings.rank)
 
     def learn(self, settings: TasteSettings, opening: DataFrame) -> tuple[Vectors, Vectors]:
         """Like ``fit``, but return just the vectors of all users, and of all restaurants."""

@@ -285,7 +285,7 @@ def _by_chunk(layout: DataFrame, messages: DataFrame, step: Callable[..., pa.Tab
 def first_messages(layouts: list[DataFrame], start: DataFrame, chunking: Chunking, rank: int) -> DataFrame:
     """The rows' first vectors on their way to the columns, for any number of fits that begin with them.
 
-    ``layouts`` come from ``lay_out``. ``start`` has the first ``vector`` of every row, and as ``row`` one place of it.
+    ``layouts`` come from ``lay_out``. ``start`` has the first ``vector`` of every row, and the fields of its place.
     """
 
     def introduce(key: tuple, layout: pa.Table, given: pa.Table) -> pa.Table:
@@ -295,7 +295,7 @@ def first_messages(layouts: list[DataFrame], start: DataFrame, chunking: Chunkin
         split = [_pack(chunk, to, numbers=numbers[is_split], vectors=vectors[is_split]) for to in chunking.teams]
         return pa.concat_tables([*_routed(chunk, layout, whole, chunking.team_size), *split])
 
-    messages = _by_chunk(layouts[0], start.select("row.*", "vector"), introduce)
+    messages = _by_chunk(layouts[0], start, introduce)
     return materialize(messages, partition_by=["chunk"]) if chunking.team_size > 1 else messages
 
 

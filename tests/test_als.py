@@ -140,3 +140,11 @@ def test_held_out_ratings_are_shuffled_only_to_be_measured(spark):
     expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
     assert measured.errors["test"] is None and measured.errors == pytest.approx(expected.errors, abs=1e-12)
     assert figures["shuffled"] < 1.5 * 30_000
+
+
+def test_seeded_vectors_are_made_in_their_chunks_and_not_shuffled_there(spark):
+    users, settings = 3000, TasteSettings(rank=32)
+    training = TrainingSet(spark.range(users).selectExpr("'0' AS business_id", "string(id) AS user_id", "4 AS rating"))
+    with measuring(spark) as figures:
+        materialize(training.opening(settings))
+    assert figures["shuffled_bytes"] < users * settings.rank * 8 / 2
