@@ -61,11 +61,12 @@ def test_texts_are_shuffled_once_and_evenly_when_one_restaurant_has_a_third_of_t
     with without_broadcasts(large):
         with measuring(large) as figures:
             extract = extract_restaurants_and_reviews(large, str(tmp_path))
+        assert figures["shuffled"] < 1.25 * writes
         placed = Catalog(large, str(tmp_path)).reviews_with_texts().withColumn("task", F.spark_partition_id())
         most = materialize(placed).groupBy("task").count().agg(F.max("count")).first()[0]
     current = [write for write in range(writes - users, writes) if write % 3 == 0 or write % 1000 < 900]
     assert sorted(int(row.text) for row in extract.collect()) == current
-    assert figures["shuffled"] < 1.25 * writes and most < len(current) / 10
+    assert most < len(current) / 10
 
 
 def test_a_model_that_is_saved_is_written_only_there(spark, diners):
