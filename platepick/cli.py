@@ -23,6 +23,7 @@ _PARAMETER_HELP = {
     "dump": "folder of JSON line files, or one that holds dump_lines.parquet",
     "prepared": "output folder of the earlier steps",
     "features": "output folder of prepare_review_features",
+    "extracts": "output folder of extract_restaurants_and_reviews for the same tables",
     "posts": "text file or folder with one post per line, or a folder with a posts table",
     "post_files": "text file or folder with one post per line, in place of the posts table",
     "output": "folder for the tables, models and reports that the job writes; without one they are not kept",

@@ -152,17 +152,17 @@ class TrainingSet:
     """Ratings as a matrix of users by restaurants, numbered and written once for any number of fits.
 
     Numbers are hashes that were checked to be distinct, so a rating gets them without a join. The guest has 0.
-    Ratings that are ``held_out`` have a ``split``. They are numbered too, but only ever measured.
+    A caller that has ``counted`` the ``ratings`` of each ``side`` and ``id`` passes that table. Ids that only held-out
+    ratings have belong in it with 0, so that their numbers are checked too.
     """
 
-    def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES, held_out: DataFrame | None = None):
-        sides = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(RESTAURANT), "business_id").alias("side", "id")
-        ids = ratings.select(sides, F.lit(1).alias("ratings"))
-        if held_out is not None:
-            ids = ids.union(held_out.select(sides, F.lit(0)))
-        counted = materialize(ids.groupBy("side", "id").agg(F.sum("ratings").alias("ratings")))
+    def __init__(self, ratings: DataFrame, chunk_ratings: int = CHUNK_ENTRIES, counted: DataFrame | None = None):
+        if counted is None:
+            sides = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(RESTAURANT), "business_id").alias("side", "id")
+            ids = ratings.select(sides, F.lit(1).alias("ratings"))
+            counted = materialize(ids.groupBy("side", "id").agg(F.sum("ratings").alias("ratings")))
         numbers, salt = _numbered(counted)
-        self.numbers, self._salt, self._held_out = numbers.where(F.col("ratings") > 0), salt, held_out
+        self.numbers, self._salt = numbers.where(F.col("ratings") > 0), salt
         size = counted.where(F.col("side") == USER).agg(F.sum("ratings")).first()[0] or 0
         self._chunking = Chunking(size, chunk_ratings, ratings.sparkSession.sparkContext.defaultParallelism)
         # A count matters only where it splits a row. Such rows are at most a few per chunk.
@@ -214,16 +214,18 @@ class TrainingSet:
 
         return TasteModel(of(USER, users).union(of(RESTAURANT, restaurants)), settings)
 
-    def residuals(self, size: int) -> Residuals:
-        """These ratings as split ``train``, with the ``size`` held-out ones, ready to measure.
+    def residuals(self, held_out: DataFrame, size: int, per_user: DataFrame) -> Residuals:
+        """These ratings as split ``train``, with the ``size`` that are ``held_out`` in other splits, ready to measure.
 
-        Those whose user or restaurant has no training rating do not count.
+        Those whose user or restaurant has no training rating do not count. ``per_user`` has each ``user_id`` with the
+        ``count`` of their ratings in all splits.
         """
         row, column = (_number(F.lit(side), F.col(ID_COLUMNS[side]), self._salt) for side in (USER, RESTAURANT))
-        others = self._held_out.select(row, column, F.col("rating").cast("double"), "split")
+        others = held_out.select(row, column, F.col("rating").cast("double"), "split")
         trained = self.entries.selectExpr("row.number AS row", "column.number AS column", "value", "'train' AS split")
         chunking = Chunking(self._chunking.entries + size, self._chunking.chunk_entries)
-        return Residuals(trained.union(others).dropna(subset="value"), chunking)
+        row_counts = per_user.select(row.alias("row"), "count")
+        return Residuals(trained.union(others).dropna(subset="value"), row_counts, chunking)
 
 
 @dataclass(frozen=True)
@@ -251,15 +253,24 @@ class Evaluation:
         }
 
 
+def _tally(ratings: DataFrame, is_trained: Column) -> DataFrame:
+    """The training ``ratings`` and the ``count`` of all ratings of each user, restaurant and split, from one pass."""
+    named = ratings.select(*ID_COLUMNS.values(), "split", is_trained).toDF(*ID_COLUMNS, "split", "is_trained")
+    groups = named.unpivot("is_trained", [*ID_COLUMNS, "split"], "side", "id").groupBy("side", "id")
+    return materialize(groups.agg(F.count_if("is_trained").alias("ratings"), F.count("*").alias("count")))
+
+
 def evaluate_grid(ratings: DataFrame, grid: TasteGrid) -> list[Evaluation]:
     """Train a model per setting on the rows whose ``split`` is ``train``, and measure it on every split.
 
     Most candidates are never read, so none is ``materialized``.
     """
-    is_trained = F.col("split").eqNullSafe("train")
-    training = TrainingSet(ratings.where(is_trained), held_out=ratings.where(~is_trained))
-    rows = dict.fromkeys(TRAIN_VALIDATION_TEST, 0) | dict(ratings.groupBy("split").count().collect())
-    residuals = training.residuals(sum(rows.values()) - rows["train"])
+    is_trained, side = F.col("split").eqNullSafe("train"), F.col("side")
+    tally = _tally(ratings, is_trained)
+    training = TrainingSet(ratings.where(is_trained), counted=tally.where(side != "split").drop("count"))
+    rows = dict.fromkeys(TRAIN_VALIDATION_TEST, 0) | dict(tally.where(side == "split").select("id", "count").collect())
+    per_user = tally.where(side == USER).select(F.col("id").alias("user_id"), "count")
+    residuals = training.residuals(ratings.where(~is_trained), sum(rows.values()) - rows["train"], per_user)
     one_per_rank = {settings.rank: settings for settings in grid.settings()}
     openings = {rank: training.opening(settings) for rank, settings in one_per_rank.items()}
 

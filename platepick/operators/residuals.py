@@ -32,14 +32,15 @@ class Residuals:
 
     ``row`` and ``column`` are numbers, and no row has the number of a column. A task measures one chunk of rows and
     gets each vector that it needs once. A row's chunk follows from its number, so its vector goes there without a
-    join. Crowded rows, of which there are at most a few per chunk, are dealt out to all chunks.
+    join. Crowded rows, of which there are at most a few per chunk, are dealt out to all chunks. They are known from
+    ``row_counts``, which has each ``row`` with the ``count`` of its entries.
     """
 
-    def __init__(self, entries: DataFrame, chunking: Chunking):
+    def __init__(self, entries: DataFrame, row_counts: DataFrame, chunking: Chunking):
         self._chunks = chunking.chunks
         dealt = (F.monotonically_increasing_id() % self._chunks).alias("chunk")
         entries = materialize(entries.select(dealt, "row", "column", "value", "split"))
-        crowded = entries.groupBy("row").count().where(chunking.parts(F.col("count")) > 1)
+        crowded = row_counts.where(chunking.parts(F.col("count")) > 1)
         self._crowded = [number for number, _ in crowded.collect()]
         self._entries = entries.withColumn("chunk", F.coalesce(self._home("row"), "chunk"))
         self._needs = materialize(self._entries.select("chunk", F.col("column").alias("number")).distinct())

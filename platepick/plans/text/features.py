@@ -10,6 +10,7 @@ from platepick.functions.splits import TRAIN_TEST, hash_split
 from platepick.functions.stars import polarity
 from platepick.functions.text import tokens
 from platepick.models.rating_predictor import count_buckets, fit_bucket_weights
+from platepick.plans.loading.extracts import RESTAURANT_REVIEWS
 from platepick.plans.text.vocabulary import idf, review_words
 from platepick.session import run_concurrently
 from platepick.sources.catalog import Catalog
@@ -46,12 +47,18 @@ def load_bucket_weights(folder: Folder) -> tuple[IDFModel, list[str]]:
     return IDFModel.load(saved.path), saved.notes["stop_words"]
 
 
-def prepare_review_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def prepare_review_features(
+    spark: SparkSession, tables: str, output: str | None = None, extracts: str | None = None
+) -> DataFrame:
     """Turn rated restaurant reviews into labelled TF-IDF vectors of 100 hash buckets, split 80/20.
 
-    Writes the tokenised reviews, the bucket weights, and the features in one folder per split.
+    Writes the tokenised reviews, the bucket weights, and the features in one folder per split. Given the folder
+    with these tables' ``extracts``, it reads the restaurants' reviews there instead of picking them out again.
     """
-    return write_review_features(Catalog(spark, tables), Folder(spark, output)).withColumns(
+    catalog = Catalog(spark, tables)
+    if extracts:
+        catalog = catalog.with_extract(Folder(spark, extracts)[RESTAURANT_REVIEWS].read_table())
+    return write_review_features(catalog, Folder(spark, output)).withColumns(
         {"counts": vector_to_array(F.col("counts")).cast("array<int>"), "features": vector_to_array(F.col("features"))}
     )
 

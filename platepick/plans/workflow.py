@@ -102,22 +102,22 @@ def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday
             "stored": map_concurrently(spark, catalog.fingerprint, present),
         },
     )
-    features = Step(
-        "features",
-        lambda: prepare_review_features(spark, path, path),
-        reads=["businesses", "reviews"],
-        writes=[FEATURES, BUCKET_WEIGHTS],
-    )
     extracts = Step(
         "extracts",
         lambda: extract_restaurants_and_reviews(spark, path, path, overwrite=True),
         reads=["businesses", "reviews"],
         writes=[RESTAURANTS, RESTAURANT_REVIEWS],
     )
+    features = Step(
+        "features",
+        lambda: prepare_review_features(spark, path, path, extracts=path),
+        reads=[RESTAURANT_REVIEWS],
+        writes=[FEATURES, BUCKET_WEIGHTS],
+    )
     popularity = Step(
         "popularity",
-        lambda: write_popularity_tables(Catalog(spark, path), work),
-        reads=["businesses", "reviews", "checkins"],
+        lambda: write_popularity_tables(Catalog(spark, path).with_extract(work[RESTAURANT_REVIEWS].read_table()), work),
+        reads=["businesses", "checkins", RESTAURANT_REVIEWS],
         writes=[GOOD_BAD, CITY_CHECKINS],
     )
     predictor = Step(
@@ -143,7 +143,7 @@ def _stages(work: Folder, dump: str, stored: str, posts: str, city: str, weekday
         writes=[ANSWER],
         arguments={"city": city, "weekday": weekday},
     )
-    return [[[load]], [[features, predictor], [extracts, matching], [popularity]], [[tastes, answer]]]
+    return [[[load, extracts]], [[features, predictor], [matching], [popularity]], [[tastes, answer]]]
 
 
 def _row_counts(work: Folder) -> DataFrame:

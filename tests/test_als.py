@@ -76,6 +76,25 @@ def test_a_grid_measures_every_rating_of_a_user_who_fills_several_chunks(spark):
     assert measured.rows == expected.rows and measured.errors == pytest.approx(expected.errors, abs=1e-12)
 
 
+def test_a_grid_counts_users_restaurants_and_splits_in_one_pass(spark):
+    count = 20_000
+    ratings = _ratings(spark, count, 60, 20).selectExpr("*", "if(rating = 3, 'validation', 'train') AS split")
+    with measuring(spark) as figures:
+        evaluate_grid(ratings, TasteGrid(iterations=(1,)))
+    assert figures["read"] < 8 * count
+
+
+def test_a_grid_counts_repeated_and_incomplete_ratings(spark):
+    odd = spark.sql(
+        "VALUES ('1', NULL, 4, 'train'), (NULL, '1', 4, 'test'), ('1', '1', NULL, 'test'), ('1', '1', 2, NULL)"
+    )
+    ratings = _ratings(spark, 300, 10, 5).selectExpr("*", "'train' AS split").union(odd).union(odd)
+    (measured,) = evaluate_grid(ratings, TasteGrid(iterations=(1,)))
+    expected = Evaluation.of(measured.model, measured.model.materialized().predict(ratings))
+    assert measured.rows == {"train": 302, "validation": 0, "test": 4, None: 2}
+    assert measured.errors == pytest.approx(expected.errors, abs=1e-12)
+
+
 def test_a_further_candidate_shuffles_each_rating_and_each_user_once(spark, monkeypatch):
     monkeypatch.setattr(als, "MIN_TEAM_ENTRIES", 0)
     count, users, shuffled = 8000, 2000, []

@@ -1,13 +1,17 @@
 """How often the recommenders go through the review log, which is by far their largest input."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from platepick.plans.taste.guest import recommend_top_2000
 from platepick.plans.taste.recommendations import answer_requests_by_taste
+from platepick.plans.workflow import run_all_steps
 from platepick.sources.catalog import Catalog
 from platepick.streaming.live import stream_live_recommendations
-from tests.support import measuring, without_broadcasts
+from tests.support import assert_matches_sql, measuring, without_broadcasts
 
 COPIES = 1_000_000
 
@@ -40,3 +44,18 @@ def test_answers_by_taste_read_the_log_once_for_both_counts_and_model(spark, lon
     with measuring(spark) as figures:
         assert answer_requests_by_taste(spark, long_log).count()
     assert figures["read"] < 1.5 * COPIES
+
+
+def test_the_whole_chain_picks_out_the_restaurants_reviews_once(spark, town, tmp_path):
+    count, tables, work = 200_000, str(shutil.copytree(town, tmp_path / "tables")), str(tmp_path / "work")
+    added = spark.range(count).selectExpr("-1 - id AS review_id", "'far away' AS business_id", "string(id) AS user_id")
+    stored = Catalog(spark, town).table("reviews")
+    rated = added.withColumn("stars", F.lit(4).cast("decimal(3,1)"))
+    blank = spark.sql(f"SELECT {-2 * count}L AS review_id, 'b003' AS business_id, 'silent' AS user_id")
+    reviews = stored.union(stored).unionByName(rated, allowMissingColumns=True)
+    pq.write_table(reviews.unionByName(blank, allowMissingColumns=True).toArrow(), f"{tables}/reviews.parquet")
+    run_all_steps(spark, tables, work, stop_after="load")
+    with without_broadcasts(spark), measuring(spark) as figures:
+        written = run_all_steps(spark, tables, work)
+    assert figures["read"] < 1.5 * count and figures["shuffled"] < 1.5 * count
+    assert_matches_sql(written, "run_all_steps", tables)
