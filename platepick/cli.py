@@ -38,7 +38,8 @@ _PARAMETER_HELP = {
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[1:]
+    """All but the session and the keyword-only parameters, through which jobs hand each other intermediate results."""
+    return [each for each in inspect.signature(job).parameters.values() if each.kind is not each.KEYWORD_ONLY][1:]
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

refresh_rankings_per_delivery: share scans between deliveries

Symptom: Four deliveries read 8.3 million rows, and each further one added a full pass over the stored reviews and two over the dump.
Evidence: Every delivery scanned and shuffled about a million stored reviews (59 to 68 MB) to count some 24,000 writes, and read all 160,000 dump lines for its digest and again for its lines.
Fix: The dump is listed and digested once, and the stored reviews that it can replace are looked up once. Each delivery reads its own lines by a filter that Parquet can use, and is still upserted and published on its own.
Effect: at 1 GB of input CPU 1080 -> 1054 s, shuffle 5.51 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.46 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3415 -> 3094 s, shuffle 44.68 -> 34.92 GB, spill 0.00 -> 0.00 GB, read 21.09 -> 14.32 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 445 -> 411 MB; with hot keys, at 1 GB of input CPU 950 -> 1067 s, shuffle 4.72 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.29 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,6 @@
 """Loading one delivery after another, and publishing every city's rankings after each."""
 
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,26 +16,61 @@ from platepick.plans.popularity.tables import weekday_checkins
 from platepick.session import map_concurrently
 from platepick.sources.catalog import Catalog, keyed_table
 from platepick.sources.datasets import Folder
-from platepick.sources.dump import DELIVERED_FILE, LOADED_TYPES, REVIEW, Dump
-from platepick.sources.scratch import scratch_scope
-from platepick.sources.tables import KeyedTable, catch_up
+from platepick.sources.dump import DELIVERED_FILE, LOADED_TYPES, REVIEW, Dump, records
+from platepick.sources.scratch import materialize, scratch_scope
+from platepick.sources.tables import Excerpt, KeyedTable, catch_up
 
 RANKINGS = "delivery_rankings"
 
+_REVIEW_KEYS = replace(REVIEW, values={})
+
+
+@dataclass(frozen=True)
+class _OpenDump:
+    """What the deliveries of a dump share: its files as listed once, and whatever was worked out for all of them."""
+
+    source: Dump
+    offered: DataFrame
+    lines: DataFrame
+    digests: dict[str, int] = field(default_factory=dict)
+    replaceable: Excerpt | None = None
+
+
+def _open(source: Dump) -> _OpenDump:
+    return _OpenDump(source, source.delivered_files(), source.lines())
+
 
 def _delivery_name() -> Column:
     return F.substring_index("file_name", "_", 1)
 
 
-def _rankings(folder: Folder) -> DataFrame:
-    """The top lists of the folder's tables. Of the reviews, by far the largest, only the changes are read."""
+def _digest() -> Column:
+    return F.bit_xor(F.xxhash64(*DELIVERED_FILE))
+
+
+def _current_counts(folder: Folder, replaceable: Excerpt | None = None) -> KeyedTable:
+    """The good and bad reviews of each business, brought up to date with the changes to the folder's reviews."""
 
     def add_up(changes: DataFrame) -> DataFrame:
         return changes.groupBy("business_id").agg(*good_bad_counts(F.col("stars"), F.col("sign")))
 
     # All businesses are counted, since a later delivery may turn any of them into a restaurant.
     counts = KeyedTable(folder["business_good_bad"], ["business_id"], sums=["good_count", "bad_count"])
-    catch_up(counts, keyed_table(folder, REVIEW.table), ["stars"], add_up)
+    catch_up(counts, keyed_table(folder, REVIEW.table), ["stars"], add_up, replaceable)
+    return counts
+
+
+def _replaceable_reviews(lines: DataFrame, folder: Folder) -> Excerpt:
+    """The stars of the stored reviews that any of the lines could replace."""
+    # An excerpt says nothing of earlier changes, so those are counted first.
+    _current_counts(folder)
+    written = materialize(records(lines, _REVIEW_KEYS).select(*REVIEW.keys))
+    return keyed_table(folder, REVIEW.table).excerpt(written, ["stars"])
+
+
+def _rankings(folder: Folder, replaceable: Excerpt | None) -> DataFrame:
+    """The top lists of the folder's tables. Of the reviews, by far the largest, only the changes are read."""
+    counts = _current_counts(folder, replaceable)
     catalog = Catalog(folder.spark, folder.path)
     checkins = weekday_checkins(catalog.restaurants(), catalog.table("checkins"))
     eligible = checkins.join(counts.read().where(is_two_sided()), "business_id")
@@ -42,36 +78,51 @@ def _rankings(folder: Folder) -> DataFrame:
     return top.select(*CITY_DAY, "rank", "business_id", "checkins", "good_count", "bad_count")
 
 
-def load_delivery(spark: SparkSession, dump: str, output: str, delivery: str | None = None) -> DataFrame:
+def load_delivery(
+    spark: SparkSession, dump: str, output: str, delivery: str | None = None, *, opened: _OpenDump | None = None
+) -> DataFrame:
     """Upsert one delivery into the keyed tables at ``output``, and publish each city's top 20 for each weekday.
 
     The delivery is the whole dump, or its files that are named ``delivery`` before their first underscore; such parts
     of one dump rank in the order of their names. A delivery counts as loaded once its rankings are published.
     Offered again, it changes nothing and returns those rankings.
     """
-    source, folder = Dump(spark, dump), Folder(spark, output)
-    lines, offered = source.lines(), source.delivered_files()
+    opened, folder = opened or _open(Dump(spark, dump)), Folder(spark, output)
+    source, lines, offered = opened.source, opened.lines, opened.offered
     if delivery is not None:
         lines, offered = (rows.where(_delivery_name() == delivery) for rows in (lines, offered))
         lines = lines.withColumn("delivery", F.concat_ws("\0", source.arrival(), F.lit(delivery), "delivery"))
-    digest = offered.agg(F.bit_xor(F.xxhash64(*DELIVERED_FILE))).first()[0]
+        # This drops no further line, but Parquet can skip other deliveries by a prefix and not by a substring.
+        lines = lines.where(F.col("file_name").startswith(delivery))
+    digest = opened.digests[delivery] if delivery in opened.digests else offered.agg(_digest()).first()[0]
     for version in folder[RANKINGS].history():
         if version.notes["files"] == digest:
             return folder[RANKINGS].read_table(version)
     with scratch_scope(spark):
         store_lines(lines, folder)
-        named = _rankings(folder).select(F.lit(dump if delivery is None else delivery).alias("delivery"), "*")
+        rankings = _rankings(folder, opened.replaceable)
+        named = rankings.select(F.lit(dump if delivery is None else delivery).alias("delivery"), "*")
         return folder[RANKINGS].write_table(named, files=digest)
 
 
 def refresh_rankings_per_delivery(
     spark: SparkSession, tables: str, output: str | None = None, dump: str | None = None
 ) -> DataFrame:
-    """Load a dump's deliveries in order on top of the stored tables, and return the rankings published after each."""
+    """Load a dump's deliveries in order on top of the stored tables, and return the rankings published after each.
+
+    The stored reviews are searched once for all deliveries, rather than once for each.
+    """
     catalog, folder, dump = Catalog(spark, tables), Folder(spark, output), dump or tables
     stored = [each.table for each in LOADED_TYPES if catalog.has(each.table)]
     map_concurrently(spark, lambda name: adopt_stored(catalog, folder, name), stored)
-    names = sorted(Dump(spark, dump).delivered_files().agg(F.collect_set(_delivery_name())).first()[0])
-    if not names:
+    opened = _open(Dump(spark, dump))
+    digests = dict(opened.offered.groupBy(_delivery_name().alias("name")).agg(_digest()).dropna().collect())
+    if not digests:
         return load_delivery(spark, dump, folder.path).limit(0)
-    return reduce(DataFrame.union, [load_delivery(spark, dump, folder.path, name) for name in names])
+    pending = set(digests.values()) - {version.notes["files"] for version in folder[RANKINGS].history()}
+    with scratch_scope(spark):
+        opened = replace(opened, digests=digests)
+        if len(pending) > 1 and folder[REVIEW.table].exists():
+            opened = replace(opened, replaceable=_replaceable_reviews(opened.lines, folder))
+        rankings = [load_delivery(spark, dump, folder.path, name, opened=opened) for name in sorted(digests)]
+    return reduce(DataFrame.union, rankings)

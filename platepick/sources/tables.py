@@ -7,6 +7,7 @@ A table with keys is sorted by a bucket of their hash, so that Parquet's statist
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from platepick.errors import MissingInput
 from platepick.operators.ranking import latest_per_key
 from platepick.sources.datasets import TABLE_CODEC, Dataset, read_parquet
+from platepick.sources.scratch import materialize
 
 SEGMENTS_PER_MERGE = 8
 
@@ -127,6 +129,14 @@ class AppendTable:
             draft.notes["segments"] = [*kept, {"version": draft.number, "merges": merged[0]["merges"] + 1}]
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """The ``rows`` that a keyed table held for some keys in one ``version``."""
+
+    version: int
+    rows: DataFrame
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key, in which ``write`` is an upsert.
 
@@ -188,15 +198,26 @@ class KeyedTable(AppendTable):
         compared = per_key.agg(self._winner(columns).alias("winner"), change.alias("change"))
         return compared.select(*self.keys, "winner.*", "change")
 
-    def changes(self, since: int, columns: Sequence[str]) -> DataFrame:
+    def excerpt(self, wanted: DataFrame, columns: Sequence[str]) -> Excerpt:
+        """Look up the keys of several coming writes at once, for the ``changes`` of ``columns`` after each of them."""
+        version = self.dataset.current()
+        rows = self._look_up(self._scan(version.notes["segments"]), wanted)
+        return Excerpt(version.number, materialize(rows.select(*self.keys, *columns, *self._order)))
+
+    def changes(self, since: int, columns: Sequence[str], excerpt: Excerpt | None = None) -> DataFrame:
         """How ``columns`` changed after a version: old values with ``sign`` -1 and new ones with +1.
 
-        Only the written keys are looked up among the stored rows.
+        Only the written keys are looked up among the stored rows. An ``excerpt`` spares that look-up. It must be no
+        newer than ``since``, and have been made for all keys that were written after it.
         """
         if since == 0:
             return self.read().select(*self.keys, *columns, F.lit(1).alias("sign"))
-        before, after = self._around(since)
-        touched = self._look_up(before, after).unionByName(after)
+        if excerpt is None:
+            before, after = self._around(since)
+            touched = self._look_up(before, after).unionByName(after)
+        else:
+            _, after = self._around(excerpt.version)
+            touched = excerpt.rows.union(after.select(*excerpt.rows.columns))
         compared = touched.groupBy(*self.keys).agg(
             self._winner(columns, among=F.col(_WRITTEN_IN) <= since).alias("old"),
             self._winner(columns).alias("new"),
@@ -207,7 +228,11 @@ class KeyedTable(AppendTable):
 
 
 def catch_up(
-    totals: KeyedTable, source: KeyedTable, columns: Sequence[str], add_up: Callable[[DataFrame], DataFrame]
+    totals: KeyedTable,
+    source: KeyedTable,
+    columns: Sequence[str],
+    add_up: Callable[[DataFrame], DataFrame],
+    excerpt: Excerpt | None = None,
 ) -> None:
     """Bring a table of sums up to date with the table that it is derived from.
 
@@ -216,4 +241,4 @@ def catch_up(
     """
     applied, latest = totals.dataset.notes.get("source_version", 0), source.dataset.version
     if applied < latest:
-        totals.write(add_up(source.changes(applied, columns)), source_version=latest)
+        totals.write(add_up(source.changes(applied, columns, excerpt)), source_version=latest)

@@ -68,6 +68,18 @@ def test_upserts_and_their_totals_stay_right_while_segments_merge(spark, folder)
     assert_rows(table.read(), expected.values())
 
 
+def test_changes_from_an_excerpt_equal_those_looked_up_while_segments_merge(spark, folder):
+    table, schema = KeyedTable(folder["rows"], ["key"], order=["arrival"]), "key int, arrival int, value int"
+    for value in (7, None):
+        table.write(table_of(spark, schema, [(key, 2, value) for key in range(value or 3)]))
+    excerpt = table.excerpt(table_of(spark, "key int", zip(range(1, 20))), ["value"])
+    for write in range(1, SEGMENTS_PER_MERGE):
+        since = table.dataset.version
+        table.write(table_of(spark, schema, [(key, write * key % 5, write % 3 or None) for key in range(write, 9)]))
+        assert_rows(table.changes(since, ["value"], excerpt), table.changes(since, ["value"]).collect())
+    assert len(table.dataset.notes["segments"]) == 2
+
+
 def test_changes_of_some_dozen_keys_read_only_their_pages(spark, folder):
     table, size = KeyedTable(folder["rows"], ["id"]), 2_000_000
     table.replace(spark.range(size).withColumn("value", F.lit(1)))
