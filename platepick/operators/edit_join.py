@@ -2,7 +2,8 @@
 
 Cut a string into ``d + 1`` segments, and ``d`` edits must leave one of them whole (Li, Deng, Wang and Feng,
 "Pass-Join", 2011). So the right side is indexed by its segments, the left side looks up the few substrings
-where a whole segment could lie, and only the strings that meet are compared.
+where a whole segment could lie, and only the strings that meet are compared. Strings of ``d + 1`` nearby lengths
+have segments of the same size. They share buckets, so that one look-up serves them all.
 
 Segments such as " Noodle House" are shared by very many names. Such a crowded bucket is split by the same
 argument: take the shared segment out, and what remains of a matching pair is still within ``d`` edits.
@@ -43,16 +44,22 @@ def _extra_letters(side: str, other: str) -> Column:
     )
 
 
+def _bounds(segments: int, indexed_length: Column) -> list[Column]:
+    """Where the ``segment`` starts and ends in a string of ``indexed_length``."""
+    segment = F.col("segment")
+    return [(indexed_length * number / segments).cast("int") for number in (segment, segment + 1)]
+
+
 def _cut(strings: DataFrame, segments: int, indexed_length: Column, shift: Column) -> DataFrame:
     """Move a segment, as it lies in a string of ``indexed_length``, from ``rest`` into the bucket's key."""
     segment, rest = F.col("segment"), F.col("rest")
-    start, end = ((indexed_length * number / segments).cast("int") + shift for number in (segment, segment + 1))
+    start, end = (bound + shift for bound in _bounds(segments, indexed_length))
     fitting = strings.where((indexed_length >= 0) & (start >= 0) & (end <= F.length(rest)))
     return fitting.select(
         "scope",
         "id",
         *_LETTER_SETS,
-        F.xxhash64("bucket", indexed_length, segment, rest.substr(start + 1, end - start)).alias("bucket"),
+        F.xxhash64("bucket", segment, rest.substr(start + 1, end - start)).alias("bucket"),
         F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
     )
 
@@ -65,13 +72,20 @@ def _index(strings: DataFrame, max_distance: int) -> DataFrame:
 def _lookups(strings: DataFrame, max_distance: int) -> DataFrame:
     # Some whole segment number i has at most i edits before it and at most d - i after it.
     places = ", ".join(
-        f"named_struct('segment', {segment}, 'shift', {before}, 'growth', {before + after})"
+        f"named_struct('segment', {segment}, 'before', {before}, 'after', {after})"
         for segment in range(max_distance + 1)
         for before in range(-segment, segment + 1)
         for after in range(segment - max_distance, max_distance - segment + 1)
     )
     placed = strings.select("*", F.expr(f"inline(array({places}))"))
-    return _cut(placed, max_distance + 1, F.length("rest") - F.col("growth"), F.col("shift"))
+    segment, before, after = F.col("segment"), F.col("before"), F.col("after")
+    segments, indexed_length = max_distance + 1, F.length("rest") - before - after
+    # In a string with one more letter, the segment may stay put or move on whole. If the edits after or before it
+    # allow for that letter, the very same substring is looked up for the longer string.
+    (start, end), (next_start, next_end) = _bounds(segments, indexed_length), _bounds(segments, indexed_length + 1)
+    stays = (next_start == start) & (next_end == end) & (after > segment - max_distance)
+    moves = (next_start > start) & (next_end > end) & (before > -segment)
+    return _cut(placed.where(~(stays | moves)), segments, indexed_length, before)
 
 
 def edit_distance_join(
@@ -95,7 +109,8 @@ def edit_distance_join(
     left, right, meetings = whole(spread(left, "text")), whole(right), []
     for _ in range(MAX_SPLITS):
         left, right = _lookups(left, max_distance), _index(right, max_distance)
-        crowded = right.groupBy("bucket").count().where(F.col("count") > crowded_bucket).select("bucket")
+        per_length = right.groupBy("bucket", F.length("rest")).count()
+        crowded = per_length.where(F.col("count") > crowded_bucket).select("bucket")
         if crowded.isEmpty():
             meetings.append(_meet(left, right))
             break

@@ -7,7 +7,8 @@ import pytest
 from platepick.operators import name_tiles
 from platepick.operators.edit_join import edit_distance_join
 from platepick.operators.nearest_name import nearest_names
-from tests.support import arrow_table, assert_rows, table_of
+from platepick.plans.posts.tags import match_posts_to_restaurants
+from tests.support import arrow_table, assert_rows, measuring, table_of, without_broadcasts, write_tables
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -38,6 +39,31 @@ def test_join_finds_every_close_pair(spark, max_distance, crowded_bucket):
     assert_rows(joined, [pair for pair in pairs if pair[-1] <= max_distance])
 
 
+def test_one_look_up_serves_names_of_several_lengths(spark):
+    chance = random.Random(9)
+    texts = ["".join(chance.choices("abcdefgh", k=chance.randint(12, 27))) for _ in range(1000)]
+    names = {texts[0][cut:]: cut for cut in range(4)} | {"x" * added + texts[0]: added for added in range(4)}
+    with measuring(spark) as figures:
+        joined = edit_distance_join(*[table_of(spark, "text string", zip(side)) for side in (texts, names)], 3)
+        assert_rows(joined, [(texts[0], *name) for name in names.items()])
+    assert figures["shuffled"] < 25 * len(texts)
+
+
+def test_lines_of_posts_are_shuffled_once_and_odd_posts_are_matched(spark, tmp_path):
+    # The posts are made up for the test. Their random letters cannot be compressed.
+    chance, count, size = random.Random(10), 200, 5000
+    posts = [(number, None, None, f"{chance.randbytes(size // 2).hex()}#Pie Stop") for number in range(count)]
+    odd = [(-1, None, None, None), (-2, None, None, "no tag"), (-3, None, None, "#"), (-4, None, None, "# Pie Shop #b")]
+    names = [("b", "Pie Stop"), ("a", "Pie Stop"), ("c", None), ("d", "")]
+    businesses = [(*named, *[None] * 7, "Restaurants") for named in names]
+    tables = write_tables(tmp_path, posts=posts + odd + odd, businesses=businesses)
+    expected = [(number, "Pie Stop", "a", "Pie Stop", 0) for number in range(count)]
+    expected += [(-3, "", "d", "", 0), (-4, "Pie Shop", "a", "Pie Stop", 1)]
+    with without_broadcasts(spark), measuring(spark) as figures:
+        assert_rows(match_posts_to_restaurants(spark, tables), expected)
+    assert figures["shuffled_bytes"] < 1.5 * count * size
+
+
 @pytest.mark.parametrize("tile_rows", [3, 4096])
 def test_nearest_name_is_found_however_far(spark, tile_rows):
     texts = sorted({*_strings(3, 120, "abcdeá🍜 ", 22), *_strings(4, 6, "ab", 150), "a" * 63, "b" * 64})
